@@ -61,16 +61,17 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order: Sequence, keep: str = "first") -> DataFrame:
     """One whole row per key: the first (or last) in ``order``.
 
-    Ties in ``order`` are broken by every other column, so the choice is
+    Ties in ``order`` are broken by every other column, ascending with nulls
+    last (a populated row wins over a partly empty copy), so the choice is
     deterministic. Planned as a per-key top-1 (a window group limit), so each key's
     rows are ranked after one shuffle on the key and partial limits run before it.
     """
     order_cols = [_col(c) for c in order]
     rest = [F.col(c) for c in df.columns if c not in keys]
     if keep == "first":
-        spec = [c.asc_nulls_first() for c in order_cols] + [c.asc_nulls_first() for c in rest]
+        spec = [c.asc_nulls_first() for c in order_cols] + [c.asc_nulls_last() for c in rest]
     elif keep == "last":
-        spec = [c.desc_nulls_last() for c in order_cols] + [c.asc_nulls_first() for c in rest]
+        spec = [c.desc_nulls_last() for c in order_cols] + [c.asc_nulls_last() for c in rest]
     else:
         raise ValueError(keep)
     w = Window.partitionBy(*keys).orderBy(*spec)

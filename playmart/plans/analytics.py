@@ -18,6 +18,7 @@ from playmart.operators.matching import exact_song_keys, match_first
 from playmart.operators.relational import filter_plays
 from playmart.operators.scan import ordered_scan
 from playmart.plans.events import EVENT_ORDER, clean_event_log, clean_matched_plays, clean_plays
+from playmart.plans.sql_common import CLEAN_EVENTS_CTE, EXACT_KEYS_CTE, ms_ts
 from playmart.plans.star import artists_first, songs_first
 from playmart.sources import tables
 
@@ -316,3 +317,193 @@ def cohort_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
         "cohort_week", "activity_week",
         (F.datediff("activity_week", "cohort_week") / 7).cast("int").alias("week_offset"),
         "active_users", "cohort_size")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CLEAN_MATCHED = f"""
+WITH {CLEAN_EVENTS_CTE}, {EXACT_KEYS_CTE},
+m AS (SELECT c.*, k.song_id, k.artist_id FROM clean c
+      JOIN exact_keys k ON c.song = k.title AND c.artist = k.name AND c.length = k.duration
+      WHERE c.page = 'NextSong')"""
+
+CATALOG_MATCH_RATE_DAILY_SQL = f"""
+WITH {EXACT_KEYS_CTE},
+rk AS (SELECT DISTINCT title, artist_name, CAST(duration AS DECIMAL(18,0)) AS d FROM song_records),
+p AS (SELECT l.*,
+        EXISTS (SELECT 1 FROM exact_keys k WHERE l.song = k.title AND l.artist = k.name
+                AND l.length = k.duration) AS ex,
+        EXISTS (SELECT 1 FROM rk WHERE l.song = rk.title AND l.artist = rk.artist_name
+                AND CAST(l.length AS DECIMAL(18,0)) = rk.d) AS ro
+      FROM activity_log l WHERE page = 'NextSong')
+SELECT CAST({ms_ts('ts')} AS DATE) AS date, count(*) AS plays, count(*) FILTER (WHERE ex) AS exact_matches,
+       count(*) FILTER (WHERE ro) AS rounded_matches, count(*) FILTER (WHERE NOT ex AND NOT ro) AS unmatched
+FROM p GROUP BY 1"""
+
+TOP_SONGS_DAILY_SQL = f"""
+{_CLEAN_MATCHED},
+c AS (SELECT CAST({ms_ts('ts')} AS DATE) AS date, song_id, count(*) AS plays FROM m GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY date ORDER BY plays DESC, song_id) AS rank FROM c)
+SELECT r.date, CAST(r.rank AS INTEGER) AS rank, r.song_id, s.title, r.plays
+FROM r LEFT JOIN first_song s USING (song_id) WHERE r.rank <= 10"""
+
+TOP_ARTISTS_MONTHLY_SQL = f"""
+{_CLEAN_MATCHED},
+c AS (SELECT strftime({ms_ts('ts')}, '%Y-%m') AS month, artist_id, count(*) AS plays,
+             count(DISTINCT nullif(userId, '')) AS listeners FROM m GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY plays DESC, artist_id) AS rank FROM c)
+SELECT r.month, CAST(r.rank AS INTEGER) AS rank, r.artist_id, a.name, r.plays, r.listeners
+FROM r LEFT JOIN first_artist a USING (artist_id) WHERE r.rank <= 10"""
+
+SONG_PLAY_COUNTS_SQL = f"""
+{_CLEAN_MATCHED}
+SELECT song_id, count(*) AS plays, count(*) FILTER (WHERE level = 'free') AS free_plays,
+       count(*) FILTER (WHERE level = 'paid') AS paid_plays, count(DISTINCT nullif(userId, '')) AS listeners,
+       {ms_ts('min(ts)')} AS first_play, {ms_ts('max(ts)')} AS last_play
+FROM m GROUP BY song_id"""
+
+PLAYS_BY_HOUR_WEEKDAY_SQL = f"""
+WITH {CLEAN_EVENTS_CTE}
+SELECT isodow({ms_ts('ts')}) AS weekday, hour({ms_ts('ts')}) AS hour, count(*) AS plays,
+       avg(CASE WHEN level = 'paid' THEN 1.0 ELSE 0.0 END) AS paid_share
+FROM clean WHERE page = 'NextSong' GROUP BY 1, 2"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+WITH {CLEAN_EVENTS_CTE}
+SELECT CAST({ms_ts('ts')} AS DATE) AS date, count(DISTINCT nullif(userId, '')) AS users,
+       count(DISTINCT CASE WHEN level = 'free' THEN nullif(userId, '') END) AS free_users,
+       count(DISTINCT CASE WHEN level = 'paid' THEN nullif(userId, '') END) AS paid_users,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays, count(DISTINCT sessionId) AS sessions
+FROM clean GROUP BY 1"""
+
+ERROR_RATE_DAILY_SQL = f"""
+WITH {CLEAN_EVENTS_CTE}
+SELECT CAST({ms_ts('ts')} AS DATE) AS date, count(*) AS events, count(*) FILTER (WHERE status = 404) AS errors,
+       count(*) FILTER (WHERE status = 307) AS redirects,
+       (count(*) FILTER (WHERE status = 404)) / count(*) AS error_rate
+FROM clean GROUP BY 1"""
+
+UPGRADE_FUNNEL_DAILY_SQL = f"""
+WITH {CLEAN_EVENTS_CTE},
+conv AS (
+  SELECT s.sessionId, arg_min(s.ts, s.itemInSession) AS ts FROM clean s
+  WHERE s.page = 'Submit Upgrade' AND EXISTS (
+    SELECT 1 FROM clean u WHERE u.sessionId = s.sessionId AND u.page = 'Upgrade'
+      AND u.itemInSession < s.itemInSession)
+  GROUP BY s.sessionId),
+cd AS (SELECT CAST({ms_ts('ts')} AS DATE) AS date, count(*) AS n FROM conv GROUP BY 1),
+d AS (SELECT CAST({ms_ts('ts')} AS DATE) AS date,
+        count(*) FILTER (WHERE page = 'Upgrade') AS upgrade_views,
+        count(*) FILTER (WHERE page = 'Submit Upgrade') AS upgrade_submits,
+        count(*) FILTER (WHERE page = 'Submit Downgrade') AS downgrade_submits
+      FROM clean GROUP BY 1)
+SELECT d.*, coalesce(cd.n, 0) AS converted_sessions FROM d LEFT JOIN cd USING (date)"""
+
+PLAYS_BY_STATE_SQL = f"""
+WITH {CLEAN_EVENTS_CTE},
+p AS (SELECT userId, list_distinct(string_split(trim(split_part(location, ',', -1)), '-')) AS codes
+      FROM clean WHERE page = 'NextSong' AND location LIKE '%,%'),
+x AS (SELECT userId, unnest(codes) AS state FROM p)
+SELECT state, count(*) AS plays, count(DISTINCT nullif(userId, '')) AS listeners FROM x GROUP BY state"""
+
+SESSION_SUMMARY_SQL = f"""
+WITH {CLEAN_EVENTS_CTE}
+SELECT sessionId AS session_id, min(TRY_CAST(nullif(userId, '') AS INTEGER)) AS user_id,
+       {ms_ts('min(ts)')} AS start_time, {ms_ts('max(ts)')} AS end_time, count(*) AS events,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT CASE WHEN page = 'NextSong' THEN {{'s': song, 'a': artist}} END) AS distinct_songs,
+       coalesce(sum(length) FILTER (WHERE page = 'NextSong'), 0.0) AS listen_seconds,
+       count(*) FILTER (WHERE auth = 'Logged Out') AS logged_out_events
+FROM clean GROUP BY sessionId"""
+
+SESSION_LENGTH_HISTOGRAM_SQL = f"""
+WITH {CLEAN_EVENTS_CTE},
+s AS (SELECT sessionId, count(*) FILTER (WHERE page = 'NextSong') AS n,
+             bool_or(auth = 'Logged In') AS li FROM clean GROUP BY sessionId)
+SELECT n AS plays_in_session, count(*) AS sessions, count(*) FILTER (WHERE li) AS logged_in_sessions
+FROM s GROUP BY n"""
+
+USER_LISTENING_SUMMARY_SQL = f"""
+WITH {CLEAN_EVENTS_CTE}
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT sessionId) AS sessions,
+       count(DISTINCT CASE WHEN page = 'NextSong' THEN {{'s': song, 'a': artist}} END) AS distinct_songs,
+       coalesce(sum(length) FILTER (WHERE page = 'NextSong'), 0.0) AS listen_seconds,
+       {ms_ts("min(ts) FILTER (WHERE page = 'NextSong')")} AS first_play,
+       {ms_ts("max(ts) FILTER (WHERE page = 'NextSong')")} AS last_play,
+       arg_min(level, (-ts, -sessionId, -itemInSession, level)) AS current_level
+FROM clean WHERE userId <> '' GROUP BY userId"""
+
+REPEAT_LISTENS_DAILY_SQL = f"""
+WITH {CLEAN_EVENTS_CTE}
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, CAST({ms_ts('ts')} AS DATE) AS date, song, artist,
+       count(*) AS plays
+FROM clean WHERE page = 'NextSong' AND userId <> ''
+GROUP BY userId, 2, song, artist HAVING count(*) >= 3"""
+
+LISTENING_STREAKS_SQL = f"""
+WITH {CLEAN_EVENTS_CTE},
+d AS (SELECT DISTINCT userId, CAST({ms_ts('ts')} AS DATE) AS d FROM clean
+      WHERE page = 'NextSong' AND userId <> ''),
+g AS (SELECT userId, d, d - CAST(row_number() OVER (PARTITION BY userId ORDER BY d) AS INTEGER) AS grp FROM d),
+r AS (SELECT userId, grp, count(*) AS len, min(d) AS start FROM g GROUP BY userId, grp)
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, CAST(sum(len) AS INTEGER) AS active_days,
+       CAST(max(len) AS INTEGER) AS longest_streak, arg_min(start, (-len, start)) AS streak_start
+FROM r GROUP BY userId"""
+
+SESSIONS_BY_INACTIVITY_SQL = f"""
+WITH {CLEAN_EVENTS_CTE},
+e AS (SELECT userId, ts, sessionId, itemInSession, page,
+        lag(ts) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession) AS prev FROM clean
+      WHERE userId <> ''),
+f AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > 1800000 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession ROWS UNBOUNDED PRECEDING) AS k FROM e)
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, {ms_ts('min(ts)')} AS session_start, {ms_ts('max(ts)')} AS session_end,
+       count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT sessionId) AS given_sessions
+FROM f GROUP BY userId, k"""
+
+LEVEL_HISTORY_SQL = f"""
+WITH {CLEAN_EVENTS_CTE},
+e AS (SELECT userId, ts, sessionId, itemInSession, level,
+        row_number() OVER w AS o, lag(level) OVER w AS prev FROM clean WHERE userId <> ''
+      WINDOW w AS (PARTITION BY userId ORDER BY ts, sessionId, itemInSession)),
+f AS (SELECT *, sum(CASE WHEN o = 1 OR prev IS DISTINCT FROM level THEN 1 ELSE 0 END)
+        OVER (PARTITION BY userId ORDER BY o ROWS UNBOUNDED PRECEDING) AS run FROM e),
+r AS (SELECT userId, run, arg_min(level, o) AS level, arg_min(ts, o) AS vf, count(*) AS events
+      FROM f GROUP BY userId, run)
+SELECT TRY_CAST(userId AS INTEGER) AS user_id, level, {ms_ts('vf')} AS valid_from,
+       {ms_ts('lead(vf) OVER (PARTITION BY userId ORDER BY run)')} AS valid_to, events FROM r"""
+
+USER_NAME_CHANGES_SQL = f"""
+WITH {CLEAN_EVENTS_CTE},
+e AS (SELECT * FROM clean WHERE userId <> '' AND firstName IS NOT NULL AND lastName IS NOT NULL),
+u AS (SELECT userId, count(DISTINCT (firstName, lastName)) AS names,
+        arg_min((firstName, lastName), (ts, sessionId, itemInSession, firstName, lastName)) AS f,
+        arg_max((firstName, lastName), (ts, sessionId, itemInSession)) AS l
+      FROM e GROUP BY userId HAVING count(DISTINCT (firstName, lastName)) > 1)
+SELECT TRY_CAST(u.userId AS INTEGER) AS user_id, u.names, u.f[1] AS first_first_name, u.f[2] AS first_last_name,
+       u.l[1] AS last_first_name, u.l[2] AS last_last_name,
+       {ms_ts('(SELECT min(ts) FROM e WHERE e.userId = u.userId AND (e.firstName <> u.f[1] OR e.lastName <> u.f[2]))')} AS changed_at
+FROM u"""
+
+COHORT_RETENTION_WEEKLY_SQL = f"""
+WITH {CLEAN_EVENTS_CTE},
+e AS (SELECT * FROM clean WHERE userId <> ''),
+c AS (SELECT userId, date_trunc('week', CAST({ms_ts('CAST(floor(min(registration)) AS BIGINT)')} AS DATE)) AS cw
+      FROM e GROUP BY userId HAVING min(registration) IS NOT NULL),
+a AS (SELECT DISTINCT userId, date_trunc('week', CAST({ms_ts('ts')} AS DATE)) AS aw FROM e),
+s AS (SELECT cw, count(*) AS n FROM c GROUP BY cw)
+SELECT CAST(c.cw AS DATE) AS cohort_week, CAST(a.aw AS DATE) AS activity_week,
+       CAST(datediff('day', c.cw, a.aw) / 7 AS INTEGER) AS week_offset, count(*) AS active_users,
+       any_value(s.n) AS cohort_size
+FROM a JOIN c USING (userId) JOIN s ON s.cw = c.cw GROUP BY c.cw, a.aw"""
+
+CONCURRENT_SESSIONS_HOURLY_SQL = f"""
+WITH {CLEAN_EVENTS_CTE},
+s AS (SELECT sessionId, min(ts) // 3600000 AS lo, max(ts) // 3600000 AS hi FROM clean GROUP BY sessionId),
+h AS (SELECT sessionId, unnest(range(lo, hi + 1)) AS h FROM s),
+u AS (SELECT DISTINCT sessionId, userId FROM clean WHERE userId <> '')
+SELECT {ms_ts('h.h * 3600000')} AS hour_start, count(DISTINCT h.sessionId) AS sessions,
+       count(DISTINCT u.userId) AS users
+FROM h LEFT JOIN u USING (sessionId) GROUP BY h.h"""

@@ -25,6 +25,7 @@ from playmart.operators.matching import (ARRIVAL, exact_song_keys, first_artists
 from playmart.operators.relational import dedup_by_key, filter_plays
 from playmart.operators.scan import sequence_id
 from playmart.plans.events import EVENT_ORDER
+from playmart.plans.sql_common import EXACT_KEYS_CTE, ms_ts, sec_ts, staged_ctes
 from playmart.plans.staging import DEFAULT_TEXT_LIMIT, stage_events, stage_songs
 from playmart.sources import tables
 
@@ -80,12 +81,12 @@ def dim_artists_distinct(spark: SparkSession, root: str, limit: int = DEFAULT_TE
 
 def _earliest(c: str):
     """The value of ``c`` on the user's earliest play; ties take the smallest value."""
-    return F.min_by(F.col(c), F.struct(*[F.col(o) for o in EVENT_ORDER], F.col(c))).alias(c)
+    return F.min_by(F.col(c), F.struct(*[F.col(o) for o in EVENT_ORDER], F.col(c).isNull(), F.col(c))).alias(c)
 
 
 def _latest(c: str):
     """The value of ``c`` on the user's latest play; ties take the smallest value."""
-    return F.min_by(F.col(c), F.struct(*[-F.col(o) for o in EVENT_ORDER], F.col(c))).alias(c)
+    return F.min_by(F.col(c), F.struct(*[-F.col(o) for o in EVENT_ORDER], F.col(c).isNull(), F.col(c))).alias(c)
 
 
 def user_plays(log: DataFrame) -> DataFrame:
@@ -192,7 +193,8 @@ def plays_upsert(log: DataFrame, records: DataFrame, start_id: int = 1) -> DataF
         epoch_to_timestamp("ts").alias("start_time"), user_id_int("userId").alias("user_id"),
         "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
         F.col("userAgent").alias("user_agent"), "ts", "itemInSession")
-    order = ["ts", "session_id", "itemInSession", "user_id", "level", "song_id", "location", "user_agent"]
+    order = [F.col(c).asc_nulls_last() for c in
+             ["ts", "session_id", "itemInSession", "user_id", "level", "song_id", "location", "user_agent"]]
     numbered = sequence_id(rows, "songplay_id", order, floor_div("ts", MINUTE_MS), start=start_id)
     return numbered.select(*FACT_COLUMNS)
 
@@ -268,3 +270,117 @@ def fact_plays_checked(spark: SparkSession, root: str, limit: int = 256) -> Data
 def fact_plays_lake(spark: SparkSession, root: str) -> DataFrame:
     """Title-matched plays, one per timestamp, with year and month for partitioning."""
     return plays_lake(tables.activity_log(spark, root), tables.song_records(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DIM_SONGS_FIRST_SQL = f"""
+WITH {EXACT_KEYS_CTE}
+SELECT song_id, title, artist_id, year, duration FROM first_song"""
+
+DIM_ARTISTS_FIRST_SQL = """
+SELECT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude
+FROM (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY file_path, record_no) AS rn
+      FROM song_records) WHERE rn = 1"""
+
+DIM_SONGS_DISTINCT_SQL = f"""
+WITH {staged_ctes(255)}
+SELECT DISTINCT song_id, title, artist_id, year, duration FROM staged_songs"""
+
+DIM_ARTISTS_DISTINCT_SQL = f"""
+WITH {staged_ctes(255)}
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude FROM staged_songs"""
+
+DIM_USERS_LATEST_LEVEL_SQL = """
+WITH p AS (SELECT CAST(userId AS INTEGER) AS user_id, * FROM activity_log
+           WHERE page = 'NextSong' AND userId <> '')
+SELECT user_id,
+       arg_min_null(firstName, (ts, sessionId, itemInSession, firstName IS NULL, firstName)) AS first_name,
+       arg_min_null(lastName, (ts, sessionId, itemInSession, lastName IS NULL, lastName)) AS last_name,
+       arg_min_null(gender, (ts, sessionId, itemInSession, gender IS NULL, gender)) AS gender,
+       arg_min_null(level, (-ts, -sessionId, -itemInSession, level IS NULL, level)) AS level
+FROM p GROUP BY user_id"""
+
+DIM_USERS_LAKE_SQL = """
+WITH p AS (SELECT CAST(userId AS INTEGER) AS user_id, * FROM activity_log
+           WHERE page = 'NextSong' AND userId <> '')
+SELECT user_id,
+       arg_min_null(firstName, (ts, sessionId, itemInSession, firstName IS NULL, firstName)) AS first_name,
+       arg_min_null(lastName, (ts, sessionId, itemInSession, lastName IS NULL, lastName)) AS last_name,
+       arg_min_null(gender, (ts, sessionId, itemInSession, gender IS NULL, gender)) AS gender,
+       arg_min_null(level, (ts, sessionId, itemInSession, level IS NULL, level)) AS level
+FROM p GROUP BY user_id"""
+
+DIM_USERS_DISTINCT_SQL = f"""
+WITH {staged_ctes(255)}
+SELECT DISTINCT user_id, first_name, last_name, gender, level FROM staged_events
+WHERE page = 'NextSong' AND user_id IS NOT NULL"""
+
+DIM_TIME_MILLIS_SQL = f"""
+WITH t AS (SELECT DISTINCT {ms_ts('ts')} AS start_time FROM activity_log WHERE page = 'NextSong')
+SELECT start_time, hour(start_time) AS hour, day(start_time) AS day, week(start_time) AS week,
+       month(start_time) AS month, year(start_time) AS year, dayname(start_time) AS weekday FROM t"""
+
+DIM_TIME_LAKE_SQL = f"""
+WITH t AS (SELECT DISTINCT {ms_ts('ts')} AS start_time FROM activity_log WHERE page = 'NextSong')
+SELECT start_time, hour(start_time) AS hour, day(start_time) AS day, week(start_time) AS week,
+       month(start_time) AS month, year(start_time) AS year FROM t"""
+
+DIM_TIME_SECONDS_SQL = f"""
+WITH {staged_ctes(255)},
+t AS (SELECT DISTINCT {sec_ts('ts')} AS start_time FROM staged_events
+      WHERE page = 'NextSong' AND user_id IS NOT NULL)
+SELECT start_time, hour(start_time) AS hour, day(start_time) AS day, week(start_time) AS week,
+       month(start_time) AS month, year(start_time) AS year, dayofweek(start_time) AS weekday FROM t"""
+
+FACT_PLAYS_UPSERT_SQL = f"""
+WITH {EXACT_KEYS_CTE},
+p AS (SELECT * FROM activity_log WHERE page = 'NextSong')
+SELECT row_number() OVER (ORDER BY p.ts, p.sessionId, p.itemInSession, p.userId, p.level, k.song_id,
+                          p.location, p.userAgent) AS songplay_id,
+       {ms_ts('p.ts')} AS start_time, TRY_CAST(nullif(p.userId, '') AS INTEGER) AS user_id, p.level,
+       k.song_id, k.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM p LEFT JOIN exact_keys k ON p.song = k.title AND p.artist = k.name AND p.length = k.duration"""
+
+_ROUNDED_JOIN = """
+FROM staged_events e LEFT JOIN staged_songs s
+  ON e.song = s.title AND e.artist = s.artist_name AND e.length = s.duration
+WHERE e.page = 'NextSong' AND e.user_id IS NOT NULL"""
+
+FACT_PLAYS_WAREHOUSE_SQL = f"""
+WITH {staged_ctes(255)},
+d AS (SELECT DISTINCT {sec_ts('e.ts')} AS start_time, e.user_id, e.level, s.song_id, s.artist_id,
+             CAST(e.session_id AS BIGINT) AS session_id, e.location, e.user_agent {_ROUNDED_JOIN})
+SELECT row_number() OVER (ORDER BY start_time NULLS FIRST, session_id NULLS FIRST, user_id NULLS FIRST,
+         level NULLS FIRST, song_id NULLS FIRST, artist_id NULLS FIRST, location NULLS FIRST,
+         user_agent NULLS FIRST) - 1 AS songplay_id, *, CAST(NULL AS DECIMAL(18,0)) AS duration
+FROM d"""
+
+FACT_PLAYS_CHECKED_SQL = f"""
+WITH {staged_ctes(256)}
+SELECT md5(CAST(e.session_id AS VARCHAR) || strftime({sec_ts('e.ts')}, '%Y-%m-%d %H:%M:%S')) AS songplay_id,
+       {sec_ts('e.ts')} AS start_time, e.user_id, e.level, s.song_id, s.artist_id,
+       CAST(e.session_id AS BIGINT) AS session_id, e.location, e.user_agent {_ROUNDED_JOIN}"""
+
+DIM_TIME_CHECKED_SQL = f"""
+WITH f AS ({FACT_PLAYS_CHECKED_SQL})
+SELECT start_time, hour(start_time) AS hour, day(start_time) AS day, week(start_time) AS week,
+       CAST(month(start_time) AS VARCHAR) AS month, year(start_time) AS year,
+       CAST(dayofweek(start_time) AS VARCHAR) AS weekday FROM f"""
+
+FACT_PLAYS_LAKE_SQL = f"""
+WITH cat AS (
+  SELECT title, song_id, artist_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY title ORDER BY file_path, record_no) AS rn
+    FROM song_records) WHERE rn = 1),
+j AS (
+  SELECT l.*, c.song_id, c.artist_id,
+         row_number() OVER (PARTITION BY l.ts ORDER BY l.sessionId, l.itemInSession, l.userId, l.level,
+                            c.song_id, c.artist_id, l.location, l.userAgent) AS rn
+  FROM activity_log l JOIN cat c ON l.song = c.title)
+SELECT ts AS songplay_id, {ms_ts('ts')} AS start_time, TRY_CAST(nullif(userId, '') AS INTEGER) AS user_id,
+       level, song_id, artist_id, sessionId AS session_id, location, userAgent AS user_agent,
+       year({ms_ts('ts')}) AS year, month({ms_ts('ts')}) AS month
+FROM j WHERE rn = 1"""
