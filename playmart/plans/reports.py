@@ -15,6 +15,7 @@ from playmart.operators.merge import upsert_rows
 from playmart.operators.quality import key_violations as find_key_violations
 from playmart.operators.relational import dedup_by_key, filter_plays, first_record_per_file as first_rows
 from playmart.plans.events import clean_plays
+from playmart.plans.sql_common import CLEAN_EVENTS_CTE, EXACT_KEYS_CTE, ms_ts, sec_ts, staged_ctes
 from playmart.plans.staging import stage_events, stage_songs
 from playmart.plans.star import plays_checked, time_from_fact, users_distinct
 from playmart.sources import csv_lines, json_lines, tables
@@ -180,3 +181,115 @@ def key_violations(spark: SparkSession, root: str, limit: int = 256) -> DataFram
     ev = stage_events(tables.activity_log(spark, root), limit)[0]
     so = stage_songs(tables.song_records(spark, root), limit)[0]
     return star_key_violations(ev, so)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+REFERENCE_SQL_QUERIES = ["file_manifest", "late_event_report", "log_validation_report",
+                         "unmatched_songs_report", "fuzzy_catalog_match", "artist_name_variants",
+                         "first_record_per_file", "catalog_corrections_upsert", "key_violations"]
+
+_CSV_FIELD = '(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+
+FILE_MANIFEST_SQL = f"""
+SELECT 'song_records' AS source, file_path, count(*) AS rows, 0 AS bad_rows, count(*) AS distinct_lines
+FROM song_records GROUP BY file_path
+UNION ALL
+SELECT 'activity_log', file_path, count(*), 0, count(*) FROM activity_log GROUP BY file_path
+UNION ALL
+SELECT 'json_event_lines', file_path, count(*),
+       count(*) FILTER (WHERE NOT CASE WHEN coalesce(json_valid(line), false)
+                                    THEN json_type(line) = 'OBJECT' ELSE false END),
+       count(DISTINCT line_no)
+FROM json_event_lines GROUP BY file_path
+UNION ALL
+SELECT 'csv_event_lines', file_path, count(*),
+       count(*) FILTER (WHERE line_no <> 0 AND NOT regexp_full_match(line, '(?:{_CSV_FIELD},){{16}}{_CSV_FIELD}')),
+       count(DISTINCT line_no)
+FROM csv_event_lines GROUP BY file_path"""
+
+_FILE_DATE = "CAST(regexp_extract(file_path, '(\\d{4}-\\d{2}-\\d{2})-events', 1) AS DATE)"
+_TS_DATE = f"CAST({ms_ts('ts')} AS DATE)"
+
+LATE_EVENT_REPORT_SQL = f"""
+SELECT file_path, {_FILE_DATE} AS file_date, count(*) AS rows,
+       count(*) FILTER (WHERE {_TS_DATE} < {_FILE_DATE}) AS late_rows,
+       count(*) FILTER (WHERE {_TS_DATE} > {_FILE_DATE}) AS early_rows
+FROM activity_log GROUP BY file_path"""
+
+_RULES_SQL = [
+    ("play_missing_fields", "page = 'NextSong' AND (song IS NULL OR artist IS NULL OR length IS NULL)"),
+    ("song_on_other_page", "page <> 'NextSong' AND song IS NOT NULL"),
+    ("logged_in_without_user", "auth = 'Logged In' AND userId = ''"),
+    ("logged_out_with_user", "auth = 'Logged Out' AND userId <> ''"),
+    ("bad_level", "level NOT IN ('free', 'paid')"),
+    ("bad_status", "status NOT IN (200, 307, 404)"),
+    ("bad_method", "method NOT IN ('GET', 'PUT')"),
+    ("non_numeric_user", "userId <> '' AND NOT regexp_full_match(userId, '[0-9]+')"),
+    ("late_in_file", f"{_TS_DATE} < {_FILE_DATE}"),
+]
+
+LOG_VALIDATION_REPORT_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{n}' AS rule, count(*) FILTER (WHERE coalesce({c}, false)) AS violations, "
+     f"min(file_path) FILTER (WHERE coalesce({c}, false)) AS example_file FROM activity_log"
+     for n, c in _RULES_SQL] +
+    ["SELECT 'repeated_position', count(*) - count(DISTINCT (sessionId, itemInSession)), NULL "
+     "FROM activity_log"])
+
+UNMATCHED_SONGS_REPORT_SQL = f"""
+WITH {CLEAN_EVENTS_CTE}, {EXACT_KEYS_CTE}
+SELECT c.song, c.artist, count(*) AS plays, count(DISTINCT nullif(c.userId, '')) AS listeners,
+       {ms_ts('min(c.ts)')} AS first_played
+FROM clean c LEFT JOIN exact_keys k ON c.song = k.title AND c.artist = k.name AND c.length = k.duration
+WHERE c.page = 'NextSong' AND k.song_id IS NULL
+GROUP BY c.song, c.artist"""
+
+FUZZY_CATALOG_MATCH_SQL = f"""
+WITH {EXACT_KEYS_CTE},
+u AS (SELECT DISTINCT l.song, l.artist, l.length FROM activity_log l
+      LEFT JOIN exact_keys k ON l.song = k.title AND l.artist = k.name AND l.length = k.duration
+      WHERE l.page = 'NextSong' AND k.song_id IS NULL)
+SELECT u.song, u.artist, u.length, s.song_id, s.artist_id, abs(s.duration - u.length) AS diff
+FROM u JOIN first_song s
+  ON lower(trim(u.song)) = lower(trim(s.title)) AND lower(trim(u.artist)) = lower(trim(s.artist_name))
+WHERE abs(s.duration - u.length) < 0.5"""
+
+ARTIST_NAME_VARIANTS_SQL = """
+SELECT artist_id, count(DISTINCT artist_name) AS names, count(DISTINCT artist_location) AS locations,
+       count(DISTINCT song_id) AS songs
+FROM song_records GROUP BY artist_id
+HAVING count(DISTINCT artist_name) > 1 OR count(DISTINCT artist_location) > 1"""
+
+FIRST_RECORD_PER_FILE_SQL = """
+SELECT file_path, num_songs, artist_id, artist_latitude, artist_longitude, artist_location, artist_name,
+       song_id, title, duration, year
+FROM (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY record_no) AS rn FROM song_records)
+WHERE rn = 1"""
+
+CATALOG_CORRECTIONS_UPSERT_SQL = """
+WITH one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY file_path, record_no) rn
+             FROM song_records WHERE NOT file_path LIKE '%.v2.json') WHERE rn = 1),
+two AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY file_path, record_no) rn
+        FROM song_records WHERE file_path LIKE '%.v2.json') WHERE rn = 1)
+SELECT song_id, title, artist_id, year, duration, true AS corrected FROM two
+UNION ALL
+SELECT song_id, title, artist_id, year, duration, false FROM one
+WHERE song_id NOT IN (SELECT song_id FROM two)"""
+
+KEY_VIOLATIONS_SQL = f"""
+WITH {staged_ctes(256)},
+fact AS (
+  SELECT md5(CAST(e.session_id AS VARCHAR) || strftime({sec_ts('e.ts')}, '%Y-%m-%d %H:%M:%S')) AS id,
+         {sec_ts('e.ts')} AS start_time
+  FROM staged_events e LEFT JOIN staged_songs s
+    ON e.song = s.title AND e.artist = s.artist_name AND e.length = s.duration
+  WHERE e.page = 'NextSong' AND e.user_id IS NOT NULL),
+users AS (SELECT DISTINCT user_id, first_name, last_name, gender, level FROM staged_events
+          WHERE page = 'NextSong' AND user_id IS NOT NULL)
+SELECT 'users' AS table_name, CAST(user_id AS VARCHAR) AS key_value, count(*) AS occurrences
+FROM users GROUP BY user_id HAVING user_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'time', strftime(start_time, '%Y-%m-%d %H:%M:%S'), count(*) FROM fact
+GROUP BY start_time HAVING start_time IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'songplays', id, count(*) FROM fact GROUP BY id HAVING id IS NULL OR count(*) > 1"""

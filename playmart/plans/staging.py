@@ -129,3 +129,42 @@ def parse_csv_events(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def stage_csv_events(spark: SparkSession, root: str) -> DataFrame:
     """Typed events from the daily CSV export."""
     return parse_csv_events(tables.csv_event_lines(spark, root))[0]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+REFERENCE_SQL_QUERIES = ["stage_song_records", "stage_log_jsonpaths"]
+
+STAGE_SONG_RECORDS_SQL = """
+SELECT num_songs, artist_id, CAST(artist_latitude AS DECIMAL(18,0)) AS artist_latitude,
+       CAST(artist_longitude AS DECIMAL(18,0)) AS artist_longitude, artist_location, artist_name,
+       song_id, title, CAST(duration AS DECIMAL(18,0)) AS duration, year
+FROM song_records
+WHERE coalesce(octet_length(encode(artist_id)) <= 255, true)
+  AND coalesce(octet_length(encode(artist_location)) <= 255, true)
+  AND coalesce(octet_length(encode(artist_name)) <= 255, true)
+  AND coalesce(octet_length(encode(song_id)) <= 255, true) AND coalesce(octet_length(encode(title)) <= 255, true)"""
+
+STAGE_LOG_JSONPATHS_SQL = """
+WITH o AS (
+  SELECT line FROM json_event_lines
+  WHERE CASE WHEN coalesce(json_valid(line), false) THEN json_type(line) = 'OBJECT' ELSE false END),
+f AS (
+  SELECT line->>'$.artist' AS artist, line->>'$.auth' AS auth, line->>'$.firstName' AS first_name,
+         line->>'$.gender' AS gender, TRY_CAST(line->>'$.itemInSession' AS INTEGER) AS item_in_session,
+         line->>'$.lastName' AS last_name,
+         CAST(TRY_CAST(line->>'$.length' AS DOUBLE) AS DECIMAL(18,0)) AS length,
+         line->>'$.level' AS level, line->>'$.location' AS location, line->>'$.method' AS method,
+         line->>'$.page' AS page,
+         CAST(TRY_CAST(line->>'$.registration' AS DOUBLE) AS DECIMAL(18,0)) AS registration,
+         TRY_CAST(line->>'$.sessionId' AS INTEGER) AS session_id, line->>'$.song' AS song,
+         TRY_CAST(line->>'$.status' AS INTEGER) AS status, TRY_CAST(line->>'$.ts' AS BIGINT) AS ts,
+         line->>'$.userAgent' AS user_agent, TRY_CAST(nullif(line->>'$.userId', '') AS INTEGER) AS user_id
+  FROM o)
+SELECT * FROM f
+WHERE coalesce(octet_length(encode(artist)) <= 255, true) AND coalesce(octet_length(encode(auth)) <= 255, true)
+  AND coalesce(octet_length(encode(first_name)) <= 255, true) AND coalesce(octet_length(encode(gender)) <= 255, true)
+  AND coalesce(octet_length(encode(last_name)) <= 255, true) AND coalesce(octet_length(encode(level)) <= 255, true)
+  AND coalesce(octet_length(encode(location)) <= 255, true) AND coalesce(octet_length(encode(method)) <= 255, true)
+  AND coalesce(octet_length(encode(page)) <= 255, true) AND coalesce(octet_length(encode(song)) <= 255, true)
+  AND coalesce(octet_length(encode(user_agent)) <= 255, true)"""
