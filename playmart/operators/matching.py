@@ -50,6 +50,14 @@ def exact_song_keys(records: DataFrame) -> DataFrame:
             .agg(F.min("song_id").alias("song_id"), F.min_by("artist_id", "song_id").alias("artist_id")))
 
 
+def exact_keys_from_dims(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Exact match keys from loaded songs and artists dimensions (one row per id each)."""
+    return (songs.select("song_id", "title", "artist_id", "duration")
+            .join(artists.select("artist_id", "name"), "artist_id")
+            .groupBy("title", "name", "duration")
+            .agg(F.min("song_id").alias("song_id"), F.min_by("artist_id", "song_id").alias("artist_id")))
+
+
 def match_first(plays: DataFrame, keys: DataFrame, song="song", artist="artist", length="length") -> DataFrame:
     """Attach song_id and artist_id of the exact match, or nulls. Never changes the row count."""
     k = keys.select(F.col("title").alias("_t"), F.col("name").alias("_n"),

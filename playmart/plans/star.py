@@ -185,10 +185,14 @@ def dim_time_checked(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- facts
 
-def plays_upsert(log: DataFrame, records: DataFrame, start_id: int = 1) -> DataFrame:
-    """One fact row per play with exactly matched ids, numbered in time order from ``start_id``."""
+def plays_upsert(log: DataFrame, records: DataFrame | None = None, start_id: int = 1,
+                 keys: DataFrame | None = None) -> DataFrame:
+    """One fact row per play with exactly matched ids, numbered in time order from ``start_id``.
+
+    The match keys come from the raw catalog, or from ``keys`` built from loaded dimensions.
+    """
     plays = filter_plays(log)
-    m = match_first(plays, exact_song_keys(records))
+    m = match_first(plays, keys if keys is not None else exact_song_keys(records))
     rows = m.select(
         epoch_to_timestamp("ts").alias("start_time"), user_id_int("userId").alias("user_id"),
         "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
