@@ -14,15 +14,18 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists",
-                      spread: Sequence[str] = ()) -> None:
+                      spread: Sequence[str] = (), tasks: int | None = None) -> None:
     """A Parquet dataset partitioned by ``by``.
 
     Rows are range-partitioned on ``by`` plus ``spread`` columns before writing, so
     each task writes few partition folders and a large partition value is split
-    over several tasks instead of landing in one.
+    over several tasks instead of landing in one. The task count is explicit
+    (by default the session's shuffle partitions): adaptive execution would
+    otherwise merge small inputs into one task that writes every folder alone.
     """
     cols = [*by, *spread]
-    (df.repartitionByRange(*[F.col(c) for c in cols])
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(n, *[F.col(c) for c in cols])
        .sortWithinPartitions(*cols)
        .write.mode(mode).partitionBy(*by).parquet(path))
 
