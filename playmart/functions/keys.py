@@ -15,3 +15,12 @@ def hash_id(session_id, start_time) -> Column:
     s = F.col(session_id) if isinstance(session_id, str) else session_id
     t = F.col(start_time) if isinstance(start_time, str) else start_time
     return F.md5(F.concat(s.cast("string"), t.cast("string")))
+
+
+def unique_id() -> Column:
+    """A unique 64-bit id with gaps (partition index in the high bits).
+
+    Stable only while the input partitioning is; prefer a key derived from the
+    row's own columns when a recomputed task must reproduce the same ids.
+    """
+    return F.monotonically_increasing_id()

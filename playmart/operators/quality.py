@@ -64,3 +64,32 @@ def enforce(report: DataFrame) -> None:
     failed = [r["check_name"] for r in report.where(~F.col("passed")).select("check_name").collect()]
     if failed:
         raise QualityCheckError(f"data quality checks failed: {', '.join(sorted(failed))}")
+
+
+def conform(df: DataFrame, columns, required=(), limits: dict | None = None,
+            on_error: str = "fail") -> DataFrame | tuple[DataFrame, DataFrame]:
+    """Cast to declared (name, type) columns and enforce NOT NULL and byte-length rules.
+
+    With ``on_error="fail"`` the first violating row stops the job with an error
+    naming the rule; with ``"quarantine"`` returns (good, quarantined) instead.
+    A value that does not cast is a violation too, never a silent null.
+    """
+    limits = limits or {}
+    casted = df.select(*[F.col(n).try_cast(t).alias(n) for n, t in columns],
+                       *[F.col(n).alias(f"_src_{n}") for n, _ in columns])
+    reason = F.lit(None).cast("string")
+    for n, _ in reversed(list(columns)):
+        bad_cast = F.col(f"_src_{n}").isNotNull() & F.col(n).isNull()
+        reason = F.when(bad_cast, F.lit(f"{n}: does not cast")).otherwise(reason)
+    for n in reversed(list(required)):
+        reason = F.when(F.col(n).isNull(), F.lit(f"{n}: null in a required column")).otherwise(reason)
+    for n, limit in limits.items():
+        reason = F.when(F.octet_length(F.col(n)) > limit, F.lit(f"{n}: over {limit} bytes")).otherwise(reason)
+    names = [n for n, _ in columns]
+    if on_error == "fail":
+        checked = casted.withColumn("_reason", reason)
+        return checked.select(*[F.when(F.col("_reason").isNull(), F.col(n))
+                                .otherwise(F.raise_error(F.concat(F.lit("load rejected: "), F.col("_reason"))))
+                                .alias(n) if i == 0 else F.col(n) for i, n in enumerate(names)])
+    good, bad = split_quarantine(casted, reason)
+    return good.select(*names), bad.select(*[F.col(f"_src_{n}").alias(n) for n in names], "reason")
