@@ -17,7 +17,8 @@ from playmart.operators.relational import dedup_by_key, filter_plays, first_reco
 from playmart.plans.events import clean_plays
 from playmart.plans.sql_common import CLEAN_EVENTS_CTE, EXACT_KEYS_CTE, ms_ts, sec_ts, staged_ctes
 from playmart.plans.staging import stage_events, stage_songs
-from playmart.plans.star import plays_checked, time_from_fact, users_distinct
+from playmart.plans.star import (artists_first, plays_checked, plays_upsert, songs_first, time_from_fact,
+                                 time_millis, users_distinct, users_latest_level)
 from playmart.sources import csv_lines, json_lines, tables
 
 # ---------------------------------------------------------------- ingestion
@@ -185,7 +186,7 @@ def key_violations(spark: SparkSession, root: str, limit: int = 256) -> DataFram
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-REFERENCE_SQL_QUERIES = ["file_manifest", "late_event_report", "log_validation_report",
+REFERENCE_SQL_QUERIES = ["star_orphan_keys", "file_manifest", "late_event_report", "log_validation_report",
                          "unmatched_songs_report", "fuzzy_catalog_match", "artist_name_variants",
                          "first_record_per_file", "catalog_corrections_upsert", "key_violations"]
 
@@ -293,3 +294,64 @@ SELECT 'time', strftime(start_time, '%Y-%m-%d %H:%M:%S'), count(*) FROM fact
 GROUP BY start_time HAVING start_time IS NULL OR count(*) > 1
 UNION ALL
 SELECT 'songplays', id, count(*) FROM fact GROUP BY id HAVING id IS NULL OR count(*) > 1"""
+
+
+# ---------------------------------------------------------------- referential audit
+
+def orphan_keys(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per dimension: fact rows whose non-null key has no row in that dimension.
+
+    ``dims`` maps a dimension name to (table, key column shared with the fact).
+    Each check is a left-anti join of the fact's distinct keys with the
+    dimension's keys, then a join back for the row count, so the fact is
+    reduced to its keys before it meets the dimension.
+    """
+    parts = []
+    for name, (dim, key) in dims.items():
+        keys = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        missing = keys.join(dim.select(key).distinct(), key, "left_anti")
+        parts.append(missing.agg(F.count(F.lit(1)).alias("orphan_keys"),
+                                 F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_rows"),
+                                 F.min(F.col(key).cast("string")).alias("example_key"))
+                     .select(F.lit(name).alias("dimension"), F.lit(key).alias("key_column"),
+                             "orphan_keys", F.col("orphan_rows").cast("bigint").alias("orphan_rows"),
+                             "example_key"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def star_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Songplays of the first-wins star whose user, song, artist or time is missing from its dimension."""
+    log, records = tables.activity_log(spark, root), tables.song_records(spark, root)
+    fact = plays_upsert(log, records)
+    return orphan_keys(fact, {
+        "users": (users_latest_level(log), "user_id"),
+        "songs": (songs_first(records), "song_id"),
+        "artists": (artists_first(records), "artist_id"),
+        "time": (time_millis(log), "start_time"),
+    })
+
+
+STAR_ORPHAN_KEYS_SQL = f"""
+WITH {EXACT_KEYS_CTE},
+p AS (SELECT * FROM activity_log WHERE page = 'NextSong'),
+f AS (SELECT TRY_CAST(nullif(p.userId, '') AS INTEGER) AS user_id, k.song_id, k.artist_id,
+             {ms_ts('p.ts')} AS start_time
+      FROM p LEFT JOIN exact_keys k ON p.song = k.title AND p.artist = k.name AND p.length = k.duration),
+u AS (SELECT DISTINCT TRY_CAST(userId AS INTEGER) AS user_id FROM activity_log
+      WHERE page = 'NextSong' AND userId <> ''),
+a AS (SELECT DISTINCT artist_id FROM song_records),
+t AS (SELECT DISTINCT {ms_ts('ts')} AS start_time FROM activity_log WHERE page = 'NextSong'),
+chk AS (
+  SELECT 'users' AS dimension, 'user_id' AS key_column, CAST(user_id AS VARCHAR) AS k FROM f
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM u WHERE user_id IS NOT NULL)
+  UNION ALL SELECT 'songs', 'song_id', song_id FROM f
+  WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id FROM first_song)
+  UNION ALL SELECT 'artists', 'artist_id', artist_id FROM f
+  WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM a)
+  UNION ALL SELECT 'time', 'start_time', CAST(start_time AS VARCHAR) FROM f
+  WHERE start_time NOT IN (SELECT start_time FROM t)),
+d AS (SELECT * FROM (VALUES ('users', 'user_id'), ('songs', 'song_id'), ('artists', 'artist_id'),
+                            ('time', 'start_time')) v(dimension, key_column))
+SELECT d.dimension, d.key_column, count(DISTINCT chk.k) AS orphan_keys, count(chk.k) AS orphan_rows,
+       min(chk.k) AS example_key
+FROM d LEFT JOIN chk USING (dimension, key_column) GROUP BY d.dimension, d.key_column"""

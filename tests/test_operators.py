@@ -110,3 +110,15 @@ def test_relational_helpers(spark):
     assert [r.id for r in relational.preview(df, 1, ["id"]).collect()] == [1]
     assert relational.union_all(df, df).count() == 4
     assert df.select(unique_id().alias("u")).distinct().count() == 2
+
+
+def test_catalog_corrections_apply_twice_is_a_no_op(spark):
+    import os
+    from playmart.plans import reports
+    from playmart.sources import tables
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    r = tables.song_records(spark, root)
+    fixes = r.where(F.col("file_path").endswith(".v2.json"))
+    once = reports.catalog_corrections_upsert(spark, root)
+    again = reports.apply_catalog_corrections(once.drop("corrected"), fixes)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
