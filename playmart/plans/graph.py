@@ -39,11 +39,12 @@ def _block_products(block: int):
         g, bi, bj = int(pdf["ugroup"].iat[0]), int(pdf["bi"].iat[0]), int(pdf["bj"].iat[0])
         users, uidx = np.unique(pdf["uid"].to_numpy(), return_inverse=True)
         left = pdf["side"].to_numpy() == 0
-        xi = np.zeros((len(users), block), dtype=np.int32)
-        xj = np.zeros((len(users), block), dtype=np.int32)
-        xi[uidx[left], pdf["off"].to_numpy()[left]] = 1
-        xj[uidx[~left], pdf["off"].to_numpy()[~left]] = 1
-        counts = xi.T @ xj
+        # 0/1 matrices multiplied in float32 (BLAS); sums stay exact below 2**24 users per group.
+        xi = np.zeros((len(users), block), dtype=np.float32)
+        xj = np.zeros((len(users), block), dtype=np.float32)
+        xi[uidx[left], pdf["off"].to_numpy()[left]] = 1.0
+        xj[uidx[~left], pdf["off"].to_numpy()[~left]] = 1.0
+        counts = np.rint(xi.T @ xj)
         return pd.DataFrame({"ugroup": [g], "bi": [bi], "bj": [bj], "counts": [counts.astype(np.int32).tobytes()]})
     return run
 
@@ -78,8 +79,9 @@ def co_listened_pairs(listens: DataFrame, top: int = 1000, block: int = BLOCK,
     number of pairs a heavy listener creates.
     """
     spark = listens.sparkSession
+    listens = _checkpointed(listens)
     artists = listens.select("artist_id").distinct()
-    idx = sequence_id(artists, "idx", ["artist_id"], F.substring("artist_id", 1, 4), start=0)
+    idx = _checkpointed(sequence_id(artists, "idx", ["artist_id"], F.substring("artist_id", 1, 4), start=0))
     n_users = listens.select("user").distinct().count()
     groups = max(1, math.ceil(n_users / users_per_group))
     n_artists = idx.count()
@@ -93,7 +95,11 @@ def co_listened_pairs(listens: DataFrame, top: int = 1000, block: int = BLOCK,
         "ugroup", F.col("blk").alias("bi"), F.col("other").alias("bj"), "uid", "off", F.lit(0).alias("side"))
     right = inc.join(F.broadcast(all_blocks), F.col("other") <= F.col("blk")).select(
         "ugroup", F.col("other").alias("bi"), F.col("blk").alias("bj"), "uid", "off", F.lit(1).alias("side"))
-    parts = (left.unionByName(right).groupBy("ugroup", "bi", "bj")
+    # An explicit task count keeps the block products spread over executors; adaptive
+    # execution would otherwise merge these small-looking inputs into one task.
+    tasks = max(1, min(groups * blocks * (blocks + 1) // 2,
+                       4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    parts = (left.unionByName(right).repartition(tasks, "ugroup", "bi", "bj").groupBy("ugroup", "bi", "bj")
              .applyInPandas(_block_products(block), "ugroup long, bi long, bj long, counts binary"))
     best = parts.groupBy("bi", "bj").applyInPandas(_block_top(block, top), "a long, b long, users long")
     ranked = best.orderBy(F.col("users").desc(), "a", "b").limit(top)

@@ -43,6 +43,7 @@ def recommend_unplayed(counts: DataFrame, n: int = 10, rank: int = 16, max_iter:
     """
     spark = counts.sparkSession
     work_root(spark)
+    counts = counts.checkpoint(eager=True)
     songs = counts.select("song_id").distinct()
     song_ix = sequence_id(songs, "item", ["song_id"], F.substring("song_id", 1, 4), start=0).persist()
     data = counts.join(song_ix, "song_id").select(
@@ -123,7 +124,8 @@ def train_churn(data: DataFrame, test_share: float = 0.25, seed: int = 11) -> tu
     """Fit a scaled logistic regression on a hashed train split; return (predictions, held-out AUC)."""
     split = F.when(F.pmod(F.xxhash64("user_id", F.lit(seed)), F.lit(100)) < int(test_share * 100),
                    F.lit("test")).otherwise(F.lit("train"))
-    data = data.withColumn("split", split)
+    work_root(data.sparkSession)
+    data = data.withColumn("split", split).checkpoint(eager=True)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
