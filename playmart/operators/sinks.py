@@ -64,17 +64,19 @@ def insert_select(df: DataFrame, table: str, columns: Sequence[str] | None = Non
 
 
 def write_keyed_table(df: DataFrame, table: str, path: str, partition_key: Sequence[str],
-                      clustering: Sequence[str], buckets: int | None = None) -> None:
-    """A table laid out for lookups: bucketed by the partition key, sorted by the full key.
+                      clustering: Sequence[str], tasks: int | None = None) -> None:
+    """A table laid out for lookups: files in full-key order, each a contiguous key range.
 
-    A lookup on the bucket column reads one bucket; within a file, rows are in
-    key order so row-group statistics skip the rest.
+    Rows are range-partitioned on (partition key, clustering key) and sorted, so
+    a lookup by partition key touches only the files and row groups whose
+    min/max statistics hold the key (pushed-down filters), and a very large key
+    is split over several files instead of one task.
     """
     spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.write.mode("overwrite").option("path", path)
-       .bucketBy(n, *partition_key).sortBy(*partition_key, *clustering)
-       .saveAsTable(table))
+    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*partition_key, *clustering]
+    (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+       .write.mode("overwrite").option("path", path).saveAsTable(table))
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",

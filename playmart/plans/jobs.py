@@ -268,9 +268,9 @@ def lake_star_load(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- keyed lookup profile
 
 KEYED = {
-    "plays_by_session": (lookups.session_table, ["session_id"], ["item_in_session"]),
-    "plays_by_user_session": (lookups.user_session_table, ["user_id", "session_id"], ["item_in_session"]),
-    "listeners_by_song": (lookups.song_table, ["song_title"], ["user_id"]),
+    "plays_by_session": (lookups.session_rows, ["session_id"], ["item_in_session"]),
+    "plays_by_user_session": (lookups.user_session_rows, ["user_id", "session_id"], ["item_in_session"]),
+    "listeners_by_song": (lookups.song_rows, ["song_title"], ["user_id"]),
 }
 
 

@@ -3,8 +3,8 @@
 Each table has a partition key (the question's equality columns) and a clustering
 key (the order of its answer). Rows are reduced to one per full key with a
 grouped aggregate first, so a hit song or a long session is combined on each
-executor before its rows meet; only then are rows laid out by partition key and
-sorted by the full key, which is what a keyed reader expects.
+executor before its rows meet; only then are rows range-partitioned and sorted
+by the full key, which is what a keyed reader expects.
 """
 
 from __future__ import annotations
@@ -42,35 +42,57 @@ def keyed_rows(df: DataFrame, keys: Sequence[str], values: Sequence[str], order:
             .select(*keys, *[F.col("_v")[c].alias(c) for c in values]))
 
 
-def lay_out(df: DataFrame, partition_key: Sequence[str], clustering: Sequence[str]) -> DataFrame:
-    """Co-locate each partition key and sort by the full key within each task."""
-    return df.repartition(*partition_key).sortWithinPartitions(*partition_key, *clustering)
+def lay_out(df: DataFrame, partition_key: Sequence[str], clustering: Sequence[str],
+            tasks: int | None = None) -> DataFrame:
+    """Lay rows out in full-key order: each task holds a contiguous key range, sorted.
 
+    Range partitioning on (partition key, clustering key) keeps a partition key's
+    rows together and in answer order, and splits one very large partition key
+    over several tasks instead of giving it one task. Written files then carry
+    tight min/max statistics, so a lookup reads only the files and row groups
+    whose range holds its key.
+    """
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*partition_key, *clustering]
+    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
-def session_table(extract: DataFrame) -> DataFrame:
+
+def session_rows(extract: DataFrame) -> DataFrame:
+    """plays_by_session rows, one per key, before layout."""
     rows = extract.where(F.col("session_id").isNotNull() & F.col("item_in_session").isNotNull())
     t = keyed_rows(rows, ["session_id", "item_in_session"],
                    ["artist", "song", "length", "first_name", "last_name"], LINE_ORDER)
-    t = t.select("session_id", "item_in_session", "artist", F.col("song").alias("song_title"),
-                 F.col("length").cast("float").alias("song_length"), "first_name", "last_name")
-    return lay_out(t, ["session_id"], ["item_in_session"])
+    return t.select("session_id", "item_in_session", "artist", F.col("song").alias("song_title"),
+                    F.col("length").cast("float").alias("song_length"), "first_name", "last_name")
 
 
-def user_session_table(extract: DataFrame) -> DataFrame:
+def session_table(extract: DataFrame) -> DataFrame:
+    return lay_out(session_rows(extract), ["session_id"], ["item_in_session"])
+
+
+def user_session_rows(extract: DataFrame) -> DataFrame:
+    """plays_by_user_session rows, one per key, before layout."""
     rows = extract.where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull()
                          & F.col("item_in_session").isNotNull())
     t = keyed_rows(rows, ["user_id", "session_id", "item_in_session"],
                    ["artist", "song", "first_name", "last_name"], LINE_ORDER)
-    t = t.select("user_id", "session_id", "item_in_session", "artist", F.col("song").alias("song_title"),
-                 "first_name", "last_name")
-    return lay_out(t, ["user_id", "session_id"], ["item_in_session"])
+    return t.select("user_id", "session_id", "item_in_session", "artist", F.col("song").alias("song_title"),
+                    "first_name", "last_name")
 
 
-def song_table(extract: DataFrame) -> DataFrame:
+def user_session_table(extract: DataFrame) -> DataFrame:
+    return lay_out(user_session_rows(extract), ["user_id", "session_id"], ["item_in_session"])
+
+
+def song_rows(extract: DataFrame) -> DataFrame:
+    """listeners_by_song rows, one per key, before layout."""
     rows = extract.where(F.col("song").isNotNull() & F.col("user_id").isNotNull())
-    t = keyed_rows(rows.withColumnRenamed("song", "song_title"), ["song_title", "user_id"],
-                   ["first_name", "last_name"], LINE_ORDER)
-    return lay_out(t, ["song_title"], ["user_id"])
+    return keyed_rows(rows.withColumnRenamed("song", "song_title"), ["song_title", "user_id"],
+                      ["first_name", "last_name"], LINE_ORDER)
+
+
+def song_table(extract: DataFrame) -> DataFrame:
+    return lay_out(song_rows(extract), ["song_title"], ["user_id"])
 
 
 def plays_by_session(spark: SparkSession, root: str) -> DataFrame:

@@ -88,17 +88,19 @@ def test_lookup_tables_keep_last_row_per_key(spark, root, parsed):
     assert got == listeners
 
 
-def test_lookup_tables_are_laid_out_by_partition_key(spark, root):
+def test_lookup_tables_are_laid_out_in_key_order(spark, root):
     t = lookups.plays_by_session(spark, root)
-    per_part = t.withColumn("_p", F.spark_partition_id()).groupBy("session_id").agg(
-        F.count_distinct("_p").alias("n"))
-    assert per_part.where("n > 1").count() == 0
     rows = t.withColumn("_p", F.spark_partition_id()).collect()
     by_part = {}
     for r in rows:
         by_part.setdefault(r._p, []).append((r.session_id, r.item_in_session))
-    for keys in by_part.values():
+    ranges = []
+    for p in sorted(by_part):
+        keys = by_part[p]
         assert keys == sorted(keys)
+        ranges.append((keys[0], keys[-1]))
+    for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
+        assert hi <= lo
 
 
 def test_point_lookups(spark, root):

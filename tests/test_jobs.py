@@ -80,5 +80,6 @@ def test_keyed_load_rerun_keeps_counts_and_extract_round_trips(spark, small):
     assert _rows(spark.table(f"{ns}.plays_by_session")) == _rows(lookups.plays_by_session(spark, small))
     extract = lookups.play_extract(spark, small)
     assert first["event_extract"] == extract.count()
-    meta = spark.sql(f"DESCRIBE TABLE EXTENDED {ns}.plays_by_session").collect()
-    assert any("session_id" in str(r) and "Bucket" in str(r) for r in meta)
+    plan = spark.table(f"{ns}.plays_by_session").where("session_id = 5")._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(session_id), EqualTo(session_id,5)]" in plan
