@@ -56,7 +56,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
         aggs.append(F.min_by(F.struct(*[F.col(c) for c in lead]), okey).alias("_first"))
     for c in running_max:
         aggs.append(F.max(c).alias(f"_bmax_{c}"))
-    summary = df.withColumn(b, bucket).groupBy(*keys, b).agg(*aggs)
+    # Built from the scanned rows, which are already partitioned by (key, bucket):
+    # no new shuffle, and the rows' exchange is shared with the join below.
+    summary = rows.groupBy(*keys, b).agg(*aggs)
     wk = Window.partitionBy(*keys).orderBy(b)
     before = wk.rowsBetween(Window.unboundedPreceding, -1)
     carry = [F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset")]
