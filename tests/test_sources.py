@@ -66,3 +66,25 @@ def test_manifest_of_scan(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     m = files.file_manifest_of(tables.activity_log(spark, root))
     assert m.agg(F.sum("rows")).first()[0] == tables.activity_log(spark, root).count()
+
+
+def test_json_object_check_and_auto_staging(spark):
+    from playmart.sources.json_lines import is_json_object
+    lines = ['{"a": 1}', '{"a": 1} trailing', '{"a": ', '', '[1]', '  {"b": "x"}  ']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r.ok for r in df.select(is_json_object(F.col("line")).alias("ok")).collect()]
+    assert got == [True, False, False, False, False, True]
+    root = fresh_path(spark, "auto")
+    os.makedirs(root)
+    with open(os.path.join(root, "s.json"), "w") as f:
+        f.write(json.dumps({"song_id": "SO1", "title": "T", "extra": 3}) + "\n")
+        f.write(json.dumps({"song_id": "SO2"}) + "\n")
+    staged = files.stage_json_auto(spark, root, [("song_id", "string"), ("title", "string"), ("year", "int")])
+    assert sorted(map(tuple, staged.collect()), key=str) == [("SO1", "T", None), ("SO2", None, None)]
+
+
+def test_order_and_distinct(spark):
+    from playmart.operators import relational
+    df = spark.createDataFrame([(2, None), (1, "a"), (2, None)], "k int, v string")
+    assert [tuple(r) for r in relational.order_rows(relational.distinct_rows(df, ["k", "v"]), ["k"]).collect()] \
+        == [(1, "a"), (2, None)]
