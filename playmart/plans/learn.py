@@ -33,13 +33,14 @@ def play_counts(plays: DataFrame) -> DataFrame:
 
 
 def recommend_unplayed(counts: DataFrame, n: int = 10, rank: int = 16, max_iter: int = 10,
-                       reg: float = 0.1, alpha: float = 2.0, seed: int = 7, light_cap: int = 40) -> DataFrame:
+                       reg: float = 0.1, alpha: float = 2.0, seed: int = 7) -> DataFrame:
     """Top ``n`` unplayed songs per user from implicit-feedback ALS factors.
 
-    Users with at most ``light_cap`` played songs ask for ``n + light_cap``
-    candidates; the few heavier users ask for ``n`` plus their own largest
-    played count, so every user gets ``n`` unplayed songs while the catalog has
-    them.
+    Users are put in tiers by the number of songs they played (powers of two,
+    the lowest tier holding everyone up to 64); a tier asks for ``n`` plus its
+    upper bound of candidates, so every user
+    gets ``n`` unplayed songs while the catalog has them, and the candidates
+    scored per user stay within about twice that user's own history plus ``n``.
     """
     spark = counts.sparkSession
     work_root(spark)
@@ -53,13 +54,13 @@ def recommend_unplayed(counts: DataFrame, n: int = 10, rank: int = 16, max_iter:
               userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop",
               checkpointInterval=5)
     model = als.fit(data)
-    played_n = data.groupBy("user").agg(F.count(F.lit(1)).alias("np"))
-    light = played_n.where(F.col("np") <= light_cap).select("user")
-    heavy = played_n.where(F.col("np") > light_cap)
-    heavy_k = heavy.agg(F.max("np")).first()[0]
-    recs = model.recommendForUserSubset(light, n + light_cap)
-    if heavy_k:
-        recs = recs.unionByName(model.recommendForUserSubset(heavy.select("user"), n + int(heavy_k)))
+    played_n = data.groupBy("user").agg(F.count(F.lit(1)).alias("np")).withColumn(
+        "tier", F.greatest(F.ceil(F.log2(F.greatest(F.col("np"), F.lit(1)))), F.lit(6)).cast("int"))
+    tiers = sorted(r["tier"] for r in played_n.select("tier").distinct().collect())
+    recs = None
+    for t in tiers:
+        part = model.recommendForUserSubset(played_n.where(F.col("tier") == t).select("user"), n + 2 ** t)
+        recs = part if recs is None else recs.unionByName(part)
     cand = recs.select("user", F.posexplode("recommendations").alias("pos", "r")).select(
         "user", "pos", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
     unplayed = cand.join(data.select("user", "item"), ["user", "item"], "left_anti")

@@ -56,3 +56,32 @@ def work_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared work folder."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total size of the files under ``paths``, from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return total
+
+
+def size_shuffles(spark: SparkSession, paths, partition_bytes: int = 256 << 20,
+                  expansion: float = 3.0) -> int:
+    """Set shuffle partitions so each holds about ``partition_bytes`` of the given input.
+
+    Compressed Parquet grows when decoded, hence ``expansion``. Adaptive
+    execution still merges partitions that turn out small and splits skewed
+    ones; this sets the ceiling it starts from. Returns the partition count.
+    """
+    size = input_bytes(spark, paths)
+    n = max(spark.sparkContext.defaultParallelism, int(size * expansion // partition_bytes) + 1)
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(min(partition_bytes, 256 << 20)))
+    return n

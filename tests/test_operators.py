@@ -122,3 +122,16 @@ def test_catalog_corrections_apply_twice_is_a_no_op(spark):
     once = reports.catalog_corrections_upsert(spark, root)
     again = reports.apply_catalog_corrections(once.drop("corrected"), fixes)
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
+
+
+def test_size_shuffles_reads_file_sizes(spark):
+    import os
+    from playmart.session import input_bytes, size_shuffles
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert input_bytes(spark, [os.path.join(root, "activity_log.parquet")]) > 0
+        n = size_shuffles(spark, [os.path.join(root, "activity_log.parquet")], partition_bytes=1 << 16)
+        assert n >= spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
