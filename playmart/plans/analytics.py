@@ -17,13 +17,36 @@ from playmart.functions.time import (MS_PER_HOUR, epoch_to_timestamp, floor_div,
 from playmart.operators.matching import exact_song_keys, match_first
 from playmart.operators.relational import filter_plays
 from playmart.operators.scan import ordered_scan
-from playmart.plans.events import EVENT_ORDER, clean_event_log, clean_matched_plays, clean_plays
-from playmart.plans.sql_common import CLEAN_EVENTS_CTE, EXACT_KEYS_CTE, ms_ts
+from playmart.plans.events import (EVENT_ORDER, MATCH_COLUMNS, clean_event_log, clean_matched_plays,
+                                   clean_plays)
+from playmart.plans.sql_common import EXACT_KEYS_CTE, clean_cte, ms_ts
 from playmart.plans.star import artists_first, songs_first
 from playmart.sources import tables
 
 MINUTE_MS = 60_000
 
+# Columns of the cleaned log each report reads, besides position, ts and file_path.
+USES = {
+    'top_songs_daily': [],
+    'top_artists_monthly': ['userId'],
+    'song_play_counts': ['userId', 'level'],
+    'plays_by_hour_weekday': ['level'],
+    'daily_active_users': ['userId', 'level', 'page'],
+    'error_rate_daily': ['status'],
+    'upgrade_funnel_daily': ['page'],
+    'plays_by_state': ['location', 'userId'],
+    'concurrent_sessions_hourly': ['userId'],
+    'session_summary': ['userId', 'page', 'song', 'artist', 'length', 'auth'],
+    'session_length_histogram': ['page', 'auth'],
+    'sessions_by_inactivity': ['userId', 'page'],
+    'user_listening_summary': ['userId', 'page', 'song', 'artist', 'length', 'level'],
+    'repeat_listens_daily': ['userId', 'song', 'artist'],
+    'listening_streaks': ['userId'],
+    'level_history': ['userId', 'level'],
+    'user_name_changes': ['userId', 'firstName', 'lastName'],
+    'cohort_retention_weekly': ['userId', 'registration'],
+}
+
 
 def _listener():
     """userId where non-empty, else null, for distinct listener counts."""
@@ -63,7 +86,7 @@ def catalog_match_rate_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def top_songs_daily(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The n most played catalog songs of each UTC day."""
-    plays = clean_matched_plays(spark, root)
+    plays = clean_matched_plays(spark, root, USES["top_songs_daily"])
     counts = plays.groupBy(utc_date("ts").alias("date"), "song_id").agg(F.count(F.lit(1)).alias("plays"))
     top = _top_n(counts, "date", [F.col("plays").desc(), F.col("song_id").asc()], n)
     titles = songs_first(tables.song_records(spark, root)).select("song_id", "title")
@@ -72,7 +95,7 @@ def top_songs_daily(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def top_artists_monthly(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The n most played catalog artists of each month, with distinct listeners."""
-    plays = clean_matched_plays(spark, root)
+    plays = clean_matched_plays(spark, root, USES["top_artists_monthly"])
     month = F.substring(epoch_to_timestamp("ts").cast("string"), 1, 7)
     counts = plays.groupBy(month.alias("month"), "artist_id").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct(_listener()).alias("listeners"))
@@ -84,7 +107,7 @@ def top_artists_monthly(spark: SparkSession, root: str, n: int = 10) -> DataFram
 
 def song_play_counts(spark: SparkSession, root: str) -> DataFrame:
     """All-time plays per catalog song, by level, with listeners and first and last play."""
-    plays = clean_matched_plays(spark, root)
+    plays = clean_matched_plays(spark, root, USES["song_play_counts"])
     return plays.groupBy("song_id").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_if(F.col("level") == "free").alias("free_plays"),
@@ -98,7 +121,7 @@ def song_play_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def plays_by_hour_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Plays per ISO weekday and UTC hour, with the share from paid plays."""
-    plays = clean_plays(spark, root)
+    plays = clean_plays(spark, root, USES["plays_by_hour_weekday"])
     st = epoch_to_timestamp("ts")
     return plays.groupBy(weekday(st, "iso").alias("weekday"), F.hour(st).alias("hour")).agg(
         F.count(F.lit(1)).alias("plays"),
@@ -107,7 +130,7 @@ def plays_by_hour_weekday(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day: distinct users, by level, plays and distinct sessions."""
-    ev = clean_event_log(spark, root)
+    ev = clean_event_log(spark, root, USES["daily_active_users"])
     u = _listener()
     return ev.groupBy(utc_date("ts").alias("date")).agg(
         F.count_distinct(u).alias("users"),
@@ -119,7 +142,7 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 def error_rate_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day: events, 404 errors, 307 redirects and the error rate."""
-    ev = clean_event_log(spark, root)
+    ev = clean_event_log(spark, root, USES["error_rate_daily"])
     return (ev.groupBy(utc_date("ts").alias("date"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count_if(F.col("status") == 404).alias("errors"),
@@ -133,7 +156,7 @@ def upgrade_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
     A session converts when a 'Submit Upgrade' follows an 'Upgrade' at a greater
     position; it counts on the day of the first such submission.
     """
-    ev = clean_event_log(spark, root)
+    ev = clean_event_log(spark, root, USES["upgrade_funnel_daily"])
     daily = ev.groupBy(utc_date("ts").alias("date")).agg(
         F.count_if(F.col("page") == "Upgrade").alias("upgrade_views"),
         F.count_if(F.col("page") == "Submit Upgrade").alias("upgrade_submits"),
@@ -154,7 +177,7 @@ def upgrade_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def plays_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Plays and listeners per state code named after the last comma of the location."""
-    plays = clean_plays(spark, root).where(F.col("location").contains(","))
+    plays = clean_plays(spark, root, USES["plays_by_state"]).where(F.col("location").contains(","))
     codes = F.array_distinct(F.split(strip_ws(F.substring_index("location", ",", -1)), "-"))
     return (plays.select(F.explode(codes).alias("state"), "userId")
             .groupBy("state").agg(F.count(F.lit(1)).alias("plays"),
@@ -163,7 +186,7 @@ def plays_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def concurrent_sessions_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Sessions and users active in each UTC hour a session's span overlaps."""
-    ev = clean_event_log(spark, root)
+    ev = clean_event_log(spark, root, USES["concurrent_sessions_hourly"])
     spans = ev.groupBy("sessionId").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
     hours = spans.select("sessionId", F.explode(F.sequence(floor_div("_lo", MS_PER_HOUR),
                                                            floor_div("_hi", MS_PER_HOUR))).alias("_h"))
@@ -180,7 +203,7 @@ def concurrent_sessions_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per app session: owner, span, events, plays, distinct songs, seconds, logged-out events."""
-    ev = clean_event_log(spark, root)
+    ev = clean_event_log(spark, root, USES["session_summary"])
     play = F.col("page") == "NextSong"
     return ev.groupBy(F.col("sessionId").alias("session_id")).agg(
         F.min(F.when(non_empty("userId"), user_id_int("userId"))).alias("user_id"),
@@ -195,7 +218,7 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def session_length_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Number of sessions per count of plays in the session, zero included."""
-    ev = clean_event_log(spark, root)
+    ev = clean_event_log(spark, root, USES["session_length_histogram"])
     per = ev.groupBy("sessionId").agg(
         F.count_if(F.col("page") == "NextSong").alias("plays_in_session"),
         F.max((F.col("auth") == "Logged In").cast("int")).alias("_in"))
@@ -205,7 +228,7 @@ def session_length_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def sessions_by_inactivity(spark: SparkSession, root: str, gap_ms: int = 1_800_000) -> DataFrame:
     """Sessions recomputed per user from a 30-minute inactivity gap, against the app's sessions."""
-    ev = clean_event_log(spark, root).where(non_empty("userId")).select(
+    ev = clean_event_log(spark, root, USES["sessions_by_inactivity"]).where(non_empty("userId")).select(
         "userId", *EVENT_ORDER, "page")
     s = ordered_scan(ev, ["userId"], EVENT_ORDER, floor_div("ts", MINUTE_MS), lag=["ts"], ordinal="_ord")
     starts = s.withColumn("_start", F.when(F.col("prev_ts").isNull() | (F.col("_ord") == 1) |
@@ -225,7 +248,7 @@ def sessions_by_inactivity(spark: SparkSession, root: str, gap_ms: int = 1_800_0
 
 def user_listening_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per user: plays, sessions, distinct songs, seconds, first and last play, current level."""
-    ev = clean_event_log(spark, root).where(non_empty("userId"))
+    ev = clean_event_log(spark, root, USES["user_listening_summary"]).where(non_empty("userId"))
     play = F.col("page") == "NextSong"
     latest = F.struct(*[-F.col(o) for o in EVENT_ORDER], F.col("level"))
     return ev.groupBy(user_id_int("userId").alias("user_id")).agg(
@@ -240,7 +263,7 @@ def user_listening_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_listens_daily(spark: SparkSession, root: str, min_plays: int = 3) -> DataFrame:
     """(user, day, song, artist) groups with at least three plays."""
-    plays = clean_plays(spark, root).where(non_empty("userId"))
+    plays = clean_plays(spark, root, USES["repeat_listens_daily"]).where(non_empty("userId"))
     return (plays.groupBy("userId", utc_date("ts").alias("date"), "song", "artist")
             .agg(F.count(F.lit(1)).alias("plays"))
             .where(F.col("plays") >= min_plays)
@@ -253,7 +276,7 @@ def listening_streaks(spark: SparkSession, root: str) -> DataFrame:
     The per-user window runs over distinct play dates, at most one row per day of
     the log's span, so no user's plays are gathered in one task.
     """
-    days = (clean_plays(spark, root).where(non_empty("userId"))
+    days = (clean_plays(spark, root, USES["listening_streaks"]).where(non_empty("userId"))
             .select("userId", utc_date("ts").alias("d")).distinct())
     w = Window.partitionBy("userId").orderBy("d")
     runs = (days.withColumn("_g", F.date_sub("d", F.row_number().over(w).cast("int")))
@@ -267,7 +290,7 @@ def listening_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 def level_history(spark: SparkSession, root: str) -> DataFrame:
     """Subscription level runs per user as validity intervals."""
-    ev = clean_event_log(spark, root).where(non_empty("userId")).select("userId", *EVENT_ORDER, "level")
+    ev = clean_event_log(spark, root, USES["level_history"]).where(non_empty("userId")).select("userId", *EVENT_ORDER, "level")
     s = ordered_scan(ev, ["userId"], EVENT_ORDER, floor_div("ts", MINUTE_MS),
                      lag=["level"], lead=["ts"], ordinal="_ord")
     flagged = s.withColumn("_run", F.when((F.col("_ord") == 1) | ~F.col("prev_level").eqNullSafe(F.col("level")),
@@ -284,7 +307,7 @@ def level_history(spark: SparkSession, root: str) -> DataFrame:
 
 def user_name_changes(spark: SparkSession, root: str) -> DataFrame:
     """Users seen under more than one (first, last) name, with first and latest names."""
-    ev = (clean_event_log(spark, root).where(non_empty("userId"))
+    ev = (clean_event_log(spark, root, USES["user_name_changes"]).where(non_empty("userId"))
           .where(F.col("firstName").isNotNull() & F.col("lastName").isNotNull()))
     pair = F.struct(F.col("firstName").alias("f"), F.col("lastName").alias("l"))
     first_key = F.struct(*[F.col(o) for o in EVENT_ORDER], F.col("firstName"), F.col("lastName"))
@@ -305,7 +328,7 @@ def user_name_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Active users of each registration-week cohort in each activity week."""
-    ev = clean_event_log(spark, root).where(non_empty("userId"))
+    ev = clean_event_log(spark, root, USES["cohort_retention_weekly"]).where(non_empty("userId"))
     cohorts = (ev.groupBy("userId").agg(F.min("registration").alias("_reg"))
                .where(F.col("_reg").isNotNull())
                .select("userId", week_monday(utc_date(F.floor("_reg").cast("bigint"))).alias("cohort_week")))
@@ -321,8 +344,9 @@ def cohort_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-_CLEAN_MATCHED = f"""
-WITH {CLEAN_EVENTS_CTE}, {EXACT_KEYS_CTE},
+def _clean_matched(columns) -> str:
+    return f"""
+WITH {clean_cte([*columns, *MATCH_COLUMNS])}, {EXACT_KEYS_CTE},
 m AS (SELECT c.*, k.song_id, k.artist_id FROM clean c
       JOIN exact_keys k ON c.song = k.title AND c.artist = k.name AND c.length = k.duration
       WHERE c.page = 'NextSong')"""
@@ -341,14 +365,14 @@ SELECT CAST({ms_ts('ts')} AS DATE) AS date, count(*) AS plays, count(*) FILTER (
 FROM p GROUP BY 1"""
 
 TOP_SONGS_DAILY_SQL = f"""
-{_CLEAN_MATCHED},
+{_clean_matched(USES["top_songs_daily"])},
 c AS (SELECT CAST({ms_ts('ts')} AS DATE) AS date, song_id, count(*) AS plays FROM m GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY date ORDER BY plays DESC, song_id) AS rank FROM c)
 SELECT r.date, CAST(r.rank AS INTEGER) AS rank, r.song_id, s.title, r.plays
 FROM r LEFT JOIN first_song s USING (song_id) WHERE r.rank <= 10"""
 
 TOP_ARTISTS_MONTHLY_SQL = f"""
-{_CLEAN_MATCHED},
+{_clean_matched(USES["top_artists_monthly"])},
 c AS (SELECT strftime({ms_ts('ts')}, '%Y-%m') AS month, artist_id, count(*) AS plays,
              count(DISTINCT nullif(userId, '')) AS listeners FROM m GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY plays DESC, artist_id) AS rank FROM c)
@@ -356,20 +380,20 @@ SELECT r.month, CAST(r.rank AS INTEGER) AS rank, r.artist_id, a.name, r.plays, r
 FROM r LEFT JOIN first_artist a USING (artist_id) WHERE r.rank <= 10"""
 
 SONG_PLAY_COUNTS_SQL = f"""
-{_CLEAN_MATCHED}
+{_clean_matched(USES["song_play_counts"])}
 SELECT song_id, count(*) AS plays, count(*) FILTER (WHERE level = 'free') AS free_plays,
        count(*) FILTER (WHERE level = 'paid') AS paid_plays, count(DISTINCT nullif(userId, '')) AS listeners,
        {ms_ts('min(ts)')} AS first_play, {ms_ts('max(ts)')} AS last_play
 FROM m GROUP BY song_id"""
 
 PLAYS_BY_HOUR_WEEKDAY_SQL = f"""
-WITH {CLEAN_EVENTS_CTE}
+WITH {clean_cte(['level', 'page'])}
 SELECT isodow({ms_ts('ts')}) AS weekday, hour({ms_ts('ts')}) AS hour, count(*) AS plays,
        avg(CASE WHEN level = 'paid' THEN 1.0 ELSE 0.0 END) AS paid_share
 FROM clean WHERE page = 'NextSong' GROUP BY 1, 2"""
 
 DAILY_ACTIVE_USERS_SQL = f"""
-WITH {CLEAN_EVENTS_CTE}
+WITH {clean_cte(['userId', 'level', 'page'])}
 SELECT CAST({ms_ts('ts')} AS DATE) AS date, count(DISTINCT nullif(userId, '')) AS users,
        count(DISTINCT CASE WHEN level = 'free' THEN nullif(userId, '') END) AS free_users,
        count(DISTINCT CASE WHEN level = 'paid' THEN nullif(userId, '') END) AS paid_users,
@@ -377,14 +401,14 @@ SELECT CAST({ms_ts('ts')} AS DATE) AS date, count(DISTINCT nullif(userId, '')) A
 FROM clean GROUP BY 1"""
 
 ERROR_RATE_DAILY_SQL = f"""
-WITH {CLEAN_EVENTS_CTE}
+WITH {clean_cte(['status'])}
 SELECT CAST({ms_ts('ts')} AS DATE) AS date, count(*) AS events, count(*) FILTER (WHERE status = 404) AS errors,
        count(*) FILTER (WHERE status = 307) AS redirects,
        (count(*) FILTER (WHERE status = 404)) / count(*) AS error_rate
 FROM clean GROUP BY 1"""
 
 UPGRADE_FUNNEL_DAILY_SQL = f"""
-WITH {CLEAN_EVENTS_CTE},
+WITH {clean_cte(['page'])},
 conv AS (
   SELECT s.sessionId, arg_min(s.ts, s.itemInSession) AS ts FROM clean s
   WHERE s.page = 'Submit Upgrade' AND EXISTS (
@@ -400,14 +424,14 @@ d AS (SELECT CAST({ms_ts('ts')} AS DATE) AS date,
 SELECT d.*, coalesce(cd.n, 0) AS converted_sessions FROM d LEFT JOIN cd USING (date)"""
 
 PLAYS_BY_STATE_SQL = f"""
-WITH {CLEAN_EVENTS_CTE},
+WITH {clean_cte(['location', 'userId', 'page'])},
 p AS (SELECT userId, list_distinct(string_split(trim(split_part(location, ',', -1)), '-')) AS codes
       FROM clean WHERE page = 'NextSong' AND location LIKE '%,%'),
 x AS (SELECT userId, unnest(codes) AS state FROM p)
 SELECT state, count(*) AS plays, count(DISTINCT nullif(userId, '')) AS listeners FROM x GROUP BY state"""
 
 SESSION_SUMMARY_SQL = f"""
-WITH {CLEAN_EVENTS_CTE}
+WITH {clean_cte(['userId', 'page', 'song', 'artist', 'length', 'auth'])}
 SELECT sessionId AS session_id, min(TRY_CAST(nullif(userId, '') AS INTEGER)) AS user_id,
        {ms_ts('min(ts)')} AS start_time, {ms_ts('max(ts)')} AS end_time, count(*) AS events,
        count(*) FILTER (WHERE page = 'NextSong') AS plays,
@@ -417,14 +441,14 @@ SELECT sessionId AS session_id, min(TRY_CAST(nullif(userId, '') AS INTEGER)) AS
 FROM clean GROUP BY sessionId"""
 
 SESSION_LENGTH_HISTOGRAM_SQL = f"""
-WITH {CLEAN_EVENTS_CTE},
+WITH {clean_cte(['page', 'auth'])},
 s AS (SELECT sessionId, count(*) FILTER (WHERE page = 'NextSong') AS n,
              bool_or(auth = 'Logged In') AS li FROM clean GROUP BY sessionId)
 SELECT n AS plays_in_session, count(*) AS sessions, count(*) FILTER (WHERE li) AS logged_in_sessions
 FROM s GROUP BY n"""
 
 USER_LISTENING_SUMMARY_SQL = f"""
-WITH {CLEAN_EVENTS_CTE}
+WITH {clean_cte(['userId', 'page', 'song', 'artist', 'length', 'level'])}
 SELECT TRY_CAST(userId AS INTEGER) AS user_id, count(*) FILTER (WHERE page = 'NextSong') AS plays,
        count(DISTINCT sessionId) AS sessions,
        count(DISTINCT CASE WHEN page = 'NextSong' THEN {{'s': song, 'a': artist}} END) AS distinct_songs,
@@ -435,14 +459,14 @@ SELECT TRY_CAST(userId AS INTEGER) AS user_id, count(*) FILTER (WHERE page = 'Ne
 FROM clean WHERE userId <> '' GROUP BY userId"""
 
 REPEAT_LISTENS_DAILY_SQL = f"""
-WITH {CLEAN_EVENTS_CTE}
+WITH {clean_cte(['userId', 'song', 'artist', 'page'])}
 SELECT TRY_CAST(userId AS INTEGER) AS user_id, CAST({ms_ts('ts')} AS DATE) AS date, song, artist,
        count(*) AS plays
 FROM clean WHERE page = 'NextSong' AND userId <> ''
 GROUP BY userId, 2, song, artist HAVING count(*) >= 3"""
 
 LISTENING_STREAKS_SQL = f"""
-WITH {CLEAN_EVENTS_CTE},
+WITH {clean_cte(['userId', 'page'])},
 d AS (SELECT DISTINCT userId, CAST({ms_ts('ts')} AS DATE) AS d FROM clean
       WHERE page = 'NextSong' AND userId <> ''),
 g AS (SELECT userId, d, d - CAST(row_number() OVER (PARTITION BY userId ORDER BY d) AS INTEGER) AS grp FROM d),
@@ -452,7 +476,7 @@ SELECT TRY_CAST(userId AS INTEGER) AS user_id, CAST(sum(len) AS INTEGER) AS acti
 FROM r GROUP BY userId"""
 
 SESSIONS_BY_INACTIVITY_SQL = f"""
-WITH {CLEAN_EVENTS_CTE},
+WITH {clean_cte(['userId', 'page'])},
 e AS (SELECT userId, ts, sessionId, itemInSession, page,
         lag(ts) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession) AS prev FROM clean
       WHERE userId <> ''),
@@ -464,7 +488,7 @@ SELECT TRY_CAST(userId AS INTEGER) AS user_id, {ms_ts('min(ts)')} AS session_sta
 FROM f GROUP BY userId, k"""
 
 LEVEL_HISTORY_SQL = f"""
-WITH {CLEAN_EVENTS_CTE},
+WITH {clean_cte(['userId', 'level'])},
 e AS (SELECT userId, ts, sessionId, itemInSession, level,
         row_number() OVER w AS o, lag(level) OVER w AS prev FROM clean WHERE userId <> ''
       WINDOW w AS (PARTITION BY userId ORDER BY ts, sessionId, itemInSession)),
@@ -476,7 +500,7 @@ SELECT TRY_CAST(userId AS INTEGER) AS user_id, level, {ms_ts('vf')} AS valid_fro
        {ms_ts('lead(vf) OVER (PARTITION BY userId ORDER BY run)')} AS valid_to, events FROM r"""
 
 USER_NAME_CHANGES_SQL = f"""
-WITH {CLEAN_EVENTS_CTE},
+WITH {clean_cte(['userId', 'firstName', 'lastName'])},
 e AS (SELECT * FROM clean WHERE userId <> '' AND firstName IS NOT NULL AND lastName IS NOT NULL),
 u AS (SELECT userId, count(DISTINCT (firstName, lastName)) AS names,
         arg_min((firstName, lastName), (ts, sessionId, itemInSession, firstName, lastName)) AS f,
@@ -488,7 +512,7 @@ SELECT TRY_CAST(u.userId AS INTEGER) AS user_id, u.names, u.f[1] AS first_first_
 FROM u"""
 
 COHORT_RETENTION_WEEKLY_SQL = f"""
-WITH {CLEAN_EVENTS_CTE},
+WITH {clean_cte(['userId', 'registration'])},
 e AS (SELECT * FROM clean WHERE userId <> ''),
 c AS (SELECT userId, date_trunc('week', CAST({ms_ts('CAST(floor(min(registration)) AS BIGINT)')} AS DATE)) AS cw
       FROM e GROUP BY userId HAVING min(registration) IS NOT NULL),
@@ -500,7 +524,7 @@ SELECT CAST(c.cw AS DATE) AS cohort_week, CAST(a.aw AS DATE) AS activity_week,
 FROM a JOIN c USING (userId) JOIN s ON s.cw = c.cw GROUP BY c.cw, a.aw"""
 
 CONCURRENT_SESSIONS_HOURLY_SQL = f"""
-WITH {CLEAN_EVENTS_CTE},
+WITH {clean_cte(['userId'])},
 s AS (SELECT sessionId, min(ts) // 3600000 AS lo, max(ts) // 3600000 AS hi FROM clean GROUP BY sessionId),
 h AS (SELECT sessionId, unnest(range(lo, hi + 1)) AS h FROM s),
 u AS (SELECT DISTINCT sessionId, userId FROM clean WHERE userId <> '')

@@ -15,22 +15,37 @@ from playmart.sources import tables
 EVENT_ORDER = ["ts", "sessionId", "itemInSession"]
 
 
-def clean_events(log: DataFrame) -> DataFrame:
+POSITION = ["sessionId", "itemInSession"]
+ALWAYS = [*POSITION, "ts", "file_path"]
+PLAY_COLUMNS = ["page"]
+MATCH_COLUMNS = ["page", "song", "artist", "length"]
+
+
+def clean_events(log: DataFrame, columns=None) -> DataFrame:
     """One row per (sessionId, itemInSession): the earliest delivery of that position.
 
     Repeated lines and retried events (same position, a few milliseconds later)
     collapse to the row with the smallest ts, then the smallest file_path.
+    ``columns`` names the other columns a caller needs; only those (and the
+    position, ts and file_path) are read from the files. Rows that tie on time
+    and file are identical repeats in practice; if not, the tie goes to the row
+    with the smallest needed values, nulls last.
     """
-    return dedup_by_key(log, ["sessionId", "itemInSession"], ["ts", "file_path"])
+    if columns is not None:
+        keep = set(columns) | set(ALWAYS)
+        log = log.select(*[c for c in log.columns if c in keep])
+    return dedup_by_key(log, POSITION, ["ts", "file_path"])
 
 
-def clean_event_log(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicated event log with all of the log's columns."""
-    return clean_events(tables.activity_log(spark, root))
+def clean_event_log(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """Deduplicated event log: all of the log's columns, or the listed ones."""
+    return clean_events(tables.activity_log(spark, root), columns)
 
 
-def clean_plays(spark: SparkSession, root: str) -> DataFrame:
-    return filter_plays(clean_event_log(spark, root))
+def clean_plays(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """Cleaned events that are plays (the dedup runs before the page filter)."""
+    cols = None if columns is None else [*columns, *PLAY_COLUMNS]
+    return filter_plays(clean_event_log(spark, root, cols))
 
 
 def with_user(df: DataFrame) -> DataFrame:
@@ -43,9 +58,9 @@ def matched_plays(plays: DataFrame, records: DataFrame) -> DataFrame:
     return match_first(plays, exact_song_keys(records))
 
 
-def clean_matched_plays(spark: SparkSession, root: str) -> DataFrame:
+def clean_matched_plays(spark: SparkSession, root: str, columns=None) -> DataFrame:
     """Cleaned plays that matched a catalog song exactly."""
-    plays = clean_plays(spark, root)
+    plays = clean_plays(spark, root, None if columns is None else [*columns, *MATCH_COLUMNS])
     return matched_plays(plays, tables.song_records(spark, root)).where(F.col("song_id").isNotNull())
 
 

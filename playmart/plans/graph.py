@@ -23,7 +23,7 @@ from playmart.functions.text import non_empty
 from playmart.functions.time import floor_div
 from playmart.operators.scan import ordered_scan, sequence_id
 from playmart.plans.events import clean_matched_plays, clean_plays, matched_plays
-from playmart.plans.sql_common import CLEAN_EVENTS_CTE, EXACT_KEYS_CTE
+from playmart.plans.sql_common import EXACT_KEYS_CTE, clean_cte
 from playmart.session import work_root
 from playmart.sources import tables
 
@@ -112,7 +112,7 @@ def co_listened_pairs(listens: DataFrame, top: int = 1000, block: int = BLOCK,
 
 def co_listened_artists(spark: SparkSession, root: str, top: int = 1000) -> DataFrame:
     """The artist pairs shared by the most listeners ('fans also like')."""
-    plays = clean_matched_plays(spark, root).where(non_empty("userId"))
+    plays = clean_matched_plays(spark, root, ["userId"]).where(non_empty("userId"))
     listens = plays.select(F.col("userId").alias("user"), "artist_id").distinct()
     return co_listened_pairs(listens, top)
 
@@ -205,7 +205,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
 
 def artist_transition_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of artists over transitions between consecutive plays within sessions."""
-    plays = matched_plays(clean_plays(spark, root), tables.song_records(spark, root))
+    plays = matched_plays(clean_plays(spark, root, ["song", "artist", "length"]), tables.song_records(spark, root))
     ranks = pagerank(transition_edges(plays))
     return ranks.select(F.col("node").alias("artist_id"), "rank")
 
@@ -213,7 +213,7 @@ def artist_transition_rank(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CO_LISTENED_ARTISTS_SQL = f"""
-WITH {CLEAN_EVENTS_CTE}, {EXACT_KEYS_CTE},
+WITH {clean_cte(["userId", "page", "song", "artist", "length"])}, {EXACT_KEYS_CTE},
 l AS (SELECT DISTINCT c.userId, k.artist_id FROM clean c
       JOIN exact_keys k ON c.song = k.title AND c.artist = k.name AND c.length = k.duration
       WHERE c.page = 'NextSong' AND c.userId <> ''),

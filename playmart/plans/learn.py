@@ -73,7 +73,7 @@ def recommend_unplayed(counts: DataFrame, n: int = 10, rank: int = 16, max_iter:
 
 def song_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Ten unplayed catalog songs per user, from factors learned on play counts."""
-    return recommend_unplayed(play_counts(clean_matched_plays(spark, root)), n)
+    return recommend_unplayed(play_counts(clean_matched_plays(spark, root, ["userId"])), n)
 
 
 # ---------------------------------------------------------------- downgrade prediction
@@ -149,5 +149,6 @@ def train_churn(data: DataFrame, test_share: float = 0.25, seed: int = 11) -> tu
 
 def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Per user: probability of submitting a downgrade in the final two weeks, from earlier activity."""
-    out, _ = train_churn(churn_features(clean_event_log(spark, root)))
+    cols = ["userId", "page", "level", "length", "registration"]
+    out, _ = train_churn(churn_features(clean_event_log(spark, root, cols)))
     return out

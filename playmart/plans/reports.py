@@ -15,7 +15,7 @@ from playmart.operators.merge import upsert_rows
 from playmart.operators.quality import key_violations as find_key_violations
 from playmart.operators.relational import dedup_by_key, filter_plays, first_record_per_file as first_rows
 from playmart.plans.events import clean_plays
-from playmart.plans.sql_common import CLEAN_EVENTS_CTE, EXACT_KEYS_CTE, ms_ts, sec_ts, staged_ctes
+from playmart.plans.sql_common import EXACT_KEYS_CTE, clean_cte, ms_ts, sec_ts, staged_ctes
 from playmart.plans.staging import stage_events, stage_songs
 from playmart.plans.star import (artists_first, plays_checked, plays_upsert, songs_first, time_from_fact,
                                  time_millis, users_distinct, users_latest_level)
@@ -101,9 +101,12 @@ def log_validation_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- catalog quality
 
+UNMATCHED_COLUMNS = ["song", "artist", "length", "userId"]
+
+
 def unmatched_songs_report(spark: SparkSession, root: str) -> DataFrame:
     """Played (song, artist) pairs with no exact catalog match, for curation."""
-    plays = clean_plays(spark, root)
+    plays = clean_plays(spark, root, UNMATCHED_COLUMNS)
     m = match_first(plays, exact_song_keys(tables.song_records(spark, root)))
     return (m.where(F.col("song_id").isNull())
             .groupBy("song", "artist").agg(
@@ -246,7 +249,7 @@ LOG_VALIDATION_REPORT_SQL = "\nUNION ALL\n".join(
      "FROM activity_log"])
 
 UNMATCHED_SONGS_REPORT_SQL = f"""
-WITH {CLEAN_EVENTS_CTE}, {EXACT_KEYS_CTE}
+WITH {clean_cte([*UNMATCHED_COLUMNS, "page"])}, {EXACT_KEYS_CTE}
 SELECT c.song, c.artist, count(*) AS plays, count(DISTINCT nullif(c.userId, '')) AS listeners,
        {ms_ts('min(c.ts)')} AS first_played
 FROM clean c LEFT JOIN exact_keys k ON c.song = k.title AND c.artist = k.name AND c.length = k.duration

@@ -4,16 +4,29 @@ Each reference query is written independently of the Spark code, over the input
 tables registered as views under their own names, and the tests compare the two.
 """
 
-# The cleaned log: per session position, the row with the smallest ts, then file_path.
-CLEAN_EVENTS_CTE = """
+# Columns of activity_log in table order.
+LOG_COLUMNS = ["artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length", "level",
+               "location", "method", "page", "registration", "sessionId", "song", "status", "ts",
+               "userAgent", "userId", "file_path"]
+_ALWAYS = ["sessionId", "itemInSession", "ts", "file_path"]
+
+
+def clean_cte(columns=None) -> str:
+    """The cleaned log as a CTE named clean: per session position, the row with the smallest
+    ts, then file_path, then the smallest of the kept columns (nulls last)."""
+    keep = [c for c in LOG_COLUMNS if columns is None or c in columns or c in _ALWAYS]
+    ties = [c for c in keep if c not in _ALWAYS]
+    order = ", ".join(["ts", "file_path", *ties])
+    return f"""
 clean AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY sessionId, itemInSession
-                                 ORDER BY ts, file_path, artist, auth, firstName, gender, lastName,
-                                          length, level, location, method, page, registration, song,
-                                          status, userAgent, userId) AS rn
+  SELECT {", ".join(keep)} FROM (
+    SELECT {", ".join(keep)},
+           row_number() OVER (PARTITION BY sessionId, itemInSession ORDER BY {order}) AS rn
     FROM activity_log) WHERE rn = 1)"""
 
+
+CLEAN_EVENTS_CTE = clean_cte()
+
 # Exact catalog match keys: first record per song_id, artist name from the first record per artist_id.
 EXACT_KEYS_CTE = """
 first_song AS (

@@ -30,3 +30,8 @@ def test_no_python_rows_or_cartesian_products(spark, root, query):
 def test_scan_reads_declared_schema(spark, root):
     df = tables.activity_log(spark, root).select("ts")
     assert "ReadSchema: struct<ts:bigint>" in _plan(df)
+
+
+def test_cleaned_log_reports_read_only_their_columns(spark, root):
+    plan = _plan(analytics.error_rate_daily(spark, root))
+    assert "ReadSchema: struct<itemInSession:int,sessionId:bigint,status:int,ts:bigint,file_path:string>" in plan
