@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.text import non_empty, strip_ws, user_id_int
-from playmart.functions.time import (MS_PER_HOUR, epoch_to_timestamp, floor_div, hour_start,
-                                     utc_date, week_monday, weekday, whole_decimal)
+from playmart.functions.time import (MS_PER_HOUR, epoch_to_timestamp, floor_div, utc_date, week_monday,
+                                     weekday, whole_decimal)
 from playmart.operators.matching import exact_song_keys, match_first
 from playmart.operators.relational import filter_plays
 from playmart.operators.scan import ordered_scan

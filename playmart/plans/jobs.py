@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.functions.time import epoch_to_timestamp
 from playmart.operators.matching import exact_keys_from_dims
 from playmart.operators.merge import insert_ignore, upsert_columns, upsert_rows
 from playmart.operators.quality import Check, enforce, quality_report
-from playmart.operators.relational import filter_plays
 from playmart.operators.sinks import read_csv_quoted, write_csv_quoted, write_keyed_table, write_parquet, \
     write_partitioned
 from playmart.operators.tables import (append_table, create_table, replace_table, reset_namespace,

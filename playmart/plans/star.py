@@ -20,7 +20,7 @@ from playmart.functions.keys import hash_id
 from playmart.functions.text import user_id_int
 from playmart.functions.time import (calendar_parts, epoch_to_second, epoch_to_timestamp,
                                      floor_div, weekday)
-from playmart.operators.matching import (ARRIVAL, exact_song_keys, first_artists, first_per_title,
+from playmart.operators.matching import (exact_song_keys, first_artists, first_per_title,
                                          first_songs, match_all, match_first, match_title)
 from playmart.operators.relational import dedup_by_key, filter_plays
 from playmart.operators.scan import sequence_id
