@@ -16,7 +16,7 @@ from playmart.operators.quality import key_violations as find_key_violations
 from playmart.operators.relational import dedup_by_key, filter_plays, first_record_per_file as first_rows
 from playmart.plans.events import clean_plays
 from playmart.plans.sql_common import EXACT_KEYS_CTE, clean_cte, ms_ts, sec_ts, staged_ctes
-from playmart.plans.staging import stage_events, stage_songs
+from playmart.plans.staging import parse_csv_events, stage_events, stage_songs
 from playmart.plans.star import (artists_first, plays_checked, plays_upsert, songs_first, time_from_fact,
                                  time_millis, users_distinct, users_latest_level)
 from playmart.sources import csv_lines, json_lines, tables
@@ -197,7 +197,7 @@ def key_violations(spark: SparkSession, root: str, limit: int = 256) -> DataFram
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-REFERENCE_SQL_QUERIES = ["star_orphan_keys", "file_manifest", "late_event_report", "log_validation_report",
+REFERENCE_SQL_QUERIES = ["feed_reconciliation_daily", "star_orphan_keys", "file_manifest", "late_event_report", "log_validation_report",
                          "unmatched_songs_report", "fuzzy_catalog_match", "artist_name_variants",
                          "first_record_per_file", "catalog_corrections_upsert", "key_violations"]
 
@@ -366,3 +366,55 @@ d AS (SELECT * FROM (VALUES ('users', 'user_id'), ('songs', 'song_id'), ('artist
 SELECT d.dimension, d.key_column, count(DISTINCT chk.k) AS orphan_keys, count(chk.k) AS orphan_rows,
        min(chk.k) AS example_key
 FROM d LEFT JOIN chk USING (dimension, key_column) GROUP BY d.dimension, d.key_column"""
+
+
+# ---------------------------------------------------------------- feed reconciliation
+
+def _daily_feed(events: DataFrame, path_col: str, user_col: str, prefix: str) -> DataFrame:
+    return events.groupBy(file_date(path_col).alias("date")).agg(
+        F.count(F.lit(1)).alias(f"{prefix}_events"),
+        F.count_if(F.col("page") == "NextSong").alias(f"{prefix}_plays"),
+        F.count_distinct(F.col(user_col)).alias(f"{prefix}_users"))
+
+
+def feed_reconciliation_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery date: events, plays and distinct users in the CSV export and in the JSON log.
+
+    Dates come from the daily file names, because the export's times are rounded
+    to six significant digits. A date missing from one feed shows zeros there,
+    so gaps in either delivery stand out.
+    """
+    csv = parse_csv_events(tables.csv_event_lines(spark, root))[0].select("source_file", "page", "user_id")
+    log = tables.activity_log(spark, root).select(
+        "file_path", "page", F.when(non_empty("userId"), F.col("userId")).alias("uid"))
+    a = _daily_feed(csv, "source_file", "user_id", "csv")
+    b = _daily_feed(log, "file_path", "uid", "log")
+    cols = ["csv_events", "csv_plays", "csv_users", "log_events", "log_plays", "log_users"]
+    return a.join(b, "date", "full_outer").select(
+        "date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+FEED_RECONCILIATION_DAILY_SQL = """
+WITH csv AS (
+  SELECT CAST(regexp_extract(file_path, '(\\d{4}-\\d{2}-\\d{2})-events', 1) AS DATE) AS date,
+         line, line_no FROM csv_event_lines WHERE line_no <> 0),
+csv_ok AS (
+  SELECT date, string_split(regexp_replace(line, '"(?:[^"]|"")*"', 'Q', 'g'), ',') AS f, line FROM csv
+  WHERE regexp_full_match(line, '(?:(?:"(?:[^"]|"")*"|[^,"][^,]*|),){16}(?:"(?:[^"]|"")*"|[^,"][^,]*|)')),
+c AS (
+  SELECT date, count(*) AS csv_events, count(*) FILTER (WHERE f[11] = 'NextSong') AS csv_plays,
+         count(DISTINCT TRY_CAST(nullif(f[17], '') AS INTEGER)) AS csv_users
+  FROM csv_ok
+  WHERE (f[5] = '' OR TRY_CAST(f[5] AS INTEGER) IS NOT NULL) AND (f[7] = '' OR TRY_CAST(f[7] AS DOUBLE) IS NOT NULL)
+    AND (f[12] = '' OR TRY_CAST(f[12] AS DOUBLE) IS NOT NULL) AND (f[13] = '' OR TRY_CAST(f[13] AS BIGINT) IS NOT NULL)
+    AND (f[15] = '' OR TRY_CAST(f[15] AS INTEGER) IS NOT NULL) AND (f[16] = '' OR TRY_CAST(f[16] AS DOUBLE) IS NOT NULL)
+    AND (f[17] = '' OR TRY_CAST(f[17] AS INTEGER) IS NOT NULL)
+  GROUP BY date),
+l AS (
+  SELECT CAST(regexp_extract(file_path, '(\\d{4}-\\d{2}-\\d{2})-events', 1) AS DATE) AS date, count(*) AS log_events,
+         count(*) FILTER (WHERE page = 'NextSong') AS log_plays, count(DISTINCT nullif(userId, '')) AS log_users
+  FROM activity_log GROUP BY 1)
+SELECT date, coalesce(csv_events, 0) AS csv_events, coalesce(csv_plays, 0) AS csv_plays,
+       coalesce(csv_users, 0) AS csv_users, coalesce(log_events, 0) AS log_events,
+       coalesce(log_plays, 0) AS log_plays, coalesce(log_users, 0) AS log_users
+FROM c FULL OUTER JOIN l USING (date)"""
