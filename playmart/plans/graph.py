@@ -110,11 +110,32 @@ def co_listened_pairs(listens: DataFrame, top: int = 1000, block: int = BLOCK,
     return out.select(F.row_number().over(w).cast("int").alias("rank"), "artist_a", "artist_b", "users")
 
 
+def prune_for_top_pairs(listens: DataFrame, top: int) -> DataFrame:
+    """Keep only artists that can be in a top pair; exact.
+
+    A pair's count is at most the smaller of its two artists' listener counts.
+    Exact counts among the K most-listened artists (K(K-1)/2 >= top) give T, the
+    top-th best count there, which can only be at or below the true top-th best;
+    so every top pair has a count of at least T, and both of its artists have at
+    least T listeners. Artists below T are dropped before the block product.
+    """
+    listens = _checkpointed(listens)
+    k = math.ceil((1 + math.sqrt(1 + 8 * top)) / 2)
+    degree = listens.groupBy("artist_id").agg(F.count(F.lit(1)).alias("deg"))
+    head = degree.orderBy(F.col("deg").desc(), "artist_id").limit(k).select("artist_id")
+    sample = co_listened_pairs(listens.join(F.broadcast(head), "artist_id"), top)
+    floor = sample.agg(F.count(F.lit(1)).alias("n"), F.min("users").alias("t")).first()
+    if floor["n"] < top:
+        return listens
+    keep = degree.where(F.col("deg") >= floor["t"]).select("artist_id")
+    return listens.join(keep, "artist_id")
+
+
 def co_listened_artists(spark: SparkSession, root: str, top: int = 1000) -> DataFrame:
     """The artist pairs shared by the most listeners ('fans also like')."""
     plays = clean_matched_plays(spark, root, ["userId"]).where(non_empty("userId"))
     listens = plays.select(F.col("userId").alias("user"), "artist_id").distinct()
-    return co_listened_pairs(listens, top)
+    return co_listened_pairs(prune_for_top_pairs(listens, top), top)
 
 
 # ---------------------------------------------------------------- duplicate song clusters
