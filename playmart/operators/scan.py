@@ -86,24 +86,38 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
     return out.drop(*[c for c in drop if c in out.columns])
 
 
-def sequence_id(df: DataFrame, name: str, order: Sequence, bucket: Column, start: int = 1) -> DataFrame:
+def sequence_id(df: DataFrame, name: str, order: Sequence, bucket: Column, start: int = 1,
+                fine: Column | None = None, max_bucket_rows: int = 5_000_000) -> DataFrame:
     """Dense ids ``start, start + 1, ...`` over the whole table in ``order``.
 
     A global row_number would run in one task. Instead rows are numbered within
     buckets of a non-decreasing prefix of the order (such as the minute of a
-    time), and each bucket adds the row counts of all earlier buckets. The table
-    of bucket counts has one row per bucket, so its size is bounded by the span
-    of the order divided by the bucket width; it is broadcast back to the rows.
-    Appends pass the stored maximum plus one as ``start``.
+    time), and each bucket adds the row counts of all earlier buckets. A bucket
+    with more than ``max_bucket_rows`` rows is split by ``fine``, a finer
+    non-decreasing prefix (such as the millisecond), so no task numbers a burst
+    alone. The table of bucket counts has one row per bucket, bounded by the
+    span of the order divided by the bucket width (plus the fine buckets of the
+    few oversized ones); it is broadcast back to the rows. Appends pass the
+    stored maximum plus one as ``start``.
     """
     order_cols = [_col(c) for c in order]
-    b = "_seq_bucket"
+    b, b2 = "_seq_bucket", "_seq_fine"
     rows = df.withColumn(b, bucket)
-    counts = rows.groupBy(b).agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(
-        b, F.coalesce(F.sum("_cnt").over(Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)),
-                      F.lit(0)).alias("_offset"))
-    numbered = rows.withColumn("_rn", F.row_number().over(Window.partitionBy(b).orderBy(*order_cols)))
-    out = numbered.join(F.broadcast(offsets), on=b, how="inner")
+    if fine is not None:
+        big = (rows.groupBy(b).agg(F.count(F.lit(1)).alias("_cnt"))
+               .where(F.col("_cnt") > max_bucket_rows).select(b, F.lit(True).alias("_big")))
+        # At most (rows / max_bucket_rows) oversized buckets: a bounded broadcast.
+        rows = (rows.join(F.broadcast(big), b, "left")
+                .withColumn(b2, F.when(F.col("_big"), fine).otherwise(F.lit(None).cast("long")))
+                .drop("_big"))
+    else:
+        rows = rows.withColumn(b2, F.lit(None).cast("long"))
+    keys = [b, b2]
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    w = Window.orderBy(F.col(b).asc(), F.col(b2).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_offset"))
+    numbered = rows.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols)))
+    cond = [numbered[b] == offsets[b], numbered[b2].eqNullSafe(offsets[b2])]
+    out = numbered.join(F.broadcast(offsets), cond, "inner").drop(offsets[b]).drop(offsets[b2])
     out = out.withColumn(name, (F.col("_offset") + F.col("_rn") - 1 + F.lit(int(start))).cast("bigint"))
-    return out.drop(b, "_rn", "_offset")
+    return out.drop(b, b2, "_rn", "_offset")

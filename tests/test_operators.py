@@ -135,3 +135,13 @@ def test_size_shuffles_reads_file_sizes(spark):
         assert n >= spark.sparkContext.defaultParallelism
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_sequence_id_splits_an_oversized_bucket(spark):
+    # One "minute" holds most rows; with a tiny row limit it is numbered by finer buckets.
+    rows = [(0, t) for t in range(0, 3000)] + [(1, 5000 + t) for t in range(0, 50)]
+    df = spark.createDataFrame(rows, "minute long, t long")
+    out = scan.sequence_id(df, "sid", ["t"], F.col("minute"), start=1, fine=F.col("t"),
+                           max_bucket_rows=100).collect()
+    got = sorted((r.t, r.sid) for r in out)
+    assert [sid for _, sid in got] == list(range(1, 3051))
