@@ -35,3 +35,14 @@ def test_scan_reads_declared_schema(spark, root):
 def test_cleaned_log_reports_read_only_their_columns(spark, root):
     plan = _plan(analytics.error_rate_daily(spark, root))
     assert "ReadSchema: struct<itemInSession:int,sessionId:bigint,status:int,ts:bigint,file_path:string>" in plan
+
+
+def test_top_one_and_top_ten_are_limited_before_the_shuffle(spark, root):
+    from playmart.plans import events
+    for df in [events.clean_event_log(spark, root), analytics.top_songs_daily(spark, root)]:
+        plan = _plan(df)
+        lines = plan.split("\n")
+        limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+        exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+        # a group limit sits below (after, in the printed tree) some exchange: the partial one
+        assert limits and any(i > min(exchanges) for i in limits)
