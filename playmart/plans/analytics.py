@@ -84,18 +84,18 @@ def catalog_match_rate_daily(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rankings
 
-def top_songs_daily(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def top_songs_daily(spark: SparkSession, root: str, n: int = 10, clean: DataFrame | None = None) -> DataFrame:
     """The n most played catalog songs of each UTC day."""
-    plays = clean_matched_plays(spark, root, USES["top_songs_daily"])
+    plays = clean_matched_plays(spark, root, USES["top_songs_daily"], clean)
     counts = plays.groupBy(utc_date("ts").alias("date"), "song_id").agg(F.count(F.lit(1)).alias("plays"))
     top = _top_n(counts, "date", [F.col("plays").desc(), F.col("song_id").asc()], n)
     titles = songs_first(tables.song_records(spark, root)).select("song_id", "title")
     return top.join(titles, "song_id", "left").select("date", "rank", "song_id", "title", "plays")
 
 
-def top_artists_monthly(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def top_artists_monthly(spark: SparkSession, root: str, n: int = 10, clean: DataFrame | None = None) -> DataFrame:
     """The n most played catalog artists of each month, with distinct listeners."""
-    plays = clean_matched_plays(spark, root, USES["top_artists_monthly"])
+    plays = clean_matched_plays(spark, root, USES["top_artists_monthly"], clean)
     month = F.substring(epoch_to_timestamp("ts").cast("string"), 1, 7)
     counts = plays.groupBy(month.alias("month"), "artist_id").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct(_listener()).alias("listeners"))
@@ -105,9 +105,9 @@ def top_artists_monthly(spark: SparkSession, root: str, n: int = 10) -> DataFram
                                                        "plays", "listeners")
 
 
-def song_play_counts(spark: SparkSession, root: str) -> DataFrame:
+def song_play_counts(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """All-time plays per catalog song, by level, with listeners and first and last play."""
-    plays = clean_matched_plays(spark, root, USES["song_play_counts"])
+    plays = clean_matched_plays(spark, root, USES["song_play_counts"], clean)
     return plays.groupBy("song_id").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_if(F.col("level") == "free").alias("free_plays"),
@@ -119,18 +119,18 @@ def song_play_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- activity by time
 
-def plays_by_hour_weekday(spark: SparkSession, root: str) -> DataFrame:
+def plays_by_hour_weekday(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Plays per ISO weekday and UTC hour, with the share from paid plays."""
-    plays = clean_plays(spark, root, USES["plays_by_hour_weekday"])
+    plays = clean_plays(spark, root, USES["plays_by_hour_weekday"], clean)
     st = epoch_to_timestamp("ts")
     return plays.groupBy(weekday(st, "iso").alias("weekday"), F.hour(st).alias("hour")).agg(
         F.count(F.lit(1)).alias("plays"),
         F.avg((F.col("level") == "paid").cast("double")).alias("paid_share"))
 
 
-def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+def daily_active_users(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Per UTC day: distinct users, by level, plays and distinct sessions."""
-    ev = clean_event_log(spark, root, USES["daily_active_users"])
+    ev = clean_event_log(spark, root, USES["daily_active_users"], clean)
     u = _listener()
     return ev.groupBy(utc_date("ts").alias("date")).agg(
         F.count_distinct(u).alias("users"),
@@ -140,9 +140,9 @@ def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("sessionId").alias("sessions"))
 
 
-def error_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+def error_rate_daily(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Per UTC day: events, 404 errors, 307 redirects and the error rate."""
-    ev = clean_event_log(spark, root, USES["error_rate_daily"])
+    ev = clean_event_log(spark, root, USES["error_rate_daily"], clean)
     return (ev.groupBy(utc_date("ts").alias("date"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count_if(F.col("status") == 404).alias("errors"),
@@ -150,13 +150,13 @@ def error_rate_daily(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("error_rate", F.col("errors") / F.col("events")))
 
 
-def upgrade_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+def upgrade_funnel_daily(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Per UTC day: upgrade views and submissions, downgrades, and converted sessions.
 
     A session converts when a 'Submit Upgrade' follows an 'Upgrade' at a greater
     position; it counts on the day of the first such submission.
     """
-    ev = clean_event_log(spark, root, USES["upgrade_funnel_daily"])
+    ev = clean_event_log(spark, root, USES["upgrade_funnel_daily"], clean)
     daily = ev.groupBy(utc_date("ts").alias("date")).agg(
         F.count_if(F.col("page") == "Upgrade").alias("upgrade_views"),
         F.count_if(F.col("page") == "Submit Upgrade").alias("upgrade_submits"),
@@ -175,18 +175,18 @@ def upgrade_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("converted_sessions", F.lit(0)).cast("bigint").alias("converted_sessions")))
 
 
-def plays_by_state(spark: SparkSession, root: str) -> DataFrame:
+def plays_by_state(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Plays and listeners per state code named after the last comma of the location."""
-    plays = clean_plays(spark, root, USES["plays_by_state"]).where(F.col("location").contains(","))
+    plays = clean_plays(spark, root, USES["plays_by_state"], clean).where(F.col("location").contains(","))
     codes = F.array_distinct(F.split(strip_ws(F.substring_index("location", ",", -1)), "-"))
     return (plays.select(F.explode(codes).alias("state"), "userId")
             .groupBy("state").agg(F.count(F.lit(1)).alias("plays"),
                                   F.count_distinct(_listener()).alias("listeners")))
 
 
-def concurrent_sessions_hourly(spark: SparkSession, root: str) -> DataFrame:
+def concurrent_sessions_hourly(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Sessions and users active in each UTC hour a session's span overlaps."""
-    ev = clean_event_log(spark, root, USES["concurrent_sessions_hourly"])
+    ev = clean_event_log(spark, root, USES["concurrent_sessions_hourly"], clean)
     spans = ev.groupBy("sessionId").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
     hours = spans.select("sessionId", F.explode(F.sequence(floor_div("_lo", MS_PER_HOUR),
                                                            floor_div("_hi", MS_PER_HOUR))).alias("_h"))
@@ -201,9 +201,9 @@ def concurrent_sessions_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sessions
 
-def session_summary(spark: SparkSession, root: str) -> DataFrame:
+def session_summary(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """One row per app session: owner, span, events, plays, distinct songs, seconds, logged-out events."""
-    ev = clean_event_log(spark, root, USES["session_summary"])
+    ev = clean_event_log(spark, root, USES["session_summary"], clean)
     play = F.col("page") == "NextSong"
     return ev.groupBy(F.col("sessionId").alias("session_id")).agg(
         F.min(F.when(non_empty("userId"), user_id_int("userId"))).alias("user_id"),
@@ -216,9 +216,9 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("auth") == "Logged Out").alias("logged_out_events"))
 
 
-def session_length_histogram(spark: SparkSession, root: str) -> DataFrame:
+def session_length_histogram(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Number of sessions per count of plays in the session, zero included."""
-    ev = clean_event_log(spark, root, USES["session_length_histogram"])
+    ev = clean_event_log(spark, root, USES["session_length_histogram"], clean)
     per = ev.groupBy("sessionId").agg(
         F.count_if(F.col("page") == "NextSong").alias("plays_in_session"),
         F.max((F.col("auth") == "Logged In").cast("int")).alias("_in"))
@@ -226,9 +226,9 @@ def session_length_histogram(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("_in") == 1).alias("logged_in_sessions"))
 
 
-def sessions_by_inactivity(spark: SparkSession, root: str, gap_ms: int = 1_800_000) -> DataFrame:
+def sessions_by_inactivity(spark: SparkSession, root: str, gap_ms: int = 1_800_000, clean: DataFrame | None = None) -> DataFrame:
     """Sessions recomputed per user from a 30-minute inactivity gap, against the app's sessions."""
-    ev = clean_event_log(spark, root, USES["sessions_by_inactivity"]).where(non_empty("userId")).select(
+    ev = clean_event_log(spark, root, USES["sessions_by_inactivity"], clean).where(non_empty("userId")).select(
         "userId", *EVENT_ORDER, "page")
     s = ordered_scan(ev, ["userId"], EVENT_ORDER, floor_div("ts", MINUTE_MS), lag=["ts"], ordinal="_ord")
     starts = s.withColumn("_start", F.when(F.col("prev_ts").isNull() | (F.col("_ord") == 1) |
@@ -246,9 +246,9 @@ def sessions_by_inactivity(spark: SparkSession, root: str, gap_ms: int = 1_800_0
 
 # ---------------------------------------------------------------- users
 
-def user_listening_summary(spark: SparkSession, root: str) -> DataFrame:
+def user_listening_summary(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Per user: plays, sessions, distinct songs, seconds, first and last play, current level."""
-    ev = clean_event_log(spark, root, USES["user_listening_summary"]).where(non_empty("userId"))
+    ev = clean_event_log(spark, root, USES["user_listening_summary"], clean).where(non_empty("userId"))
     play = F.col("page") == "NextSong"
     latest = F.struct(*[-F.col(o) for o in EVENT_ORDER], F.col("level"))
     return ev.groupBy(user_id_int("userId").alias("user_id")).agg(
@@ -261,22 +261,22 @@ def user_listening_summary(spark: SparkSession, root: str) -> DataFrame:
         F.min_by("level", latest).alias("current_level"))
 
 
-def repeat_listens_daily(spark: SparkSession, root: str, min_plays: int = 3) -> DataFrame:
+def repeat_listens_daily(spark: SparkSession, root: str, min_plays: int = 3, clean: DataFrame | None = None) -> DataFrame:
     """(user, day, song, artist) groups with at least three plays."""
-    plays = clean_plays(spark, root, USES["repeat_listens_daily"]).where(non_empty("userId"))
+    plays = clean_plays(spark, root, USES["repeat_listens_daily"], clean).where(non_empty("userId"))
     return (plays.groupBy("userId", utc_date("ts").alias("date"), "song", "artist")
             .agg(F.count(F.lit(1)).alias("plays"))
             .where(F.col("plays") >= min_plays)
             .select(user_id_int("userId").alias("user_id"), "date", "song", "artist", "plays"))
 
 
-def listening_streaks(spark: SparkSession, root: str) -> DataFrame:
+def listening_streaks(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Per user: active days, the longest run of consecutive play days and its first day.
 
     The per-user window runs over distinct play dates, at most one row per day of
     the log's span, so no user's plays are gathered in one task.
     """
-    days = (clean_plays(spark, root, USES["listening_streaks"]).where(non_empty("userId"))
+    days = (clean_plays(spark, root, USES["listening_streaks"], clean).where(non_empty("userId"))
             .select("userId", utc_date("ts").alias("d")).distinct())
     w = Window.partitionBy("userId").orderBy("d")
     runs = (days.withColumn("_g", F.date_sub("d", F.row_number().over(w).cast("int")))
@@ -288,9 +288,9 @@ def listening_streaks(spark: SparkSession, root: str) -> DataFrame:
     ).select(user_id_int("userId").alias("user_id"), "active_days", "longest_streak", "streak_start")
 
 
-def level_history(spark: SparkSession, root: str) -> DataFrame:
+def level_history(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Subscription level runs per user as validity intervals."""
-    ev = clean_event_log(spark, root, USES["level_history"]).where(non_empty("userId")).select("userId", *EVENT_ORDER, "level")
+    ev = clean_event_log(spark, root, USES["level_history"], clean).where(non_empty("userId")).select("userId", *EVENT_ORDER, "level")
     s = ordered_scan(ev, ["userId"], EVENT_ORDER, floor_div("ts", MINUTE_MS),
                      lag=["level"], lead=["ts"], ordinal="_ord")
     flagged = s.withColumn("_run", F.when((F.col("_ord") == 1) | ~F.col("prev_level").eqNullSafe(F.col("level")),
@@ -305,9 +305,9 @@ def level_history(spark: SparkSession, root: str) -> DataFrame:
         epoch_to_timestamp("_to").alias("valid_to"), "events")
 
 
-def user_name_changes(spark: SparkSession, root: str) -> DataFrame:
+def user_name_changes(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Users seen under more than one (first, last) name, with first and latest names."""
-    ev = (clean_event_log(spark, root, USES["user_name_changes"]).where(non_empty("userId"))
+    ev = (clean_event_log(spark, root, USES["user_name_changes"], clean).where(non_empty("userId"))
           .where(F.col("firstName").isNotNull() & F.col("lastName").isNotNull()))
     pair = F.struct(F.col("firstName").alias("f"), F.col("lastName").alias("l"))
     first_key = F.struct(*[F.col(o) for o in EVENT_ORDER], F.col("firstName"), F.col("lastName"))
@@ -326,9 +326,9 @@ def user_name_changes(spark: SparkSession, root: str) -> DataFrame:
         epoch_to_timestamp("_changed").alias("changed_at"))
 
 
-def cohort_retention_weekly(spark: SparkSession, root: str) -> DataFrame:
+def cohort_retention_weekly(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Active users of each registration-week cohort in each activity week."""
-    ev = clean_event_log(spark, root, USES["cohort_retention_weekly"]).where(non_empty("userId"))
+    ev = clean_event_log(spark, root, USES["cohort_retention_weekly"], clean).where(non_empty("userId"))
     cohorts = (ev.groupBy("userId").agg(F.min("registration").alias("_reg"))
                .where(F.col("_reg").isNotNull())
                .select("userId", week_monday(utc_date(F.floor("_reg").cast("bigint"))).alias("cohort_week")))

@@ -37,15 +37,38 @@ def clean_events(log: DataFrame, columns=None) -> DataFrame:
     return dedup_by_key(log, POSITION, ["ts", "file_path"])
 
 
-def clean_event_log(spark: SparkSession, root: str, columns=None) -> DataFrame:
-    """Deduplicated event log: all of the log's columns, or the listed ones."""
+def clean_event_log(spark: SparkSession, root: str, columns=None, clean: DataFrame | None = None) -> DataFrame:
+    """Deduplicated event log: all of the log's columns, or the listed ones.
+
+    ``clean`` is an already cleaned log (see ``write_clean_event_log``); when given
+    it is read instead of deduplicating the raw log again.
+    """
+    if clean is not None:
+        keep = None if columns is None else set(columns) | set(ALWAYS)
+        return clean.select(*[c for c in clean.columns if c != EVENT_DATE and (keep is None or c in keep)])
     return clean_events(tables.activity_log(spark, root), columns)
 
 
-def clean_plays(spark: SparkSession, root: str, columns=None) -> DataFrame:
+EVENT_DATE = "event_date"
+
+
+def write_clean_event_log(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the cleaned log once, partitioned by UTC event date, and return it read back.
+
+    Reports given this DataFrame skip the per-report deduplication shuffle and
+    read only their own columns (and, with a date filter, only their dates).
+    """
+    from playmart.functions.time import utc_date
+    from playmart.operators.sinks import write_partitioned
+    clean = clean_event_log(spark, root).withColumn(EVENT_DATE, utc_date("ts"))
+    write_partitioned(clean, path, [EVENT_DATE], spread=["sessionId", "itemInSession"])
+    return spark.read.schema(clean.schema).parquet(path)
+
+
+def clean_plays(spark: SparkSession, root: str, columns=None, clean: DataFrame | None = None) -> DataFrame:
     """Cleaned events that are plays (the dedup runs before the page filter)."""
     cols = None if columns is None else [*columns, *PLAY_COLUMNS]
-    return filter_plays(clean_event_log(spark, root, cols))
+    return filter_plays(clean_event_log(spark, root, cols, clean))
 
 
 def with_user(df: DataFrame) -> DataFrame:
@@ -58,9 +81,9 @@ def matched_plays(plays: DataFrame, records: DataFrame) -> DataFrame:
     return match_first(plays, exact_song_keys(records))
 
 
-def clean_matched_plays(spark: SparkSession, root: str, columns=None) -> DataFrame:
+def clean_matched_plays(spark: SparkSession, root: str, columns=None, clean: DataFrame | None = None) -> DataFrame:
     """Cleaned plays that matched a catalog song exactly."""
-    plays = clean_plays(spark, root, None if columns is None else [*columns, *MATCH_COLUMNS])
+    plays = clean_plays(spark, root, None if columns is None else [*columns, *MATCH_COLUMNS], clean)
     return matched_plays(plays, tables.song_records(spark, root)).where(F.col("song_id").isNotNull())
 
 

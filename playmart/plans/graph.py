@@ -131,9 +131,9 @@ def prune_for_top_pairs(listens: DataFrame, top: int) -> DataFrame:
     return listens.join(keep, "artist_id")
 
 
-def co_listened_artists(spark: SparkSession, root: str, top: int = 1000) -> DataFrame:
+def co_listened_artists(spark: SparkSession, root: str, top: int = 1000, clean: DataFrame | None = None) -> DataFrame:
     """The artist pairs shared by the most listeners ('fans also like')."""
-    plays = clean_matched_plays(spark, root, ["userId"]).where(non_empty("userId"))
+    plays = clean_matched_plays(spark, root, ["userId"], clean).where(non_empty("userId"))
     listens = plays.select(F.col("userId").alias("user"), "artist_id").distinct()
     return co_listened_pairs(prune_for_top_pairs(listens, top), top)
 
@@ -224,9 +224,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     return rank
 
 
-def artist_transition_rank(spark: SparkSession, root: str) -> DataFrame:
+def artist_transition_rank(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """PageRank of artists over transitions between consecutive plays within sessions."""
-    plays = matched_plays(clean_plays(spark, root, ["song", "artist", "length"]), tables.song_records(spark, root))
+    plays = matched_plays(clean_plays(spark, root, ["song", "artist", "length"], clean),
+                          tables.song_records(spark, root))
     ranks = pagerank(transition_edges(plays))
     return ranks.select(F.col("node").alias("artist_id"), "rank")
 

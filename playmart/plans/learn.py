@@ -71,9 +71,9 @@ def recommend_unplayed(counts: DataFrame, n: int = 10, rank: int = 16, max_iter:
         F.col("score").cast("double").alias("score"))
 
 
-def song_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def song_recommendations(spark: SparkSession, root: str, n: int = 10, clean: DataFrame | None = None) -> DataFrame:
     """Ten unplayed catalog songs per user, from factors learned on play counts."""
-    return recommend_unplayed(play_counts(clean_matched_plays(spark, root, ["userId"])), n)
+    return recommend_unplayed(play_counts(clean_matched_plays(spark, root, ["userId"], clean)), n)
 
 
 # ---------------------------------------------------------------- downgrade prediction
@@ -147,8 +147,8 @@ def train_churn(data: DataFrame, test_share: float = 0.25, seed: int = 11) -> tu
     return out, auc
 
 
-def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+def churn_prediction(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Per user: probability of submitting a downgrade in the final two weeks, from earlier activity."""
     cols = ["userId", "page", "level", "length", "registration"]
-    out, _ = train_churn(churn_features(clean_event_log(spark, root, cols)))
+    out, _ = train_churn(churn_features(clean_event_log(spark, root, cols, clean)))
     return out

@@ -104,9 +104,9 @@ def log_validation_report(spark: SparkSession, root: str) -> DataFrame:
 UNMATCHED_COLUMNS = ["song", "artist", "length", "userId"]
 
 
-def unmatched_songs_report(spark: SparkSession, root: str) -> DataFrame:
+def unmatched_songs_report(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
     """Played (song, artist) pairs with no exact catalog match, for curation."""
-    plays = clean_plays(spark, root, UNMATCHED_COLUMNS)
+    plays = clean_plays(spark, root, UNMATCHED_COLUMNS, clean)
     m = match_first(plays, exact_song_keys(tables.song_records(spark, root)))
     return (m.where(F.col("song_id").isNull())
             .groupBy("song", "artist").agg(
