@@ -13,14 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart import schemas
 from playmart.operators.matching import exact_keys_from_dims
 from playmart.operators.merge import insert_ignore, upsert_columns, upsert_rows
 from playmart.operators.quality import Check, enforce, quality_report
 from playmart.operators.sinks import read_csv_quoted, write_csv_quoted, write_keyed_table, write_parquet, \
     write_partitioned
-from playmart.operators.tables import (append_table, create_table, replace_table, reset_namespace,
-                                       table_counts)
+from playmart.operators.tables import (append_table, create_table, describe_tables, replace_table,
+                                       reset_namespace, table_counts)
 from playmart.plans import lookups, star
 from playmart.plans.staging import stage_events, stage_songs
 from playmart.session import fresh_path
@@ -57,6 +56,11 @@ def create_upsert_star(spark: SparkSession, namespace: str, location: str) -> No
         create_table(spark, f"{namespace}.{name}", STAR_COLUMNS[name], location)
 
 
+def describe_star(spark: SparkSession, namespace: str) -> DataFrame:
+    """Tables of a loaded star schema with column types and declared key columns."""
+    return describe_tables(spark, namespace, STAR_KEYS)
+
+
 def merge_catalog(spark: SparkSession, records: DataFrame, namespace: str) -> None:
     """Add unseen songs and artists; stored rows win, then the first record of a batch."""
     ns = namespace
@@ -119,9 +123,6 @@ def _materialize(spark: SparkSession, df: DataFrame, location: str) -> DataFrame
 
 # ---------------------------------------------------------------- staged profiles
 
-STAGED_EVENT_TABLE = schemas.STAGED_EVENT_COLUMNS
-STAGED_SONG_TABLE = schemas.STAGED_SONG_COLUMNS
-
 
 def stage_inputs(spark: SparkSession, records: DataFrame, log: DataFrame, namespace: str,
                  location: str, limit: int) -> None:
@@ -239,8 +240,8 @@ def run_lake(spark: SparkSession, records: DataFrame, log: DataFrame, output_roo
             write_partitioned(df, path, by, mode="errorifexists", spread=spread)
         else:
             write_parquet(df, path, mode="errorifexists")
-    schemas_ = {n: df.schema for n, df in outputs.items()}
-    parts = [read_lake_table(spark, output_root, n, schemas_[n]).agg(F.count(F.lit(1)).alias("row_count"))
+    declared = {n: df.schema for n, df in outputs.items()}
+    parts = [read_lake_table(spark, output_root, n, declared[n]).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias("table_name"), "row_count") for n in outputs]
     out = parts[0]
     for p in parts[1:]:

@@ -83,3 +83,13 @@ def test_keyed_load_rerun_keeps_counts_and_extract_round_trips(spark, small):
     plan = spark.table(f"{ns}.plays_by_session").where("session_id = 5")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PushedFilters: [IsNotNull(session_id), EqualTo(session_id,5)]" in plan
+
+
+def test_describe_star_marks_keys(spark, small):
+    rec, log = tables.song_records(spark, small), tables.activity_log(spark, small)
+    ns, loc = f"t_{uuid.uuid4().hex[:8]}", fresh_path(spark, "test-describe")
+    jobs.run_upsert(spark, rec, log, ns, loc)
+    rows = jobs.describe_star(spark, ns).collect()
+    keys = {(r.table_name, r.column_name) for r in rows if r.is_key}
+    assert keys == {("songs", "song_id"), ("artists", "artist_id"), ("users", "user_id"),
+                    ("time", "start_time"), ("songplays", "songplay_id")}
