@@ -29,6 +29,7 @@ class StarIngest:
         self.ns = namespace
         self.location = location
         self.plays_path = os.path.join(location, "stream_songplays")
+        self.ids_path = os.path.join(location, "stream_songplay_ids")
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         spark = events.sparkSession
@@ -44,12 +45,16 @@ class StarIngest:
         keys = exact_keys_from_dims(spark.table(f"{ns}.songs"), spark.table(f"{ns}.artists"))
         plays = star.plays_upsert(log, start_id=start, keys=keys)
         _write_batch(plays.withColumn(BATCH, F.lit(batch_id).cast("bigint")), self.plays_path, [BATCH])
+        # One row per batch with its largest id, so the next batch need not scan earlier plays.
+        top = spark.read.parquet(self.plays_path).where(F.col(BATCH) == batch_id).agg(
+            F.coalesce(F.max("songplay_id"), F.lit(start - 1)).alias("max_id"))
+        _write_batch(top.withColumn(BATCH, F.lit(batch_id).cast("bigint")), self.ids_path, [BATCH])
 
     def _next_id(self, spark: SparkSession, batch_id: int) -> int:
         stored = spark.table(f"{self.ns}.songplays").agg(F.max("songplay_id")).first()[0] or 0
-        if path_exists(spark, self.plays_path):
-            earlier = (spark.read.parquet(self.plays_path).where(F.col(BATCH) < batch_id)
-                       .agg(F.max("songplay_id")).first()[0])
+        if path_exists(spark, self.ids_path):
+            earlier = (spark.read.parquet(self.ids_path).where(F.col(BATCH) < batch_id)
+                       .agg(F.max("max_id")).first()[0])
             stored = max(stored, earlier or 0)
         return stored + 1
 
