@@ -9,6 +9,7 @@ from playmart.functions.text import user_id_int
 from playmart.functions.time import epoch_to_timestamp
 from playmart.operators.matching import exact_song_keys, match_first
 from playmart.operators.relational import dedup_by_key, filter_plays
+from playmart.plans.sql_common import CLEAN_EVENTS_CTE
 from playmart.sources import tables
 
 # The order of a user's events: time, then the app's session and position.
@@ -89,3 +90,7 @@ def clean_matched_plays(spark: SparkSession, root: str, columns=None, clean: Dat
 
 def ts_millis(c: str = "ts"):
     return epoch_to_timestamp(c)
+
+
+# Reference SQL (DuckDB) for the cleaned log.
+CLEAN_EVENT_LOG_SQL = f"WITH {CLEAN_EVENTS_CTE} SELECT * FROM clean"

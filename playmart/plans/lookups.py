@@ -14,6 +14,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.plans.sql_common import CSV_EVENTS_CTE
 from playmart.plans.staging import parse_csv_events
 from playmart.sources import tables
 
@@ -169,3 +170,60 @@ def song_listeners(spark: SparkSession, root: str, title: str | None = None) ->
            .select(F.col("song_title").alias("_t")))
     return (table.join(F.broadcast(top), table["song_title"] == top["_t"])
             .select("user_id", "first_name", "last_name", "song_title").orderBy("user_id"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+REFERENCE_SQL_QUERIES = ["play_extract", "plays_by_session", "plays_by_user_session", "listeners_by_song",
+                         "song_at_position", "session_playlist", "song_listeners"]
+
+PLAY_EXTRACT_SQL = f"""
+WITH {CSV_EVENTS_CTE}
+SELECT * FROM extract"""
+
+_BY_SESSION = """
+by_session AS (
+  SELECT session_id, item_in_session,
+         arg_max({'a': artist, 's': song, 'l': length, 'f': first_name, 'n': last_name},
+                 (source_file, line_no)) AS v
+  FROM extract WHERE session_id IS NOT NULL AND item_in_session IS NOT NULL
+  GROUP BY session_id, item_in_session),
+pbs AS (
+  SELECT session_id, item_in_session, v.a AS artist, v.s AS song_title, CAST(v.l AS FLOAT) AS song_length,
+         v.f AS first_name, v.n AS last_name FROM by_session)"""
+
+_BY_USER = """
+by_user AS (
+  SELECT user_id, session_id, item_in_session,
+         arg_max({'a': artist, 's': song, 'f': first_name, 'n': last_name}, (source_file, line_no)) AS v
+  FROM extract WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND item_in_session IS NOT NULL
+  GROUP BY user_id, session_id, item_in_session),
+pbu AS (
+  SELECT user_id, session_id, item_in_session, v.a AS artist, v.s AS song_title, v.f AS first_name,
+         v.n AS last_name FROM by_user)"""
+
+_BY_SONG = """
+lbs AS (
+  SELECT song AS song_title, user_id, arg_max({'f': first_name, 'n': last_name}, (source_file, line_no)) AS v
+  FROM extract WHERE song IS NOT NULL AND user_id IS NOT NULL GROUP BY song, user_id)"""
+
+PLAYS_BY_SESSION_SQL = f"WITH {CSV_EVENTS_CTE}, {_BY_SESSION} SELECT * FROM pbs"
+
+PLAYS_BY_USER_SESSION_SQL = f"WITH {CSV_EVENTS_CTE}, {_BY_USER} SELECT * FROM pbu"
+
+LISTENERS_BY_SONG_SQL = f"""WITH {CSV_EVENTS_CTE}, {_BY_SONG}
+SELECT song_title, user_id, v.f AS first_name, v.n AS last_name FROM lbs"""
+
+SONG_AT_POSITION_SQL = f"""WITH {CSV_EVENTS_CTE}, {_BY_SESSION},
+k AS (SELECT min(session_id) AS s FROM pbs),
+i AS (SELECT min(item_in_session) AS i FROM pbs, k WHERE session_id = k.s)
+SELECT artist, song_title, song_length FROM pbs, k, i WHERE session_id = k.s AND item_in_session = i.i"""
+
+SESSION_PLAYLIST_SQL = f"""WITH {CSV_EVENTS_CTE}, {_BY_USER},
+k AS (SELECT min(session_id) AS s FROM pbu WHERE user_id = 1)
+SELECT item_in_session, artist, song_title, first_name, last_name FROM pbu, k
+WHERE user_id = 1 AND session_id = k.s"""
+
+SONG_LISTENERS_SQL = f"""WITH {CSV_EVENTS_CTE}, {_BY_SONG},
+t AS (SELECT song_title FROM lbs GROUP BY song_title ORDER BY count(*) DESC, song_title LIMIT 1)
+SELECT user_id, v.f AS first_name, v.n AS last_name, song_title FROM lbs WHERE song_title = (SELECT song_title FROM t)"""

@@ -72,3 +72,36 @@ def ms_ts(c: str) -> str:
 def sec_ts(c: str) -> str:
     """Epoch milliseconds to a timestamp truncated to the second in DuckDB."""
     return f"make_timestamp((({c}) // 1000) * 1000000)"
+
+
+_CSV_FIELD_RE = '(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+
+# The daily CSV export parsed in DuckDB: well-formed 17-field lines, fields unquoted,
+# '' as null, numbers typed; lines whose numbers do not parse are left out.
+CSV_EVENTS_CTE = f"""
+csv_rows AS (
+  SELECT file_path AS source_file, line_no,
+         list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"]*)', 1),
+                        lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+  FROM csv_event_lines
+  WHERE line_no <> 0 AND regexp_full_match(line, '(?:{_CSV_FIELD_RE},){{16}}{_CSV_FIELD_RE}')),
+csv_typed AS (
+  SELECT nullif(f[1], '') AS artist, nullif(f[2], '') AS auth, nullif(f[3], '') AS first_name,
+         nullif(f[4], '') AS gender, TRY_CAST(nullif(f[5], '') AS INTEGER) AS item_in_session,
+         nullif(f[6], '') AS last_name, TRY_CAST(nullif(f[7], '') AS DOUBLE) AS length,
+         nullif(f[8], '') AS level, nullif(f[9], '') AS location, nullif(f[10], '') AS method,
+         nullif(f[11], '') AS page, TRY_CAST(nullif(f[12], '') AS DOUBLE) AS registration,
+         TRY_CAST(nullif(f[13], '') AS BIGINT) AS session_id, nullif(f[14], '') AS song,
+         TRY_CAST(nullif(f[15], '') AS INTEGER) AS status, TRY_CAST(nullif(f[16], '') AS DOUBLE) AS ts,
+         TRY_CAST(nullif(f[17], '') AS INTEGER) AS user_id, source_file, line_no, f
+  FROM csv_rows),
+csv_events AS (
+  SELECT * EXCLUDE (f) FROM csv_typed
+  WHERE (f[5] = '' OR item_in_session IS NOT NULL) AND (f[7] = '' OR length IS NOT NULL)
+    AND (f[12] = '' OR registration IS NOT NULL) AND (f[13] = '' OR session_id IS NOT NULL)
+    AND (f[15] = '' OR status IS NOT NULL) AND (f[16] = '' OR ts IS NOT NULL)
+    AND (f[17] = '' OR user_id IS NOT NULL)),
+extract AS (
+  SELECT artist, first_name, gender, item_in_session, last_name, length, level, location, session_id,
+         song, user_id, source_file, line_no
+  FROM csv_events WHERE artist IS NOT NULL)"""

@@ -15,6 +15,7 @@ from playmart import schemas
 from playmart.functions.text import first_over_limit
 from playmart.functions.time import whole_decimal
 from playmart.operators.quality import split_quarantine
+from playmart.plans.sql_common import CSV_EVENTS_CTE
 from playmart.sources import csv_lines, json_lines, tables
 
 DEFAULT_TEXT_LIMIT = 255
@@ -168,3 +169,9 @@ WHERE coalesce(octet_length(encode(artist)) <= 255, true) AND coalesce(octet_len
   AND coalesce(octet_length(encode(location)) <= 255, true) AND coalesce(octet_length(encode(method)) <= 255, true)
   AND coalesce(octet_length(encode(page)) <= 255, true) AND coalesce(octet_length(encode(song)) <= 255, true)
   AND coalesce(octet_length(encode(user_agent)) <= 255, true)"""
+
+REFERENCE_SQL_QUERIES.append("stage_csv_events")
+
+STAGE_CSV_EVENTS_SQL = f"""
+WITH {CSV_EVENTS_CTE}
+SELECT * FROM csv_events"""

@@ -2,10 +2,11 @@
 
 import pytest
 
-from playmart.plans import analytics, lookups, reports, staging, star
+from playmart.plans import analytics, events, lookups, reports, staging, star
 from tests.compare import assert_same
 
 CASES = [
+    (events.clean_event_log, events.CLEAN_EVENT_LOG_SQL, ()),
     (star.dim_songs_first, star.DIM_SONGS_FIRST_SQL, ()),
     (star.dim_artists_first, star.DIM_ARTISTS_FIRST_SQL, ()),
     (star.dim_songs_distinct, star.DIM_SONGS_DISTINCT_SQL, ()),
