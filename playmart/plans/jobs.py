@@ -21,6 +21,7 @@ from playmart.operators.sinks import read_csv_quoted, write_csv_quoted, write_ke
 from playmart.operators.tables import (append_table, create_table, describe_tables, replace_table,
                                        reset_namespace, table_counts)
 from playmart.plans import lookups, star
+from playmart.plans.sql_common import staged_ctes
 from playmart.plans.staging import stage_events, stage_songs
 from playmart.session import fresh_path
 from playmart.sources import tables
@@ -307,3 +308,55 @@ def keyed_lookup_load(spark: SparkSession, root: str) -> DataFrame:
     location = fresh_path(spark, "keyed")
     counts = run_keyed(spark, tables.csv_event_lines(spark, root), _namespace("keyed"), location)
     return _materialize(spark, counts, location)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _counts_sql(parts: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"
+                                for name, sql in parts.items())
+
+
+def _staged_counts(limit: int) -> dict[str, str]:
+    return {"staging_events": f"WITH {staged_ctes(limit)} SELECT * FROM staged_events",
+            "staging_songs": f"WITH {staged_ctes(limit)} SELECT * FROM staged_songs"}
+
+
+UPSERT_STAR_LOAD_SQL = _counts_sql({
+    "songs": star.DIM_SONGS_FIRST_SQL, "artists": star.DIM_ARTISTS_FIRST_SQL,
+    "users": star.DIM_USERS_LATEST_LEVEL_SQL, "time": star.DIM_TIME_MILLIS_SQL,
+    "songplays": star.FACT_PLAYS_UPSERT_SQL})
+
+WAREHOUSE_STAR_LOAD_SQL = _counts_sql({
+    **_staged_counts(255), "songplays": star.FACT_PLAYS_WAREHOUSE_SQL, "users": star.DIM_USERS_DISTINCT_SQL,
+    "songs": star.DIM_SONGS_DISTINCT_SQL, "artists": star.DIM_ARTISTS_DISTINCT_SQL,
+    "time": star.DIM_TIME_SECONDS_SQL})
+
+CHECKED_STAR_LOAD_SQL = _counts_sql({
+    **_staged_counts(256), "songplays": star.FACT_PLAYS_CHECKED_SQL,
+    "users": f"""WITH {staged_ctes(256)} SELECT DISTINCT user_id, first_name, last_name, gender, level
+                 FROM staged_events WHERE page = 'NextSong' AND user_id IS NOT NULL""",
+    "songs": f"""WITH {staged_ctes(256)} SELECT DISTINCT song_id, title, artist_id, year, duration
+                 FROM staged_songs""",
+    "artists": f"""WITH {staged_ctes(256)} SELECT DISTINCT artist_id, artist_name, artist_location,
+                   artist_latitude, artist_longitude FROM staged_songs""",
+    "time": star.DIM_TIME_CHECKED_SQL})
+
+LAKE_STAR_LOAD_SQL = _counts_sql({
+    "songs": star.DIM_SONGS_FIRST_SQL, "artists": star.DIM_ARTISTS_FIRST_SQL,
+    "users": star.DIM_USERS_LAKE_SQL, "time": star.DIM_TIME_LAKE_SQL, "songplays": star.FACT_PLAYS_LAKE_SQL})
+
+KEYED_LOOKUP_LOAD_SQL = _counts_sql({
+    "event_extract": lookups.PLAY_EXTRACT_SQL, "plays_by_session": lookups.PLAYS_BY_SESSION_SQL,
+    "plays_by_user_session": lookups.PLAYS_BY_USER_SESSION_SQL,
+    "listeners_by_song": lookups.LISTENERS_BY_SONG_SQL})
+
+QUALITY_CHECK_RUN_SQL = f"""
+WITH {staged_ctes(256)},
+s AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM staged_songs)
+SELECT 'songs_null_song_id' AS check_name, count(*) FILTER (WHERE song_id IS NULL) AS actual,
+       0 AS expected, count(*) FILTER (WHERE song_id IS NULL) = 0 AS passed
+FROM s"""
+
+REFERENCE_SQL_QUERIES = ["upsert_star_load", "warehouse_star_load", "checked_star_load", "lake_star_load",
+                         "keyed_lookup_load", "quality_check_run"]
