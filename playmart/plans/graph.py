@@ -243,3 +243,12 @@ p AS (SELECT a.artist_id AS artist_a, b.artist_id AS artist_b, count(*) AS users
       FROM l a JOIN l b ON a.userId = b.userId AND a.artist_id < b.artist_id GROUP BY 1, 2)
 SELECT CAST(row_number() OVER (ORDER BY users DESC, artist_a, artist_b) AS INTEGER) AS rank, *
 FROM p ORDER BY users DESC, artist_a, artist_b LIMIT 1000"""
+
+SONG_DUPLICATE_CLUSTERS_SQL = """
+WITH RECURSIVE k AS (SELECT DISTINCT song_id, title, artist_name, duration FROM song_records),
+e AS (SELECT DISTINCT a.song_id AS s, b.song_id AS t FROM k a JOIN k b
+      ON a.title = b.title AND a.artist_name = b.artist_name AND a.duration = b.duration
+      WHERE a.song_id <> b.song_id),
+r(s, t) AS (SELECT s, t FROM e UNION SELECT r.s, e.t FROM r JOIN e ON r.t = e.s),
+comp AS (SELECT s AS song_id, least(s, min(t)) AS cluster_id FROM r GROUP BY s)
+SELECT song_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp"""

@@ -68,3 +68,7 @@ def test_artist_rank_matches_dense_power_iteration(spark, root):
     assert set(got) == set(nodes)
     assert max(abs(got[a] - r[ix[a]]) for a in nodes) < 1e-9
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_duplicate_clusters_match_reference(spark, root, con):
+    assert_same(graph.song_duplicate_clusters(spark, root), con, graph.SONG_DUPLICATE_CLUSTERS_SQL)
