@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import bpe, decontaminate, fingerprints, sharding, url_filter
+from playmart.llm import bpe, decontaminate, fingerprints, html_extract, sharding, toxicity, url_filter
 from playmart.llm.url_filter import Rule
 from playmart.sources.tables import read_table
 
@@ -20,6 +20,8 @@ URL_RULES = [Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("b
              Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/")]
 # Site names of advertisers, betting, adult and pill sellers whose pages are kept out.
 BLOCKED_SITES = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
+# Documents with this probability of being toxic or more are rejected.
+TOXIC_SCORE = 0.7
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 
@@ -58,3 +60,24 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     done = fingerprints.edit_likeness(read_table(spark, root, "documents"))
     return done.select("doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
                        "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every page, without the parts around it."""
+    pages = read_table(spark, root, "pages")
+    text = html_extract.main_text(pages, html_extract.fit(pages), F.col("html"))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Documents whose labels no model may learn from: a third, by the checksum of their id."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic; the labels of every third document are held out."""
+    docs = read_table(spark, root, "documents")
+    model = toxicity.fit(docs, read_table(spark, root, "labels").where(~held_out(F.col("doc_id"))))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                         toxicity.toxicity(docs, model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
