@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import bpe, decontaminate, fingerprints, html_extract, sharding, toxicity, url_filter
+from playmart.llm import bpe, decontaminate, fingerprints, html_extract, pii, sharding, toxicity, url_filter
 from playmart.llm.url_filter import Rule
 from playmart.sources.tables import read_table
 
@@ -22,6 +22,8 @@ URL_RULES = [Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("b
 BLOCKED_SITES = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
 # Documents with this probability of being toxic or more are rejected.
 TOXIC_SCORE = 0.7
+# Surrogates are only as secret as this key: set one for data that leaves the company.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "playmart")
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 
@@ -81,3 +83,10 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                          toxicity.toxicity(docs, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def replace_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with surrogates for personal data, and how many entities of which kinds were replaced."""
+    done = pii.replace_personal_data(read_table(spark, root, "documents"), SURROGATE_KEY)
+    return done.select("doc_id", "text", F.size("entities").cast("long").alias("n_replaced"),
+                       F.array_sort(F.array_distinct("entities.kind")).alias("kinds"))
