@@ -16,8 +16,10 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lower-cases A-Z and turns every ASCII byte that is neither letter nor digit into a space.
@@ -76,21 +78,38 @@ class Scanner:
         return len(words), int(hit.sum()), sorted({i for _, (_, ids) in found for i in ids}), spans
 
 
+def share_windows(items: DataFrame, window: int = 10, item_col: str = "item_id", text_col: str = "text",
+                  max_item_bytes: int = 64 << 20) -> Broadcast:
+    """Send the patterns of all test items to the executors.
+
+    Their total size is checked first: above ``max_item_bytes`` this raises, and the
+    items should be given in parts.
+    """
+    chosen = items.select(F.col(item_col).alias("item"), F.col(text_col).alias("text"))
+    size = chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > max_item_bytes:
+        raise ValueError(f"the test items hold {size} bytes of text; give at most {max_item_bytes} at a time")
+    return items.sparkSession.sparkContext.broadcast(item_windows(chosen.toLocalIterator(), window))
+
+
+def hit_words(text: Column, patterns: Broadcast) -> Column:
+    """How many words of ``text`` lie inside a passage of a test item."""
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scanner = Scanner(patterns.value)
+        for texts in batches:
+            yield pd.Series([scanner.scan(t)[1] for t in texts], dtype="int64")
+    return count(text)
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, id_col: str = "doc_id",
-                       text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
-                       max_item_bytes: int = 64 << 20) -> DataFrame:
+                       text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Per document: (id, n_words, n_hit, items, spans).
 
     ``items`` lists the matching test items as sorted strings; ``spans`` holds the
     matched passages as code point offsets (end exclusive) into the original text.
-    The test items are sent to every executor, so their total size is checked first:
-    above ``max_item_bytes`` this raises, and the items should be given in parts.
     """
-    chosen = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
-    size = chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_item_bytes:
-        raise ValueError(f"the test items hold {size} bytes of text; give at most {max_item_bytes} at a time")
-    patterns = docs.sparkSession.sparkContext.broadcast(item_windows(chosen.toLocalIterator(), window))
+    patterns = share_windows(items, window, item_col, item_text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(patterns.value)

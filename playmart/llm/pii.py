@@ -22,8 +22,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäöü", "ñçß",
@@ -189,6 +190,16 @@ class Surrogates:
         return "".join([*out, text[at:]]), found
 
 
+def surrogate_text(text: Column, key: str) -> Column:
+    """The text with surrogates for personal data."""
+    @F.pandas_udf("string")
+    def replaced(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        surrogates = Surrogates(key.encode("utf-8"))
+        for texts in batches:
+            yield texts.map(lambda t: surrogates.replace(t)[0])
+    return replaced(text)
+
+
 ENTITIES = "array<struct<kind: string, original: string, surrogate: string, start: int>>"
 
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import bpe, decontaminate, fingerprints, html_extract, pii, sharding, toxicity, url_filter
+from playmart.llm import bpe, decontaminate, fingerprints, html_extract, jaccard_join, pii, sharding, toxicity, url_filter
 from playmart.llm.url_filter import Rule
 from playmart.sources.tables import read_table
 
@@ -90,3 +90,8 @@ def replace_personal_data(spark: SparkSession, root: str) -> DataFrame:
     done = pii.replace_personal_data(read_table(spark, root, "documents"), SURROGATE_KEY)
     return done.select("doc_id", "text", F.size("entities").cast("long").alias("n_replaced"),
                        F.array_sort(F.array_distinct("entities.kind")).alias("kinds"))
+
+
+def group_near_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles or more, link by link."""
+    return jaccard_join.near_documents(read_table(spark, root, "documents"))

@@ -44,18 +44,24 @@ def _hashes(key: Column, level: int) -> list[Column]:
 
 @dataclass(frozen=True)
 class Level:
+    """One Bloom filter; filters with different numbers hash keys differently."""
+
+    number: int
     bits: int
     hashes: int
     words: np.ndarray
 
+    def hash_columns(self, key: Column) -> list[Column]:
+        return _hashes(key, self.number)
+
 
-def _fill(keys: DataFrame, count: int, level: int, rate: float, max_bytes: int) -> Level:
-    """A Bloom filter over ``keys`` with about ``rate`` false positives, put together by Spark."""
-    bits = max(64, math.ceil(-count * math.log(rate) / math.log(2) ** 2))
-    if bits > 8 * max_bytes:
-        raise ValueError(f"a filter for {count} keys takes {bits // 8} bytes; the limit is {max_bytes}")
-    hashes = max(1, round(bits / max(1, count) * math.log(2))) if count else 1
-    hashes = min(hashes, 24)
+def fill_filter(keys: DataFrame, count: int, level: int = 0, rate: float = 0.02, most_bytes: int = 64 << 20) -> Level:
+    """A Bloom filter over the column ``key``, put together by Spark.
+
+    About ``rate`` of other keys pass too; more if that would take over ``most_bytes``.
+    """
+    bits = max(64, min(8 * most_bytes, math.ceil(-count * math.log(rate) / math.log(2) ** 2)))
+    hashes = min(24, max(1, round(bits / max(1, count) * math.log(2))))
 
     @F.pandas_udf("array<bigint>")
     def places(first: pd.Series, second: pd.Series) -> pd.Series:
@@ -67,7 +73,7 @@ def _fill(keys: DataFrame, count: int, level: int, rate: float, max_bytes: int)
     full = np.zeros(-(-bits // 64), np.int64)
     for word, value in words.toLocalIterator():
         full[word] = value
-    return Level(bits, hashes, full.view(np.uint64))
+    return Level(level, bits, hashes, full.view(np.uint64))
 
 
 @dataclass(frozen=True)
@@ -104,15 +110,15 @@ def _inside(level: Level, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return ((level.words[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1)).all(axis=1)
 
 
-def _passes(spark: SparkSession, level: Level):
+def passes(spark: SparkSession, level: Level):
     """A function of a key's two hashes: whether the filter lets the key through."""
     shared = spark.sparkContext.broadcast(level)
 
     @F.pandas_udf("boolean")
-    def passes(first: pd.Series, second: pd.Series) -> pd.Series:
-        return pd.Series(_inside(shared.value, first.to_numpy(), second.to_numpy()))
+    def inside(first: pd.Series, second: pd.Series) -> pd.Series:
+        return pd.Series(_inside(shared.value, first.to_numpy(), second.to_numpy()), dtype=bool)
 
-    return passes
+    return inside
 
 
 def build_cascade(keys: DataFrame, key_col: str = "key", listed_col: str = "listed",
@@ -128,10 +134,11 @@ def build_cascade(keys: DataFrame, key_col: str = "key", listed_col: str = "list
     inside, outside = distinct.where("listed").select("key"), distinct.where("not listed").select("key")
     count, levels = counts.get(True, 0), []
     while count:
-        level = _fill(inside, count, len(levels), rate if levels else min(0.5, max(
-            rate, count / (counts.get(False, 0) + 1))), max_bytes)
-        at, levels = len(levels), [*levels, level]
-        mistaken = outside.where(_passes(keys.sparkSession, level)(*_hashes(F.col("key"), at)))
+        if count * 1.25 * math.log2(1 / rate) > 8 * max_bytes:
+            raise ValueError(f"a filter for {count} keys takes more than {max_bytes} bytes")
+        level = fill_filter(inside, count, len(levels), rate, max_bytes)
+        levels.append(level)
+        mistaken = outside.where(passes(keys.sparkSession, level)(*level.hash_columns(F.col("key"))))
         inside, outside, count = mistaken, inside, mistaken.count()
     return Cascade(tuple(levels))
 
