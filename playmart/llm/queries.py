@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import bpe, decontaminate, fingerprints, html_extract, jaccard_join, pii, sharding, toxicity, url_filter
+from playmart.llm import (bpe, decontaminate, fingerprints, html_extract, jaccard_join, pii, sharding, suffix_dedup,
+                          toxicity, url_filter)
 from playmart.llm.url_filter import Rule
 from playmart.sources.tables import read_table
 
@@ -95,3 +96,11 @@ def replace_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def group_near_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles or more, link by link."""
     return jaccard_join.near_documents(read_table(spark, root, "documents"))
+
+
+def remove_repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that the corpus holds earlier."""
+    done = suffix_dedup.remove_repeats(read_table(spark, root, "documents"))
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return done.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
