@@ -1,10 +1,11 @@
 """Exact Jaccard join of documents as a join in a metric space.
 
 A document is the set of its word shingles; one minus the Jaccard similarity is a
-metric. Sets that are near enough must share one of the first few shingles of each in
-any common order, so the least document of every such shingle becomes a pivot, and its
-region is joined by all documents with that shingle: any two near documents meet in a
-region, documents between regions being in several. Inside a region the distances to
+metric. Sets that are near enough must share several of the first shingles of each in
+any common order. Documents that share too few with all others together are near none;
+among the rest, the least document of every such shingle becomes a pivot, and its region
+is joined by all documents with that shingle: any two near documents meet in a region,
+documents between regions being in several. Inside a region the distances to
 its pivot decide by the triangle inequality which documents can still be near each
 other; the rest is joined in the same way around further pivots until none is left.
 
@@ -110,32 +111,45 @@ def summarise(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
 
 
 def first_shingles(docs: DataFrame, sketch: np.ndarray, words: int, percent: int) -> DataFrame:
-    """The rarest shingles of each set, as many as any near set must share one of: (token, key)."""
+    """The rarest shingles of each set: (token, key, need).
+
+    Of a set's ``n`` shingles, those that a near set may lack and a twentieth more are
+    taken. A near set is alike in size, so it shares a few of them, ``need`` at least.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen = shared.value, set()
         for _, sets in _batches(batches, words):
-            keys, tokens = [], []
+            keys, tokens, needs = [], [], []
             for s in sets:
                 key = set_key(s) if len(s) else None
                 if key is None or key in seen:
                     continue
                 if len(seen) < 1_000_000:
                     seen.add(key)
-                take = len(s) - -(-percent * len(s) // 100) + 1
+                more = len(s) // 20
+                take = min(len(s), len(s) - -(-percent * len(s) // 100) + 1 + more)
                 order = np.lexsort((s, counts[(s % np.uint64(COUNTERS)).astype(np.int64)]))[:take]
                 tokens.append(s[order].view(np.int64))
                 keys.append(np.full(take, key, np.int64))
+                # The near set may be smaller, and then takes fewer more.
+                needs.append(np.full(take, 1 + percent * len(s) // 100 // 20, np.int32))
             if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens)), pa.array(np.concatenate(keys))],
-                                                 names=["token", "key"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (tokens, keys, needs)],
+                                                 names=["token", "key", "need"])
 
     path = fresh_path(docs.sparkSession, "first-shingles")
-    docs.select("text").mapInArrow(run, "token long, key long").write.parquet(path)
+    docs.select("text").mapInArrow(run, "token long, key long, need int").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
+def _pivots(tokens: DataFrame) -> DataFrame:
+    """The least set of each shingle that several sets have."""
+    both = tokens.groupBy("token").agg(F.min("key").alias("pivot"), F.max("key").alias("last"))
+    return both.where("pivot < last").select("token", "pivot")
+
+
 def join_region(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all near sets of a region: every near pair ends up in one component.
 
@@ -198,9 +212,12 @@ def near_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     summary, sketch = summarise(docs, words)
     tokens = first_shingles(docs, sketch, words, percent)
-    pivots = (tokens.groupBy("token").agg(F.min("key").alias("pivot"), F.max("key").alias("last"))
-              .where("pivot < last").select("token", "pivot"))
-    members = tokens.join(pivots, "token").select("pivot", "key").distinct().checkpoint()
+    path = fresh_path(docs.sparkSession, "shared-shingles")
+    tokens.join(_pivots(tokens).select("token"), "token").distinct().write.parquet(path)
+    shared = docs.sparkSession.read.parquet(path)
+    enough = shared.groupBy("key").agg(F.count("*").alias("n"), F.max("need").alias("need")).where("n >= need")
+    shared = shared.join(enough.select("key"), "key")
+    members = shared.join(_pivots(shared), "token").select("pivot", "key").distinct().checkpoint()
 
     # The sets of all members, read again from one document each.
     wanted = summary.join(members.select("key").distinct(), "key").groupBy("key").agg(F.min("id").alias("id")).checkpoint()
