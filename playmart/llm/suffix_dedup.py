@@ -37,7 +37,7 @@ from playmart.session import fresh_path
 # Length of the substrings whose least hash divides the strings.
 GRAM = 24
 # Stretches that a task compares among themselves before it hands them on.
-CHUNK = 1_000_000
+CHUNK = 400_000
 
 
 def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -213,7 +213,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     text = F.expr(f"substring(text, span.start + 1, span.stop - span.start + {length - 1})")
     shards = (docs.where(passes(spark, level)(*level.hash_columns(F.col("id")))).join(_spans(differ, "h"), "id")
               .select("id", "text", F.explode("spans").alias("span"))
-              .select("span.h", "id", "span.start", text.alias("text")).repartition(parts, "h"))
+              .select("span.h", "id", "span.start", text.alias("text")).repartition(4 * parts, "h"))
     common = shards.select("id", "start", "text").mapInArrow(_sort_shard(length), "id long, start int, stop int")
 
     repeats = _spans(found.where("repeat").select("id", "start", "stop").unionByName(common))
