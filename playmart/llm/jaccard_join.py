@@ -229,8 +229,8 @@ def near_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
             yield pa.RecordBatch.from_arrays([pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
                                               pa.array([s.tobytes() for s in sets], pa.binary())], names=["key", "shingles"])
 
-    sets = (kept.join(wanted.select("id"), "id", "left_semi").select("text")
-            .mapInArrow(sets_of, "key long, shingles binary").dropDuplicates(["key"]))
+    # The filter lets a few more documents through, whose sets then meet no member.
+    sets = (kept.select("text").mapInArrow(sets_of, "key long, shingles binary").dropDuplicates(["key"]))
 
     # A region too large for one task is joined part by part, each pair of parts once.
     large = members.groupBy("pivot").count().where(F.col("count") > REGION).select(
