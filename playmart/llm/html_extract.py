@@ -134,7 +134,7 @@ class Page:
 class TreeModel:
     """Log potentials of marks and of parent-child pairs, from counts over labelled nodes."""
 
-    def __init__(self, counts: dict[str, tuple[int, int]], prior: float = 200.0):
+    def __init__(self, counts: dict[str, tuple[int, int]], prior: float = 2_000.0):
         # An assumed count of ``prior`` nodes speaks for each name with a settled meaning.
         totals = [counts.get("node", (0, 0))[k] + 2 * prior for k in (0, 1)]
         self.marks = {}
@@ -144,12 +144,16 @@ class TreeModel:
                 word = name.partition(":")[2]
                 other += prior * (word in OTHER_NAMES) + 1
                 content += prior * (word in CONTENT_NAMES) + 1
-                self.marks[name] = math.log(content / totals[1]) - math.log(other / totals[0])
-        # pairs[a][b]: how likely a child is b under a parent that is a.
+                odds = math.log(content / totals[1]) - math.log(other / totals[0])
+                # Other marks may only be habits of the labelled pages: they never outweigh the surroundings.
+                settled = word in CONTENT_NAMES or word in OTHER_NAMES
+                self.marks[name] = odds if settled else max(-1.0, min(1.0, odds))
+        # pairs[a][b]: how likely a child is b under a parent that is a. Half of it is assumed, so that
+        # forms or comments within an article stay possible where the labelled pages have none.
         self.pairs = []
-        for a in (0, 1):
-            row = [counts.get(f"pair:{a}", (0, 0))[b] + (prior if a == b else prior / 20) for b in (0, 1)]
-            self.pairs.append([v / sum(row) for v in row])
+        for a, assumed in enumerate(((0.95, 0.05), (0.2, 0.8))):
+            seen = [n + share for n, share in zip(counts.get(f"pair:{a}", (0, 0)), assumed)]
+            self.pairs.append([n / sum(seen) / 2 + share / 2 for n, share in zip(seen, assumed)])
 
     def marginals(self, page: Page) -> list[float]:
         """The probability of each node to be content, by sum-product messages up and down the tree."""
