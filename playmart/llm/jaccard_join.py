@@ -36,7 +36,7 @@ from playmart.session import fresh_path
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 # Counters of the sketch, and the parts in which tasks hand them on.
-COUNTERS, PARTS = 1 << 18, 16
+COUNTERS, PARTS = 1 << 20, 64
 # Largest number of documents of one region that are joined in one task.
 REGION = 2_000
 
@@ -93,14 +93,14 @@ def summarise(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
         if counts.any():
             yield pa.RecordBatch.from_arrays(
                 [none(PARTS, id_type), none(PARTS, pa.int64()), none(PARTS, pa.int64()), pa.array(range(PARTS), pa.int32()),
-                 pa.array([c.tobytes() for c in np.split(counts, PARTS)], pa.binary())], names=names)
+                 pa.array([c.astype(np.int32).tobytes() for c in np.split(counts, PARTS)], pa.binary())], names=names)
 
     path = fresh_path(docs.sparkSession, "shingle-sets")
     docs.select("id", "text").mapInArrow(run, f"id {kind}, n long, key long, part int, counts binary").write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int64) for c in frame["counts"])
+        total = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in frame["counts"])
         return pd.DataFrame({"part": frame["part"][:1], "counts": [total.tobytes()]})
 
     total = np.zeros((PARTS, COUNTERS // PARTS), np.int64)
