@@ -16,6 +16,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.session import work_root
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -86,38 +88,27 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucke
     return out.drop(*[c for c in drop if c in out.columns])
 
 
-def sequence_id(df: DataFrame, name: str, order: Sequence, bucket: Column, start: int = 1,
-                fine: Column | None = None, max_bucket_rows: int = 5_000_000) -> DataFrame:
-    """Dense ids ``start, start + 1, ...`` over the whole table in ``order``.
+def sequence_id(df: DataFrame, name: str, order: Sequence, start: int = 1) -> DataFrame:
+    """Dense ids ``start, start + 1, ...`` over the whole table in ``order``; nulls come first.
 
-    A global row_number would run in one task. Instead rows are numbered within
-    buckets of a non-decreasing prefix of the order (such as the minute of a
-    time), and each bucket adds the row counts of all earlier buckets. A bucket
-    with more than ``max_bucket_rows`` rows is split by ``fine``, a finer
-    non-decreasing prefix (such as the millisecond), so no task numbers a burst
-    alone. The table of bucket counts has one row per bucket, bounded by the
-    span of the order divided by the bucket width (plus the fine buckets of the
-    few oversized ones); it is broadcast back to the rows. Appends pass the
-    stored maximum plus one as ``start``.
+    A global row_number would run in one task. Instead the rows are divided by ranges
+    of the full order, so a burst at one time is split as well, and sorted within each
+    range. A row's id is its position there plus the rows of all earlier ranges, of
+    which there are as many as shuffle partitions. The sorted rows are checkpointed,
+    since ids must not change if a range were drawn anew. Appends pass the stored
+    maximum plus one as ``start``.
     """
+    spark = df.sparkSession
+    work_root(spark)
     order_cols = [_col(c) for c in order]
-    b, b2 = "_seq_bucket", "_seq_fine"
-    rows = df.withColumn(b, bucket)
-    if fine is not None:
-        big = (rows.groupBy(b).agg(F.count(F.lit(1)).alias("_cnt"))
-               .where(F.col("_cnt") > max_bucket_rows).select(b, F.lit(True).alias("_big")))
-        # At most (rows / max_bucket_rows) oversized buckets: a bounded broadcast.
-        rows = (rows.join(F.broadcast(big), b, "left")
-                .withColumn(b2, F.when(F.col("_big"), fine).otherwise(F.lit(None).cast("long")))
-                .drop("_big"))
-    else:
-        rows = rows.withColumn(b2, F.lit(None).cast("long"))
-    keys = [b, b2]
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.orderBy(F.col(b).asc(), F.col(b2).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_offset"))
-    numbered = rows.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols)))
-    cond = [numbered[b] == offsets[b], numbered[b2].eqNullSafe(offsets[b2])]
-    out = numbered.join(F.broadcast(offsets), cond, "inner").drop(offsets[b]).drop(offsets[b2])
-    out = out.withColumn(name, (F.col("_offset") + F.col("_rn") - 1 + F.lit(int(start))).cast("bigint"))
-    return out.drop(b, b2, "_rn", "_offset")
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Within each partition this id counts up from the partition's number times 2 ** 33.
+    rows = (df.repartitionByRange(ranges, *order_cols).sortWithinPartitions(*order_cols)
+            .withColumn("_place", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright("_place", 33)
+    counts = rows.groupBy(part.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    out = rows.withColumn("_range", part).join(F.broadcast(offsets), "_range")
+    place = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return out.withColumn(name, F.col("_offset") + place + F.lit(int(start))).drop("_range", "_place", "_offset")

@@ -24,6 +24,7 @@ from playmart.functions.time import floor_div
 from playmart.operators.scan import ordered_scan, sequence_id
 from playmart.plans.events import clean_matched_plays, clean_plays, matched_plays
 from playmart.plans.sql_common import EXACT_KEYS_CTE, clean_cte
+from playmart.operators.components import connected_components
 from playmart.session import work_root
 from playmart.sources import tables
 
@@ -81,7 +82,7 @@ def co_listened_pairs(listens: DataFrame, top: int = 1000, block: int = BLOCK,
     spark = listens.sparkSession
     listens = _checkpointed(listens)
     artists = listens.select("artist_id").distinct()
-    idx = _checkpointed(sequence_id(artists, "idx", ["artist_id"], F.substring("artist_id", 1, 4), start=0))
+    idx = _checkpointed(sequence_id(artists, "idx", ["artist_id"], start=0))
     n_users = listens.select("user").distinct().count()
     groups = max(1, math.ceil(n_users / users_per_group))
     n_artists = idx.count()
@@ -145,36 +146,14 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, node: str = "node", group: str = "group",
-                         max_rounds: int = 100) -> DataFrame:
-    """Components of a bipartite node-group graph: (node, label = smallest node in its component).
-
-    Each round takes, per group, the smallest label of its nodes and, per node,
-    the smallest label of its groups; both are grouped aggregates, so a large
-    group is combined before its shuffle. Stops when no label changes.
-    """
-    e = _checkpointed(edges.select(node, group).distinct())
-    labels = _checkpointed(e.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_rounds):
-        g = e.join(labels, node).groupBy(group).agg(F.min("label").alias("glabel"))
-        new = (e.join(g, group).groupBy(node).agg(F.min("glabel").alias("label")))
-        new = _checkpointed(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), node).where(F.col("label") < F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def song_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Song ids that are one recording under several ids, linked through shared title, artist and duration."""
     r = tables.song_records(spark, root).select("song_id", "title", "artist_name", "duration")
-    key = F.struct("title", "artist_name", "duration")
-    multi = (r.groupBy(key.alias("k")).agg(F.count_distinct("song_id").alias("n")).where("n > 1").select("k"))
-    edges = r.select("song_id", key.alias("k")).join(multi, "k").select(
-        F.col("song_id").alias("node"), F.xxhash64("k").alias("_h"), "k")
-    edges = edges.select("node", F.struct("_h", "k").alias("group"))
-    labels = connected_components(edges)
+    # Every id of a recording is linked to the least one, so a large group stays a star.
+    recordings = r.groupBy("title", "artist_name", "duration").agg(F.min("song_id").alias("first"))
+    same = [r[c].eqNullSafe(recordings[c]) for c in ("title", "artist_name", "duration")]
+    pairs = r.join(recordings, same).select("song_id", "first").where("song_id > first")
+    labels = connected_components(pairs, "song_id", "first")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label").where(F.col("cluster_size") >= 2)
             .select(F.col("node").alias("song_id"), F.col("label").alias("cluster_id"), "cluster_size"))
@@ -203,7 +182,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
                                 "node", "left")
                           .select("node", F.col("_has_out").isNull().alias("dangling")))
     n = nodes.count()
-    rank = nodes.select("node", F.lit(1.0 / n).alias("rank")).persist()
+    held = rank = nodes.select("node", F.lit(1.0 / n).alias("rank")).persist()
     dsum = nodes.where("dangling").count() / n
     for i in range(max_iter):
         contrib = (trans.join(rank.withColumnRenamed("node", "src"), "src")
@@ -211,17 +190,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         new = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
             "node", "dangling", (F.lit((1 - damping) / n) + F.lit(damping) *
                                  (F.coalesce("c", F.lit(0.0)) + F.lit(dsum / n))).alias("rank"))
-        new = _checkpointed(new) if (i + 1) % checkpoint_every == 0 else new.persist()
+        kept = new = _checkpointed(new) if (i + 1) % checkpoint_every == 0 else new.persist()
         # One action per step: the change since the last step and the new dangling mass.
         stats = new.join(rank.select("node", F.col("rank").alias("old")), "node").agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dsum")).first()
-        rank.unpersist()
-        rank = new.select("node", "rank")
+        held.unpersist()
+        held, rank = kept, new.select("node", "rank")
         dsum = stats["dsum"] or 0.0
         if stats["delta"] < tol:
-            break
-    return rank
+            result = _checkpointed(rank)
+            held.unpersist()
+            return result
+    held.unpersist()
+    raise RuntimeError(f"ranks still change by {stats['delta']:.3g} after {max_iter} steps; allow more steps or a larger tol")
 
 
 def artist_transition_rank(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:

@@ -46,7 +46,7 @@ def recommend_unplayed(counts: DataFrame, n: int = 10, rank: int = 16, max_iter:
     work_root(spark)
     counts = counts.checkpoint(eager=True)
     songs = counts.select("song_id").distinct()
-    song_ix = sequence_id(songs, "item", ["song_id"], F.substring("song_id", 1, 4), start=0).persist()
+    song_ix = sequence_id(songs, "item", ["song_id"], start=0).checkpoint()
     data = counts.join(song_ix, "song_id").select(
         F.col("user_id").alias("user"), F.col("item").cast("int").alias("item"),
         F.col("plays").cast("float").alias("rating"))

@@ -125,12 +125,12 @@ def fuzzy_catalog_match(spark: SparkSession, root: str, tolerance: float = 0.5)
     cands = first_songs(records).select(
         "song_id", "artist_id", "duration", fold("title").alias("_t"), fold("artist_name").alias("_a"),
         F.floor("duration").alias("_b"))
-    # Band join: |duration - length| < tolerance puts floor(duration) in the buckets of
-    # length - tolerance and length + tolerance, so the join key includes the bucket
-    # and a common title meets only candidates of nearby duration. Exact for tolerance <= 1.
+    # Band join: |duration - length| < tolerance puts floor(duration) in one of the buckets from
+    # length - tolerance to length + tolerance, so the join key includes the bucket and a
+    # common title meets only candidates of nearby duration.
     plays = unmatched.select("*", fold("song").alias("_ps"), fold("artist").alias("_pa"),
-                             F.explode(F.array_distinct(F.array(F.floor(F.col("length") - tolerance),
-                                                                F.floor(F.col("length") + tolerance))))
+                             F.explode(F.sequence(F.floor(F.col("length") - tolerance),
+                                                  F.floor(F.col("length") + tolerance)))
                              .alias("_pb"))
     j = plays.join(cands, [plays["_ps"] == cands["_t"], plays["_pa"] == cands["_a"], plays["_pb"] == cands["_b"]])
     diff = F.abs(F.col("duration") - F.col("length"))

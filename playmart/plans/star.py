@@ -199,8 +199,7 @@ def plays_upsert(log: DataFrame, records: DataFrame | None = None, start_id: int
         F.col("userAgent").alias("user_agent"), "ts", "itemInSession")
     order = [F.col(c).asc_nulls_last() for c in
              ["ts", "session_id", "itemInSession", "user_id", "level", "song_id", "location", "user_agent"]]
-    numbered = sequence_id(rows, "songplay_id", order, floor_div("ts", MINUTE_MS), start=start_id,
-                           fine=F.col("ts"))
+    numbered = sequence_id(rows, "songplay_id", order, start=start_id)
     return numbered.select(*FACT_COLUMNS)
 
 
@@ -221,7 +220,7 @@ def plays_warehouse(staged_events: DataFrame, staged_songs: DataFrame) -> DataFr
         F.col("session_id").cast("bigint").alias("session_id"), "location", "user_agent",
         floor_div("ts", 1000).alias("_sec")).distinct()
     order = ["start_time", "session_id", "user_id", "level", "song_id", "artist_id", "location", "user_agent"]
-    numbered = sequence_id(rows, "songplay_id", order, floor_div("_sec", 60), start=0, fine=F.col("_sec"))
+    numbered = sequence_id(rows, "songplay_id", order, start=0)
     return numbered.select(*FACT_COLUMNS, F.lit(None).cast("decimal(18,0)").alias("duration"))
 
 

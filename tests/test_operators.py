@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.functions.keys import unique_id
+from playmart.operators.components import connected_components
 from playmart.operators import merge, quality, relational, scan, sinks
 from playmart.operators import tables as cat
 from playmart.session import fresh_path
@@ -46,7 +47,7 @@ def test_upsert_rows_is_idempotent_and_batches_compose(frames):
 
 def test_sequence_id_is_dense_and_ordered(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5000).alias("v"))
-    out = scan.sequence_id(df, "sid", ["v"], (F.col("v") / 100).cast("long"), start=10).collect()
+    out = scan.sequence_id(df, "sid", ["v"], start=10).collect()
     assert sorted(r.sid for r in out) == list(range(10, 5010))
     assert all(r.sid == r.v + 10 for r in out)
 
@@ -137,11 +138,16 @@ def test_size_shuffles_reads_file_sizes(spark):
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
 
-def test_sequence_id_splits_an_oversized_bucket(spark):
-    # One "minute" holds most rows; with a tiny row limit it is numbered by finer buckets.
-    rows = [(0, t) for t in range(0, 3000)] + [(1, 5000 + t) for t in range(0, 50)]
-    df = spark.createDataFrame(rows, "minute long, t long")
-    out = scan.sequence_id(df, "sid", ["t"], F.col("minute"), start=1, fine=F.col("t"),
-                           max_bucket_rows=100).collect()
-    got = sorted((r.t, r.sid) for r in out)
-    assert [sid for _, sid in got] == list(range(1, 3051))
+def test_sequence_id_keeps_nulls_and_splits_bursts(spark):
+    # One time holds most rows, and some rows have no time.
+    rows = [(None, i) for i in range(5)] + [(7, i) for i in range(3000)] + [(9, i) for i in range(50)]
+    out = scan.sequence_id(spark.createDataFrame(rows, "t long, n long"), "sid", ["t", "n"]).collect()
+    assert [(r.t, r.n) for r in sorted(out, key=lambda r: r.sid)] == rows
+    assert sorted(r.sid for r in out) == list(range(1, 3056))
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    pairs = chain.unionByName(spark.createDataFrame([(1000, 1001), (2000, 2000), (None, 3)], "a long, b long"))
+    got = {r.node: r.label for r in connected_components(pairs).collect()}
+    assert got == {i: 0 for i in range(301)} | {1000: 1000, 1001: 1000, 2000: 2000}
