@@ -31,7 +31,6 @@ from playmart.sources import tables
 
 FACT_COLUMNS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
                 "session_id", "location", "user_agent"]
-MINUTE_MS = 60_000
 
 
 # ---------------------------------------------------------------- songs and artists
