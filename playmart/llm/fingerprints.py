@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.session import fresh_path
+
 BINS = 64
 # Consecutive ids that are put in order together.
 BLOCK = 2048
@@ -87,6 +89,10 @@ def with_next(rows: DataFrame, order: str, columns: list[str]) -> DataFrame:
     within = Window.partitionBy("_block").orderBy(F.col(order).asc_nulls_first(), *columns)
     rows = rows.withColumn("next", F.lead(F.struct(*columns)).over(within)).withColumn(
         "_first", F.row_number().over(within) == 1)
+    # Written once, since the steps below read these rows several times.
+    path = fresh_path(rows.sparkSession, "ordered")
+    rows.write.parquet(path)
+    rows = rows.sparkSession.read.parquet(path)
     blocks = rows.select("_block").distinct()
     follows = blocks.select("_block", F.coalesce(
         F.lead("_block").over(Window.orderBy("_block")), F.min("_block").over(Window.partitionBy())).alias("_after"))
