@@ -56,14 +56,19 @@ def quality_report(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
 
 
 class QualityCheckError(RuntimeError):
-    pass
+    """Raised for failed checks; ``report`` holds the rows of all checks."""
+
+    def __init__(self, message: str, report: list):
+        super().__init__(message)
+        self.report = report
 
 
 def enforce(report: DataFrame) -> None:
     """Fail when any check in a materialized report did not pass."""
-    failed = [r["check_name"] for r in report.where(~F.col("passed")).select("check_name").collect()]
+    rows = report.collect()  # one for each check
+    failed = [r["check_name"] for r in rows if not r["passed"]]
     if failed:
-        raise QualityCheckError(f"data quality checks failed: {', '.join(sorted(failed))}")
+        raise QualityCheckError(f"data quality checks failed: {', '.join(sorted(failed))}", rows)
 
 
 def conform(df: DataFrame, columns, required=(), limits: dict | None = None,

@@ -309,17 +309,16 @@ def user_name_changes(spark: SparkSession, root: str, clean: DataFrame | None =
     """Users seen under more than one (first, last) name, with first and latest names."""
     ev = (clean_event_log(spark, root, USES["user_name_changes"], clean).where(non_empty("userId"))
           .where(F.col("firstName").isNotNull() & F.col("lastName").isNotNull()))
+    # One row per name first, so that no task gets all events of a heavy user.
+    place = F.struct(*[F.col(o) for o in EVENT_ORDER])
+    names = ev.groupBy("userId", "firstName", "lastName").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    by_user = Window.partitionBy("userId").orderBy("first", "firstName", "lastName")
     pair = F.struct(F.col("firstName").alias("f"), F.col("lastName").alias("l"))
-    first_key = F.struct(*[F.col(o) for o in EVENT_ORDER], F.col("firstName"), F.col("lastName"))
-    last_key = F.struct(*[-F.col(o) for o in EVENT_ORDER], F.col("firstName"), F.col("lastName"))
-    per_user = ev.groupBy("userId").agg(
-        F.count_distinct(pair).alias("names"),
-        F.min_by(pair, first_key).alias("_first"),
-        F.min_by(pair, last_key).alias("_last")).where(F.col("names") > 1)
-    changed = (ev.join(per_user.select("userId", "_first"), "userId")
-               .where((F.col("firstName") != F.col("_first.f")) | (F.col("lastName") != F.col("_first.l")))
-               .groupBy("userId").agg(F.min("ts").alias("_changed")))
-    return per_user.join(changed, "userId", "left").select(
+    latest = F.struct(*[-F.col(f"last.{o}") for o in EVENT_ORDER], "firstName", "lastName")
+    per_user = names.withColumn("nth", F.row_number().over(by_user)).groupBy("userId").agg(
+        F.count(F.lit(1)).alias("names"), F.min_by(pair, "nth").alias("_first"), F.min_by(pair, latest).alias("_last"),
+        F.min(F.when(F.col("nth") > 1, F.col("first.ts"))).alias("_changed")).where(F.col("names") > 1)
+    return per_user.select(
         user_id_int("userId").alias("user_id"), "names",
         F.col("_first.f").alias("first_first_name"), F.col("_first.l").alias("first_last_name"),
         F.col("_last.f").alias("last_first_name"), F.col("_last.l").alias("last_last_name"),

@@ -1,6 +1,6 @@
 """End-to-end loads of the star schema and the lookup tables.
 
-Every job reads its inputs once, writes tables through the catalog, and returns
+Every job writes tables through the catalog and returns
 the row counts of what it wrote. Output folders live under a root the caller
 names (on a cluster, a shared path); each job creates its own namespace there.
 """
@@ -23,7 +23,7 @@ from playmart.operators.tables import (append_table, create_table, describe_tabl
 from playmart.plans import lookups, star
 from playmart.plans.sql_common import staged_ctes
 from playmart.plans.staging import stage_events, stage_songs
-from playmart.session import fresh_path
+from playmart.session import fresh_path, work_root
 from playmart.sources import tables
 
 STAR_COLUMNS = {
@@ -42,6 +42,11 @@ STAR_COLUMNS = {
 STAR_KEYS = {"songs": ["song_id"], "artists": ["artist_id"], "users": ["user_id"],
              "time": ["start_time"], "songplays": ["songplay_id"]}
 STAR_TABLES = ["songs", "artists", "users", "time", "songplays"]
+# What merges must remember: the play that set each user's level, and the ids each load has taken.
+MERGE_STATE = {
+    "user_levels": [("user_id", "int"), ("latest_play", "struct<ts: bigint, sessionId: bigint, itemInSession: int>")],
+    "songplay_loads": [("load", "string"), ("path", "string"), ("max_id", "bigint")],
+}
 
 
 def _namespace(prefix: str) -> str:
@@ -55,6 +60,8 @@ def create_upsert_star(spark: SparkSession, namespace: str, location: str) -> No
     reset_namespace(spark, namespace, os.path.join(location, "_catalog"))
     for name in STAR_TABLES:
         create_table(spark, f"{namespace}.{name}", STAR_COLUMNS[name], location)
+    for name, columns in MERGE_STATE.items():
+        create_table(spark, f"{namespace}.{name}", columns, location)
 
 
 def describe_star(spark: SparkSession, namespace: str) -> DataFrame:
@@ -76,27 +83,61 @@ def merge_catalog(spark: SparkSession, records: DataFrame, namespace: str) -> No
                  f"{ns}.artists")
 
 
-def merge_log(spark: SparkSession, log: DataFrame, namespace: str, location: str) -> DataFrame:
-    """Apply a batch of log events: users merged (only level updated), new play times
-    inserted, plays appended with ids after the stored maximum. Returns the appended plays."""
-    ns = namespace
-    users_batch = star.users_latest_level(log)
-    merged_users = upsert_columns(spark.table(f"{ns}.users"), users_batch.withColumn("_o", F.lit(0)),
-                                  ["user_id"], ["level"], ["_o"])
-    replace_table(spark, merged_users, f"{ns}.users", location)
-    times = star.time_millis(log, "name")
-    append_table(insert_ignore(spark.table(f"{ns}.time"), times, ["start_time"], ["start_time"]),
-                 f"{ns}.time")
-    stored_max = spark.table(f"{ns}.songplays").agg(F.max("songplay_id")).first()[0] or 0
-    keys = exact_keys_from_dims(spark.table(f"{ns}.songs"), spark.table(f"{ns}.artists"))
-    plays = star.plays_upsert(log, start_id=stored_max + 1, keys=keys)
-    path = os.path.join(location, "_batches", uuid.uuid4().hex[:12])
-    plays.write.parquet(path)
-    added = spark.read.parquet(path)
-    append_table(added, f"{ns}.songplays")
+def merge_users(spark: SparkSession, log: DataFrame, namespace: str, location: str) -> None:
+    """Add unseen users; a stored user's level changes only if the batch holds a later play than the one that set it."""
+    work_root(spark)
+    levels = spark.table(f"{namespace}.user_levels")
+    stored = levels.select("user_id", F.col("latest_play").alias("_stored"))
+    newer = (star.users_with_latest_play(log).join(stored, "user_id", "left")
+             .where(F.col("_stored").isNull() | (F.col("latest_play") >= F.col("_stored"))).drop("_stored").checkpoint())
+    users = upsert_columns(spark.table(f"{namespace}.users"), newer.withColumn("_o", F.lit(0)), ["user_id"], ["level"],
+                           ["_o"])
+    replace_table(spark, users, f"{namespace}.users", location)
+    replace_table(spark, upsert_rows(levels, newer, ["user_id"], ["user_id"]), f"{namespace}.user_levels", location)
+
+
+def append_plays(spark: SparkSession, log: DataFrame, namespace: str, location: str, load: str) -> DataFrame:
+    """Append a batch's plays to ``songplays`` under ids that no other load has taken; returns them.
+
+    The numbered plays are written aside and recorded under the name of the load first.
+    A load that stopped halfway and is applied again takes them from there and appends
+    only what is missing.
+    """
+    loads, songplays = spark.table(f"{namespace}.songplay_loads"), f"{namespace}.songplays"
+    known = loads.where(F.col("load") == load).select("path").first()
+    if known:
+        path = known["path"]
+    else:
+        path = os.path.join(location, "_batches", uuid.uuid4().hex[:12])
+        last = loads.agg(F.max("max_id")).first()[0] or 0
+        keys = exact_keys_from_dims(spark.table(f"{namespace}.songs"), spark.table(f"{namespace}.artists"))
+        star.plays_upsert(log, start_id=last + 1, keys=keys).write.parquet(path)
+    added = spark.read.schema(spark.table(songplays).schema).parquet(path)
+    if not known:
+        append_table(added.agg(F.lit(load).alias("load"), F.lit(path).alias("path"),
+                               F.coalesce(F.max("songplay_id"), F.lit(last)).alias("max_id")),
+                     f"{namespace}.songplay_loads")
+        append_table(added, songplays)
+        return added
+    first = added.agg(F.min("songplay_id")).first()[0]
+    if first is not None:
+        stored = spark.table(songplays).where(F.col("songplay_id") >= first).select("songplay_id")
+        append_table(added.join(stored, "songplay_id", "left_anti"), songplays)
     return added
 
 
+def merge_log(spark: SparkSession, log: DataFrame, namespace: str, location: str, load: str | None = None) -> DataFrame:
+    """Apply a batch of log events: users merged, new play times inserted, plays appended.
+
+    Applying a batch again under the same ``load`` name changes nothing. Returns the batch's plays.
+    """
+    merge_users(spark, log, namespace, location)
+    times = star.time_millis(log, "name").where(F.col("start_time").isNotNull())
+    append_table(insert_ignore(spark.table(f"{namespace}.time"), times, ["start_time"], ["start_time"]),
+                 f"{namespace}.time")
+    return append_plays(spark, log, namespace, location, load or uuid.uuid4().hex)
+
+
 def run_upsert(spark: SparkSession, records: DataFrame, log: DataFrame, namespace: str,
                location: str, create: bool = True) -> DataFrame:
     """Merge the catalog, then the log, into a star schema; return rows per table."""
@@ -210,11 +251,20 @@ def checked_star_load(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
-def quality_check_run(spark: SparkSession, root: str) -> DataFrame:
-    """Load the checked star schema and return its quality report (the job fails on a failed check)."""
-    location = fresh_path(spark, "checked-star")
-    _, report = run_checked(spark, tables.song_records(spark, root), tables.activity_log(spark, root),
-                            _namespace("checked"), location)
+def quality_check_run(spark: SparkSession, root: str, checks=None, namespace: str | None = None,
+                      location: str | None = None) -> DataFrame:
+    """Quality report of the checked star schema; the job fails on a failed check.
+
+    Checks the tables loaded in ``namespace``, whose report goes under ``location``;
+    without a namespace, the star schema is loaded first. The error raised for a failed
+    check carries the whole report.
+    """
+    location = location or fresh_path(spark, "checked-star")
+    if namespace is None:
+        return run_checked(spark, tables.song_records(spark, root), tables.activity_log(spark, root),
+                           _namespace("checked"), location, checks)[1]
+    report = run_quality_checks(spark, namespace, location, checks)
+    enforce(report)
     return report
 
 

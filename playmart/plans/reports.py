@@ -119,9 +119,9 @@ def fuzzy_catalog_match(spark: SparkSession, root: str, tolerance: float = 0.5)
     """Catalog candidates for unmatched plays: same trimmed, case-folded title and artist,
     duration within half a second. An equi-join on the folded text, then a filter."""
     records = tables.song_records(spark, root)
-    plays = filter_plays(tables.activity_log(spark, root)).select("song", "artist", "length")
+    plays = filter_plays(tables.activity_log(spark, root)).select("song", "artist", "length").distinct()
     m = match_first(plays, exact_song_keys(records))
-    unmatched = m.where(F.col("song_id").isNull()).select("song", "artist", "length").distinct()
+    unmatched = m.where(F.col("song_id").isNull()).select("song", "artist", "length")
     cands = first_songs(records).select(
         "song_id", "artist_id", "duration", fold("title").alias("_t"), fold("artist_name").alias("_a"),
         F.floor("duration").alias("_b"))

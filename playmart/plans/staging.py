@@ -58,7 +58,7 @@ def stage_events(log: DataFrame, limit: int = DEFAULT_TEXT_LIMIT) -> tuple[DataF
         F.col("itemInSession").alias("item_in_session"), F.col("lastName").alias("last_name"),
         whole_decimal("length").alias("length"), "level", "location", "method", "page",
         whole_decimal("registration").alias("registration"),
-        F.col("sessionId").try_cast("int").alias("session_id"), "song", "status", "ts",
+        F.col("sessionId").alias("session_id"), "song", "status", "ts",
         F.col("userAgent").alias("user_agent"),
         F.nullif(F.col("userId"), F.lit("")).try_cast("int").alias("user_id"),
         "file_path")

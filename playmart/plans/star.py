@@ -80,12 +80,14 @@ def dim_artists_distinct(spark: SparkSession, root: str, limit: int = DEFAULT_TE
 
 def _earliest(c: str):
     """The value of ``c`` on the user's earliest play; ties take the smallest value."""
-    return F.min_by(F.col(c), F.struct(*[F.col(o) for o in EVENT_ORDER], F.col(c).isNull(), F.col(c))).alias(c)
+    return F.min_by(F.col(c), F.struct(F.col("ts").isNull(), *[F.col(o) for o in EVENT_ORDER], F.col(c).isNull(),
+                                       F.col(c))).alias(c)
 
 
 def _latest(c: str):
     """The value of ``c`` on the user's latest play; ties take the smallest value."""
-    return F.min_by(F.col(c), F.struct(*[-F.col(o) for o in EVENT_ORDER], F.col(c).isNull(), F.col(c))).alias(c)
+    return F.min_by(F.col(c), F.struct(F.col("ts").isNull(), *[-F.col(o) for o in EVENT_ORDER], F.col(c).isNull(),
+                                       F.col(c))).alias(c)
 
 
 def user_plays(log: DataFrame) -> DataFrame:
@@ -95,15 +97,20 @@ def user_plays(log: DataFrame) -> DataFrame:
                     F.col("lastName").alias("last_name"), "gender", "level"))
 
 
-def users_latest_level(log: DataFrame) -> DataFrame:
-    """Names and gender from each user's first play, level from the latest.
+def users_with_latest_play(log: DataFrame) -> DataFrame:
+    """Names and gender from each user's first play, level and ``latest_play`` (its place in order) from the latest.
 
     A grouped aggregate with partial aggregation before the shuffle, so a heavy
     user's plays are combined on every executor first.
     """
     p = user_plays(log)
-    return p.groupBy("user_id").agg(_earliest("first_name"), _earliest("last_name"),
-                                    _earliest("gender"), _latest("level"))
+    return p.groupBy("user_id").agg(_earliest("first_name"), _earliest("last_name"), _earliest("gender"),
+                                    _latest("level"), F.max(F.struct(*EVENT_ORDER)).alias("latest_play"))
+
+
+def users_latest_level(log: DataFrame) -> DataFrame:
+    """Names and gender from each user's first play, level from the latest."""
+    return users_with_latest_play(log).drop("latest_play")
 
 
 def users_lake(log: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ class EventTable:
         new = self.new_events(batch, batch_id)
         path = os.path.join(self.root, "_staged", f"batch={batch_id}")
         new.write.mode("overwrite").parquet(path)
-        staged = spark.read.parquet(path)
+        staged = spark.read.schema(new.schema).parquet(path)
         _write_batch(staged, self.events_path, [EVENT_DATE, BATCH])
         bad = json_lines.quarantine_lines(batch).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         _write_batch(bad.select("file_path", "line_no", "line", "reason", BATCH), self.quarantine_path, [BATCH])
@@ -145,7 +145,10 @@ class PartialStore:
                              os.path.join(self.root, name), [BATCH])
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(os.path.join(self.root, name))
+        """The partial rows of all batches; none if no batch had any."""
+        nothing = spark.createDataFrame([], schemas.EVENT)
+        shapes = {n: df.schema for build in self.builders.values() for n, df in build(nothing).items()}
+        return spark.read.schema(shapes[name]).parquet(os.path.join(self.root, name))
 
 
 # ---------------------------------------------------------------- results

@@ -1,11 +1,8 @@
 """Incremental ingest: apply arriving JSON log files to the merge-loaded star schema.
 
-Each micro-batch's new events (exactly once per line) are merged like a batch
-load: new users inserted and levels updated, unseen play times added, and plays
-matched against the loaded songs and artists. The stream's plays are written to
-a table partitioned by batch id; their ids start after the largest id of the
-batch load and of all earlier stream batches, so a replayed batch rewrites the
-same rows with the same ids.
+Each micro-batch's new events (exactly once per line) are merged by the same steps as a
+batch load, into the same tables. A batch that is applied again after a stop adds
+nothing twice, and an event that arrives late cannot undo a newer level.
 """
 
 from __future__ import annotations
@@ -15,63 +12,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.matching import exact_keys_from_dims
-from playmart.operators.merge import insert_ignore, upsert_columns
-from playmart.operators.tables import append_table, replace_table
-from playmart.plans import star
-from playmart.streaming.events import BATCH, _write_batch, path_exists, run_event_stream
+from playmart.plans.jobs import merge_log
+from playmart.streaming.events import BATCH, EVENT_DATE, run_event_stream
 
 
-class StarIngest:
-    """Applies new events to the star schema in ``namespace`` (tables under ``location``)."""
-
-    def __init__(self, namespace: str, location: str):
-        self.ns = namespace
-        self.location = location
-        self.plays_path = os.path.join(location, "stream_songplays")
-        self.ids_path = os.path.join(location, "stream_songplay_ids")
-
-    def __call__(self, events: DataFrame, batch_id: int) -> None:
-        spark = events.sparkSession
-        ns = self.ns
-        log = events.drop("line_no", BATCH, "event_date")
-        users_batch = star.users_latest_level(log).withColumn("_o", F.lit(0))
-        merged = upsert_columns(spark.table(f"{ns}.users"), users_batch, ["user_id"], ["level"], ["_o"])
-        replace_table(spark, merged, f"{ns}.users", self.location)
-        times = star.time_millis(log, "name")
-        append_table(insert_ignore(spark.table(f"{ns}.time"), times, ["start_time"], ["start_time"]),
-                     f"{ns}.time")
-        start = self._next_id(spark, batch_id)
-        keys = exact_keys_from_dims(spark.table(f"{ns}.songs"), spark.table(f"{ns}.artists"))
-        plays = star.plays_upsert(log, start_id=start, keys=keys)
-        _write_batch(plays.withColumn(BATCH, F.lit(batch_id).cast("bigint")), self.plays_path, [BATCH])
-        # One row per batch with its largest id, so the next batch need not scan earlier plays.
-        top = spark.read.parquet(self.plays_path).where(F.col(BATCH) == batch_id).agg(
-            F.coalesce(F.max("songplay_id"), F.lit(start - 1)).alias("max_id"))
-        _write_batch(top.withColumn(BATCH, F.lit(batch_id).cast("bigint")), self.ids_path, [BATCH])
-
-    def _next_id(self, spark: SparkSession, batch_id: int) -> int:
-        stored = spark.table(f"{self.ns}.songplays").agg(F.max("songplay_id")).first()[0] or 0
-        if path_exists(spark, self.ids_path):
-            earlier = (spark.read.parquet(self.ids_path).where(F.col(BATCH) < batch_id)
-                       .agg(F.max("max_id")).first()[0])
-            stored = max(stored, earlier or 0)
-        return stored + 1
-
-    def added_plays(self, spark: SparkSession) -> DataFrame:
-        """The songplays rows the stream added."""
-        return spark.read.parquet(self.plays_path).drop(BATCH)
+def added_plays(spark: SparkSession, namespace: str, checkpoint: str) -> DataFrame:
+    """The songplays rows that the stream with this checkpoint has added."""
+    plays = spark.table(f"{namespace}.songplays")
+    loads = spark.table(f"{namespace}.songplay_loads").where(F.col("load").startswith(checkpoint + "/"))
+    paths = [r["path"] for r in loads.select("path").collect()]  # one for each micro-batch
+    return spark.read.schema(plays.schema).parquet(*paths) if paths else plays.where(F.lit(False))
 
 
 def ingest_incremental(spark: SparkSession, landing: str, namespace: str, location: str,
                        checkpoint: str, files_per_trigger: int | None = None,
                        stop_after_batches: int | None = None) -> DataFrame:
     """Stream landed log files into the star schema; returns all plays the stream has added."""
-    applier = StarIngest(namespace, location)
+
+    def apply(events: DataFrame, batch_id: int) -> None:
+        merge_log(events.sparkSession, events.drop("line_no", BATCH, EVENT_DATE), namespace, location,
+                  load=f"{checkpoint}/{batch_id}")
+
     run_event_stream(spark, landing, os.path.join(location, "stream_state"), checkpoint,
-                     files_per_trigger=files_per_trigger, extra=applier,
-                     stop_after_batches=stop_after_batches)
+                     files_per_trigger=files_per_trigger, extra=apply, stop_after_batches=stop_after_batches)
     # The stream ran in its own session; drop this session's cached file listings.
     for t in spark.catalog.listTables(namespace):
         spark.catalog.refreshTable(f"{namespace}.{t.name}")
-    return applier.added_plays(spark)
+    return added_plays(spark, namespace, checkpoint)
