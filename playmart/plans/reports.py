@@ -330,8 +330,15 @@ def orphan_keys(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> Data
     return reduce(DataFrame.unionByName, parts)
 
 
-def star_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Songplays of the first-wins star whose user, song, artist or time is missing from its dimension."""
+def star_orphan_keys(spark: SparkSession, root: str, namespace: str | None = None) -> DataFrame:
+    """Songplays whose user, song, artist or time is missing from its dimension.
+
+    Audits the star schema loaded in ``namespace``, or else the first-wins star of the input tables.
+    """
+    if namespace:
+        keys = {"users": "user_id", "songs": "song_id", "artists": "artist_id", "time": "start_time"}
+        return orphan_keys(spark.table(f"{namespace}.songplays"),
+                           {name: (spark.table(f"{namespace}.{name}"), key) for name, key in keys.items()})
     log, records = tables.activity_log(spark, root), tables.song_records(spark, root)
     fact = plays_upsert(log, records)
     return orphan_keys(fact, {

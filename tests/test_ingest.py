@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.plans import jobs, star, staging
+from playmart.operators.quality import Check, QualityCheckError
+from playmart.operators.tables import replace_table
+from playmart.plans import jobs, reports, star, staging
 from playmart.session import fresh_path
 from playmart.sources.json_lines import is_json_object, parse_events
 from playmart.streaming.ingest import ingest_incremental
@@ -69,6 +71,19 @@ def test_load_applied_again_adds_nothing(spark, loaded):
     assert spark.table(f"{ns}.songplays").count() == 3
 
 
+def test_audits_read_loaded_tables(spark, loaded):
+    ns, location, _, _ = loaded
+    replace_table(spark, spark.table(f"{ns}.users").where("user_id <> 7"), f"{ns}.users", location)
+    found = {r.dimension: (r.orphan_keys, r.orphan_rows, r.example_key)
+             for r in reports.star_orphan_keys(spark, "", namespace=ns).collect()}
+    none = (0, 0, None)
+    assert found == {"users": (1, 1, "7"), "songs": none, "artists": none, "time": none}
+    checks = [Check("songs", "SELECT count(*) FROM {ns}.songs", 1), Check("users", "SELECT count(*) FROM {ns}.users", 1)]
+    with pytest.raises(QualityCheckError) as error:
+        jobs.quality_check_run(spark, "", checks, namespace=ns, location=location)
+    assert {r.check_name: (r.actual, r.passed) for r in error.value.report} == {"songs": (1, True), "users": (0, False)}
+
+
 @pytest.mark.parametrize("line, expected", [
     ('{"song": "x"}', True), ('{"song": "x"} \t\r', True), (' {"song": "x"}', True), ("{}", True),
     ('{"song": "x"} {"song": "y"}', False), ('{"song": "x"},{"song": "y"}', False), ('{"song": "x"}]', False),
