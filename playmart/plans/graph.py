@@ -1,7 +1,7 @@
 """Graph analytics over the catalog and the play sequence.
 
-- ``co_listened_artists``: artist pairs shared by the most listeners, as a blocked
-  sparse matrix product of the user-by-artist incidence with itself.
+- ``co_listened_artists``: artist pairs shared by the most listeners, from the pairs
+  that occur among each user's artists.
 - ``song_duplicate_clusters``: connected components of songs linked by shared
   (title, artist name, duration), by minimum-label propagation.
 - ``artist_transition_rank``: PageRank over artist-to-artist transitions.
@@ -13,6 +13,7 @@ session's checkpoint folder, so a lost executor recomputes at most a few steps.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,83 +31,49 @@ from playmart.sources import tables
 
 # ---------------------------------------------------------------- co-listened artist pairs
 
-BLOCK = 512          # artists per block of the count matrix
-USERS_PER_GROUP = 20_000
-
-
-def _block_products(block: int):
-    """For one (user group, block I, block J): counts of users sharing artist a in I and b in J."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        g, bi, bj = int(pdf["ugroup"].iat[0]), int(pdf["bi"].iat[0]), int(pdf["bj"].iat[0])
-        users, uidx = np.unique(pdf["uid"].to_numpy(), return_inverse=True)
-        left = pdf["side"].to_numpy() == 0
-        # 0/1 matrices multiplied in float32 (BLAS); sums stay exact below 2**24 users per group.
-        xi = np.zeros((len(users), block), dtype=np.float32)
-        xj = np.zeros((len(users), block), dtype=np.float32)
-        xi[uidx[left], pdf["off"].to_numpy()[left]] = 1.0
-        xj[uidx[~left], pdf["off"].to_numpy()[~left]] = 1.0
-        counts = np.rint(xi.T @ xj)
-        return pd.DataFrame({"ugroup": [g], "bi": [bi], "bj": [bj], "counts": [counts.astype(np.int32).tobytes()]})
+# Pairs that a task holds before it counts them and hands the counts on.
+PAIRS_AT_ONCE = 4_000_000
+
+
+def _count_pairs(width: int, at_once: int):
+    """How many users share each pair of artists (numbers below ``width``), per stretch of users."""
+    def counted(held: list[np.ndarray]) -> pd.DataFrame:
+        pairs, users = np.unique(np.concatenate(held), return_counts=True)
+        return pd.DataFrame({"pair": pairs, "users": users})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            for artists in batch["artists"]:
+                for i in range(len(artists) - 1):
+                    held.append(artists[i] * width + artists[i + 1:])
+                    size += len(held[-1])
+                    if size >= at_once:
+                        yield counted(held)
+                        held, size = [], 0
+        if held:
+            yield counted(held)
     return run
 
 
-def _block_top(block: int, keep: int):
-    """Sum one block's counts over user groups and keep its best ``keep`` pairs (a < b)."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        bi, bj = int(pdf["bi"].iat[0]), int(pdf["bj"].iat[0])
-        total = np.zeros(block * block, dtype=np.int64)
-        for b in pdf["counts"]:
-            total += np.frombuffer(b, dtype=np.int32)
-        total = total.reshape(block, block)
-        ia = bi * block + np.arange(block)[:, None]
-        ib = bj * block + np.arange(block)[None, :]
-        mask = (total > 0) & (ia < ib)
-        a, b = np.broadcast_to(ia, total.shape)[mask], np.broadcast_to(ib, total.shape)[mask]
-        n = total[mask]
-        order = np.lexsort((b, a, -n))[:keep]
-        return pd.DataFrame({"a": a[order].astype(np.int64), "b": b[order].astype(np.int64),
-                             "users": n[order].astype(np.int64)})
-    return run
-
-
-def co_listened_pairs(listens: DataFrame, top: int = 1000, block: int = BLOCK,
-                      users_per_group: int = USERS_PER_GROUP) -> DataFrame:
+def co_listened_pairs(listens: DataFrame, top: int = 1000, at_once: int = PAIRS_AT_ONCE) -> DataFrame:
     """Top artist pairs by shared listeners from distinct (user, artist_id) rows.
 
-    Artists get dense indexes in artist_id order and are cut into blocks; users
-    are hashed into groups. Each (group, block I, block J) computes a dense
-    block product; blocks are summed over groups and each keeps its best pairs,
-    so the rows leaving a task are bounded by the block count, never by the
-    number of pairs a heavy listener creates.
+    Each user's artists are brought together, which are as many as there are artists
+    at most. Tasks count the pairs of many users before anything is shuffled, so only
+    pairs that occur leave a task, each once per stretch of users.
     """
-    spark = listens.sparkSession
     listens = _checkpointed(listens)
-    artists = listens.select("artist_id").distinct()
-    idx = _checkpointed(sequence_id(artists, "idx", ["artist_id"], start=0))
-    n_users = listens.select("user").distinct().count()
-    groups = max(1, math.ceil(n_users / users_per_group))
-    n_artists = idx.count()
-    blocks = max(1, math.ceil(n_artists / block))
-    inc = (listens.join(idx, "artist_id")
-           .select(F.xxhash64("user").alias("uid"),
-                   F.pmod(F.xxhash64("user"), F.lit(groups)).alias("ugroup"),
-                   floor_div("idx", block).alias("blk"), F.pmod("idx", F.lit(block)).alias("off")))
-    all_blocks = spark.range(blocks).select(F.col("id").alias("other"))
-    left = inc.join(F.broadcast(all_blocks), F.col("other") >= F.col("blk")).select(
-        "ugroup", F.col("blk").alias("bi"), F.col("other").alias("bj"), "uid", "off", F.lit(0).alias("side"))
-    right = inc.join(F.broadcast(all_blocks), F.col("other") <= F.col("blk")).select(
-        "ugroup", F.col("other").alias("bi"), F.col("blk").alias("bj"), "uid", "off", F.lit(1).alias("side"))
-    # An explicit task count keeps the block products spread over executors; adaptive
-    # execution would otherwise merge these small-looking inputs into one task.
-    tasks = max(1, min(groups * blocks * (blocks + 1) // 2,
-                       4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    parts = (left.unionByName(right).repartition(tasks, "ugroup", "bi", "bj").groupBy("ugroup", "bi", "bj")
-             .applyInPandas(_block_products(block), "ugroup long, bi long, bj long, counts binary"))
-    best = parts.groupBy("bi", "bj").applyInPandas(_block_top(block, top), "a long, b long, users long")
-    ranked = best.orderBy(F.col("users").desc(), "a", "b").limit(top)
-    ids = idx.select(F.col("idx"), F.col("artist_id"))
-    out = (ranked.join(ids.withColumnRenamed("idx", "a").withColumnRenamed("artist_id", "artist_a"), "a")
-           .join(ids.withColumnRenamed("idx", "b").withColumnRenamed("artist_id", "artist_b"), "b"))
+    idx = _checkpointed(sequence_id(listens.select("artist_id").distinct(), "idx", ["artist_id"], start=0))
+    width = max(1, idx.count())
+    by_user = listens.join(idx, "artist_id").groupBy("user").agg(F.sort_array(F.collect_list("idx")).alias("artists"))
+    counts = by_user.select("artists").mapInPandas(_count_pairs(width, at_once), "pair long, users long")
+    # Artists are numbered in the order of their ids, so pairs are in order, too.
+    ranked = (counts.groupBy("pair").agg(F.sum("users").alias("users"))
+              .orderBy(F.col("users").desc(), "pair").limit(top)
+              .select(floor_div("pair", width).alias("a"), F.pmod("pair", F.lit(width)).alias("b"), "users"))
+    out = (ranked.join(idx.select(F.col("idx").alias("a"), F.col("artist_id").alias("artist_a")), "a")
+           .join(idx.select(F.col("idx").alias("b"), F.col("artist_id").alias("artist_b")), "b"))
     w = Window.orderBy(F.col("users").desc(), "artist_a", "artist_b")
     return out.select(F.row_number().over(w).cast("int").alias("rank"), "artist_a", "artist_b", "users")
 
@@ -118,7 +85,7 @@ def prune_for_top_pairs(listens: DataFrame, top: int) -> DataFrame:
     Exact counts among the K most-listened artists (K(K-1)/2 >= top) give T, the
     top-th best count there, which can only be at or below the true top-th best;
     so every top pair has a count of at least T, and both of its artists have at
-    least T listeners. Artists below T are dropped before the block product.
+    least T listeners. Artists below T are dropped before pairs are counted.
     """
     listens = _checkpointed(listens)
     k = math.ceil((1 + math.sqrt(1 + 8 * top)) / 2)

@@ -13,16 +13,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart import schemas
 from playmart.operators.matching import exact_keys_from_dims
 from playmart.operators.merge import insert_ignore, upsert_columns, upsert_rows
 from playmart.operators.quality import Check, enforce, quality_report
+from playmart.operators.relational import first_record_per_file
 from playmart.operators.sinks import read_csv_quoted, write_csv_quoted, write_keyed_table, write_parquet, \
     write_partitioned
-from playmart.operators.tables import (append_table, create_table, describe_tables, replace_table,
-                                       reset_namespace, table_counts)
+from playmart.operators.tables import (append_table, create_table, describe_tables, load_dimension, replace_divided,
+                                       replace_table, reset_namespace, table_counts)
 from playmart.plans import lookups, star
 from playmart.plans.sql_common import staged_ctes
-from playmart.plans.staging import stage_events, stage_songs
+from playmart.plans.staging import judge_events, judge_songs
 from playmart.session import fresh_path, work_root
 from playmart.sources import tables
 
@@ -139,8 +141,13 @@ def merge_log(spark: SparkSession, log: DataFrame, namespace: str, location: str
 
 
 def run_upsert(spark: SparkSession, records: DataFrame, log: DataFrame, namespace: str,
-               location: str, create: bool = True) -> DataFrame:
-    """Merge the catalog, then the log, into a star schema; return rows per table."""
+               location: str, create: bool = True, first_per_file: bool = False) -> DataFrame:
+    """Merge the catalog, then the log, into a star schema; return rows per table.
+
+    With ``first_per_file`` only the first record of each catalog file is loaded.
+    """
+    if first_per_file:
+        records = first_record_per_file(records)
     if create:
         create_upsert_star(spark, namespace, location)
     merge_catalog(spark, records, namespace)
@@ -168,13 +175,13 @@ def _materialize(spark: SparkSession, df: DataFrame, location: str) -> DataFrame
 
 def stage_inputs(spark: SparkSession, records: DataFrame, log: DataFrame, namespace: str,
                  location: str, limit: int) -> None:
-    """Replace the staging tables and their quarantines with the current inputs."""
-    ev, ev_bad = stage_events(log, limit)
-    so, so_bad = stage_songs(records, limit)
-    replace_table(spark, ev, f"{namespace}.staging_events", location)
-    replace_table(spark, so, f"{namespace}.staging_songs", location)
-    replace_table(spark, ev_bad, f"{namespace}.staging_events_quarantine", location)
-    replace_table(spark, so_bad, f"{namespace}.staging_songs_quarantine", location)
+    """Replace the staging tables and their quarantines with the current inputs, each read once."""
+    for name, judged, columns, origin in (
+            ("staging_events", judge_events(log, limit), schemas.STAGED_EVENT_COLUMNS, ["file_path"]),
+            ("staging_songs", judge_songs(records, limit), schemas.STAGED_SONG_COLUMNS, ["file_path", "record_no"])):
+        replace_divided(spark, judged.withColumn("fits", F.col("reason").isNull()), "fits", {
+            True: (f"{namespace}.{name}", [c for c, _ in columns]),
+            False: (f"{namespace}.{name}_quarantine", [*origin, "reason"])}, location)
 
 
 def run_warehouse(spark: SparkSession, records: DataFrame, log: DataFrame, namespace: str,
@@ -209,27 +216,31 @@ DEFAULT_CHECKS = [Check("songs_null_song_id", "SELECT count(*) FROM {ns}.songs W
 
 
 def run_checked(spark: SparkSession, records: DataFrame, log: DataFrame, namespace: str,
-                location: str, checks=None, limit: int = 256) -> tuple[DataFrame, DataFrame]:
+                location: str, checks=None, limit: int = 256, create: bool = True,
+                append_dimensions: bool = False) -> tuple[DataFrame, DataFrame]:
     """Stage, append the fact, replace the dimensions, build time from the loaded fact, check.
 
+    With ``create=False`` the load goes on in a namespace loaded before. With
+    ``append_dimensions`` users, songs and artists keep their rows and gain unseen keys only.
     Returns (row counts, quality report); raises after writing the report if a check failed.
     """
-    reset_namespace(spark, namespace, os.path.join(location, "_catalog"))
+    if create:
+        reset_namespace(spark, namespace, os.path.join(location, "_catalog"))
     stage_inputs(spark, records, log, namespace, location, limit)
     ev = spark.table(f"{namespace}.staging_events")
     so = spark.table(f"{namespace}.staging_songs")
     fact = star.plays_checked(ev, so)
-    create_table(spark, f"{namespace}.songplays",
-                 [(f.name, f.dataType.simpleString()) for f in fact.schema.fields], location)
+    if create:
+        create_table(spark, f"{namespace}.songplays", fact.dtypes, location)
     append_table(fact, f"{namespace}.songplays")
     for name, df in {"users": star.users_distinct(ev), "songs": star.songs_distinct(so),
                      "artists": star.artists_distinct(so)}.items():
-        replace_table(spark, df, f"{namespace}.{name}", location)
+        load_dimension(spark, df, f"{namespace}.{name}", location, append_dimensions, STAR_KEYS[name])
     replace_table(spark, star.time_from_fact(spark.table(f"{namespace}.songplays")),
                   f"{namespace}.time", location)
     counts = _materialize(spark, table_counts(spark, {t: f"{namespace}.{t}" for t in [
         "staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"]}),
-        os.path.join(location, "counts"))
+        os.path.join(location, f"counts-{uuid.uuid4().hex[:12]}"))
     report = run_quality_checks(spark, namespace, location, checks)
     enforce(report)
     return counts, report

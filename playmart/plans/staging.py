@@ -31,17 +31,22 @@ def _too_long(columns, limit: int):
 
 # ---------------------------------------------------------------- catalog
 
-def stage_songs(records: DataFrame, limit: int = DEFAULT_TEXT_LIMIT) -> tuple[DataFrame, DataFrame]:
-    """(staged, quarantined) catalog records; quarantined rows keep file_path and record_no."""
-    typed = records.select(
+def judge_songs(records: DataFrame, limit: int = DEFAULT_TEXT_LIMIT) -> DataFrame:
+    """Typed catalog records with the reason to quarantine them, null for good ones."""
+    return records.select(
         "num_songs", "artist_id",
         whole_decimal("artist_latitude").alias("artist_latitude"),
         whole_decimal("artist_longitude").alias("artist_longitude"),
         "artist_location", "artist_name", "song_id", "title",
-        whole_decimal("duration").alias("duration"), "year", "file_path", "record_no")
-    good, bad = split_quarantine(typed, _too_long(SONG_TEXT, limit))
-    cols = [n for n, _ in schemas.STAGED_SONG_COLUMNS]
-    return good.select(*cols), bad.select("file_path", "record_no", "reason")
+        whole_decimal("duration").alias("duration"), "year", "file_path", "record_no",
+        _too_long(SONG_TEXT, limit).alias("reason"))
+
+
+def stage_songs(records: DataFrame, limit: int = DEFAULT_TEXT_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """(staged, quarantined) catalog records; quarantined rows keep file_path and record_no."""
+    judged = judge_songs(records, limit)
+    return (judged.where("reason is null").select(*[n for n, _ in schemas.STAGED_SONG_COLUMNS]),
+            judged.where("reason is not null").select("file_path", "record_no", "reason"))
 
 
 def stage_song_records(spark: SparkSession, root: str, limit: int = DEFAULT_TEXT_LIMIT) -> DataFrame:
@@ -51,8 +56,8 @@ def stage_song_records(spark: SparkSession, root: str, limit: int = DEFAULT_TEXT
 
 # ---------------------------------------------------------------- parsed log
 
-def stage_events(log: DataFrame, limit: int = DEFAULT_TEXT_LIMIT) -> tuple[DataFrame, DataFrame]:
-    """(staged, quarantined) events from the parsed activity log."""
+def judge_events(log: DataFrame, limit: int = DEFAULT_TEXT_LIMIT) -> DataFrame:
+    """Typed events of the parsed activity log with the reason to quarantine them, null for good ones."""
     typed = log.select(
         "artist", "auth", F.col("firstName").alias("first_name"), "gender",
         F.col("itemInSession").alias("item_in_session"), F.col("lastName").alias("last_name"),
@@ -62,9 +67,14 @@ def stage_events(log: DataFrame, limit: int = DEFAULT_TEXT_LIMIT) -> tuple[DataF
         F.col("userAgent").alias("user_agent"),
         F.nullif(F.col("userId"), F.lit("")).try_cast("int").alias("user_id"),
         "file_path")
-    good, bad = split_quarantine(typed, _too_long(EVENT_TEXT, limit))
-    cols = [n for n, _ in schemas.STAGED_EVENT_COLUMNS]
-    return good.select(*cols), bad.select("file_path", "reason")
+    return typed.withColumn("reason", _too_long(EVENT_TEXT, limit))
+
+
+def stage_events(log: DataFrame, limit: int = DEFAULT_TEXT_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """(staged, quarantined) events from the parsed activity log."""
+    judged = judge_events(log, limit)
+    return (judged.where("reason is null").select(*[n for n, _ in schemas.STAGED_EVENT_COLUMNS]),
+            judged.where("reason is not null").select("file_path", "reason"))
 
 
 # ---------------------------------------------------------------- raw JSON lines

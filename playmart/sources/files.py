@@ -51,9 +51,12 @@ def read_song_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_json_auto(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """Bulk-load JSON by matching keys to column names: extra keys ignored, missing keys null."""
+    """Bulk-load JSON by matching keys to column names: extra keys ignored, missing keys null.
+
+    A line that is no JSON object, or a value that does not fit its column, fails the load.
+    """
     schema = ", ".join(f"`{n}` {t}" for n, t in columns)
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
 def stage_json_paths(spark: SparkSession, path: str, paths: Sequence[str],

@@ -14,6 +14,19 @@ def test_co_listened_artists_matches_reference(spark, root, con):
     assert_same(graph.co_listened_artists(spark, root), con, graph.CO_LISTENED_ARTISTS_SQL)
 
 
+def test_pairs_with_and_without_pruning(spark):
+    # Made-up listeners: user u hears every artist whose number divides u, and all hear artist 1.
+    listens = spark.createDataFrame([(str(u), f"AR{a:02d}") for u in range(1, 400) for a in range(1, 31) if u % a == 0],
+                                    "user string, artist_id string")
+    whole = graph.co_listened_pairs(listens, 12, at_once=50).collect()
+    pruned = graph.prune_for_top_pairs(listens, 12)
+    assert pruned.count() < listens.count()
+    assert graph.co_listened_pairs(pruned, 12).collect() == whole
+    assert [tuple(r) for r in whole[:4]] == [(1, "AR01", "AR02", 199), (2, "AR01", "AR03", 133),
+                                             (3, "AR01", "AR04", 99), (4, "AR02", "AR04", 99)]
+    assert graph.co_listened_pairs(listens.limit(0)).count() == 0
+
+
 def test_duplicate_clusters_match_union_find(spark, root):
     rows = tables.song_records(spark, root).select("song_id", "title", "artist_name", "duration").collect()
     parent = {}

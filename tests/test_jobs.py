@@ -58,6 +58,39 @@ def test_checked_load_reports_then_fails(spark, small):
     assert report == {"songs_present": False, "songs_null_song_id": True}
 
 
+def test_second_load_adds_unseen_dimension_keys_only(spark, small):
+    rec, log = tables.song_records(spark, small), tables.activity_log(spark, small)
+    ns, loc = f"t_{uuid.uuid4().hex[:8]}", fresh_path(spark, "test-append")
+    some = rec.where(F.xxhash64("song_id") % 2 == 0)
+    jobs.run_checked(spark, some.withColumn("title", F.lit("old")), log, ns, loc, append_dimensions=True)
+    before = {r.song_id for r in spark.table(f"{ns}.songs").collect()}
+    jobs.run_checked(spark, rec, log, ns, loc, create=False, append_dimensions=True)
+    songs = spark.table(f"{ns}.songs").collect()
+    assert len(songs) == len({r.song_id for r in songs}) == rec.select("song_id").distinct().count()
+    assert {r.song_id for r in songs if r.title == "old"} == before
+    users = spark.table(f"{ns}.users")
+    assert users.count() == users.select("user_id").distinct().count()
+
+
+def test_staging_keeps_rows_that_do_not_fit_apart(spark, small):
+    rec, log = tables.song_records(spark, small), tables.activity_log(spark, small)
+    ns, loc = f"t_{uuid.uuid4().hex[:8]}", fresh_path(spark, "test-stage")
+    long = rec.limit(1).withColumn("title", F.repeat(F.lit("x"), 300))
+    jobs.run_warehouse(spark, rec.unionByName(long), log, ns, loc)
+    assert spark.table(f"{ns}.staging_songs").count() == rec.count()
+    assert [r.reason for r in spark.table(f"{ns}.staging_songs_quarantine").collect()] == ["text over limit: title"]
+    assert spark.table(f"{ns}.staging_events_quarantine").count() == 0
+
+
+def test_first_record_of_each_file(spark, small):
+    rec, log = tables.song_records(spark, small), tables.activity_log(spark, small).limit(10)
+    two = rec.unionByName(rec.withColumn("record_no", F.col("record_no") + 1000)
+                          .withColumn("song_id", F.concat(F.lit("second-"), "song_id")))
+    ns, loc = f"t_{uuid.uuid4().hex[:8]}", fresh_path(spark, "test-first")
+    jobs.run_upsert(spark, two, log, ns, loc, first_per_file=True)
+    assert spark.table(f"{ns}.songs").where("song_id like 'second-%'").count() == 0
+
+
 def test_lake_load_round_trips_and_refuses_overwrite(spark, small):
     rec, log = tables.song_records(spark, small), tables.activity_log(spark, small)
     out = fresh_path(spark, "test-lake")

@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from playmart import schemas
@@ -81,6 +82,13 @@ def test_json_object_check_and_auto_staging(spark):
         f.write(json.dumps({"song_id": "SO2"}) + "\n")
     staged = files.stage_json_auto(spark, root, [("song_id", "string"), ("title", "string"), ("year", "int")])
     assert sorted(map(tuple, staged.collect()), key=str) == [("SO1", "T", None), ("SO2", None, None)]
+    for bad in ('{"song_id": "SO3"', '{"song_id": "SO3", "year": "unknown"}'):  # broken on purpose
+        root = fresh_path(spark, "auto-broken")
+        os.makedirs(root)
+        with open(os.path.join(root, "s.json"), "w") as f:
+            f.write(bad + "\n")
+        with pytest.raises(Exception, match="(?i)malformed"):
+            files.stage_json_auto(spark, root, [("song_id", "string"), ("year", "int")]).collect()
 
 
 def test_order_and_distinct(spark):
