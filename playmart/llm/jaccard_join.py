@@ -245,8 +245,9 @@ def near_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     links = dealt.join(sets, "key").groupBy("pivot", "i", "j").applyInPandas(join, "a long, b long")
-    groups = connected_components(links).select(F.col("node").alias("key"), "label")
+    # Both small sides are fixed before their joins, so that Spark can split a label that many copies share.
+    groups = connected_components(links).select(F.col("node").alias("key"), "label").checkpoint()
     labelled = summary.join(groups, "key", "left").withColumn("label", F.coalesce("label", "key")).checkpoint()
-    least = labelled.where("label is not null").groupBy("label").agg(F.min("id").alias("least"))
+    least = labelled.where("label is not null").groupBy("label").agg(F.min("id").alias("least")).checkpoint()
     return labelled.join(least, "label", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
