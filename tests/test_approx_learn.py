@@ -71,3 +71,10 @@ def test_churn_labels_and_probabilities(spark, root):
     assert len(rows) == feats.count() == len({r.user_id for r in rows})
     assert all(0.0 <= r.churn_probability <= 1.0 for r in rows)
     assert math.isnan(auc) or 0.0 <= auc <= 1.0
+
+
+def test_churn_beats_chance_on_users_held_out(spark):
+    from tests.compare import data_root
+    cols = ["userId", "page", "level", "length", "registration"]
+    _, auc = learn.train_churn(learn.churn_features(clean_event_log(spark, data_root("sf0.1"), cols)))
+    assert auc > 0.6
