@@ -220,7 +220,9 @@ def near_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
     members = shared.join(_pivots(shared), "token").select("pivot", "key").distinct().checkpoint()
 
     # The sets of all members, read again from one document each.
-    wanted = summary.join(members.select("key").distinct(), "key").groupBy("key").agg(F.min("id").alias("id")).checkpoint()
+    # Copies are combined before they are shuffled.
+    firsts = summary.groupBy("key").agg(F.min("id").alias("id"))
+    wanted = firsts.join(members.select("key").distinct(), "key").checkpoint()
     level = fill_filter(wanted.select(F.col("id").alias("key")), wanted.count(), most_bytes=4 << 20)
     kept = docs.where(passes(docs.sparkSession, level)(*level.hash_columns(F.col("id"))))
 
