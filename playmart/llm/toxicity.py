@@ -1,7 +1,7 @@
 """Toxicity scores from gradient-boosted trees over dense features, calibrated by isotonic regression.
 
-A lexicon of word stems that mark toxic texts is learned from labelled documents. Each
-text is then described by a few numbers: how dense lexicon words are, how often the
+A lexicon of words that mark toxic texts is learned from labelled documents, and of stems
+that do so whatever their ending, which find rare forms of a word. Each text is then described by a few numbers: how dense lexicon words are, how often the
 reader is addressed close to one, and the rates of capitals, exclamation marks, other
 punctuation and disguised lexicon words ("1d1ot"). Small trees are boosted on these,
 and an increasing step function, fitted on labelled rows kept apart, turns their sum
@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Letters of a stem; the lexicon marks stems by a star at their end, which no word has.
 STEM = 4
 NEAR = 5
 # Words that address the reader, in English, German, French and Spanish.
@@ -29,6 +30,8 @@ SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine i
                           "votre vos tú ti tus usted ustedes vosotros".split())
 # Signs that stand in for letters.
 DISGUISE = str.maketrans("013457@$!|", "oieastasii")
+# Signs around a word that need not stand for letters.
+_AROUND = "!?.,:;\"'()*"
 _UPPER = bytes(range(65, 91))
 _MARKS = b"\"#%&'()*+,-./:;<=>@[\\]^_`{|}~$"
 _TO_SPACE = bytes(32 if b < 128 and not chr(b).isalnum() else b for b in range(256))
@@ -39,42 +42,50 @@ def plain_words(text: str) -> list[str]:
     return text.lower().encode("utf-8", "replace").translate(_TO_SPACE).decode("utf-8").split()
 
 
+def stem(word: str) -> str:
+    return word[:STEM] + "*"
+
+
 def features(text: str | None, lexicon: frozenset[str]) -> list[float]:
     """The dense description of one text."""
     text = text or ""
     words, data = plain_words(text), text.encode("utf-8", "replace")
     n, size = max(1, len(words)), max(1, len(data))
-    hits = [i for i, w in enumerate(words) if w[:STEM] in lexicon]
+    hits = [i for i, w in enumerate(words) if w in lexicon or stem(w) in lexicon]
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR):i + NEAR + 1]) for i in hits)
     # Only words that mix letters with digits or signs can be disguised.
     mixed = [w for w in text.lower().split() if not w.isalpha() and w[1:-1] and not w[1:-1].isalpha()]
     disguised = 0
     for w in mixed:
-        bare = "".join(c for c in w.translate(DISGUISE) if c.isalpha())[:STEM]
-        disguised += bare in lexicon and w.lstrip("\"'(*")[:STEM] not in lexicon
+        bare = ["".join(c for c in form.translate(DISGUISE) if c.isalpha()) for form in {w, w.strip(_AROUND)}]
+        disguised += (any(b in lexicon or stem(b) in lexicon for b in bare)
+                      and not any(p in lexicon or stem(p) in lexicon for p in plain_words(w)))
     count = lambda signs: (len(data) - len(data.translate(None, signs))) / size
-    return [100 * len(hits) / n, float(min(len(hits), 20)), float(len({words[i][:STEM] for i in hits})),
+    return [100 * len(hits) / n, float(min(len(hits), 20)), float(len({words[i] for i in hits})),
             100 * near / n, 100 * disguised / n, count(_UPPER), count(b"!?"), count(_MARKS)]
 
 
 def learn_lexicon(labelled: DataFrame, min_share: float = 0.005, min_docs: int = 4, ratio: float = 20.0,
-                  limit: int = 5000) -> frozenset[str]:
-    """Word stems at least ``ratio`` times as common among toxic texts; (text, toxic) rows, equal texts once.
+                  limit: int = 10_000) -> frozenset[str]:
+    """Words and stems at least ``ratio`` times as common among toxic texts; (text, toxic) rows, equal texts once.
 
-    At most ``limit`` stems are kept, those in most toxic texts.
+    At most ``limit`` of them are kept, those in most toxic texts.
     """
     @F.pandas_udf("array<string>")
-    def stems(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sorted({w[:STEM] for w in plain_words(t or "") if len(w) >= STEM}))
+    def terms(texts: pd.Series) -> pd.Series:
+        def of(text: str | None) -> list[str]:
+            words = set(plain_words(text or ""))
+            return sorted(words | {stem(w) for w in words if len(w) >= STEM})
+        return texts.map(of)
 
     labelled = labelled.dropDuplicates(["text"])
     totals = dict(labelled.groupBy("toxic").count().collect())
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    counts = (labelled.select("toxic", F.explode(stems("text")).alias("stem")).groupBy("stem")
+    counts = (labelled.select("toxic", F.explode(terms("text")).alias("term")).groupBy("term")
               .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")))
     marked = counts.where((F.col("t") >= max(min_docs, min_share * toxic))
                           & (F.col("t") * (clean + 1) >= ratio * toxic * (F.col("c") + 1)))
-    return frozenset(r.stem for r in marked.orderBy(F.desc("t"), "stem").limit(limit).collect())
+    return frozenset(r.term for r in marked.orderBy(F.desc("t"), "term").limit(limit).collect())
 
 
 @dataclass

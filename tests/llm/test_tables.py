@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.llm import bpe, decontaminate, fingerprints, jaccard_join, pii, queries, sharding, suffix_dedup, url_filter
+from playmart.llm import bpe, decontaminate, fingerprints, jaccard_join, pii, queries, sharding, suffix_dedup, toxicity, url_filter
 
 PASSAGE = " ".join(f"word{i}" for i in range(60))
 ROWS = [(1, PASSAGE), (2, PASSAGE + " end"), (3, "other text of a few words"), (4, None), (5, ""), (6, "few words"),
@@ -67,3 +67,15 @@ def test_cascade_is_exact(spark):
     cascade = url_filter.build_cascade(keys)
     assert len(cascade.levels) > 1
     assert keys.where(cascade.contains(spark, F.col("key")) != F.col("listed")).count() == 0
+
+
+def test_lexicon_holds_whole_and_short_words(spark):
+    # Made-up insults: one shares its first letters with ordinary words, one is shorter than a stem, one has many endings.
+    toxic = [(f"you bocoos {i}", 1) for i in range(30)] + [(f"oh zut {i}", 1) for i in range(30)] + [
+        (f"what a grumf{i}", 1) for i in range(30)]
+    clean = [(f"a bocoda of wood {i}, oh what you zu", 0) for i in range(90)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(toxic + clean, "text string, toxic int"))
+    assert {"bocoos", "zut", "grum*"} <= lexicon and not {"bocoda", "boco*", "zu"} & lexicon
+    hits = [toxicity.features(t, lexicon)[1] for t in ("Bocoos!", "zut, zut", "grumfling", "a bocoda", None)]
+    assert hits == [1, 2, 1, 0, 0]
+    assert [toxicity.features(t, lexicon)[4] for t in ("b0c00s!", "bocoos...", "b0c0da")] == [100, 0, 0]
