@@ -1,7 +1,7 @@
 """Personal data replaced by keyed surrogates of the same type and format.
 
-Detected e-mail addresses, phone, card, account and social security numbers, IP
-addresses, secrets and personal names give way to invented ones that look alike: same
+Detected e-mail addresses, phone, card, account and social security numbers, IPv4 and
+IPv6 addresses, secrets and personal names give way to invented ones that look alike: same
 length, separators and letter case, digits for digits, vowels for vowels, letters of
 the same script, given names of the same gender, valid check digits.
 
@@ -21,6 +21,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from ipaddress import IPv6Address
 
 import pandas as pd
 import pyarrow as pa
@@ -46,22 +47,44 @@ GIVEN_NAMES = {
 _GIVEN = {name: (group, i) for group, names in GIVEN_NAMES.items() for i, name in enumerate(names)}
 _CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯΑ-Ω][\w'’-]*[^\W\d_]"
 
+# What may stand between the digits of a phone number.
+_GAP = r"[ \u00a0.-]?"
+# Formats of phone numbers; the first that fits is taken, so that one number does not run into the next.
+PHONES = (
+    rf"(?:\+?1{_GAP})?(?:\(\d{{3}}\){_GAP}|[2-9]\d\d{_GAP})\d{{3}}{_GAP}\d{{4}}",  # North America
+    rf"(?:(?:\+|00)33{_GAP}(?:\(0\){_GAP})?[1-9]|0[1-9])(?:{_GAP}\d\d){{4}}",  # France
+    rf"(?:\+\d{{1,3}}{_GAP}(?:\(\d{{1,5}}\){_GAP})?|\(\+\d{{1,3}}\){_GAP}|00[1-9])"
+    rf"(?:\d{{1,4}}/)?\d(?:{_GAP}\d){{4,13}}(?<=\d\d)",
+    rf"(?:\(\d{{2,5}}\)[ /-]?|0\d{{1,4}} ?/ ?|0\d)(?:{_GAP}\d){{4,10}}(?<=\d\d)",  # with an area code
+    rf"[78]{_GAP}\(?\d{{3}}\)?{_GAP}\d{{3}}{_GAP}\d\d{_GAP}\d\d",  # Russia
+    r"[2-9]\d{8,9}|1[2-9]\d{9}|[6-9]\d{4}[ -]\d{5}",  # without groups, and India
+    r"[6-9]\d\d(?:[ .-]\d\d){3}|(?<!\d )\d\d(?: \d\d){3}(?! \d)",  # Spain, Denmark and Norway
+    r"\d{2,4}[ .-]\d{3,4}[ .-]?\d{3,4}|\d{3}-\d{4}",
+)
+_DATE = r"\b(?:[0-3]?\d([./-])[01]?\d\1|[01]?\d([./-])[0-3]?\d\2)(?:19|20)\d\d\b|\b(?:19|20)\d\d([./-])[01]?\d\3[0-3]?\d\b"
+# Country codes of one and two digits; the others have three.
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 PATTERNS = {
     "secret": re.compile(r"(?i)\b(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\b\s*[=:]\s*[\"']?"
                          r"(?P<v>[A-Za-z0-9+/_-]{8,}=*)"),
     "email": re.compile(r"(?P<v>[^\W_](?:[\w.+-]{0,63})@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,})"),
     "ip": re.compile(r"(?<![\w.])(?P<v>(?:\d{1,3}\.){3}\d{1,3})(?![\w]|\.\d)"),
+    "ipv6": re.compile(r"(?<![\w:.])(?P<v>(?:[0-9A-Fa-f]{0,4}:){2,8}(?:[0-9A-Fa-f]{1,4}|(?<=::)))(?!\w|:[\w:])"),
     "account": re.compile(r"\b(?P<v>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
-    "card": re.compile(r"(?<![\w.-])(?P<v>\d(?:[ -]?\d){12,18})(?![\w-])"),
+    # Phone numbers are passed over, so that several in a row are no card.
+    "card": re.compile(r"(?<![\w.-])(?:0[1-9](?: \d\d){4}\b|0\d{1,4} \d{5,8}\b"
+                       r"|(?P<v>\d(?:[ -]?\d){12,18})(?![\w-]))"),
     "ssn": re.compile(r"(?<![\w-])(?P<v>\d{3}-\d{2}-\d{4})(?![\w-])"),
-    "phone": re.compile(r"(?<![\w.])(?P<v>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}"
-                        r"|\+\d{9,14})(?![\w]|[.-]\d)"),
+    # Dates are passed over, so that no number begins inside one.
+    "phone": re.compile(rf"{_DATE}(?![./-]\d)|(?<!\w)(?<![\d\s]\.)(?P<v>{'|'.join(PHONES)})(?!\w|[.-]\d)"),
     "name": re.compile(rf"\b(?:(?:(?P<m>{TITLES['m']})|(?P<f>{TITLES['f']}))\.?\s+(?P<v>{_CAPITAL}(?: {_CAPITAL})?)"
                        rf"|(?P<w>(?:{'|'.join(_GIVEN)}) {_CAPITAL}))"),
 }
 
 # A text without any of these strings holds no entity of the kind.
-HINTS = {"secret": ("=", ":"), "email": ("@",), "name": (*TITLES["m"].split("|"), *TITLES["f"].split("|"), *_GIVEN)}
+HINTS = {"secret": ("=", ":"), "email": ("@",), "ipv6": (":",),
+         "name": (*TITLES["m"].split("|"), *TITLES["f"].split("|"), *_GIVEN)}
 
 
 def luhn_digit(digits: str) -> str:
@@ -120,6 +143,13 @@ class Surrogates:
             out.append(c)
         return "".join(reversed(out))
 
+    def _until(self, fits, value: str, tweak: str, alphabet: str | None = None) -> str:
+        """The next value in the secret order that fits, as ``value`` does: different ones stay different."""
+        value = self.text(value, tweak, alphabet)
+        while not fits(value):
+            value = self.text(value, tweak, alphabet)
+        return value
+
     def _digits(self, value: str, new: str) -> str:
         """``value`` with its digits replaced by those of ``new``."""
         left = iter(new)
@@ -146,8 +176,24 @@ class Surrogates:
         if kind == "phone":
             if not 7 <= len(digits) <= 15:
                 return None
-            own = min(10, len(digits) - (value[0] == "+"))  # the country's code stays
-            return self._digits(value, digits[:-own] + self.text(digits[-own:], "phone"))
+            # The country's code and leading zeros stay, so that a number is the same one with and without them.
+            abroad = "(?:00)?" if "+" in value else "00"
+            front = re.match(rf"(?:{abroad}{_COUNTRY})?0*", digits).end()
+            own = digits[front:]
+            if not own:
+                return None
+            return self._digits(value, digits[:front] + self._until(lambda n: n[0] != "0", own, "phone"))
+        if kind == "ipv6":
+            try:
+                address = IPv6Address(value)
+            except ValueError:
+                return None
+            # Words such as "a::b" are no addresses.
+            if address.is_loopback or address.is_unspecified or not digits and value.count(":") < 3:
+                return None
+            new = IPv6Address(self._until(lambda a: str(IPv6Address(a)) == a, str(address), "ipv6", HEX))
+            new = new.exploded if len(value) == 39 else str(new)
+            return new.upper() if value.isupper() else new
         if kind == "account":
             return value[:2] + self.text(value[2:], "account/" + value[:2])
         if kind == "secret":
@@ -175,6 +221,8 @@ class Surrogates:
                 continue
             for m in pattern.finditer(text):
                 group = "w" if kind == "name" and m["v"] is None else "v"
+                if m[group] is None:
+                    continue
                 start, end = m.span(group)
                 if all(end <= a or b <= start for a, b, _, _ in taken):
                     gender = ("m" if m["m"] else "f") if kind == "name" and group == "v" else ""

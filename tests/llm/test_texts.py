@@ -65,6 +65,42 @@ def test_surrogates_keep_format_and_identity():
     assert s.replace(None) == (None, []) and s.replace("") == ("", [])
 
 
+# Made-up numbers in the formats of several countries.
+PHONES = ["(555)123-4567", "5551234567", "555-123-4567", "+1 (269) 555-3296", "1-555-123-4567", "06 12 34 56 78",
+          "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "01.23.45.67.89", "+34 612 34 56 78", "612 34 56 78", "030/1234567",
+          "(030) 1234567", "+49 30 1234567", "+49 (0)30 123456-78", "020 7946 0958", "+44 20 7946 0958", "8 (912) 345-67-89",
+          "98765 43210", "138 1234 5678", "12 34 56 78", "+390612345678", "0171 1234567", "555-1234"]
+
+
+@pytest.mark.parametrize("number", PHONES)
+def test_phone_numbers_of_many_countries(number):
+    s = pii.Surrogates(b"key")
+    new, found = s.replace(f"Call {number}, or 5 of 12 people on 01/02/2023 10:30.")
+    assert [(e["kind"], e["original"]) for e in found] == [("phone", number)]
+    assert found[0]["surrogate"] != number and [c.isdigit() for c in found[0]["surrogate"]] == [c.isdigit() for c in number]
+    assert new.endswith(", or 5 of 12 people on 01/02/2023 10:30.")
+
+
+def test_one_phone_number_in_two_notations():
+    s = pii.Surrogates(b"key")
+    (_, a), (_, b) = s.replace("+33 6 12 34 56 78"), s.replace("06 12 34 56 78")
+    assert a[0]["surrogate"][:4] == "+33 " and a[0]["surrogate"][4:] == b[0]["surrogate"][1:]
+    pair = s.replace("030 1234567 030 7654321 or 06 12 34 56 78 06 12 34 56 79")[1]
+    assert [e["original"] for e in pair] == ["030 1234567", "030 7654321", "06 12 34 56 78", "06 12 34 56 79"]
+    plain = "2023-01-02 10:30:00, 0.12345678, 10 20 30 40 50, 1990-1995, std::move"
+    assert s.replace(plain) == (plain, [])
+
+
+def test_ipv6_addresses():
+    s = pii.Surrogates(b"key")
+    for text in ("2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334", "fe80::1", "1:2:3:4:5:6:7:8"):
+        new, found = s.replace(f"from [{text}]:443, {text}: at 12:30:45")
+        assert [(e["kind"], e["original"]) for e in found] == [("ipv6", text)] * 2
+        assert len(found[0]["surrogate"]) == len(text) and found[0]["surrogate"] == found[1]["surrogate"] != text
+        assert new.endswith(": at 12:30:45")
+    assert s.replace("::1 and a::b") == ("::1 and a::b", [])
+
+
 def test_page_text():
     model = html_extract.TreeModel({})
     page = ("<html><head><title>t</title></head><body><nav><a href=x>menu</a></nav><div class='cookie notice'>ok?</div>"
