@@ -1,7 +1,7 @@
 """Document fingerprints by consistent weighted sampling.
 
-The terms of a text are its words, each weighing as much as it has characters. Every
-term draws gamma variates from its own hash and turns its weight into a sample value,
+The terms of a text are its different words, each weighing as much as it has characters
+in the whole text: its length times its count. Every term draws gamma variates from its own hash and turns its weight into a sample value,
 such that the term with the least value is chosen with a probability proportional to
 its weight, and alike in every text that gives it that weight. Terms are dealt into
 bins by hash and each bin keeps its least sample, so one pass over the terms fills the
@@ -59,11 +59,20 @@ def weighted_samples(terms: Column) -> Column:
     return F.transform(least, lambda v: F.shiftleft(F.shiftright(v, 57), 26).bitwiseOR(v.bitwiseAND((1 << 26) - 1)))
 
 
+def counted(words: Column) -> Column:
+    """The different words of an array that isn't empty, with their counts: an array of (term, n)."""
+    def count(s: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1)))
+        return _bind(starts, lambda p: F.transform(p, lambda at, k: F.struct(
+            F.get(s, at).alias("term"), (F.coalesce(F.get(p, k + 1), F.size(s)) - at).alias("n"))))
+    return _bind(F.sort_array(words), count)
+
+
 def signature(text: Column) -> Column:
     """The signature of a text: one number for each bin that has a term."""
     words = F.split(F.coalesce(text, F.lit("")), r"\s+")
-    return weighted_samples(F.transform(words, lambda w: F.struct(
-        w.alias("term"), F.greatest(F.length(w), F.lit(1)).alias("weight"))))
+    return weighted_samples(F.transform(counted(words), lambda w: F.struct(
+        w["term"].alias("term"), (w["n"] * F.greatest(F.length(w["term"]), F.lit(1))).alias("weight"))))
 
 
 def likeness(a: Column, b: Column) -> Column:

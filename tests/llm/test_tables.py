@@ -50,6 +50,19 @@ def test_edited_copies(docs):
     assert rows[1].near_next > 0.8 > rows[2].near_next and rows[4].fingerprint == rows[5].fingerprint
 
 
+def test_fingerprints_weigh_counts(spark):
+    words = [f"w{i:03d}" for i in range(400)]
+    often = lambda low, high: " ".join(w for i, w in enumerate(words) for _ in range(high if i % 2 else low))
+    pairs = [("a a a b", "a b b b"), (often(1, 3), often(3, 1)), (PASSAGE, " ".join([PASSAGE] * 1000)),
+             (often(1, 3), " ".join(reversed(often(1, 3).split())))]
+    frame = spark.createDataFrame(pairs, "a string, b string")
+    a, b = fingerprints.signature(F.col("a")), fingerprints.signature(F.col("b"))
+    few, third, line, same = [r[0] for r in frame.select(fingerprints.likeness(a, b)).collect()]
+    assert few < 1 and abs(third - 1 / 3) < 0.2 and line < 0.1 and same == 1
+    terms = spark.range(1).select(fingerprints.counted(F.split(F.lit("b a b c b"), " "))).first()[0]
+    assert [tuple(t) for t in terms] == [("a", 1), ("b", 3), ("c", 1)]
+
+
 def test_urls(spark):
     urls = ["https://A.example.org/es/1", "http://example.org/en/12?x", "http://example.org", "x://b.com/fr/", None,
             "no url", "http://spam.net/a", "http://good.net/#x"]
