@@ -15,6 +15,9 @@ the same least hash, so the corpus can be divided by it:
 2. Different stretches with one least hash may have some strings in common. Only their
    text is gathered into shards, whose suffixes are sorted (see ``suffix_sort``): equal
    strings then stand side by side, and all but the first are repeats.
+3. A least hash of very many different stretches, such as those at the edges of a short
+   passage that a third of all documents share, would fill one shard. Its strings are
+   dealt out one by one, by hashes of the whole string, which equal strings share.
 
 Rules: a null text counts as empty, a null id as the smallest; texts shorter than a
 string stay whole; rows that repeat an id are taken for one document given twice and
@@ -27,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +42,8 @@ from playmart.session import fresh_path
 GRAM = 24
 # Stretches that a task compares among themselves before it hands them on.
 CHUNK = 400_000
+# Different stretches with one least hash that are compared in one shard.
+CROWD = 1_000
 
 
 def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -126,24 +132,67 @@ def _hash_stretches(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "h long, g long, id long, start int, stop int")
 
 
-def _compare_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats among the stretches of a partition (h is null), and first stretches that differ from others of their h."""
-    batches = [b for b in batches if b.num_rows]
-    if not batches:
-        return
-    h, g, ids, start, stop = _concat(batches)
-    known = g == 0
-    yield _rows({"h": np.zeros(known.sum(), np.int64), "id": ids[known], "start": start[known], "stop": stop[known],
-                 "repeat": np.ones(known.sum(), bool)})
-    h, g, ids, start, stop = (c[~known] for c in (h, g, ids, start, stop))
-    order, late = later_copies([h, g], [ids, start])
-    h, g, ids, start, stop = (c[order] for c in (h, g, ids, start, stop))
-    new = np.ones(len(h), bool)
-    new[1:] = h[1:] != h[:-1]
-    kind = np.cumsum(new) - 1
-    low, high = (f.reduceat(g, np.flatnonzero(new)) if len(g) else g for f in (np.minimum, np.maximum))
-    out = late | (low != high)[kind]
-    yield _rows({"h": h[out], "id": ids[out], "start": start[out], "stop": stop[out], "repeat": late[out]})
+def _compare_stretches(crowd: int):
+    """Repeats among the stretches of a partition (h is null), and first stretches that differ from others of their h.
+
+    ``crowded`` marks those of a least hash with more than ``crowd`` different stretches.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
+            return
+        h, g, ids, start, stop = _concat(batches)
+        known = g == 0
+        yield _rows({"h": np.zeros(known.sum(), np.int64), "id": ids[known], "start": start[known], "stop": stop[known],
+                     "repeat": np.ones(known.sum(), bool), "crowded": np.zeros(known.sum(), bool)})
+        h, g, ids, start, stop = (c[~known] for c in (h, g, ids, start, stop))
+        order, late = later_copies([h, g], [ids, start])
+        h, g, ids, start, stop = (c[order] for c in (h, g, ids, start, stop))
+        new = np.ones(len(h), bool)
+        new[1:] = h[1:] != h[:-1]
+        kind = np.cumsum(new) - 1
+        low, high = (f.reduceat(g, np.flatnonzero(new)) if len(g) else g for f in (np.minimum, np.maximum))
+        out = late | (low != high)[kind]
+        crowded = (np.bincount(kind, ~late) > crowd)[kind]
+        yield _rows({"h": h[out], "id": ids[out], "start": start[out], "stop": stop[out], "repeat": late[out],
+                     "crowded": crowded[out]})
+    return run
+
+
+def _deal_strings(length: int):
+    """Rows for the shards: (h, id, start, text). Crowded stretches are dealt out string by string.
+
+    Such a string has its own hash as ``h`` and no text, or an empty one if it repeats another string of this task.
+    """
+    names = ["h", "id", "start", "text"]
+
+    def settle(found: list[tuple]) -> pa.RecordBatch:
+        h, ids, start = (np.concatenate(c) for c in zip(*found))
+        order, late = later_copies([h], [ids, start])
+        # Known repeats travel anywhere.
+        h = np.where(late, np.arange(len(h)) * 0x9E3779B1, h[order])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(h), pa.array(ids[order]), pa.array(start[order].astype(np.int32)),
+             pa.array([b"" if known else None for known in late.tolist()], pa.binary())], names=names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
+        for batch in batches:
+            crowded = batch.column("crowded")
+            rest = batch.filter(pc.invert(crowded))
+            yield pa.RecordBatch.from_arrays([rest.column(c) for c in names], names=names)
+            part = batch.filter(crowded)
+            for i, start, text in zip(*(part.column(c).to_pylist() for c in ("id", "start", "text"))):
+                at = np.arange(len(text) - length + 1)
+                h = span_hashes(np.frombuffer(text, np.uint8), at, at + length)
+                found.append((h.view(np.int64), np.full(len(at), i, np.int64), start + at))
+                held += len(at)
+                if held >= CHUNK:
+                    yield settle(found)
+                    found, held = [], 0
+        if found:
+            yield settle(found)
+    return run
 
 
 def _sort_shard(length: int):
@@ -152,7 +201,16 @@ def _sort_shard(length: int):
         batches = [b for b in batches if b.num_rows]
         if not batches:
             return
-        table = pa.Table.from_batches(batches).sort_by([("id", "ascending"), ("start", "ascending")])
+        table = pa.Table.from_batches(batches)
+        size = pc.fill_null(pc.binary_length(table["text"]), -1).to_numpy()
+        h, ids, start = (table[c].to_numpy() for c in ("h", "id", "start"))
+        single = np.flatnonzero(size < 0)
+        order, late = later_copies([h[single]], [ids[single], start[single]])
+        again = np.concatenate([np.flatnonzero(size == 0), single[order[late]]])
+        yield _rows({"id": ids[again], "start": start[again], "stop": start[again] + np.int32(1)})
+        table = table.filter(pa.array(size > 0)).sort_by([("id", "ascending"), ("start", "ascending")])
+        if not table.num_rows:
+            return
         ids, start = table["id"].to_numpy(), table["start"].to_numpy()
         once = np.ones(len(ids), bool)
         once[1:] = (ids[1:] != ids[:-1]) | (start[1:] != start[:-1])
@@ -189,11 +247,12 @@ def _spans(rows: DataFrame, *more: str) -> DataFrame:
     return rows.groupBy("id").agg(F.collect_list(F.struct("start", "stop", *more)).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text",
+                   crowd: int = CROWD) -> DataFrame:
     """Take repeated strings of ``length`` bytes out of every text: (id, n_bytes, kept, removed).
 
     ``kept`` holds the bytes that are left, ``removed`` the byte offsets (end exclusive)
-    of the runs taken out.
+    of the runs taken out. ``crowd`` bounds the work of one task and never changes the result.
     """
     if length < 2 * GRAM:
         raise ValueError(f"strings need at least {2 * GRAM} bytes")
@@ -203,7 +262,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = fresh_path(spark, "repeats")
     (_hash_stretches(docs, length).repartition(parts, "h")
-     .mapInArrow(_compare_stretches, "h long, id long, start int, stop int, repeat boolean").write.parquet(path))
+     .mapInArrow(_compare_stretches(crowd), "h long, id long, start int, stop int, repeat boolean, crowded boolean")
+     .write.parquet(path))
     found = spark.read.parquet(path)
 
     # The text of differing stretches, cut out of the documents that hold them.
@@ -211,10 +271,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     holders = differ.select(F.col("id").alias("key")).distinct()
     level = fill_filter(holders, holders.count(), most_bytes=4 << 20)
     text = F.expr(f"substring(text, span.start + 1, span.stop - span.start + {length - 1})")
-    shards = (docs.where(passes(spark, level)(*level.hash_columns(F.col("id")))).join(_spans(differ, "h"), "id")
+    shards = (docs.where(passes(spark, level)(*level.hash_columns(F.col("id")))).join(_spans(differ, "h", "crowded"), "id")
               .select("id", "text", F.explode("spans").alias("span"))
-              .select("span.h", "id", "span.start", text.alias("text")).repartition(4 * parts, "h"))
-    common = shards.select("id", "start", "text").mapInArrow(_sort_shard(length), "id long, start int, stop int")
+              .select("span.h", "id", "span.start", text.alias("text"), "span.crowded")
+              .mapInArrow(_deal_strings(length), "h long, id long, start int, text binary").repartition(4 * parts, "h"))
+    common = shards.mapInArrow(_sort_shard(length), "id long, start int, stop int")
 
     repeats = _spans(found.where("repeat").select("id", "start", "stop").unionByName(common))
 

@@ -1,5 +1,9 @@
 """Operators on small tables with nulls, empty texts, repeated rows and clashing columns, all made up here."""
 
+import random
+from collections import Counter
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +30,30 @@ def test_repeated_passages(docs):
     assert suffix_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_short_passage_in_many_documents(spark):
+    # Every document holds the passage between other letters, some of which repeat.
+    rng, passage = random.Random(4), PASSAGE[:90]
+    ends = ["".join(rng.choices("abcdefgh ", k=60)) for _ in range(12)]
+    texts = [rng.choice(ends)[rng.randrange(40):] + passage + rng.choice(ends)[:rng.randrange(40)] for _ in range(80)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        gone = set()
+        for at in range(len(text) - 99):
+            if text[at:at + 100] in seen:
+                gone |= set(range(at, at + 100))
+            seen.add(text[at:at + 100])
+        expected[i] = "".join(c for at, c in enumerate(text) if at not in gone).encode()
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for crowd in (5, 1000):
+        assert {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeats(frame, crowd=crowd).collect()} == expected
+
+    # Different texts with one least hash do not stay together.
+    rows = pa.RecordBatch.from_pydict({"h": [7] * 80, "id": list(range(80)), "start": pa.array([0] * 80, pa.int32()),
+                                       "text": [t.encode().ljust(150) for t in texts], "crowded": [True] * 80})
+    dealt = pa.Table.from_batches(suffix_dedup._deal_strings(100)([rows])).to_pydict()
+    assert len(dealt["h"]) == 80 * 51 + sum(max(0, len(t) - 150) for t in texts) and max(Counter(dealt["h"]).values()) < 5
+
+
 def test_near_documents(docs):
     rows = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_documents(docs).collect()}
     assert rows == {1: (56, 1), 2: (57, 1), 8: (57, 1), 3: (2, 3), 4: (0, 4), 5: (0, 5), 6: (1, 6), 7: (1, 7),
