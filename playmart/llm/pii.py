@@ -191,6 +191,9 @@ class Surrogates:
             # Words such as "a::b" are no addresses.
             if address.is_loopback or address.is_unspecified or not digits and value.count(":") < 3:
                 return None
+            if address.ipv4_mapped:
+                at = value.lower().rindex("ffff:") + 5 if value.lower().count("ffff:") == 1 else len(value) - 4
+                return value[:at] + self.text(value[at:], "ipv6", HEX)
             new = IPv6Address(self._until(lambda a: str(IPv6Address(a)) == a, str(address), "ipv6", HEX))
             new = new.exploded if len(value) == 39 else str(new)
             return new.upper() if value.isupper() else new

@@ -98,6 +98,8 @@ def test_ipv6_addresses():
         assert [(e["kind"], e["original"]) for e in found] == [("ipv6", text)] * 2
         assert len(found[0]["surrogate"]) == len(text) and found[0]["surrogate"] == found[1]["surrogate"] != text
         assert new.endswith(": at 12:30:45")
+    mapped = s.replace("::ffff:0102:0304")[0]
+    assert mapped.startswith("::ffff:") and len(mapped) == 16 and mapped != "::ffff:0102:0304"
     assert s.replace("::1 and a::b") == ("::1 and a::b", [])
 
 
