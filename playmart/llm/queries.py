@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import (bpe, decontaminate, fingerprints, html_extract, jaccard_join, pii, sharding, suffix_dedup,
-                          toxicity, url_filter)
+from playmart.llm import (bpe, decontaminate, fingerprints, html_extract, jaccard_join, pii, quality, sharding, suffix_dedup,
+                          toxicity, url_filter, whitening)
 from playmart.llm.url_filter import Rule
 from playmart.sources.tables import read_table
 
@@ -23,6 +23,8 @@ URL_RULES = [Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("b
 BLOCKED_SITES = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
 # Documents with this probability of being toxic or more are rejected.
 TOXIC_SCORE = 0.7
+# Documents with this probability of being good or more are taken.
+GOOD_SCORE = 0.7
 # Surrogates are only as secret as this key: set one for data that leaves the company.
 SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "playmart")
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -86,6 +88,21 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
 
 
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is good text; the labels of a quarter of the documents are held out."""
+    docs = read_table(spark, root, "documents")
+    apart = lambda doc_id: F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+    model = quality.fit(docs, read_table(spark, root, "labels").where(~apart(F.col("doc_id"))))
+    scored = docs.select("doc_id", apart(F.col("doc_id")).alias("held_out"),
+                         quality.quality(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The four leading components of every embedding, uncorrelated and of unit variance."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
 def replace_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Every document with surrogates for personal data, and how many entities of which kinds were replaced."""
     done = pii.replace_personal_data(read_table(spark, root, "documents"), SURROGATE_KEY)
