@@ -14,14 +14,13 @@ has one term, the empty word, and is like other empty texts only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.session import fresh_path
+from playmart.operators.scan import sequence_id
 
 BINS = 64
-# Consecutive ids that are put in order together.
-BLOCK = 2048
+HALF = 1 << 31
 
 
 def _uniform(bits: Column, shift: int) -> Column:
@@ -86,48 +85,41 @@ def as_text(signature: Column) -> Column:
     return F.array_join(F.transform(signature, lambda v: F.lpad(F.hex(v), 8, "0")), "")
 
 
-def with_next(rows: DataFrame, order: str, columns: list[str]) -> DataFrame:
-    """Add ``next``: the given columns of the row that follows by ``order`` (an integer; after the last, the first).
-
-    Rows are put in order within blocks of ids. Only the first id of each block meets
-    in one task, to find which block follows; the last row of a block is then joined
-    with the first of the next. Rows that share an id follow each other by their columns.
-    """
-    place = F.coalesce(F.col(order), F.lit(-1))
-    rows = rows.withColumn("_block", F.floor(place / BLOCK))
-    within = Window.partitionBy("_block").orderBy(F.col(order).asc_nulls_first(), *columns)
-    rows = rows.withColumn("next", F.lead(F.struct(*columns)).over(within)).withColumn(
-        "_first", F.row_number().over(within) == 1)
-    # Written once, since the steps below read these rows several times.
-    path = fresh_path(rows.sparkSession, "ordered")
-    rows.write.parquet(path)
-    rows = rows.sparkSession.read.parquet(path)
-    blocks = rows.select("_block").distinct()
-    follows = blocks.select("_block", F.coalesce(
-        F.lead("_block").over(Window.orderBy("_block")), F.min("_block").over(Window.partitionBy())).alias("_after"))
-    heads = rows.where("_first").select(F.col("_block").alias("_after"), F.struct(*columns).alias("_head"))
-    ends = (rows.where("next is null").join(follows, "_block").join(heads, "_after")
-            .withColumn("next", F.col("_head")))
-    keep = [c for c in rows.columns if not c.startswith("_")]
-    return rows.where("next is not null").select(keep).unionByName(ends.select(keep))
+def _follows(ids: DataFrame) -> DataFrame:
+    """For each different id the one ``before`` it, and its ``part``; before the first comes the last, nulls come first."""
+    placed = sequence_id(ids, "place", [F.col("id").asc_nulls_first()])
+    before = placed.select((F.col("place") % F.lit(max(1, placed.count())) + 1).alias("place"),
+                           F.col("id").alias("before"), "part")
+    return placed.select("id", "place").join(before, "place").select(F.col("id").alias("after"), "before", "part")
 
 
 def edit_likeness(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint every text and an edited copy, and compare: the method's own quality report.
 
     In the edited copy the last quarter of the characters is replaced by as many from the
-    start of the next document. Returns (id, n_chars, edited, fingerprint,
-    edited_fingerprint, near_edited, near_next).
+    start of the document with the next id (of several with that id, the one whose start
+    sorts first). Returns (id, n_chars, edited, fingerprint, edited_fingerprint,
+    near_edited, near_next).
+
+    Which document follows is found from ids and lengths alone. The texts are then
+    shuffled once, and of each following document only the characters that the edit needs
+    are sent, with its signature.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    own = docs.select(F.col(id_col).alias("id"), text.alias("text"), signature(text).alias("own"))
-    both = with_next(own, "id", ["text", "own"])
     n, part = F.length("text"), F.floor(F.length("text") / 4).cast("int")
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    follows = _follows(texts.groupBy("id").agg(F.max(part).alias("part")))
+    # Half the size of the signature's own numbers, and as good for comparing.
+    rows = texts.withColumn("own", F.transform(signature(F.col("text")), lambda v: (v - HALF).cast("int")))
+    # Both joins by id share one shuffle of the texts; a broadcast would work out the signatures twice.
+    heads = (rows.join(follows.hint("merge"), F.col("id").eqNullSafe(F.col("after")))
+             .groupBy("before").agg(F.min(F.struct(F.expr("substring(text, 1, part)").alias("text"), "own")).alias("next")))
+    both = rows.join(heads.hint("merge"), F.col("id").eqNullSafe(F.col("before")))
     edited = F.concat(F.substring("text", 1, n - part), F.substring("next.text", 1, part))
     both = both.select("id", n.cast("long").alias("n_chars"), "own", F.col("next.own").alias("after"), edited.alias("edited"))
     both = both.withColumn("changed", signature(F.col("edited")))
+    own = F.transform("own", lambda v: v.cast("long") + HALF)
     return both.select(
-        F.col("id").alias(id_col), "n_chars", "edited", as_text(F.col("own")).alias("fingerprint"),
-        as_text(F.col("changed")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        F.col("id").alias(id_col), "n_chars", "edited", as_text(own).alias("fingerprint"),
+        as_text(F.col("changed")).alias("edited_fingerprint"), likeness(own, F.col("changed")).alias("near_edited"),
         likeness(F.col("own"), F.col("after")).alias("near_next"))
