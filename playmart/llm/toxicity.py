@@ -71,17 +71,20 @@ def learn_lexicon(labelled: DataFrame, min_share: float = 0.005, min_docs: int =
 
     At most ``limit`` of them are kept, those in most toxic texts.
     """
-    @F.pandas_udf("array<string>")
-    def terms(texts: pd.Series) -> pd.Series:
-        def of(text: str | None) -> list[str]:
-            words = set(plain_words(text or ""))
-            return sorted(words | {stem(w) for w in words if len(w) >= STEM})
-        return texts.map(of)
+    def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The words of few texts at a time, since lists of words take much more space than the texts.
+        for batch in batches:
+            for at in range(0, len(batch), 100):
+                found = []
+                for text, toxic in zip(batch["text"].iloc[at:at + 100], batch["toxic"].iloc[at:at + 100]):
+                    words = set(plain_words(text or ""))
+                    found += [(toxic, term) for term in words | {stem(w) for w in words if len(w) >= STEM}]
+                yield pd.DataFrame(found, columns=["toxic", "term"])
 
     labelled = labelled.dropDuplicates(["text"])
     totals = dict(labelled.groupBy("toxic").count().collect())
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    counts = (labelled.select("toxic", F.explode(terms("text")).alias("term")).groupBy("term")
+    counts = (labelled.select("text", "toxic").mapInPandas(terms, "toxic int, term string").groupBy("term")
               .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")))
     marked = counts.where((F.col("t") >= max(min_docs, min_share * toxic))
                           & (F.col("t") * (clean + 1) >= ratio * toxic * (F.col("c") + 1)))
