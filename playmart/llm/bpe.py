@@ -2,7 +2,7 @@
 
 A rolling hash over the bytes of a text decides where it is cut, so passages that
 documents share are cut alike and their chunks are encoded once for all documents
-that a Python worker meets. A cut may fall inside a word, which changes how it is
+of a task. A cut may fall inside a word, which changes how it is
 encoded; the word across each join is therefore put together again and re-encoded,
 reaching on over further chunks until both of its ends lie at white space, where
 the encodings of both sides agree with that of the whole text.
@@ -155,18 +155,6 @@ class ChunkEncoder:
         return " ".join(map(self.tokens.__getitem__, numbers))
 
 
-_encoders: dict[tuple, ChunkEncoder] = {}
-
-
-def _encoder(tokenizer_json: str, chunk_bits: int) -> ChunkEncoder:
-    """The worker's encoder for this tokenizer; it lives on between tasks, with what it remembers."""
-    key = (hash(tokenizer_json), chunk_bits)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = ChunkEncoder(tokenizer_json, chunk_bits)
-    return _encoders[key]
-
-
 def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                      chunk_bits: int = 9, decode: bool = True) -> DataFrame:
     """Encode every text: (id, n_tokens, ids, decoded).
@@ -180,7 +168,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _encoder(shared.value, chunk_bits)
+        # One for each task: what it remembers would otherwise stay in the worker beside later work.
+        encoder = ChunkEncoder(shared.value, chunk_bits)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
