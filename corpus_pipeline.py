@@ -20,8 +20,15 @@ from playmart.session import fresh_path
 from playmart.sources.tables import read_table
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches: some are very long, and 10,000 at once take up a whole executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents whose probability of being toxic is below the limit."""
+    bound_batches(spark)
     labels = read_table(spark, root, "labels").where(~queries.held_out(F.col("doc_id")))
     model = toxicity.fit(docs, labels)
     return docs.where(toxicity.toxicity(docs, model, F.col("text")) < queries.TOXIC_SCORE)
@@ -29,6 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the least id of each group linked by near equal texts."""
+    bound_batches(spark)
     groups = jaccard_join.near_documents(docs)
     return docs.join(groups.where("doc_id > component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(
         docs.columns)
@@ -36,18 +44,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents without passages of ten words or more from the benchmark."""
+    bound_batches(spark)
     patterns = decontaminate.share_windows(read_table(spark, root, "benchmark"))
     return docs.where(decontaminate.hit_words(F.col("text"), patterns) == 0)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data in every text; nothing is dropped."""
+    bound_batches(spark)
     done = docs.withColumn("text", pii.surrogate_text(F.col("text"), queries.SURROGATE_KEY))
     return done.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every text (little-endian, 32 bits each), with a digest of the text decoded from them."""
+    bound_batches(spark)
     done = bpe.encode_documents(docs, queries.tokenizer_file())
     return done.select("doc_id", "n_tokens", "ids", F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
 
