@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +20,10 @@ from playmart.operators.matching import exact_keys_from_dims
 from playmart.operators.merge import insert_ignore, upsert_columns, upsert_rows
 from playmart.operators.quality import Check, enforce, quality_report
 from playmart.operators.relational import first_record_per_file
-from playmart.operators.sinks import read_csv_quoted, write_csv_quoted, write_keyed_table, write_parquet, \
-    write_partitioned
-from playmart.operators.tables import (append_table, create_table, describe_tables, load_dimension, replace_divided,
-                                       replace_table, reset_namespace, table_counts)
+from playmart.operators.sinks import (CSV_QUOTED, read_csv_quoted, write_csv_quoted, write_keyed_table, write_parquet,
+                                      write_partitioned)
+from playmart.operators.tables import (append_table, create_table, describe_tables, load_dimension, new_location,
+                                       replace_divided, replace_table, reset_namespace, table_counts, table_location)
 from playmart.plans import lookups, star
 from playmart.plans.sql_common import staged_ctes
 from playmart.plans.staging import judge_events, judge_songs
@@ -163,6 +165,16 @@ def upsert_star_load(spark: SparkSession, root: str) -> DataFrame:
     return _materialize(spark, counts, location)
 
 
+def first_record_star_load(spark: SparkSession, root: str) -> DataFrame:
+    """The merge load with only the first record of each catalog file; rows per table and plays with a song."""
+    location, ns = fresh_path(spark, "first-record-star"), _namespace("first_record")
+    counts = run_upsert(spark, tables.song_records(spark, root), tables.activity_log(spark, root), ns, location,
+                        first_per_file=True)
+    matched = spark.table(f"{ns}.songplays").agg(F.count("song_id").alias("matched_rows")).select(
+        F.lit("songplays").alias("table_name"), "matched_rows")
+    return _materialize(spark, counts.join(matched, "table_name", "left"), location)
+
+
 def _materialize(spark: SparkSession, df: DataFrame, location: str) -> DataFrame:
     """Write a small result next to the job's tables and read it back, fixing it in time."""
     path = os.path.join(location, "_result")
@@ -217,11 +229,12 @@ DEFAULT_CHECKS = [Check("songs_null_song_id", "SELECT count(*) FROM {ns}.songs W
 
 def run_checked(spark: SparkSession, records: DataFrame, log: DataFrame, namespace: str,
                 location: str, checks=None, limit: int = 256, create: bool = True,
-                append_dimensions: bool = False) -> tuple[DataFrame, DataFrame]:
+                append_dimensions: bool | Collection[str] = False) -> tuple[DataFrame, DataFrame]:
     """Stage, append the fact, replace the dimensions, build time from the loaded fact, check.
 
-    With ``create=False`` the load goes on in a namespace loaded before. With
-    ``append_dimensions`` users, songs and artists keep their rows and gain unseen keys only.
+    With ``create=False`` the load goes on in a namespace loaded before. The tables named
+    in ``append_dimensions`` (of users, songs and artists; True for all three) keep their
+    rows and gain unseen keys only; the others are replaced.
     Returns (row counts, quality report); raises after writing the report if a check failed.
     """
     if create:
@@ -235,7 +248,8 @@ def run_checked(spark: SparkSession, records: DataFrame, log: DataFrame, namespa
     append_table(fact, f"{namespace}.songplays")
     for name, df in {"users": star.users_distinct(ev), "songs": star.songs_distinct(so),
                      "artists": star.artists_distinct(so)}.items():
-        load_dimension(spark, df, f"{namespace}.{name}", location, append_dimensions, STAR_KEYS[name])
+        append = append_dimensions if isinstance(append_dimensions, bool) else name in append_dimensions
+        load_dimension(spark, df, f"{namespace}.{name}", location, append, STAR_KEYS[name])
     replace_table(spark, star.time_from_fact(spark.table(f"{namespace}.songplays")),
                   f"{namespace}.time", location)
     counts = _materialize(spark, table_counts(spark, {t: f"{namespace}.{t}" for t in [
@@ -262,6 +276,40 @@ def checked_star_load(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
+LOAD_MONTH = r"^.*?(\d{4})/(\d{2})/"
+
+
+def load_by_month(spark: SparkSession, records: DataFrame, log: DataFrame, namespace: str, location: str) -> DataFrame:
+    """Load the checked star one log month after the other; returns rows per month and table.
+
+    The month is the YYYY/MM folder of a log file. Users and artists keep their rows and
+    gain unseen keys, songs are replaced and time is built again from all plays. Quality
+    checks run after each month and stop the job when one fails.
+    """
+    # One row for each folder, of which a month has one or a few.
+    folders = log.select(F.regexp_extract("file_path", LOAD_MONTH, 0).alias("folder")).distinct().where("folder != ''")
+    months: dict[str, list[str]] = {}
+    for r in folders.select("folder", F.concat_ws("-", *[F.regexp_extract("folder", LOAD_MONTH, i) for i in (1, 2)])
+                            .alias("month")).collect():
+        months.setdefault(r["month"], []).append(r["folder"])
+    loaded = []
+    for month in sorted(months):
+        # A filter by the start of the path passes over files and row groups of other months.
+        rows = log.where(reduce(lambda a, b: a | b, [F.col("file_path").startswith(f) for f in months[month]]))
+        counts, _ = run_checked(spark, records, rows, namespace, location, create=not loaded,
+                                append_dimensions=("users", "artists"))
+        loaded.append(counts.where(F.col("table_name").isin(STAR_TABLES))
+                      .select(F.lit(month).alias("load_month"), "table_name", "row_count"))
+    return reduce(DataFrame.unionByName, loaded) if loaded else spark.createDataFrame(
+        [], "load_month string, table_name string, row_count bigint")
+
+
+def monthly_star_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Load the checked star month by month into the same tables; rows of each table after each month."""
+    return load_by_month(spark, tables.song_records(spark, root), tables.activity_log(spark, root), _namespace("monthly"),
+                         fresh_path(spark, "monthly-star"))
+
+
 def quality_check_run(spark: SparkSession, root: str, checks=None, namespace: str | None = None,
                       location: str | None = None) -> DataFrame:
     """Quality report of the checked star schema; the job fails on a failed check.
@@ -340,9 +388,14 @@ def run_keyed(spark: SparkSession, lines: DataFrame, namespace: str, location: s
     """CSV lines to a quoted extract and three keyed tables; rows with an existing key replace it."""
     if create:
         reset_namespace(spark, namespace, os.path.join(location, "_catalog"))
-    extract = lookups.extract_plays(lines)
-    path = os.path.join(location, "event_extract", uuid.uuid4().hex[:12])
+    extract, table = lookups.extract_plays(lines), f"{namespace}.event_extract"
+    if not spark.catalog.tableExists(table):  # each load adds a folder below that of the table
+        options = ", ".join(f"'{k}' '{v}'" for k, v in {**CSV_QUOTED, "recursiveFileLookup": "true"}.items())
+        spark.sql(f"CREATE TABLE {table} ({schemas.ddl(extract.dtypes)}) USING csv OPTIONS ({options}) "
+                  f"LOCATION '{new_location(location, table)}'")
+    path = os.path.join(table_location(spark, table), uuid.uuid4().hex[:12])
     write_csv_quoted(extract, path)
+    spark.catalog.refreshTable(table)
     written = read_csv_quoted(spark, path, extract.schema)
     counts = {"event_extract": written}
     for name, (build, pkey, ckey) in KEYED.items():
@@ -419,5 +472,34 @@ SELECT 'songs_null_song_id' AS check_name, count(*) FILTER (WHERE song_id IS NUL
        0 AS expected, count(*) FILTER (WHERE song_id IS NULL) = 0 AS passed
 FROM s"""
 
+FIRST_RECORD_STAR_LOAD_SQL = """
+WITH song_records AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY record_no, song_id) AS rn FROM main.song_records)
+  WHERE rn = 1),
+plays AS (FACT)
+SELECT t.table_name, t.row_count, CASE WHEN t.table_name = 'songplays' THEN (SELECT count(song_id) FROM plays) END
+       AS matched_rows
+FROM (COUNTS) t""".replace("FACT", star.FACT_PLAYS_UPSERT_SQL).replace("COUNTS", UPSERT_STAR_LOAD_SQL)
+
+# Rows that the loads up to each month have brought.
+MONTHLY_STAR_BACKFILL_SQL = f"""
+WITH {staged_ctes(256)},
+months AS (SELECT DISTINCT replace(regexp_extract(file_path, '[0-9]{{4}}/[0-9]{{2}}'), '/', '-') AS load_month
+           FROM activity_log),
+plays AS (SELECT *, replace(regexp_extract(file_path, '[0-9]{{4}}/[0-9]{{2}}'), '/', '-') AS played
+          FROM staged_events WHERE page = 'NextSong' AND user_id IS NOT NULL),
+fact AS (SELECT played FROM plays p LEFT JOIN staged_songs s
+         ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration),
+counts AS (
+  SELECT load_month, (SELECT count(*) FROM fact WHERE played <= load_month) AS songplays,
+         (SELECT count(DISTINCT user_id) FROM plays WHERE played <= load_month) AS users,
+         (SELECT count(DISTINCT artist_id) FROM staged_songs) AS artists,
+         (SELECT count(*) FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM staged_songs)) AS songs
+  FROM months)
+SELECT load_month, unnest(['songplays', 'time', 'users', 'artists', 'songs']) AS table_name,
+       unnest([songplays, songplays, users, artists, songs]) AS row_count
+FROM counts"""
+
 REFERENCE_SQL_QUERIES = ["upsert_star_load", "warehouse_star_load", "checked_star_load", "lake_star_load",
-                         "keyed_lookup_load", "quality_check_run"]
+                         "keyed_lookup_load", "quality_check_run", "first_record_star_load", "monthly_star_backfill"]

@@ -55,7 +55,8 @@ staged_events AS (
   SELECT artist, auth, firstName AS first_name, gender, itemInSession AS item_in_session,
          lastName AS last_name, CAST(length AS DECIMAL(18,0)) AS length, level, location, method, page,
          CAST(registration AS DECIMAL(18,0)) AS registration, TRY_CAST(sessionId AS INTEGER) AS session_id,
-         song, status, ts, userAgent AS user_agent, TRY_CAST(nullif(userId, '') AS INTEGER) AS user_id
+         song, status, ts, userAgent AS user_agent, TRY_CAST(nullif(userId, '') AS INTEGER) AS user_id,
+         file_path
   FROM activity_log WHERE {ev_ok}),
 staged_songs AS (
   SELECT num_songs, artist_id, CAST(artist_latitude AS DECIMAL(18,0)) AS artist_latitude,
@@ -105,3 +106,14 @@ extract AS (
   SELECT artist, first_name, gender, item_in_session, last_name, length, level, location, session_id,
          song, user_id, source_file, line_no
   FROM csv_events WHERE artist IS NOT NULL)"""
+
+# Events of the raw JSON lines in DuckDB, each (file_path, line_no) once; lines that are no JSON object are left out.
+JSON_EVENTS_CTE = """
+json_events AS (
+  SELECT file_path, line_no, TRY_CAST(line->>'$.sessionId' AS BIGINT) AS session_id,
+         TRY_CAST(line->>'$.itemInSession' AS INTEGER) AS item_in_session, TRY_CAST(line->>'$.ts' AS BIGINT) AS ts,
+         line->>'$.page' AS page, TRY_CAST(nullif(line->>'$.userId', '') AS INTEGER) AS user_id,
+         line->>'$.level' AS level, line->>'$.song' AS song, line->>'$.artist' AS artist,
+         TRY_CAST(line->>'$.length' AS DOUBLE) AS length
+  FROM (SELECT DISTINCT file_path, line_no, line FROM json_event_lines
+        WHERE CASE WHEN coalesce(json_valid(line), false) THEN json_type(line) = 'OBJECT' ELSE false END))"""

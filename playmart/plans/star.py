@@ -191,18 +191,26 @@ def dim_time_checked(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- facts
 
+def _matched_plays(log: DataFrame, keys: DataFrame) -> DataFrame:
+    """Fact columns but the id of every play, with its time in milliseconds and its position."""
+    return match_first(filter_plays(log), keys).select(
+        epoch_to_timestamp("ts").alias("start_time"), user_id_int("userId").alias("user_id"),
+        "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
+        F.col("userAgent").alias("user_agent"), "ts", "itemInSession")
+
+
+def play_rows(log: DataFrame, keys: DataFrame) -> DataFrame:
+    """One fact row per play, without its id."""
+    return _matched_plays(log, keys).drop("ts", "itemInSession")
+
+
 def plays_upsert(log: DataFrame, records: DataFrame | None = None, start_id: int = 1,
                  keys: DataFrame | None = None) -> DataFrame:
     """One fact row per play with exactly matched ids, numbered in time order from ``start_id``.
 
     The match keys come from the raw catalog, or from ``keys`` built from loaded dimensions.
     """
-    plays = filter_plays(log)
-    m = match_first(plays, keys if keys is not None else exact_song_keys(records))
-    rows = m.select(
-        epoch_to_timestamp("ts").alias("start_time"), user_id_int("userId").alias("user_id"),
-        "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"), "ts", "itemInSession")
+    rows = _matched_plays(log, keys if keys is not None else exact_song_keys(records))
     order = [F.col(c).asc_nulls_last() for c in
              ["ts", "session_id", "itemInSession", "user_id", "level", "song_id", "location", "user_agent"]]
     numbered = sequence_id(rows, "songplay_id", order, start=start_id)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,25 +41,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The rows stored at ``path`` so far, or None before the first batch."""
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none if there is no such folder."""
     if not path_exists(spark, path):
-        return None
-    return spark.read.schema(schema).parquet(path)
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return [f.getPath().getName() for f in p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)]
 
 
 class EventTable:
-    """Parsed events, each (file_path, line_no) once, partitioned by event date and batch.
+    """Parsed events, each (file_path, line_no) once, stored by batch and event date.
 
     A batch's lines are parsed, deduplicated among themselves, and anti-joined
     with earlier batches' rows of the same event dates only (a redelivered line
     carries the same time, so it lands in the same date), which keeps the check
     proportional to the batch rather than to the history.
+
+    ``merge_files`` turns the small files of a date into few large ones. A merge leaves
+    the old files alone: it writes new ones and then a list of the folders that hold the
+    table up to the last batch. Readers take the newest complete list and the batches
+    after it, so they see every event once before, during and after a merge. Run it
+    between runs of the stream.
     """
 
     def __init__(self, root: str):
         self.root = root
         self.events_path = os.path.join(root, "events")
+        self.merged_path = os.path.join(root, "merged")
+        self.lists_path = os.path.join(root, "merges")
         self.quarantine_path = os.path.join(root, "quarantine")
 
     def schema(self):
@@ -67,18 +77,47 @@ class EventTable:
                  [(EVENT_DATE, "date"), (BATCH, "bigint")]
         return ", ".join(f"`{n}` {t}" for n, t in fields)
 
+    def _last_merge(self, spark: SparkSession) -> tuple[int, int, list]:
+        """Number of the newest complete merge, the last batch it covers, and its rows (event_date, folder)."""
+        done = sorted((tuple(map(int, name.split("-"))) for name in _names(spark, self.lists_path)), reverse=True)
+        for number, batch in done:
+            path = os.path.join(self.lists_path, f"{number}-{batch}")
+            if path_exists(spark, os.path.join(path, "_SUCCESS")):
+                return number, batch, spark.read.parquet(path).collect()  # one or a few for each date
+        return 0, -1, []
+
+    def _batches(self, spark: SparkSession) -> list[int]:
+        return [int(n.split("=")[1]) for n in _names(spark, self.events_path) if n.startswith(f"{BATCH}=")]
+
+    def _scan(self, spark: SparkSession, columns, dates: list | None = None) -> DataFrame | None:
+        """The given columns of all events, or of those on the given dates; None if no file can hold any."""
+        _, last, kept = self._last_merge(spark)
+        folders = [r["folder"] for r in kept if dates is None or r[EVENT_DATE] in dates]
+        folders += [f"events/{BATCH}={b}" for b in self._batches(spark) if b > last]
+        parts = []
+        for base in (self.events_path, self.merged_path):
+            paths = [os.path.join(self.root, f) for f in folders if f.startswith(os.path.basename(base) + "/")]
+            if paths:
+                rows = spark.read.schema(self.schema()).option("basePath", base).parquet(*paths)
+                if dates is not None:
+                    known = F.col(EVENT_DATE).isin([d for d in dates if d is not None])
+                    rows = rows.where(known | F.col(EVENT_DATE).isNull() if None in dates else known)
+                parts.append(rows.select(*columns))
+        return reduce(DataFrame.unionAll, parts) if parts else None
+
+    def read(self, spark: SparkSession, dates: list | None = None) -> DataFrame:
+        """All stored events, or those of the given dates."""
+        empty = spark.createDataFrame([], self.schema())
+        found = self._scan(spark, empty.columns, dates)
+        return empty if found is None else found
+
     def new_events(self, batch: DataFrame, batch_id: int) -> DataFrame:
         spark = batch.sparkSession
         parsed = json_lines.parse_events(batch).dropDuplicates(["file_path", "line_no"])
         parsed = parsed.withColumn(EVENT_DATE, utc_date("ts")).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        prior = _existing(spark, self.events_path, self.schema())
-        if prior is not None:
-            dates = parsed.select(EVENT_DATE).distinct()
-            seen = (prior.where(F.col(BATCH) < batch_id)
-                    .join(F.broadcast(dates), prior[EVENT_DATE].eqNullSafe(dates[EVENT_DATE]), "left_semi")
-                    .select("file_path", "line_no"))
-            parsed = parsed.join(seen, ["file_path", "line_no"], "left_anti")
-        return parsed
+        dates = [r[0] for r in parsed.select(EVENT_DATE).distinct().collect()]
+        seen = self.read(spark, dates).where(F.col(BATCH) < batch_id).select("file_path", "line_no")
+        return parsed.join(seen, ["file_path", "line_no"], "left_anti")
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's new events (and quarantine its unparsable lines); returns the new events."""
@@ -88,14 +127,58 @@ class EventTable:
         path = os.path.join(self.root, "_staged", f"batch={batch_id}")
         new.write.mode("overwrite").parquet(path)
         staged = spark.read.schema(new.schema).parquet(path)
-        _write_batch(staged, self.events_path, [EVENT_DATE, BATCH])
+        _write_batch(staged, self.events_path, [BATCH, EVENT_DATE])
         bad = json_lines.quarantine_lines(batch).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         _write_batch(bad.select("file_path", "line_no", "line", "reason", BATCH), self.quarantine_path, [BATCH])
         batch.unpersist()
         return staged
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema()).parquet(self.events_path)
+    def _folders(self, spark: SparkSession) -> list:
+        """For each date and folder: event_date, folder, files, bytes and events."""
+        path = F.col("_metadata.file_path")
+        rows = self._scan(spark, [EVENT_DATE, path.alias("file"), F.col("_metadata.file_size").alias("bytes")])
+        if rows is None:
+            return []
+        files = rows.groupBy(EVENT_DATE, "file", "bytes").agg(F.count(F.lit(1)).alias("events"))
+        folder = F.regexp_extract("file", r"((?:events|merged)/[^/]+/[^/]+)/[^/]+$", 1)
+        return files.groupBy(EVENT_DATE, folder.alias("folder")).agg(
+            F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"), F.sum("events").alias("events")).collect()
+
+    def merge_files(self, spark: SparkSession, target_bytes: int = 128 << 20) -> DataFrame:
+        """Merge each date's files into as few as hold ``target_bytes`` each.
+
+        Only dates that gained files since the last merge, and would end with fewer, are
+        written anew. Returns one row per date: event_date, events, files_before and
+        files_after.
+        """
+        before: dict = {}
+        for r in self._folders(spark):
+            before.setdefault(r[EVENT_DATE], []).append(r)
+        wanted = {}
+        for date, parts in before.items():
+            files, fit = sum(r["files"] for r in parts), -(-sum(r["bytes"] for r in parts) // target_bytes)
+            if fit < files and any(r["folder"].startswith("events/") for r in parts):
+                wanted[date] = max(1, fit)
+        number, last, _ = self._last_merge(spark)
+        if wanted:
+            number += 1
+            # A date's rows are dealt to as many tasks as it gets files.
+            part = F.pmod(F.xxhash64("file_path", "line_no"), F.col("_files"))
+            sizes = spark.createDataFrame(list(wanted.items()), "_date date, _files int")
+            rows = self.read(spark, list(wanted)).join(F.broadcast(sizes), F.col(EVENT_DATE).eqNullSafe(F.col("_date")))
+            (rows.withColumn("_part", part).repartition(sum(wanted.values()), EVENT_DATE, "_part")
+             .drop("_date", "_files", "_part").write.partitionBy(EVENT_DATE)
+             .parquet(os.path.join(self.merged_path, f"run={number}")))
+            folders = [(d, f"merged/run={number}/{EVENT_DATE}={d or '__HIVE_DEFAULT_PARTITION__'}") for d in wanted]
+            folders += [(d, r["folder"]) for d, parts in before.items() if d not in wanted for r in parts]
+            (spark.createDataFrame(folders, f"{EVENT_DATE} date, folder string").coalesce(1)
+             .write.parquet(os.path.join(self.lists_path, f"{number}-{max(self._batches(spark), default=last)}")))
+        after: dict = {}
+        for r in self._folders(spark) if wanted else []:
+            after[r[EVENT_DATE]] = after.get(r[EVENT_DATE], 0) + r["files"]
+        report = [(d, sum(r["events"] for r in parts), sum(r["files"] for r in parts),
+                   after.get(d, sum(r["files"] for r in parts))) for d, parts in before.items()]
+        return spark.createDataFrame(report, f"{EVENT_DATE} date, events bigint, files_before bigint, files_after bigint")
 
 
 # ---------------------------------------------------------------- partial aggregates per batch

@@ -2,7 +2,7 @@
 
 import pytest
 
-from playmart.plans import analytics, events, jobs, lookups, reports, staging, star
+from playmart.plans import analytics, archive, erasure, events, jobs, lookups, reports, staging, star
 from tests.compare import assert_same
 
 CASES = [
@@ -43,7 +43,7 @@ CASES = [
     (analytics.concurrent_sessions_hourly, analytics.CONCURRENT_SESSIONS_HOURLY_SQL, ()),
 ]
 CASES += [(getattr(mod, n), getattr(mod, n.upper() + "_SQL"), ())
-          for mod in (reports, lookups, staging, jobs) for n in getattr(mod, "REFERENCE_SQL_QUERIES", [])]
+          for mod in (reports, lookups, staging, jobs, archive, erasure) for n in getattr(mod, "REFERENCE_SQL_QUERIES", [])]
 
 
 @pytest.mark.parametrize("query,sql,exclude", CASES, ids=[c[0].__name__ for c in CASES])
