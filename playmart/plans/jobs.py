@@ -23,10 +23,10 @@ from playmart.operators.relational import first_record_per_file
 from playmart.operators.sinks import (CSV_QUOTED, read_csv_quoted, write_csv_quoted, write_keyed_table, write_parquet,
                                       write_partitioned)
 from playmart.operators.tables import (append_table, create_table, describe_tables, load_dimension, new_location,
-                                       replace_divided, replace_table, reset_namespace, table_counts, table_location)
+                                       replace_table, reset_namespace, table_counts, table_location)
 from playmart.plans import lookups, star
 from playmart.plans.sql_common import staged_ctes
-from playmart.plans.staging import judge_events, judge_songs
+from playmart.plans.staging import fill_staging, judge_events, judge_songs
 from playmart.session import fresh_path, work_root
 from playmart.sources import tables
 
@@ -191,9 +191,7 @@ def stage_inputs(spark: SparkSession, records: DataFrame, log: DataFrame, namesp
     for name, judged, columns, origin in (
             ("staging_events", judge_events(log, limit), schemas.STAGED_EVENT_COLUMNS, ["file_path"]),
             ("staging_songs", judge_songs(records, limit), schemas.STAGED_SONG_COLUMNS, ["file_path", "record_no"])):
-        replace_divided(spark, judged.withColumn("fits", F.col("reason").isNull()), "fits", {
-            True: (f"{namespace}.{name}", [c for c, _ in columns]),
-            False: (f"{namespace}.{name}_quarantine", [*origin, "reason"])}, location)
+        fill_staging(spark, judged, f"{namespace}.{name}", [c for c, _ in columns], origin, location)
 
 
 def run_warehouse(spark: SparkSession, records: DataFrame, log: DataFrame, namespace: str,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.sources.csv_lines import CSV_READ
-from playmart.sources.json_lines import extract_by_paths
+from playmart.sources.json_lines import extract_by_paths, is_json_object, quarantine_lines
 
 
 def with_source(df: DataFrame, name: str = "file_path") -> DataFrame:
@@ -61,9 +61,21 @@ def stage_json_auto(spark: SparkSession, path: str, columns: Sequence[tuple[str,
 
 def stage_json_paths(spark: SparkSession, path: str, paths: Sequence[str],
                      columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """Bulk-load JSON lines so that the i-th JSONPath fills the i-th column."""
-    lines = with_source(spark.read.text(path).withColumnRenamed("value", "line"))
-    return extract_by_paths(lines, "line", paths, columns).drop("line")
+    """Bulk-load JSON lines so that the i-th JSONPath fills the i-th column.
+
+    Lines that are no JSON object are left out; ``malformed_json_lines`` returns them.
+    """
+    lines = _text_lines(spark, path)
+    return extract_by_paths(lines.where(is_json_object(F.col("line"))), "line", paths, columns).drop("line")
+
+
+def malformed_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of JSON-lines files that hold no JSON object, with their file and a reason."""
+    return quarantine_lines(_text_lines(spark, path))
+
+
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    return with_source(spark.read.text(path).withColumnRenamed("value", "line"))
 
 
 def scan_csv_dir(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]] | None = None) -> DataFrame:
