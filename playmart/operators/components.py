@@ -20,7 +20,9 @@ def connected_components(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFr
     given = pairs.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u is not null and v is not null")
     edges = given.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
     alone = edges.where("u = v").select(F.col("u").alias("node"), F.col("u").alias("label"))
-    edges, before = edges.where("u > v"), None
+    edges = edges.where("u > v")
+    state = lambda rows: rows.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+    before = state(edges)
     while True:
         # Each node's greater neighbours move to its least neighbour (or to itself).
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -30,7 +32,7 @@ def connected_components(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFr
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
         moved = edges.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        now = state(edges)
         if now == before:
             break
         before = now

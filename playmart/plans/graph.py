@@ -36,7 +36,10 @@ PAIRS_AT_ONCE = 4_000_000
 
 
 def _count_pairs(width: int, at_once: int):
-    """How many users share each pair of artists (numbers below ``width``), per stretch of users."""
+    """How many users share each pair of artists (numbers below ``width``), per stretch of users.
+
+    Rows hold a user's artists and the stretch of first artists whose pairs are asked for.
+    """
     def counted(held: list[np.ndarray]) -> pd.DataFrame:
         pairs, users = np.unique(np.concatenate(held), return_counts=True)
         return pd.DataFrame({"pair": pairs, "users": users})
@@ -44,8 +47,8 @@ def _count_pairs(width: int, at_once: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for batch in batches:
-            for artists in batch["artists"]:
-                for i in range(len(artists) - 1):
+            for artists, start, end in zip(batch["artists"], batch["start"], batch["end"]):
+                for i in range(start, min(end, len(artists) - 1)):
                     held.append(artists[i] * width + artists[i + 1:])
                     size += len(held[-1])
                     if size >= at_once:
@@ -57,17 +60,21 @@ def _count_pairs(width: int, at_once: int):
 
 
 def co_listened_pairs(listens: DataFrame, top: int = 1000, at_once: int = PAIRS_AT_ONCE) -> DataFrame:
-    """Top artist pairs by shared listeners from distinct (user, artist_id) rows.
+    """Top artist pairs by shared listeners from distinct (user, artist_id) rows, which are read twice.
 
     Each user's artists are brought together, which are as many as there are artists
-    at most. Tasks count the pairs of many users before anything is shuffled, so only
-    pairs that occur leave a task, each once per stretch of users.
+    at most. A user with very many of them is dealt out by stretches of first artists, so
+    no task makes all of one user's pairs. Tasks count the pairs of many users before
+    anything is shuffled, so only pairs that occur leave a task, each once per stretch.
     """
-    listens = _checkpointed(listens)
-    idx = _checkpointed(sequence_id(listens.select("artist_id").distinct(), "idx", ["artist_id"], start=0))
+    idx = sequence_id(listens.select("artist_id").distinct(), "idx", ["artist_id"], start=0)
     width = max(1, idx.count())
     by_user = listens.join(idx, "artist_id").groupBy("user").agg(F.sort_array(F.collect_list("idx")).alias("artists"))
-    counts = by_user.select("artists").mapInPandas(_count_pairs(width, at_once), "pair long, users long")
+    step = F.greatest(F.lit(1), F.lit(at_once) / F.size("artists")).cast("int")
+    stretches = by_user.select("artists", step.alias("step"), F.explode(F.sequence(F.lit(0), F.size("artists"), step)).alias("start"))
+    stretches = stretches.select("artists", "start", (F.col("start") + F.col("step")).alias("end")).repartition(
+        F.xxhash64("artists", "start"))
+    counts = stretches.mapInPandas(_count_pairs(width, at_once), "pair long, users long")
     # Artists are numbered in the order of their ids, so pairs are in order, too.
     ranked = (counts.groupBy("pair").agg(F.sum("users").alias("users"))
               .orderBy(F.col("users").desc(), "pair").limit(top)
@@ -87,7 +94,6 @@ def prune_for_top_pairs(listens: DataFrame, top: int) -> DataFrame:
     so every top pair has a count of at least T, and both of its artists have at
     least T listeners. Artists below T are dropped before pairs are counted.
     """
-    listens = _checkpointed(listens)
     k = math.ceil((1 + math.sqrt(1 + 8 * top)) / 2)
     degree = listens.groupBy("artist_id").agg(F.count(F.lit(1)).alias("deg"))
     head = degree.orderBy(F.col("deg").desc(), "artist_id").limit(k).select("artist_id")
@@ -102,7 +108,7 @@ def prune_for_top_pairs(listens: DataFrame, top: int) -> DataFrame:
 def co_listened_artists(spark: SparkSession, root: str, top: int = 1000, clean: DataFrame | None = None) -> DataFrame:
     """The artist pairs shared by the most listeners ('fans also like')."""
     plays = clean_matched_plays(spark, root, ["userId"], clean).where(non_empty("userId"))
-    listens = plays.select(F.col("userId").alias("user"), "artist_id").distinct()
+    listens = _checkpointed(plays.select(F.col("userId").alias("user"), "artist_id").distinct())
     return co_listened_pairs(prune_for_top_pairs(listens, top), top)
 
 
@@ -138,39 +144,32 @@ def transition_edges(plays: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300,
-             checkpoint_every: int = 10) -> DataFrame:
-    """PageRank with dangling mass spread evenly; ranks sum to 1. Returns (node, rank)."""
-    spark = edges.sparkSession
-    work_root(spark)
+             steps: int = 8) -> DataFrame:
+    """PageRank with dangling mass spread evenly; ranks sum to 1. Returns (node, rank).
+
+    What dangling nodes give to all alike only scales the solution, so the steps leave it
+    out and the ranks are brought to the sum 1 at the end. Several steps run as one job.
+    Where walks cannot leave a group of nodes, each step shrinks the error by exactly the
+    damping, so the last two steps tell where they lead, and the next job starts there.
+    """
     out_w = edges.groupBy("src").agg(F.sum("w").alias("wsum"))
-    trans = _checkpointed(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("wsum")).alias("p")))
-    nodes = _checkpointed(trans.select(F.col("src").alias("node")).union(trans.select("dst")).distinct()
-                          .join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")),
-                                "node", "left")
-                          .select("node", F.col("_has_out").isNull().alias("dangling")))
-    n = nodes.count()
-    held = rank = nodes.select("node", F.lit(1.0 / n).alias("rank")).persist()
-    dsum = nodes.where("dangling").count() / n
-    for i in range(max_iter):
-        contrib = (trans.join(rank.withColumnRenamed("node", "src"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        new = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", "dangling", (F.lit((1 - damping) / n) + F.lit(damping) *
-                                 (F.coalesce("c", F.lit(0.0)) + F.lit(dsum / n))).alias("rank"))
-        kept = new = _checkpointed(new) if (i + 1) % checkpoint_every == 0 else new.persist()
-        # One action per step: the change since the last step and the new dangling mass.
-        stats = new.join(rank.select("node", F.col("rank").alias("old")), "node").agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
-            F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dsum")).first()
-        held.unpersist()
-        held, rank = kept, new.select("node", "rank")
-        dsum = stats["dsum"] or 0.0
-        if stats["delta"] < tol:
-            result = _checkpointed(rank)
-            held.unpersist()
-            return result
-    held.unpersist()
-    raise RuntimeError(f"ranks still change by {stats['delta']:.3g} after {max_iter} steps; allow more steps or a larger tol")
+    trans = _checkpointed(edges.join(out_w, "src").select("src", "dst", (damping * F.col("w") / F.col("wsum")).alias("p")))
+    nodes = trans.select(F.col("src").alias("node")).union(trans.select("dst")).distinct()
+    own = rank = _checkpointed(nodes.withColumn("rank", F.lit(1 - damping)))
+    for _ in range(0, max_iter, steps):
+        before = rank
+        for _ in range(steps):
+            last = rank
+            given = trans.join(rank, F.col("node") == F.col("src")).select("dst", F.col("rank") * F.col("p"))
+            rank = own.union(given).groupBy("node").agg(F.sum("rank").alias("rank"))
+        ahead = rank.select("node", F.col("rank") / (1 - damping)).union(
+            last.select("node", F.col("rank") * (-damping / (1 - damping))))
+        rank = _checkpointed(ahead.toDF("node", "rank").groupBy("node").agg(F.sum("rank").alias("rank")))
+        change, total = rank.join(before.withColumnRenamed("rank", "old"), "node").agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum("rank")).first()
+        if not total or change < tol * total:
+            return rank.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
+    raise RuntimeError(f"ranks still change by {change / total:.3g} after {max_iter} steps; allow more steps or a larger tol")
 
 
 def artist_transition_rank(spark: SparkSession, root: str, clean: DataFrame | None = None) -> DataFrame:
