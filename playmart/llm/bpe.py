@@ -71,7 +71,7 @@ class Memo(dict):
 class ChunkEncoder:
     """Encodes texts as ``tokenizers`` does, without added special tokens, truncation or padding."""
 
-    def __init__(self, tokenizer_json: str, chunk_bits: int = 9, words: int = 500_000, chunks: int = 20_000):
+    def __init__(self, tokenizer_json: str, chunk_bits: int = 9, words: int = 100_000, chunks: int = 4_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
