@@ -71,7 +71,7 @@ class Memo(dict):
 class ChunkEncoder:
     """Encodes texts as ``tokenizers`` does, without added special tokens, truncation or padding."""
 
-    def __init__(self, tokenizer_json: str, chunk_bits: int = 9, words: int = 100_000, chunks: int = 4_000):
+    def __init__(self, tokenizer_json: str, chunk_bits: int = 9, words: int = 500_000, chunks: int = 4_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
@@ -156,12 +156,13 @@ class ChunkEncoder:
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-                     chunk_bits: int = 9, decode: bool = True) -> DataFrame:
+                     chunk_bits: int = 9, decode: bool = True, words: int = 500_000) -> DataFrame:
     """Encode every text: (id, n_tokens, ids, decoded).
 
     ``ids`` holds little-endian unsigned 32-bit integers; ``decoded`` is the text made
     from them again (null with ``decode=False``). The tokenizer file is read here and
-    sent to the executors. Chunks are about ``2 ** chunk_bits`` bytes long.
+    sent to the executors. Chunks are about ``2 ** chunk_bits`` bytes long. Each task
+    remembers up to twice as many ``words``: fewer take less memory and more time.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -169,7 +170,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         # One for each task: what it remembers would otherwise stay in the worker beside later work.
-        encoder = ChunkEncoder(shared.value, chunk_bits)
+        encoder = ChunkEncoder(shared.value, chunk_bits, words)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
