@@ -59,7 +59,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every text (little-endian, 32 bits each), with a digest of the text decoded from them."""
     bound_batches(spark)
-    done = bpe.encode_documents(docs, queries.tokenizer_file())
+    # Executors still hold memory of the earlier stages, so tasks remember fewer words.
+    done = bpe.encode_documents(docs, queries.tokenizer_file(), words=100_000)
     return done.select("doc_id", "n_tokens", "ids", F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
 
 
