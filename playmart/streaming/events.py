@@ -275,11 +275,13 @@ def clean_events(table: EventTable, spark: SparkSession) -> DataFrame:
 
 def run_event_stream(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                      files_per_trigger: int | None = None, extra=None,
-                     stop_after_batches: int | None = None) -> StreamingQuery:
+                     stop_after_batches: int | None = None, merge_every: int | None = None) -> StreamingQuery:
     """Process every landed file once (availableNow) into the event table and partial aggregates.
 
     ``extra(new_events, batch_id)`` runs after each batch's events are stored.
-    ``stop_after_batches`` ends the run early (used to exercise restarts).
+    ``stop_after_batches`` ends the run early (used to exercise restarts). With
+    ``merge_every`` the event table's files are merged after so many batches, so that
+    later batches don't read ever more small files.
     """
     table = EventTable(state_root)
     store = PartialStore(os.path.join(state_root, "partials"))
@@ -291,6 +293,8 @@ def run_event_stream(spark: SparkSession, landing: str, state_root: str, checkpo
         store.apply(new, batch_id)
         if extra is not None:
             extra(new, batch_id)
+        if merge_every and (batch_id + 1) % merge_every == 0:
+            table.merge_files(batch.sparkSession)
 
     q = (line_stream(spark, landing, files_per_trigger).writeStream
          .foreachBatch(handle).option("checkpointLocation", checkpoint)

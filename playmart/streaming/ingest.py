@@ -26,15 +26,19 @@ def added_plays(spark: SparkSession, namespace: str, checkpoint: str) -> DataFra
 
 def ingest_incremental(spark: SparkSession, landing: str, namespace: str, location: str,
                        checkpoint: str, files_per_trigger: int | None = None,
-                       stop_after_batches: int | None = None) -> DataFrame:
-    """Stream landed log files into the star schema; returns all plays the stream has added."""
+                       stop_after_batches: int | None = None, merge_every: int | None = 10) -> DataFrame:
+    """Stream landed log files into the star schema; returns all plays the stream has added.
+
+    The files of stored events are merged after every ``merge_every`` batches.
+    """
 
     def apply(events: DataFrame, batch_id: int) -> None:
         merge_log(events.sparkSession, events.drop("line_no", BATCH, EVENT_DATE), namespace, location,
                   load=f"{checkpoint}/{batch_id}")
 
     run_event_stream(spark, landing, os.path.join(location, "stream_state"), checkpoint,
-                     files_per_trigger=files_per_trigger, extra=apply, stop_after_batches=stop_after_batches)
+                     files_per_trigger=files_per_trigger, extra=apply, stop_after_batches=stop_after_batches,
+                     merge_every=merge_every)
     # The stream ran in its own session; drop this session's cached file listings.
     for t in spark.catalog.listTables(namespace):
         spark.catalog.refreshTable(f"{namespace}.{t.name}")

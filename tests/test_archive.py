@@ -80,3 +80,36 @@ def test_merged_files_hold_each_event_once_and_the_stream_goes_on(spark):
     land("day4", [_event(4, i, START + 5 * DAY) for i in range(40)])
     run()
     assert {str(r.event_date): r.files_after for r in table.merge_files(spark, target_bytes=1).collect()}["2019-01-06"] == 2
+
+
+def test_batches_read_few_files_and_survive_a_stop_after_a_merge(spark, monkeypatch):
+    landing, state = fresh_path(spark, "landing"), fresh_path(spark, "state")
+    ckpt, table = os.path.join(state, "_checkpoint"), live.EventTable(state)
+    for n in range(10):
+        lines = [(f"log/{n}.json", i, json.dumps(_event(n, i, START))) for i in range(5)]
+        spark.createDataFrame(lines, schemas.RAW_LINES).coalesce(1).write.parquet(os.path.join(landing, f"{n}"))
+    merge, read = live.EventTable.merge_files, []
+
+    def stop_once(self, *args):
+        merge(self, *args)
+        if len(read) == 0:
+            read.append(0)
+            raise RuntimeError("stopped after the merge")
+
+    new_events = live.EventTable.new_events
+
+    def count_files(self, batch, batch_id):
+        read.append(len(self.read(batch.sparkSession).inputFiles()))
+        return new_events(self, batch, batch_id)
+
+    monkeypatch.setattr(live.EventTable, "merge_files", stop_once)
+    try:
+        live.run_event_stream(spark, landing, state, ckpt, files_per_trigger=1, merge_every=2)
+    except Exception as stopped:
+        assert "stopped after the merge" in str(stopped)
+    assert table.read(spark).count() == 10
+    monkeypatch.setattr(live.EventTable, "new_events", count_files)
+    live.run_event_stream(spark, landing, state, ckpt, files_per_trigger=1, merge_every=2)
+    rows = table.read(spark).select("file_path", "line_no").collect()
+    assert len(rows) == len(set(rows)) == 50
+    assert len(read) == 10 and max(read) <= 2  # one merged file, and that of one batch since
