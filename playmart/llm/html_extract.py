@@ -1,17 +1,18 @@
 """Main text of web pages from a tree-structured graphical model over their elements.
 
 Every element that forms a block is a node that is either content or not. A node's own
-evidence comes from its tag, the words of its class, id and role, and whether its text
-is made of links; parent and child tend to agree. Messages passed from the leaves to
-the root and back give each node's exact probability, and the text of likely nodes is
-the page's main text.
+evidence is its shape (tag, length, punctuation, share of links, blocks inside) and, if
+it has any, the names in its tag, class, id and role. Parent and child tend to agree.
+Messages passed from the leaves to the root and back give each node's exact probability,
+and the text of likely nodes is the page's main text.
 
-The probabilities are counted over labelled pages. Pages label themselves where they
-mark their article; counts assumed in advance for names with a settled meaning let the
-model judge pages whose names the labelled ones lack.
+How shapes speak is learned from pages that mark their article, with all names hidden, so
+that pages without such names are judged as well. Names with a settled meaning add to
+that; words inside longer names ("related-work") only hint and give way to the shape.
 
 Rules: a null or empty page, or one without content, gives an empty text; unclosed and
-stray tags are tolerated; repeated rows give repeated results.
+stray tags are tolerated, and a tag that never ends takes the rest of the page, as in
+browsers; repeated rows give repeated results.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,7 +32,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end an open element of the same kind.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
-          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+          "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 ENDS_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                    "header hr main nav ol p pre section table ul".split())
 # Names of elements, classes, ids and roles with a settled meaning.
@@ -42,35 +43,65 @@ OTHER_NAMES = frozenset(
     "modal overlay form search login signup subscribe newsletter comment comments respond replies discussion disqus "
     "share sharing social related recommended pagination pager contentinfo complementary toolbar button select "
     "copyright legal".split())
+# Words that mean something else in many longer names: "related-work", "post-footer", "legal-history".
+VAGUE = CONTENT_NAMES | frozenset("header banner notice alert form search share related recommended legal select "
+                                  "discussion promotion social".split())
+# Log odds of a settled name, and of a vague word within a longer one.
+SETTLED, HINT = 8.0, 1.5
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title|textarea|svg|iframe|head(?=[\s>]))\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|title|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)|[^<]+|<",
+    re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_WORD = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SENTENCE = re.compile(r"[.!?…。！？](?:\s|$)")
+
+
+def name_odds(tag: str, names: list[str]) -> float:
+    """What the names of an element say for (above 0) or against its being content."""
+    odds = {}
+    # The header of an article holds its title, that of a page does not: the surroundings decide.
+    if tag in CONTENT_NAMES or tag in OTHER_NAMES:
+        odds[tag] = SETTLED if tag in CONTENT_NAMES else -SETTLED / 2 if tag == "header" else -SETTLED
+    for name in names:
+        words = [name.lower()] if name.lower() in CONTENT_NAMES | OTHER_NAMES else [w.lower() for w in _WORD.findall(name)]
+        for word in words:
+            size = HINT if word in VAGUE and len(words) > 1 else SETTLED
+            if word in CONTENT_NAMES:
+                odds[word] = max(size, odds.get(word, size))
+            elif word in OTHER_NAMES:
+                odds[word] = min(-size, odds.get(word, -size))
+    return max(-SETTLED, min(SETTLED, sum(odds.values())))
 
 
 class Page:
     """The block elements of a page, parents first, and its runs of text in page order."""
 
     def __init__(self, source: str):
-        self.parent, self.marks, self.runs = [-1], [["tag:root"]], []
-        self.text, self.linked = [0], [0]
-        stack, links, pending = [("root", 0)], 0, []
+        self.parent, self.tags, self.names, self.runs = [-1], ["root"], [0.0], []
+        linked = [0]
+        stack, blocks, places = [("root", 0)], [0], defaultdict(list)
+        links, pending = 0, []
 
         def flush():
             if pending:
                 text = "".join(pending)
                 text = " ".join((html.unescape(text) if "&" in text else text).split())
                 if text:
-                    self.runs.append((stack_node(), text))
+                    self.runs.append((stack[-1][1], text))
                 pending.clear()
 
-        def stack_node() -> int:
-            return stack[-1][1]
+        def open_element(name: str, node: int):
+            places[name].append(len(stack))
+            stack.append((name, node))
 
         def close(at: int):
-            if any(name not in INLINE for name, _ in stack[at:]):
+            if blocks[-1] >= at:
                 flush()
+            while blocks[-1] >= at:
+                blocks.pop()
+            for name, _ in stack[at:]:
+                places[name].pop()
             del stack[at:]
 
         for m in _TOKEN.finditer(source):
@@ -78,17 +109,15 @@ class Page:
             if m[3] is None:
                 if m[1] is None and (token[0] != "<" or token == "<"):
                     pending.append(token)
-                    size, node = len(token.strip()), stack_node()
-                    self.text[node] += size
-                    self.linked[node] += size if links else 0
+                    linked[stack[-1][1]] += len(token.strip()) if links else 0
                 continue
             name = m[3].lower()
             if m[2]:
                 if name == "a":
                     links = 0
-                at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-                if at:
-                    close(at)
+                # The end of an inline element does not end the block that it stands in.
+                if places[name] and (name not in INLINE or places[name][-1] > blocks[-1]):
+                    close(places[name][-1])
                 continue
             if name == "a":
                 links = 1
@@ -96,72 +125,81 @@ class Page:
                 if name == "br":
                     pending.append(" ")
                 elif name not in VOID:
-                    stack.append((name, stack_node()))
+                    open_element(name, stack[-1][1])
                 continue
-            ended = CLOSES.get(name, set()) | ({"p"} if name in ENDS_P else set())
-            for at in range(len(stack) - 1, 0, -1):
-                if stack[at][0] in ended:
-                    close(at)
-                    break
-                if stack[at][0] not in INLINE:
-                    break
+            if stack[blocks[-1]][0] in CLOSES.get(name, ()) or name in ENDS_P and stack[blocks[-1]][0] == "p":
+                close(blocks[-1])
             flush()
             if name in VOID:
                 continue
-            words = {w for found in _NAMES.findall(m[4]) for w in _WORD.findall("".join(found).lower())} if m[4] else ()
-            self.parent.append(stack_node())
-            self.marks.append(["tag:" + name, *("name:" + w for w in words)])
-            self.text.append(0)
-            self.linked.append(0)
-            stack.append((name, len(self.parent) - 1))
+            names = [n for found in _NAMES.findall(m[4]) for n in "".join(found).split()] if m[4] else []
+            self.parent.append(stack[-1][1])
+            self.tags.append(name)
+            self.names.append(name_odds(name, names))
+            linked.append(0)
+            blocks.append(len(stack))
+            open_element(name, len(self.parent) - 1)
         flush()
-        for node, (size, linked) in enumerate(zip(self.text, self.linked)):
-            if size:
-                self.marks[node].append("links" if 2 * linked > size else "prose")
+        self.shapes = self._shapes(linked)
+
+    def _shapes(self, linked: list[int]) -> list[tuple[str, str]]:
+        """Each node's shape with its tag, and without; neither tells its names."""
+        n = len(self.parent)
+        own, sentences, inside = [0] * n, [0] * n, [False] * n
+        for node, text in self.runs:
+            own[node] += len(text)
+            sentences[node] += len(_SENTENCE.findall(text))
+        total = own[:]
+        for node in range(n - 1, 0, -1):
+            total[self.parent[node]] += total[node]
+            linked[self.parent[node]] += linked[node]
+            inside[self.parent[node]] = True
+        shapes = []
+        for node, tag in enumerate(self.tags):
+            length = sum(own[node] > limit for limit in (0, 25, 150))
+            form = (f"{length} {min(sentences[node], 2)} {'links' if 2 * linked[node] > total[node] else 'prose'} "
+                    f"{'blocks' if inside[node] else 'leaf'}")
+            shapes.append((f"{'div' if tag in CONTENT_NAMES or tag in OTHER_NAMES or tag == 'section' else tag} {form}", form))
+        return shapes
 
     def own_labels(self) -> list[int] | None:
         """Content or not, by the page's own marking of its article; None if it marks none."""
-        labels, marked = [0], False
+        labels = [0]
         for node in range(1, len(self.parent)):
-            names = {m.partition(":")[2] for m in self.marks[node]}
-            inside = labels[self.parent[node]]
-            opens = not names.isdisjoint(("article", "main"))
-            marked |= opens
-            labels.append(int((opens or inside) and names.isdisjoint(OTHER_NAMES)))
-        return labels if marked else None
+            opens = self.tags[node] in ("article", "main")
+            labels.append(int((opens or labels[self.parent[node]] == 1) and self.names[node] >= -SETTLED / 2))
+        return labels if any(tag in ("article", "main") for tag in self.tags) else None
 
 
 class TreeModel:
-    """Log potentials of marks and of parent-child pairs, from counts over labelled nodes."""
-
-    def __init__(self, counts: dict[str, tuple[int, int]], prior: float = 2_000.0):
-        # An assumed count of ``prior`` nodes speaks for each name with a settled meaning.
-        totals = [counts.get("node", (0, 0))[k] + 2 * prior for k in (0, 1)]
-        self.marks = {}
-        for name in {*counts, *(f"{k}:{n}" for n in CONTENT_NAMES | OTHER_NAMES for k in ("tag", "name"))}:
-            if name.startswith(("tag:", "name:")) or name in ("links", "prose"):
-                other, content = counts.get(name, (0, 0))
-                word = name.partition(":")[2]
-                other += prior * (word in OTHER_NAMES) + 1
-                content += prior * (word in CONTENT_NAMES) + 1
-                odds = math.log(content / totals[1]) - math.log(other / totals[0])
-                # Other marks may only be habits of the labelled pages: they never outweigh the surroundings.
-                settled = word in CONTENT_NAMES or word in OTHER_NAMES
-                self.marks[name] = odds if settled else max(-1.0, min(1.0, odds))
-        # pairs[a][b]: how likely a child is b under a parent that is a. Half of it is assumed, so that
+    """Log potentials of shapes and of parent-child pairs, from counts (other, content) over labelled nodes."""
+
+    def __init__(self, counts: dict[str, tuple[int, int]]):
+        other, content = (n + 1 for n in counts.get("node", (0, 0)))
+        self.shapes = {}
+        for shape, (a, b) in counts.items():
+            if shape != "node" and not shape.startswith("pair:"):
+                odds = math.log((b + 1) / content) - math.log((a + 1) / other)
+                # Shapes may be habits of the labelled pages: settled names and the surroundings can outweigh them.
+                self.shapes[shape] = max(-2.0, min(2.0, odds))
+        # pairs[a][b]: how likely a child is b under a parent that is a. Most of it is assumed, so that
         # forms or comments within an article stay possible where the labelled pages have none.
         self.pairs = []
-        for a, assumed in enumerate(((0.95, 0.05), (0.2, 0.8))):
+        for a, assumed in enumerate(((0.98, 0.02), (0.2, 0.8))):
             seen = [n + share for n, share in zip(counts.get(f"pair:{a}", (0, 0)), assumed)]
-            self.pairs.append([n / sum(seen) / 2 + share / 2 for n, share in zip(seen, assumed)])
+            self.pairs.append([n / sum(seen) / 4 + share * 3 / 4 for n, share in zip(seen, assumed)])
+
+    def odds(self, page: Page, node: int) -> float:
+        """Log odds of a node to be content by its own evidence; a shape not seen with its tag counts without it."""
+        tagged, form = page.shapes[node]
+        return page.names[node] + self.shapes.get(tagged, self.shapes.get(form, 0.0) / 2)
 
     def marginals(self, page: Page) -> list[float]:
         """The probability of each node to be content, by sum-product messages up and down the tree."""
         n, p = len(page.parent), self.pairs
         up = []
-        for marks in page.marks:
-            odds = max(-30.0, min(30.0, sum(self.marks.get(m, 0.0) for m in marks)))
-            content = 1 / (1 + math.exp(-odds))
+        for node in range(n):
+            content = 1 / (1 + math.exp(-self.odds(page, node)))
             up.append([1 - content, content])
         sent = [(1.0, 1.0)] * n
         for node in range(n - 1, 0, -1):
@@ -187,28 +225,38 @@ class TreeModel:
         return "\n".join(text for node, text in page.runs if content[node] > 0.5)
 
 
+def count_labels(sources: Iterator[str]) -> Counter:
+    """How often each shape, and each pair of parent and child, is content (1) or not (0) on pages that mark their article."""
+    seen = Counter()
+    for source in sources:
+        page = Page(source)
+        labels = page.own_labels()
+        for node, label in enumerate(labels or ()):
+            seen.update((shape, label) for shape in ("node", *page.shapes[node]))
+            if node:
+                seen[f"pair:{labels[page.parent[node]]}", label] += 1
+    return seen
+
+
 def fit(pages: DataFrame, max_pages: int = 2_000, id_col: str = "page_id", html_col: str = "html") -> TreeModel:
-    """Count marks and parent-child pairs over pages that mark their article, at most ``max_pages`` chosen by hash."""
-    sample = (pages.select(F.xxhash64(id_col).alias("h"), F.col(html_col).alias("html")).where("html is not null")
-              .select("html", "h").orderBy("h").limit(max_pages))
+    """Learn from pages that mark their article, among the ``max_pages`` ids that come first by hash.
+
+    The ids are chosen before any page is read; pages are counted where they lie.
+    """
+    place = F.xxhash64(id_col)
+    first = pages.where(F.col(id_col).isNotNull()).select(place.alias("h")).distinct().orderBy("h").limit(max_pages)
+    last = first.agg(F.max("h")).first()[0]
+    sample = pages.where(F.col(id_col).isNotNull() & (place <= F.lit(last)) & F.col(html_col).isNotNull())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = Counter()
-        for batch in batches:
-            for source in batch["html"]:
-                page = Page(source)
-                labels = page.own_labels()
-                for node, label in enumerate(labels or ()):
-                    seen.update((m, label) for m in ["node", *page.marks[node]])
-                    if node:
-                        seen[f"pair:{labels[page.parent[node]]}", label] += 1
+        seen = count_labels(source for batch in batches for source in batch["html"])
         yield pd.DataFrame([(m, b, n) for (m, b), n in seen.items()], columns=["mark", "label", "n"])
 
-    counted = (sample.mapInPandas(count, "mark string, label int, n long").groupBy("mark")
-               .agg(F.sum(F.expr("if(label = 0, n, 0)")).alias("other"), F.sum(F.expr("if(label = 1, n, 0)")).alias("content")))
-    # Rare names carry little and need no place in the model.
-    rows = counted.orderBy(F.desc(F.col("other") + F.col("content")), "mark").limit(20_000).collect()
-    return TreeModel({r.mark: (r.other, r.content) for r in rows})
+    counted = (sample.select(F.col(html_col).alias("html")).mapInPandas(count, "mark string, label int, n long")
+               .groupBy("mark").agg(F.sum(F.expr("if(label = 0, n, 0)")).alias("other"),
+                                    F.sum(F.expr("if(label = 1, n, 0)")).alias("content")))
+    # Invented tags could make any number of shapes; those seen once or twice carry nothing.
+    return TreeModel({r.mark: (r.other, r.content) for r in counted.where("other + content > 2").collect()})
 
 
 def main_text(pages: DataFrame, model: TreeModel, source: Column) -> Column:

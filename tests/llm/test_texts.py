@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -112,13 +114,59 @@ def test_page_text():
     assert model.main_text(None) == model.main_text("") == model.main_text("<p") == ""
 
 
+def bare(page):
+    """The page without any name that tells its parts."""
+    page = re.sub(r' (?:class|id|role)=("[^"]*"|\w+)', "", page)
+    return re.sub(r"<(/?)(?:article|main|nav|aside|header|footer|section)\b", r"<\1div", page)
+
+
+def made_up_page(rng):
+    """A page and its article. All words are made up for the test."""
+    sentence = lambda: " ".join(rng.choices(["orin", "tas", "velu", "and", "mirel"], k=rng.randrange(6, 20))).capitalize() + "."
+    title = " ".join(rng.choices(["Orin", "tas", "velu"], k=5))
+    blocks = [" ".join(sentence() for _ in range(rng.randrange(1, 6))) for _ in range(rng.randrange(2, 8))]
+    menu = "".join(f"<li><a href=/{i}>tas {i}</a></li>" for i in range(6))
+    page = (f"<html><head><title>{title}</title></head><body><nav><ul>{menu}</ul></nav><div class=ad>Buy velu tas now.</div>"
+            f"<article><h1>{title}</h1>{''.join(f'<p>{b}</p>' for b in blocks)}</article><footer>&copy; orin tas</footer></body>")
+    return page, "\n".join([title, *blocks])
+
+
+def test_article_is_found_without_names():
+    rng = random.Random(8)
+    model_counts = {}
+    for (mark, label), n in html_extract.count_labels(made_up_page(rng)[0] for _ in range(100)).items():
+        model_counts.setdefault(mark, [0, 0])[label] += n
+    model = html_extract.TreeModel(model_counts)
+    pages = [made_up_page(rng) for _ in range(50)]
+    assert all(model.main_text(page) == text for page, text in pages)
+    assert all(model.main_text(bare(page)) == text for page, text in pages)
+    # Nothing learned, nothing found.
+    assert not any(html_extract.TreeModel({}).main_text(bare(page)) for page, _ in pages)
+
+    page, text = pages[0]
+    assert model.main_text(page.replace("</head>", "")) == text
+    extra = ("<section class='related-work'><h2>Related work</h2><p>Velu tas orin, and mirel tas. Orin velu and tas.</p></section>"
+             "<div class='related-posts'><ul><li><a href=x>Tas velu</a></li></ul></div>"
+             "<div class='comment-list'><p>Tas orin velu and mirel. So orin!</p></div></article>")
+    assert model.main_text(page.replace("</article>", extra)) == (
+        text + "\nRelated work\nVelu tas orin, and mirel tas. Orin velu and tas.")
+
+
+@pytest.mark.parametrize("part", ['<p title="', "<b><p></p>", "</x><div>", "<b></i>", "<!x", "</", "<a b='", "<p ="])
+def test_broken_pages_take_linear_time(part):
+    started = time.process_time()
+    html_extract.TreeModel({}).main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 10
+
+
 def test_marginals_equal_enumeration():
-    model = html_extract.TreeModel({"tag:div": (30, 5), "tag:p": (5, 40), "pair:0": (50, 9), "pair:1": (4, 60)})
-    page = html_extract.Page("<div>a<p>b</p><div><p>c</p></div></div><p>d</p>")
+    model = html_extract.TreeModel({"node": (35, 45), "div 1 0 prose blocks": (30, 5), "p 1 0 prose leaf": (5, 40),
+                                    "pair:0": (50, 9), "pair:1": (4, 60)})
+    page = html_extract.Page("<div>a<p>b</p><div class=post><p>c</p></div></div><p>d</p>")
     n, weights, total = len(page.parent), np.zeros(len(page.parent)), 0.0
     for case in range(2 ** n):
         state = [case >> i & 1 for i in range(n)]
-        w = np.exp(sum(model.marks.get(m, 0.0) for i in range(n) if state[i] for m in page.marks[i]))
+        w = np.exp(sum(model.odds(page, i) for i in range(n) if state[i]))
         w *= np.prod([model.pairs[state[page.parent[i]]][state[i]] for i in range(1, n)])
         weights, total = weights + w * np.array(state), total + w
     assert np.allclose(model.marginals(page), weights / total)
