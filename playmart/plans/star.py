@@ -13,6 +13,8 @@ Four load styles build the same schema with different rules:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,12 +193,12 @@ def dim_time_checked(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- facts
 
-def _matched_plays(log: DataFrame, keys: DataFrame) -> DataFrame:
-    """Fact columns but the id of every play, with its time in milliseconds and its position."""
+def _matched_plays(log: DataFrame, keys: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Fact columns but the id of every play, with its time in milliseconds, its position and the columns to ``keep``."""
     return match_first(filter_plays(log), keys).select(
         epoch_to_timestamp("ts").alias("start_time"), user_id_int("userId").alias("user_id"),
         "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"), "ts", "itemInSession")
+        F.col("userAgent").alias("user_agent"), "ts", "itemInSession", *keep)
 
 
 def play_rows(log: DataFrame, keys: DataFrame) -> DataFrame:
@@ -205,16 +207,17 @@ def play_rows(log: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def plays_upsert(log: DataFrame, records: DataFrame | None = None, start_id: int = 1,
-                 keys: DataFrame | None = None) -> DataFrame:
+                 keys: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One fact row per play with exactly matched ids, numbered in time order from ``start_id``.
 
     The match keys come from the raw catalog, or from ``keys`` built from loaded dimensions.
+    Columns of the log named in ``keep`` follow those of the fact.
     """
-    rows = _matched_plays(log, keys if keys is not None else exact_song_keys(records))
+    rows = _matched_plays(log, keys if keys is not None else exact_song_keys(records), keep)
     order = [F.col(c).asc_nulls_last() for c in
              ["ts", "session_id", "itemInSession", "user_id", "level", "song_id", "location", "user_agent"]]
     numbered = sequence_id(rows, "songplay_id", order, start=start_id)
-    return numbered.select(*FACT_COLUMNS)
+    return numbered.select(*FACT_COLUMNS, *keep)
 
 
 def plays_rounded(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from playmart.plans import (analytics, archive, audits, erasure, events, jobs, lookups, plays, reports, staging,
+from playmart.plans import (analytics, archive, audits, erasure, events, jobs, late_catalog, lookups, plays, reports, staging,
                             star)
 from tests.compare import assert_same
 
@@ -44,7 +44,7 @@ CASES = [
     (analytics.concurrent_sessions_hourly, analytics.CONCURRENT_SESSIONS_HOURLY_SQL, ()),
 ]
 CASES += [(getattr(mod, n), getattr(mod, n.upper() + "_SQL"), ())
-          for mod in (reports, lookups, staging, jobs, archive, erasure, plays, audits) for n in getattr(mod, "REFERENCE_SQL_QUERIES", [])]
+          for mod in (reports, lookups, staging, jobs, archive, erasure, plays, audits, late_catalog) for n in getattr(mod, "REFERENCE_SQL_QUERIES", [])]
 
 
 @pytest.mark.parametrize("query,sql,exclude", CASES, ids=[c[0].__name__ for c in CASES])
