@@ -9,6 +9,10 @@ documents between regions being in several. Inside a region the distances to
 its pivot decide by the triangle inequality which documents can still be near each
 other; the rest is joined in the same way around further pivots until none is left.
 
+A region too large for one task is first joined in parts, dealt out twice, which already
+connects most of a group of near copies. Two documents that are connected need not be
+compared, so after that only those outside the region's main group meet all others.
+
 Shingles are ordered by a sketch of how often they occur in the whole corpus, rarest
 first, which keeps passages that many documents share from drawing them together. The
 order changes the work, never the result. Documents with equal sets are joined once.
@@ -150,15 +154,20 @@ def _pivots(tokens: DataFrame) -> DataFrame:
     return both.where("pivot < last").select("token", "pivot")
 
 
-def join_region(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def join_region(keys: np.ndarray, sets: list[np.ndarray], percent: int,
+                labels: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all near sets of a region: every near pair ends up in one component.
 
+    Sets with equal ``labels`` are connected already.
+
     Around each pivot, sets within the threshold t are linked to it. Only sets between t
     and 2t from the pivot can be near those, and only if the two distances differ by at
     most t; those pairs are tried around further pivots. Sets beyond 2t go on alone.
     """
     sizes = np.array([len(s) for s in sets])
-    root = list(range(len(sets)))
+    _, first, group, members = np.unique(keys if labels is None else labels, return_index=True, return_inverse=True,
+                                         return_counts=True)
+    root = first[group].tolist()
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -189,8 +198,9 @@ def join_region(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
         return 1 - shared / union, near
 
     limit = 1 - percent / 100 + 1e-9
-    left = np.argsort(keys, kind="stable")
-    while len(left) > 1:
+    # The largest group comes last: once only its sets are left, all are connected.
+    left = np.lexsort((keys, members[group]))
+    while len(left) > 1 and any(find(i) != find(left[0]) for i in left[1:]):
         pivot, others = left[0], left[1:]
         distance, near = try_all(pivot, others)
         ball, ring = others[near], others[~near & (distance <= 2 * limit)]
@@ -203,11 +213,46 @@ def join_region(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     return links
 
 
+def deal_parts(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Every region as one part; the sets of a large one in two ways into ``parts``: (pivot, key, label, i, j)."""
+    dealt = members.join(large, "pivot", "left")
+    part = lambda way: F.pmod(F.xxhash64("key", F.lit(way)), F.col("parts")).cast("int")
+    ways = F.when(F.col("parts").isNull(), F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
+        F.array(*[F.struct(F.lit(way).alias("i"), part(way).alias("j")) for way in (0, 1)]))
+    return dealt.select("pivot", "key", F.col("key").alias("label"), F.inline(ways))
+
+
+def deal_unconnected(members: DataFrame, known: DataFrame, region: int) -> DataFrame:
+    """Parts in which all sets of a region meet that are not connected yet: (pivot, key, label, i, j).
+
+    ``known`` labels the sets connected so far. Of two sets that are not connected, one at
+    least is outside the region's main group. Those outside are dealt into parts that meet
+    each other and all parts of the main group; a region that is one group has none.
+    """
+    labelled = members.join(known, "key", "left").withColumn("label", F.coalesce("label", "key"))
+    sizes = labelled.groupBy("pivot", "label").count()
+    parts = lambda count: F.ceil(count / (region // 2)).cast("int")
+    regions = (sizes.groupBy("pivot").agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("all"))
+               .select("pivot", F.col("main.label").alias("main"), parts(F.col("main.count")).alias("inner"),
+                       parts(F.col("all") - F.col("main.count")).alias("outer")).where("outer > 0"))
+    own = lambda count: F.pmod(F.xxhash64("key", F.lit(2)), F.col(count)).cast("int")
+    each = lambda count, place: F.transform(F.sequence(F.lit(0), F.col(count) - 1), place)
+    pair = lambda i, j: F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"))
+    # Parts of the main group are numbered below 0.
+    inside = each("outer", lambda j: pair(-1 - own("inner"), j))
+    outside = F.concat(each("inner", lambda i: pair(-1 - i, own("outer"))),
+                       F.filter(each("outer", lambda j: pair(F.least(j, own("outer")), F.greatest(j, own("outer")))),
+                                lambda p: p["i"] < p["j"]))
+    return labelled.join(regions, "pivot").select(
+        "pivot", "key", "label", F.inline(F.when(F.col("label") == F.col("main"), inside).otherwise(outside)))
+
+
 def near_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", region: int = REGION) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` or more: (id, n_shingles, component_id).
 
-    ``component_id`` is the least id that can be reached over links.
+    ``component_id`` is the least id that can be reached over links. At most ``region``
+    sets are joined in one task.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     summary, sketch = summarise(docs, words)
@@ -234,19 +279,20 @@ def near_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
     # The filter lets a few more documents through, whose sets then meet no member.
     sets = (kept.select("text").mapInArrow(sets_of, "key long, shingles binary").dropDuplicates(["key"]))
 
-    # A region too large for one task is joined part by part, each pair of parts once.
-    large = members.groupBy("pivot").count().where(F.col("count") > REGION).select(
-        "pivot", F.ceil(F.col("count") / (REGION // 2)).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
-    dealt = members.join(large, "pivot", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).select(
-        "pivot", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    dealt = dealt.select("pivot", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-
     def join(frame: pd.DataFrame) -> pd.DataFrame:
-        found = join_region(frame["key"].to_numpy(), [np.frombuffer(s, np.uint64) for s in frame["shingles"]], percent)
+        found = join_region(frame["key"].to_numpy(), [np.frombuffer(s, np.uint64) for s in frame["shingles"]], percent,
+                            frame["label"].to_numpy())
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    links = dealt.join(sets, "key").groupBy("pivot", "i", "j").applyInPandas(join, "a long, b long")
+    def links_of(dealt: DataFrame) -> DataFrame:
+        return dealt.join(sets, "key").groupBy("pivot", "i", "j").applyInPandas(join, "a long, b long").checkpoint()
+
+    large = members.groupBy("pivot").count().where(F.col("count") > region).select(
+        "pivot", F.ceil(F.col("count") / (region // 2)).cast("int").alias("parts")).checkpoint()
+    links = links_of(deal_parts(members, large))
+    if not large.isEmpty():
+        known = connected_components(links).select(F.col("node").alias("key"), "label")
+        links = links.unionByName(links_of(deal_unconnected(members.join(large.select("pivot"), "pivot"), known, region)))
     # Both small sides are fixed before their joins, so that Spark can split a label that many copies share.
     groups = connected_components(links).select(F.col("node").alias("key"), "label").checkpoint()
     labelled = summary.join(groups, "key", "left").withColumn("label", F.coalesce("label", "key")).checkpoint()
