@@ -1,9 +1,11 @@
 """Personal data replaced by keyed surrogates of the same type and format.
 
-Detected e-mail addresses, phone, card, account and social security numbers, IPv4 and
-IPv6 addresses, secrets and personal names give way to invented ones that look alike: same
-length, separators and letter case, digits for digits, vowels for vowels, letters of
-the same script, given names of the same gender, valid check digits.
+Detected e-mail and street addresses, phone, card, account, social security and identity
+document numbers, birth dates, IPv4 and IPv6 addresses, secrets and personal names give way
+to invented ones that look alike: same length, separators and letter case, digits for
+digits, vowels for vowels, letters of the same script, given names of the same gender,
+valid dates and check digits. A name is two capitalised words or more that begin with a
+common given name or stand where persons are named; after a title one word is enough.
 
 A surrogate comes from a secret, keyed permutation of all values that share the
 original's format. Equal originals therefore get equal surrogates in every document
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from datetime import date, timedelta
 from functools import lru_cache
 from hashlib import blake2b
 from ipaddress import IPv6Address
@@ -34,18 +37,63 @@ HEX = "0123456789abcdef"
 _PLACE = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
 
 # Titles and given names tell a person's gender.
-TITLES = {"m": "Mr|Herr|Señor|Don|Monsieur|Господин", "f": "Mrs|Ms|Miss|Frau|Señora|Doña|Madame|Mme|Госпожа"}
+TITLES = {"m": "Mr|Herr|Señor|Don|Monsieur|Господин", "f": "Mrs|Ms|Miss|Frau|Señora|Doña|Madame|Mme|Госпожа",
+          "": "Dr|Prof|Doctor|Professor|Docteur|Доктор"}
 GIVEN_NAMES = {
     "m": ["James", "John", "Robert", "Michael", "William", "David", "Richard", "Thomas", "Daniel", "Matthew", "Peter",
-          "Hans", "Jürgen", "Stefan", "Pierre", "Jacques", "François", "Antoine", "Carlos", "Miguel", "Javier", "Pablo"],
+          "Hans", "Jürgen", "Stefan", "Pierre", "Jacques", "François", "Antoine", "Carlos", "Miguel", "Javier", "Pablo",
+          "Kevin", "Brian", "George", "Edward", "Steven", "Paul", "Mark", "Andrew", "Joshua", "Kenneth", "Ryan", "Eric",
+          "Klaus", "Wolfgang", "Markus", "Andreas", "Michel", "Philippe", "Nicolas", "José", "Juan", "Luis", "Antonio",
+          "Manuel", "Ahmed", "Mohammed", "Wei", "Raj"],
     "f": ["Mary", "Patricia", "Jennifer", "Linda", "Elizabeth", "Barbara", "Susan", "Jessica", "Sarah", "Karen",
           "Ursula", "Sabine", "Monika", "Claudia", "Camille", "Brigitte", "Sophie", "Juliette", "Carmen", "Lucía",
-          "Pilar", "Isabel"],
+          "Pilar", "Isabel", "Emily", "Emma", "Olivia", "Anna", "Laura", "Julia", "Nancy", "Lisa", "Margaret", "Sandra",
+          "Ashley", "Amanda", "Rachel", "Hannah", "Petra", "Heike", "Katrin", "Marie", "Nathalie", "Chloé", "María",
+          "Maria", "Ana", "Elena", "Sofía", "Fatima", "Aisha", "Mei", "Priya"],
     "m-cyrillic": ["Иван", "Сергей", "Дмитрий", "Алексей", "Николай", "Михаил"],
     "f-cyrillic": ["Анна", "Мария", "Елена", "Ольга", "Наталья", "Татьяна"],
 }
 _GIVEN = {name: (group, i) for group, names in GIVEN_NAMES.items() for i, name in enumerate(names)}
 _CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯΑ-Ω][\w'’-]*[^\W\d_]"
+# Capitalised words in a row that begin a word (the class comes first, which makes the search fast).
+_RUN = re.compile(r"[A-ZÀ-ÖØ-ÞА-ЯΑ-Ω](?<![\w'’-].)(?:[\w'’-]*[^\W\d_])(?: " + _CAPITAL + ")+")
+# What stands before and after the names of persons.
+_BEFORE = re.compile(r"(?i)(?:\b(?:name is|named?:?|i am|i'm|dear|hi|hello|regards,|sincerely,|signed(?: by)?:?|contact:?|met|told|"
+                     r"asked|e?mailed|phoned|married|patient|customer|client|employee|tenant|author|attn:?|heiße|"
+                     r"name ist|liebe[r]?|je m'appelle|chère?|me llamo|estimad[oa]|querid[oa]|меня зовут))\s+$")
+_AFTER = re.compile(r"(?:,? (?:said|says|wrote|writes|told|asked|replied|lives|lived|works|worked|was born|born|phoned|e?mailed|"
+                    r"married|died|wohnt|arbeitet|schrieb|sagte|habite|travaille|vive|trabaja)\b|,? [(<]?[\w.+-]+@|,? \(?\+\d)")
+# Capitalised words that are part of no name, though they may stand in such places.
+NOT_NAMES = frozenset("I Am The This That These Those A An And Or Of In On At To For From With By Is Are Was You We They He She It "
+                      "My Your Our Sir Madam Customer Client Service Services Support Team Sales Manager Office Department "
+                      "Hiring Company Inc Ltd University College School Hospital City State States United New York North South "
+                      "East West Street Road Avenue Public General License Version Monday Tuesday Wednesday Thursday Friday "
+                      "Saturday Sunday".split())
+_CUES = frozenset("Dear Hi Hello Contact Patient Customer Client Employee Author Met Named Signed".split())
+
+MONTHS = {
+    "en": "January February March April May June July August September October November December".split(),
+    "de": "Januar Februar März April Mai Juni Juli August September Oktober November Dezember".split(),
+    "fr": "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split(),
+    "es": "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split(),
+}
+_MONTH = {name.lower(): (names, i + 1) for names in reversed(MONTHS.values()) for i, name in enumerate(names)}
+_BORN = (r"(?i:\b(?:born|birth ?da(?:y|te)|date of birth|d\.?o\.?b\.?|geboren|geb\.|geburtsdatum|née?|date de naissance|"
+         r"nacid[oa]|fecha de nacimiento)(?:\s+(?:on|is|was|am|le|el))?\s*:?\s*)")
+_DOCUMENT = (r"(?i:\b(?:passport|reisepass|passeport|pasaporte|driver'?s licen[cs]e|driving licen[cs]e|führerschein|"
+             r"identity card|id card|national id|(?:personal)?ausweis|carte d'identité|dni|nie|tax id|steuer-id)"
+             r"(?:\s*(?:number|no\b|nr\b|num\b|id\b|is\b|n°|is:|[.:#]))*\s*)")
+# Numbers of orders and the like are nobody's phone number.
+_ORDER = re.compile(
+    r"(?i)\b(?:order|invoice|ticket|tracking|reference|ref|item|case|serial|parcel|bestellung|rechnung|commande|facture|"
+    r"pedido|factura)(?:\s*(?:number|no\b|nr\b|num\b|id\b|is\b|n°|[.:#]))*\s*$")
+_STREET = ("Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Way|Court|Ct|Place|Pl|Square|Sq|Terrace|Highway|Hwy|"
+           "Calle|Avenida|Plaza|Apt|Suite|Unit")
+_PLACE_END = (rf"(?:,? (?:Apt|Suite|Unit)\.? \w+)?(?:, {_CAPITAL}(?: {_CAPITAL})?(?:, [A-Z]{{2}})? \d{{5}}(?:-\d{{4}})?"
+              rf"|,? \d{{5}} {_CAPITAL})?")
+# Mail hosts that anyone can use, and those reserved for examples, tell nothing about a person.
+OPEN_HOSTS = frozenset("gmail googlemail yahoo hotmail outlook live msn icloud aol gmx web proton protonmail mail yandex "
+                       "orange free laposte telefonica example".split())
 
 # What may stand between the digits of a phone number.
 _GAP = r"[ \u00a0.-]?"
@@ -72,19 +120,32 @@ PATTERNS = {
     "ip": re.compile(r"(?<![\w.])(?P<v>(?:\d{1,3}\.){3}\d{1,3})(?![\w]|\.\d)"),
     "ipv6": re.compile(r"(?<![\w:.])(?P<v>(?:[0-9A-Fa-f]{0,4}:){2,8}(?:[0-9A-Fa-f]{1,4}|(?<=::)))(?!\w|:[\w:])"),
     "account": re.compile(r"\b(?P<v>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
+    "birth": re.compile(rf"{_BORN}(?P<v>\d{{1,4}}([./-])\d\d?\2\d{{2,4}}|\d\d?\.?(?: de)? [^\W\d_]{{3,10}}(?: de)? \d{{4}}"
+                        r"|[A-Z][a-z]{2,8} \d\d?,? \d{4})(?![\w-])"),
+    "document": re.compile(rf"{_DOCUMENT}(?P<v>(?=[A-Z-]*\d[A-Z\d-]*\d[A-Z\d-]*\d)[A-Z\d][A-Z\d-]{{4,18}}[A-Z\d])\b"),
+    "address": re.compile(rf"\b(?P<v>(?:\d{{1,5}}[a-zA-Z]?,? (?:(?:(?:{_CAPITAL}|\d+(?:st|nd|rd|th)) ){{1,3}}(?:{_STREET})\b"
+                          rf"|(?:rue|avenue|boulevard|place|chemin|impasse) (?:(?:de|du|des|la|le|les) |[ld]')*{_CAPITAL}(?: {_CAPITAL})*)"
+                          rf"|[A-ZÄÖÜ][\wß-]*(?:straße|strasse|str\.|weg|platz|allee|gasse) \d{{1,4}}[a-z]?"
+                          rf"|(?:Calle|Avenida|Plaza) (?:(?:de|del|la|las|los) )*{_CAPITAL}(?: {_CAPITAL})*,? \d{{1,4}}){_PLACE_END})"),
     # Phone numbers are passed over, so that several in a row are no card.
     "card": re.compile(r"(?<![\w.-])(?:0[1-9](?: \d\d){4}\b|0\d{1,4} \d{5,8}\b"
                        r"|(?P<v>\d(?:[ -]?\d){12,18})(?![\w-]))"),
     "ssn": re.compile(r"(?<![\w-])(?P<v>\d{3}-\d{2}-\d{4})(?![\w-])"),
     # Dates are passed over, so that no number begins inside one.
     "phone": re.compile(rf"{_DATE}(?![./-]\d)|(?<!\w)(?<![\d\s]\.)(?P<v>{'|'.join(PHONES)})(?!\w|[.-]\d)"),
-    "name": re.compile(rf"\b(?:(?:(?P<m>{TITLES['m']})|(?P<f>{TITLES['f']}))\.?\s+(?P<v>{_CAPITAL}(?: {_CAPITAL})?)"
-                       rf"|(?P<w>(?:{'|'.join(_GIVEN)}) {_CAPITAL}))"),
+    "name": re.compile(rf"\b(?:(?P<m>{TITLES['m']})|(?P<f>{TITLES['f']})|(?:{TITLES['']}))\.?\s+"
+                       rf"(?:(?:{TITLES['']})\.?\s+)*(?P<v>{_CAPITAL}(?: {_CAPITAL})?)"),
 }
 
 # A text without any of these strings holds no entity of the kind.
 HINTS = {"secret": ("=", ":"), "email": ("@",), "ipv6": (":",),
-         "name": (*TITLES["m"].split("|"), *TITLES["f"].split("|"), *_GIVEN)}
+         "name": "|".join(TITLES.values()).split("|"),
+         "birth": ("orn ", "ORN ", "irth", "IRTH", "dob", "DOB", "o.b", "O.B", "ebor", "eb.", "ebur", "né ", "née ", "Né ", "Née ",
+                   "aissance", "acido ", "acida ", "acimiento"),
+         "document": ("assport", "ASSPORT", "eisepass", "asseport", "asaporte", "icense", "icence", "ührerschein", "ity card",
+                      "d'identité", "ID card", "al id", "al ID", "usweis", "DNI", "dni", "NIE", "nie", "ax id", "ax ID", "er-ID"),
+         "address": (*(f" {w}" for w in _STREET.split("|")), "straße", "strasse", "str.", "weg", "platz", "allee", "gasse",
+                     " rue ", " avenue ", " boulevard ", " place ", " chemin ", " impasse ", "Calle", "Avenida", "Plaza")}
 
 
 def luhn_digit(digits: str) -> str:
@@ -93,6 +154,26 @@ def luhn_digit(digits: str) -> str:
     return str(-sum(d - 9 * (d > 9) for d in doubled) % 10)
 
 
+def untitled_names(text: str) -> Iterator[tuple[int, int]]:
+    """Where persons are named by two or three capitalised words."""
+    for run in _RUN.finditer(text):
+        words = [(run.start() + m.start(), run.start() + m.end(), m[0]) for m in re.finditer(r"[^ ]+", run[0])]
+        known = [i for i, (_, _, word) in enumerate(words[:-1]) if word in _GIVEN and words[i + 1][2] not in NOT_NAMES]
+        last = -1
+        for i in known:
+            if i > last:
+                last = i + 2 if i + 3 == len(words) and words[-1][2] not in NOT_NAMES | _GIVEN.keys() else i + 1
+                yield words[i][0], words[last][1]
+        if known:
+            continue
+        cue = words[0][2] in _CUES
+        words = words[cue:]
+        if 2 <= len(words) <= 3 and not any(w in NOT_NAMES or w in _CUES for _, _, w in words) and len({w for *_, w in words}) > 1:
+            start, end = words[0][0], words[-1][1]
+            if cue or _BEFORE.search(text, max(0, start - 24), start) or _AFTER.match(text, end):
+                yield start, end
+
+
 class Surrogates:
     """Keyed permutations of the values of a format."""
 
@@ -155,12 +236,63 @@ class Surrogates:
         left = iter(new)
         return "".join(next(left) if c.isdigit() else c for c in value)
 
+    def _address_word(self, word: str) -> str:
+        """Names and numbers change; what says street, and words such as "de la", stay."""
+        if word[0].isdigit():
+            number = re.match(r"\d+", word)[0]
+            return self._until(lambda n: n[0] != "0" or number[0] == "0", number, "number") + word[len(number):]
+        if word.islower() or word in _STREET.split("|") or len(word) == 2 and word.isupper():
+            return word
+        kind = re.search(r"(?:straße|strasse|str|weg|platz|allee|gasse)$", word)
+        end = kind.start() if kind else len(word)
+        return self.text(word[:end], "street") + word[end:]
+
+    def _birth_date(self, value: str) -> str | None:
+        """Another day of the same century, written in the same way."""
+        parts = re.findall(r"\d+|[^\W\d_]{3,}", value)
+        if len(parts) != 3:
+            return None
+        month = next((i for i, part in enumerate(parts) if not part.isdigit()), None)
+        if month is not None:
+            order = (2, month, 1 - month)
+        elif len(parts[0]) == 4:
+            order = (0, 1, 2)
+        else:
+            american = int(parts[1]) > 12 or "/" in value and int(parts[0]) <= 12
+            order = (2, 0, 1) if american else (2, 1, 0)
+        year, named, day = (parts[i] for i in order)
+        names, number = _MONTH.get(named.lower(), (None, 0)) if month is not None else (None, int(named))
+        short = len(year) == 2
+        try:
+            old = date(int(year) + 1900 * short, number, int(day))
+        except ValueError:
+            return None
+        first = date(old.year - old.year % 100, 1, 1)
+        # No one is born in the years to come.
+        days = (date(2025 if first.year == 2000 and old.year <= 2025 else first.year + 99, 12, 31) - first).days + 1
+        new = first + timedelta(self.index((old - first).days, days, f"birth/{first.year}/{days}"))
+        written = [f"{new.year % 100:02d}" if short else f"{new.year:04d}",
+                   names[new.month - 1] if names else f"{new.month:0{len(named)}d}", f"{new.day:0{len(day)}d}"]
+        by_place = dict(zip(order, written))
+        left = iter(by_place[i] for i in range(3))
+        return re.sub(r"\d+|[^\W\d_]{3,}", lambda m: next(left), value)
+
     def _value(self, kind: str, value: str, gender: str = "") -> str | None:
         """The surrogate of an entity; None if the value turns out to be no such entity."""
         digits = "".join(c for c in value if c.isdigit())
         if kind == "email":
             name, _, host = value.rpartition("@")
-            return self.text(name, "email/" + host.lower()) + "@" + host
+            # The name before the last dot is the owner's, or the second last as in "co.uk".
+            labels = host.split(".")
+            at = -3 if len(labels) > 2 and len(labels[-2]) <= 3 and len(labels[-1]) == 2 else -2
+            new = labels[:]
+            if labels[at].lower() not in OPEN_HOSTS:
+                new[at] = self.text(labels[at], "host")
+            return self.text(name, "email/" + host.lower()) + "@" + ".".join(new)
+        if kind == "birth":
+            return self._birth_date(value)
+        if kind == "address":
+            return re.sub(r"[^\W_]+", lambda m: self._address_word(m[0]), value)
         if kind == "ip":
             parts = [int(p) for p in value.split(".")]
             if not 1 <= parts[0] <= 223 or max(parts) > 255:
@@ -202,8 +334,9 @@ class Surrogates:
         if kind == "secret":
             return self.text(value, "secret", HEX if set(value) <= set(HEX) else None)
         if kind == "name":
-            *given, family = value.split(" ")
-            family = self.text(family, "family")
+            given, *rest = value.split(" ")
+            given, rest = ([given], rest) if rest else ([], [given])
+            family = " ".join(self.text(name, "family") for name in rest)
             if not given:
                 return family
             group, at = _GIVEN.get(given[0], (None, 0))
@@ -218,20 +351,23 @@ class Surrogates:
         if not text:
             return text, []
         taken: list[tuple[int, int, str, str]] = []
+
+        def take(kind: str, start: int, end: int, gender: str = ""):
+            if all(end <= a or b <= start for a, b, _, _ in taken):
+                new = self.value(kind, text[start:end], gender)
+                if new is not None:
+                    taken.append((start, end, kind, new))
+
         digits = re.search(r"\d", text) is not None
         for kind, pattern in PATTERNS.items():
             if not (any(h in text for h in HINTS[kind]) if kind in HINTS else digits):
                 continue
             for m in pattern.finditer(text):
-                group = "w" if kind == "name" and m["v"] is None else "v"
-                if m[group] is None:
-                    continue
-                start, end = m.span(group)
-                if all(end <= a or b <= start for a, b, _, _ in taken):
-                    gender = ("m" if m["m"] else "f") if kind == "name" and group == "v" else ""
-                    new = self.value(kind, m[group], gender)
-                    if new is not None:
-                        taken.append((start, end, kind, new))
+                if m["v"] is not None and not (kind == "phone" and m["v"].isdigit() and _ORDER.search(
+                        text, max(0, m.start() - 40), m.start())):
+                    take(kind, *m.span("v"), ("m" if m["m"] else "f" if m["f"] else "") if kind == "name" else "")
+        for start, end in untitled_names(text):
+            take("name", start, end)
         out, at, size, found = [], 0, 0, []
         for start, end, kind, new in sorted(taken):
             out += text[at:start], new

@@ -8,6 +8,7 @@ as counts and digests, which tell whether two runs agree.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ BLOCKED_SITES = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets
 TOXIC_SCORE = 0.7
 # Documents with this probability of being good or more are taken.
 GOOD_SCORE = 0.7
-# Surrogates are only as secret as this key: set one for data that leaves the company.
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "playmart")
+# Surrogates are only as secret as this key. Set one to get the same surrogates again; else each session draws its own.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 

@@ -93,6 +93,37 @@ def test_one_phone_number_in_two_notations():
     assert s.replace(plain) == (plain, [])
 
 
+# Made-up persons, addresses and numbers.
+@pytest.mark.parametrize("before,value,after,kind", [
+    ("Yesterday ", "Emily Clark", " met nobody.", "name"), ("I saw ", "José García", " there.", "name"),
+    ("Frau ", "Maria Schneider", " kam.", "name"), ("Ask Dr. ", "Weber", " about it.", "name"),
+    ("Then ", "Kevin O'Neill", " left.", "name"), ("My name is ", "Torvald Quist", ".", "name"),
+    ("Dear ", "Ilse Brandvold", ",", "name"), ("", "Oriel Tamsin", " said no.", "name"),
+    ("He lives at ", "42 Maple Street", ".", "address"), ("at ", "7 Oak Hill Road, Springfield, IL 62704", " now", "address"),
+    ("in der ", "Lindenstraße 12", " wohnt", "address"), ("au ", "12 rue de la Paix", ", dit-il", "address"),
+    ("She was born on ", "03/14/1985", ".", "birth"), ("Date of birth: ", "1985-03-14", ".", "birth"),
+    ("born ", "14 March 1985", " in", "birth"), ("geboren am ", "14.03.1985", ".", "birth"),
+    ("Passport number ", "X12345678", " expired.", "document"), ("driver's license no. ", "D123-4567", ".", "document"),
+    ("Write to ", "bob@bobsmith.com", " soon.", "email")])
+def test_personal_data_in_context(before, value, after, kind):
+    s = pii.Surrogates(b"key")
+    new, found = s.replace(before + value + after)
+    assert [(e["kind"], e["original"]) for e in found] == [(kind, value)]
+    assert new.startswith(before) and new.endswith(after) and not set(value.split()) & set(found[0]["surrogate"].split()) - {
+        "Street", "Road,", "IL", "rue", "de", "la", "March"}
+    assert "bobsmith" not in new
+
+
+def test_what_is_no_personal_data_stays():
+    s = pii.Surrogates(b"key")
+    for text in ("Order 5551234567 was sent.", "order number: 5551234567", "Invoice no. 2345678901 is due.", "Dear Customer Service,",
+                 "He met New York City fans.", "Licensed under the Apache License, Version 2.0.", "The The The said so.",
+                 "Founded on 03/14/1985.", "Passport Control is open.", "We sold 12 Big Red Apples"):
+        assert s.replace(text) == (text, [])
+    dates = [s.replace(f"born {y}-02-{d:02d}")[0][5:] for y in range(1960, 1990) for d in range(1, 29)]
+    assert len(set(dates)) == len(dates) and all(d.startswith("19") for d in dates)
+
+
 def test_ipv6_addresses():
     s = pii.Surrogates(b"key")
     for text in ("2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334", "fe80::1", "1:2:3:4:5:6:7:8"):
