@@ -161,19 +161,33 @@ def match_rule(host: Column, path: Column, rules: list[Rule]) -> tuple[Column, C
     return text, verdict
 
 
+def hosts_under(hosts: DataFrame, domains: DataFrame) -> DataFrame:
+    """The hosts that are one of ``domains`` or lie below one: (host). Each table's first column counts; A-Z is lower-cased."""
+    labels = F.split("host", r"\.")
+    above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    names = domains.select(F.translate(domains[domains.columns[0]], UPPER, LOWER).alias("domain")).where("domain != ''").distinct()
+    each = hosts.select(hosts[hosts.columns[0]].alias("host")).distinct().select("host", F.explode(above).alias("domain"))
+    return each.join(names, "domain").select("host").distinct()
+
+
 def judge_urls(pages: DataFrame, rules: list[Rule], blocked_names: list[str], id_col: str = "page_id",
-               url_col: str = "url") -> DataFrame:
+               url_col: str = "url", blocked_domains: DataFrame | None = None) -> DataFrame:
     """Allow or block every url: (id, host, path, rule, verdict, listed).
 
     The longest fitting rule decides. Elsewhere a url is blocked if its host is listed,
-    which holds when one of the host's labels is in ``blocked_names``. The cascade is
-    built over all hosts of the table; a null or malformed url has an empty host.
+    which holds when one of the host's labels is in ``blocked_names`` or when it is, or
+    lies below, a domain in the first column of the table ``blocked_domains``, which can be
+    of any length: only the hosts of the pages are matched with it, once, before the
+    cascade is built over them. A null or malformed url has an empty host.
     """
     host, path = url_parts(F.col(url_col))
     parts = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
     names = F.array(*map(F.lit, blocked_names)) if blocked_names else F.array().cast("array<string>")
-    cascade = build_cascade(parts.select(
-        F.col("host").alias("key"), F.arrays_overlap(F.split("host", r"\."), names).alias("listed")))
+    keys = parts.select(F.col("host").alias("key"), F.arrays_overlap(F.split("host", r"\."), names).alias("listed"))
+    if blocked_domains is not None:
+        keys = keys.unionByName(hosts_under(parts.select("host"), blocked_domains).select(
+            F.col("host").alias("key"), F.lit(True).alias("listed")))
+    cascade = build_cascade(keys)
     rule, verdict = match_rule(F.col("host"), F.col("path"), rules)
     judged = parts.select("*", rule.alias("rule"), verdict.alias("by_rule"),
                           cascade.contains(pages.sparkSession, F.col("host")).alias("listed"))

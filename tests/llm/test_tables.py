@@ -147,6 +147,21 @@ def test_urls(spark):
     assert got[6][3] == "block" and got[7] == ("good.net", "/", None, "allow")
 
 
+def test_long_list_of_blocked_domains(spark):
+    domains = spark.range(150_000).select(F.format_string("Site%d.net", "id").alias("domain"), F.lit(1).alias("host"))
+    domains = domains.union(spark.createDataFrame([(None, 1), ("", 1), ("deep.site150001.net", 1)], "domain string, host int"))
+    # Every third page lies on a listed site; some hosts only resemble one.
+    host = F.expr("""case id % 3 when 0 then format_string('a.b.site%d.NET', id) when 1 then format_string('xsite%d.net', id)
+                     else format_string('site%d.net.org', id) end""")
+    pages = spark.range(6_000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://"), host, F.lit("/x")).alias("url"))
+    pages = pages.union(spark.createDataFrame([(-1, None), (-2, "http://site150001.net"), (-3, "http://x.deep.site150001.net")],
+                                              "page_id long, url string"))
+    judged = url_filter.judge_urls(pages, [url_filter.Rule("allow", "site3.net")], [], blocked_domains=domains)
+    blocked = {r.page_id for r in judged.where("verdict = 'block'").collect()}
+    assert judged.count() == 6_003 and blocked == {i for i in range(6_000) if i % 3 == 0 and i != 3} | {-3}
+    assert url_filter.judge_urls(pages.limit(0), [], [], blocked_domains=domains).count() == 0
+
+
 def test_cascade_is_exact(spark):
     keys = spark.range(20_000).select(F.concat(F.lit("k"), "id").alias("key"), (F.col("id") % 37 == 0).alias("listed"))
     cascade = url_filter.build_cascade(keys)
