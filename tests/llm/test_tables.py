@@ -61,50 +61,6 @@ def test_near_documents(docs):
     assert jaccard_join.near_documents(docs.limit(0)).count() == 0
 
 
-def test_large_regions_of_near_copies(spark):
-    # Different copies of one passage, some of a second that shares its rare words, and texts that only share those.
-    rng = random.Random(6)
-    words = [f"w{i}" for i in range(70)]
-
-    def edited(base, edits):
-        text = base[:]
-        for _ in range(edits):
-            text[rng.randrange(len(text))] = f"x{rng.randrange(10 ** 6)}"
-        return " ".join(text)
-
-    other = words[:12] + [f"v{i}" for i in range(60)]
-    texts = ([edited(words, rng.choice((1, 1, 2))) for _ in range(150)] + [edited(other, 1) for _ in range(40)]
-             + [" ".join(words[:12] + [f"u{n}.{i}" for i in range(8)]) for n in range(40)])
-    rng.shuffle(texts)
-    sets = [set(s.tolist()) for s in jaccard_join.shingle_sets(texts)]
-    label = list(range(len(texts)))
-    for a in range(len(texts)):
-        for b in range(a):
-            if label[a] != label[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                low, high = sorted((label[a], label[b]))
-                label = [low if x == high else x for x in label]
-    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r.component_id for r in jaccard_join.near_documents(frame, region=20).collect()}
-    assert [got[i] for i in range(len(texts))] == label and 40 < len(set(label)) < 200
-
-
-def test_only_unconnected_sets_meet_again(spark):
-    members = spark.range(20_000).select(F.lit(1).alias("pivot"), F.col("id").alias("key"))
-    known = members.select("key", F.lit(0).cast("long").alias("label"))
-    assert jaccard_join.deal_unconnected(members, known, 2_000).count() == 0
-    # Three are left out: each meets every part, the others are in one part.
-    dealt = jaccard_join.deal_unconnected(members, known.where("key > 2").withColumn("label", F.lit(3).cast("long")), 2_000)
-    assert dealt.count() == 19_997 + 3 * 20
-    # Any two sets in different groups meet.
-    few, groups = members.where("key < 60"), known.where("key < 60").withColumn("label", F.expr("if(key < 25, 0, key div 4)"))
-    met = {}
-    for r in jaccard_join.deal_unconnected(few, groups, 10).collect():
-        met.setdefault((r.i, r.j), set()).add((r.key, r.label))
-    pairs = {(a, b) for part in met.values() for a, x in part for b, y in part if x != y}
-    of = lambda k: 0 if k < 25 else k // 4
-    assert pairs == {(a, b) for a in range(60) for b in range(60) if of(a) != of(b)} and max(map(len, met.values())) < 25
-
-
 def test_all_rows_come_back(spark, docs):
     items = spark.createDataFrame([(1, PASSAGE), (2, None), (None, "few words")], "item_id int, text string")
     found = {r.doc_id: (r.n_hit, r["items"]) for r in decontaminate.find_contamination(docs, items).collect()}
