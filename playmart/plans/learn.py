@@ -7,6 +7,8 @@ catalog-sized label list passes through the driver.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -36,11 +38,8 @@ def recommend_unplayed(counts: DataFrame, n: int = 10, rank: int = 16, max_iter:
                        reg: float = 0.1, alpha: float = 2.0, seed: int = 7) -> DataFrame:
     """Top ``n`` unplayed songs per user from implicit-feedback ALS factors.
 
-    Users are put in tiers by the number of songs they played (powers of two,
-    the lowest tier holding everyone up to 64); a tier asks for ``n`` plus its
-    upper bound of candidates, so every user
-    gets ``n`` unplayed songs while the catalog has them, and the candidates
-    scored per user stay within about twice that user's own history plus ``n``.
+    All songs are scored for all users, and every user gets ``n`` unplayed songs while
+    the catalog has them.
     """
     spark = counts.sparkSession
     work_root(spark)
@@ -54,23 +53,105 @@ def recommend_unplayed(counts: DataFrame, n: int = 10, rank: int = 16, max_iter:
               userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop",
               checkpointInterval=5)
     model = als.fit(data)
-    played_n = data.groupBy("user").agg(F.count(F.lit(1)).alias("np")).withColumn(
-        "tier", F.greatest(F.ceil(F.log2(F.greatest(F.col("np"), F.lit(1)))), F.lit(6)).cast("int"))
-    tiers = sorted(r["tier"] for r in played_n.select("tier").distinct().collect())
-    recs = None
-    for t in tiers:
-        part = model.recommendForUserSubset(played_n.where(F.col("tier") == t).select("user"), n + 2 ** t)
-        recs = part if recs is None else recs.unionByName(part)
-    cand = recs.select("user", F.posexplode("recommendations").alias("pos", "r")).select(
-        "user", "pos", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
-    unplayed = cand.join(data.select("user", "item"), ["user", "item"], "left_anti")
-    w = Window.partitionBy("user").orderBy("pos")
-    top = unplayed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    top = best_unplayed(model.userFactors, model.itemFactors, data, n)
     return top.join(song_ix, "item").select(
         F.col("user").alias("user_id"), F.col("rank").cast("int").alias("rank"), "song_id",
         F.col("score").cast("double").alias("score"))
 
 
+def best_unplayed(users: DataFrame, items: DataFrame, played: DataFrame, n: int, users_per_part: int = 1 << 14,
+                  items_per_part: int = 1 << 18) -> DataFrame:
+    """The ``n`` items with the highest factor products for each user, without those that the user played.
+
+    ``users`` and ``items`` hold (id, features), ``played`` holds (user, item). Both sides are
+    divided into parts, and each pair of parts meets in one task, which returns ``n`` items
+    a user at most. So memory doesn't grow with either side, and neither passes through the
+    driver. Of equal scores the greater item id comes first.
+    """
+    tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    user_parts = users.count() // users_per_part + 1
+    item_parts = max(items.count() // items_per_part + 1, -(-tasks // user_parts))
+    own = played.groupBy("user").agg(F.collect_list("item").alias("played"))
+    part = lambda parts: F.pmod(F.xxhash64("id"), F.lit(parts))
+    every = lambda parts: F.explode(F.expr(f"sequence(0L, {parts - 1}L)"))
+    left = (users.join(own, F.col("id") == F.col("user")).select("user", "features", "played", part(user_parts).alias("up"))
+            .withColumn("ip", every(item_parts)))
+    # One row for each part, since every part of the users gets a copy.
+    right = (items.groupBy(part(item_parts).alias("ip")).agg(F.collect_list(F.struct("id", "features")).alias("items"))
+             .withColumn("up", every(user_parts)))
+    found = left.groupBy("up", "ip").cogroup(right.groupBy("up", "ip")).applyInArrow(
+        lambda u, i: _best_of_parts(u, i, n), "user int, item int, score float")
+    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").desc())
+    return found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+
+
+def _best_of_parts(users: pa.Table, items: pa.Table, n: int, rows: int = 1024, columns: int = 4096) -> pa.Table:
+    """The ``n`` best unplayed items of one part for each user of another.
+
+    Items come by falling length of their factors. A product is at most the product of both
+    lengths, so a user is done when no later item can reach the ``n`` found.
+    """
+    out = {"user": [np.empty(0, np.int32)], "item": [np.empty(0, np.int32)], "score": [np.empty(0, np.float32)]}
+    if users.num_rows and items.num_rows:
+        block = pa.concat_arrays(items["items"].chunks).flatten()
+        ids = block.field("id").to_numpy()
+        factors = block.field("features").flatten().to_numpy().reshape(len(ids), -1)
+        lengths = np.linalg.norm(factors, axis=1)
+        order = np.argsort(-lengths, kind="stable")
+        ids, factors, lengths = ids[order], factors[order], lengths[order]
+        by_id = np.argsort(ids)
+        for start in range(0, users.num_rows, rows):
+            some = users.slice(start, rows).combine_chunks()
+            names, own = some["user"].to_numpy(), pa.concat_arrays(some["played"].chunks)
+            wanted = pa.concat_arrays(some["features"].chunks).flatten().to_numpy().reshape(len(names), -1)
+            reach = np.linalg.norm(wanted, axis=1) * np.float32(1.0001)  # above any rounding
+            # Where the users' own items stand among those of this part.
+            who, what = np.repeat(np.arange(len(names)), own.value_lengths().to_numpy()), own.flatten().to_numpy()
+            at = by_id[np.minimum(np.searchsorted(ids, what, sorter=by_id), len(ids) - 1)]
+            who, at = who[ids[at] == what], at[ids[at] == what]
+            none = _ranked(np.float32(-np.inf), 0)
+            best = np.full((len(names), n), none)
+            first, last = 0, min(64, len(ids))
+            while first < last:
+                least = _score(best.min(axis=1))
+                live = np.flatnonzero(reach * lengths[first] >= least)
+                if not len(live):
+                    break
+                scores = wanted[live] @ factors[first:last].T
+                row = np.full(len(names), -1)
+                row[live] = np.arange(len(live))
+                mine = (at >= first) & (at < last) & (row[who] >= 0)
+                scores[row[who[mine]], at[mine] - first] = -np.inf
+                # Few products reach what is found already; the n greatest of each user join it.
+                user, item = np.nonzero(scores >= least[live, None])
+                key = _ranked(scores[user, item], ids[first + item])
+                by_key = np.lexsort((key, user))
+                user, key = user[by_key], key[by_key]
+                place = np.searchsorted(user, user, "right") - 1 - np.arange(len(user))
+                more = np.full((len(live), n), none)
+                more[user[place < n], place[place < n]] = key[place < n]
+                best[live] = np.partition(np.hstack([best[live], more]), -n, axis=1)[:, -n:]
+                first, last = last, min(last + min(last, columns), len(ids))
+            score = _score(best)
+            kept = score > -np.inf
+            out["user"].append(np.repeat(names, n)[kept.ravel()])
+            out["item"].append((best & 0xFFFFFFFF).astype(np.int32)[kept])
+            out["score"].append(score[kept])
+    return pa.table({name: np.concatenate(parts) for name, parts in out.items()})
+
+
+def _ranked(scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Scores and ids as whole numbers that sort by score, then id."""
+    bits = np.asarray(scores, np.float32).view(np.int32)
+    return (np.where(bits < 0, bits ^ 0x7FFFFFFF, bits).astype(np.int64) << 32) | ids
+
+
+def _score(ranked: np.ndarray) -> np.ndarray:
+    """The scores in numbers made by ``_ranked``."""
+    bits = (ranked >> 32).astype(np.int32)
+    return np.where(bits < 0, bits ^ 0x7FFFFFFF, bits).astype(np.int32).view(np.float32)
+
+
 def song_recommendations(spark: SparkSession, root: str, n: int = 10, clean: DataFrame | None = None) -> DataFrame:
     """Ten unplayed catalog songs per user, from factors learned on play counts."""
     return recommend_unplayed(play_counts(clean_matched_plays(spark, root, ["userId"], clean)), n)

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -64,6 +66,34 @@ def test_recommendations_are_unplayed_and_beat_chance(spark, data):
     assert hits / users > 10 / songs
 
 
+def test_best_unplayed_equals_all_products(spark):
+    """Factors are random numbers; equal ones tie. Work is divided into several parts of both sides."""
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(70, 4)).astype("f"), (rng.normal(size=(9000, 4)) * rng.random((9000, 1)) ** 4).astype("f")
+    played = [(u, int(i)) for u in range(70) for i in np.argsort(-(items @ users[u]))[:u:2]] + [(0, 8999)]
+    table = lambda rows: spark.createDataFrame([(k, [float(x) for x in v]) for k, v in enumerate(rows)],
+                                               "id int, features array<float>")
+    got = learn.best_unplayed(table(users), table(items), spark.createDataFrame([*played, *[(u, 0) for u in range(70)]],
+                                                                                "user int, item int"), 5, 30, 4000)
+    found = {(r.user, r.rank): (r.item, r.score) for r in got.collect()}
+    assert len(found) == 70 * 5
+    for u in range(70):
+        scores = items @ users[u]
+        scores[[0, *[i for v, i in played if v == u]]] = -np.inf
+        for rank, i in enumerate(np.argsort(-scores)[:5], 1):
+            assert found[u, rank][0] == i and abs(found[u, rank][1] - scores[i]) < 1e-5
+
+
+def test_scoring_keeps_few_candidates(spark):
+    """A user with a long history gets as few candidates as any other: n for each part of the items."""
+    features = pa.array([[1.0, 0.5]] * 3000, pa.list_(pa.float32()))
+    items = pa.table({"items": pa.array([[{"id": i, "features": f} for i, f in enumerate(features.to_pylist())]],
+                                        pa.list_(pa.struct([("id", pa.int32()), ("features", pa.list_(pa.float32()))])))})
+    users = pa.table({"user": pa.array([7], pa.int32()), "features": features[:1],
+                      "played": pa.array([list(range(2000, 3000))], pa.list_(pa.int32()))})
+    assert sorted(learn._best_of_parts(users, items, 3)["item"].to_pylist()) == [1997, 1998, 1999]
+
+
 def test_churn_labels_and_probabilities(spark, root):
     feats = learn.churn_features(clean_event_log(spark, root)).persist()
     out, auc = learn.train_churn(feats)
