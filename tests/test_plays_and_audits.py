@@ -5,6 +5,7 @@ import hashlib
 import hmac
 import json
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,3 +107,26 @@ def test_sessions_open_at_once(spark):
 def test_holes_in_event_numbers(spark, items, expected):
     report = audits.lost_event_report(spark, _root(spark, log=[_play(item=i, page="Home") for i in items])).collect()
     assert [tuple(r) for r in report] == ([("activity_log", 1, *expected)] if expected else [])
+
+
+def test_plays_without_song_are_dealt_out(spark):
+    """A made-up fact whose plays mostly lack a song: no task of the mart gets all of those."""
+    fact = ("songplay_id bigint, start_time timestamp_ntz, user_id int, level string, song_id string, artist_id string, "
+            "session_id bigint, location string, user_agent string")
+    rows = [(k, None, 1, "free", *(("S1", "A1") if k % 10 == 0 else (None, None)), k, None, None) for k in range(4000)]
+    users = spark.createDataFrame([(1, "paid")], "user_id int, level string")
+    songs = spark.createDataFrame([("S1", "One", 2000), ("play 1", "Two", 2001)], "song_id string, title string, year int")
+    artists = spark.createDataFrame([("A1", "Ann", None)], "artist_id string, name string, location string")
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        for k, v in zip(kept, ("-1", "false")):
+            spark.conf.set(k, v)
+        mart = plays.play_mart(spark.createDataFrame(rows, fact), users, songs, artists)
+        found = mart.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert len(found) == 4000
+    assert {(r.song_title, r.artist_name) for r in found if r.song_id} == {("One", "Ann")}
+    assert {(r.song_title, r.artist_name) for r in found if not r.song_id} == {(None, None)}
+    assert max(Counter(r.task for r in found if not r.song_id).values()) < 1000
