@@ -175,24 +175,24 @@ def churn_features(events: DataFrame, horizon_days: int = 14) -> DataFrame:
     cutoff = (last_ms // MS_PER_DAY - horizon_days) * MS_PER_DAY
     before = ev.where(F.col("ts") < cutoff)
     page = F.col("page")
+    pages = {"plays": "NextSong", "thumbs_up": "Thumbs Up", "thumbs_down": "Thumbs Down", "add_friend": "Add Friend",
+             "add_playlist": "Add to Playlist", "errors": "Error", "downgrade_views": "Downgrade",
+             "upgrade_views": "Upgrade", "adverts": "Roll Advert"}
     latest = F.struct(-F.col("ts"), -F.col("sessionId"), -F.col("itemInSession"), F.col("level"))
-    feats = before.groupBy("userId").agg(
-        F.count(F.lit(1)).cast("double").alias("events"),
-        F.count_if(page == "NextSong").cast("double").alias("plays"),
+    # First one row for each day of a session: counting distinct values copies every row that it reads.
+    days = before.groupBy("userId", "sessionId", "d").agg(
+        F.count(F.lit(1)).alias("events"), *[F.count_if(page == p).alias(name) for name, p in pages.items()],
+        F.sum(F.when(page == "NextSong", F.col("length"))).alias("seconds"),
+        F.count_if(F.col("level") == "paid").alias("paid"), F.count("level").alias("levels"),
+        F.min("registration").alias("registration"), F.min(latest).alias("latest"))
+    feats = days.groupBy("userId").agg(
+        *[F.sum(c).cast("double").alias(c) for c in ["events", *pages]],
         F.count_distinct("sessionId").cast("double").alias("sessions"),
         F.count_distinct("d").cast("double").alias("active_days"),
-        (F.coalesce(F.sum(F.when(page == "NextSong", F.col("length"))), F.lit(0.0)) / 3600).alias("listen_hours"),
-        F.count_if(page == "Thumbs Up").cast("double").alias("thumbs_up"),
-        F.count_if(page == "Thumbs Down").cast("double").alias("thumbs_down"),
-        F.count_if(page == "Add Friend").cast("double").alias("add_friend"),
-        F.count_if(page == "Add to Playlist").cast("double").alias("add_playlist"),
-        F.count_if(page == "Error").cast("double").alias("errors"),
-        F.count_if(page == "Downgrade").cast("double").alias("downgrade_views"),
-        F.count_if(page == "Upgrade").cast("double").alias("upgrade_views"),
-        F.count_if(page == "Roll Advert").cast("double").alias("adverts"),
-        F.avg((F.col("level") == "paid").cast("double")).alias("paid_share"),
+        (F.coalesce(F.sum("seconds"), F.lit(0.0)) / 3600).alias("listen_hours"),
+        F.try_divide(F.sum("paid").cast("double"), F.sum("levels")).alias("paid_share"),
         ((F.lit(cutoff) - F.min("registration")) / F.lit(MS_PER_DAY)).alias("tenure_days"),
-        (F.min_by("level", latest) == "paid").cast("double").alias("is_paid"))
+        (F.min("latest")["level"] == "paid").cast("double").alias("is_paid"))
     labels = (ev.where((F.col("ts") >= cutoff) & (page == "Submit Downgrade"))
               .select("userId").distinct().withColumn("label", F.lit(1.0)))
     return (feats.join(labels, "userId", "left")

@@ -1,6 +1,7 @@
 """Approximate aggregates within their error bounds; learned outputs checked on held-out data."""
 
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,14 @@ def test_scoring_keeps_few_candidates(spark):
     assert sorted(learn._best_of_parts(users, items, 3)["item"].to_pylist()) == [1997, 1998, 1999]
 
 
+def test_churn_counts_distinct_values_of_grouped_events(spark):
+    """Counting distinct values copies its input, which must not be the single events."""
+    from tests.compare import data_root
+    feats = learn.churn_features(clean_event_log(spark, data_root("sf0.01")), horizon_days=10)
+    plan = feats._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Expand .*\n(?:\W*Project .*\n)*\W*Aggregate ", plan)
+
+
 def test_churn_labels_and_probabilities(spark, root):
     feats = learn.churn_features(clean_event_log(spark, root)).persist()
     out, auc = learn.train_churn(feats)
