@@ -14,7 +14,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.time import epoch_to_timestamp
 from playmart.operators.matching import exact_keys_from_dims
+from playmart.operators.relational import filter_plays
 from playmart.operators.sinks import write_csv_quoted, write_keyed_table
 from playmart.operators.tables import append_table, create_table, point_table, replace_table, table_location
 from playmart.plans import lookups, star
@@ -119,6 +121,28 @@ def erase_user_data(spark: SparkSession, root: str, users: Sequence[int] = (1,))
 
 # ---------------------------------------------------------------- log files delivered by mistake
 
+def _remaining_plays(plays: DataFrame, rest: DataFrame, gone: DataFrame, keys: DataFrame) -> DataFrame:
+    """Stored plays without those that only the rows in ``gone`` brought.
+
+    As many of each play stay as ``rest`` holds, so withdrawing twice changes nothing. Only
+    plays from the first to the last withdrawn time, or without a time, are compared.
+    """
+    first, last = (epoch_to_timestamp(F.lit(ms).cast("bigint")) for ms in filter_plays(gone).agg(F.min("ts"), F.max("ts")).first())
+
+    def near(t: Column) -> Column:
+        return F.coalesce(t.between(first, last), t.isNull())
+
+    content = [c for c in plays.columns if c != "songplay_id"]
+    left = star.play_rows(rest.where(near(epoch_to_timestamp("ts"))), keys).groupBy(*content).agg(F.count(F.lit(1)).alias("_left"))
+    # Counts and plays are brought together by one shuffle: a count stands before the plays that it is for.
+    both = plays.where(near(F.col("start_time"))).unionByName(left, allowMissingColumns=True)
+    same = Window.partitionBy(*content)
+    placed = both.withColumn("_place", F.row_number().over(same.orderBy(F.col("_left").isNull(), "songplay_id"))).withColumn(
+        "_stay", F.max("_left").over(same))
+    kept = placed.where("_left is null and _place - 1 <= _stay").select(*plays.columns)
+    return plays.where(~near(F.col("start_time"))).unionByName(kept)
+
+
 def withdraw_files(spark: SparkSession, log: DataFrame, withdrawn: Column, namespace: str, location: str) -> DataFrame:
     """Undo what some log files brought into a merge-loaded star schema.
 
@@ -131,14 +155,7 @@ def withdraw_files(spark: SparkSession, log: DataFrame, withdrawn: Column, names
     gone = F.coalesce(withdrawn, F.lit(False))
     rest = log.where(~gone)
     keys = exact_keys_from_dims(spark.table(f"{namespace}.songs"), spark.table(f"{namespace}.artists"))
-    plays = spark.table(f"{namespace}.songplays")
-    content = [c for c in plays.columns if c != "songplay_id"]
-    # As many of each play stay as the remaining files hold, so withdrawing twice changes nothing.
-    left = star.play_rows(rest, keys).groupBy(*content).agg(F.count(F.lit(1)).alias("_left"))
-    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"l.{c}")) for c in content]
-    place = F.row_number().over(Window.partitionBy(*content).orderBy("songplay_id"))
-    kept = (plays.withColumn("_place", place).alias("p").join(left.alias("l"), same)
-            .where("_place <= _left").select(*[f"p.{c}" for c in plays.columns]))
+    kept = _remaining_plays(spark.table(f"{namespace}.songplays"), rest, log.where(gone), keys)
     new = {"users": star.users_latest_level(rest),
            "time": star.time_millis(rest, "name").where(F.col("start_time").isNotNull()), "songplays": kept}
     report = []
@@ -149,8 +166,9 @@ def withdraw_files(spark: SparkSession, log: DataFrame, withdrawn: Column, names
         rows, stored = spark.read.parquet(path), spark.table(table)
         n, before = rows.count(), stored.count()
         values = F.struct(*[F.col(c) for c in stored.columns if c not in key])
-        changed = stored.select(*key, values.alias("_old")).join(rows.select(*key, values.alias("_new")), key).where(
-            ~F.col("_old").eqNullSafe(F.col("_new"))).count()
+        # Plays are kept as they are stored, so none can have changed.
+        changed = 0 if name == "songplays" else stored.select(*key, values.alias("_old")).join(
+            rows.select(*key, values.alias("_new")), key).where(~F.col("_old").eqNullSafe(F.col("_new"))).count()
         if n != before or changed:
             _rewrite(spark, rows, table, location)
         report.append((name, before, before - n, changed, n))

@@ -6,6 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from playmart import schemas
 from playmart.plans import erasure, jobs, lookups
 from playmart.session import fresh_path
 from playmart.sources import tables
@@ -80,6 +81,22 @@ def test_withdrawn_files_are_as_if_never_loaded(spark, small):
     assert again.agg(F.sum("rows_removed") + F.sum("rows_changed")).first()[0] == 0
 
 
+def test_withdrawal_compares_only_plays_near_withdrawn_ones(spark):
+    """Made-up plays of days 1 to 3, of which day 2 is withdrawn. The log passed lacks day 3, which no one has to compare."""
+    day = lambda d, n: spark.createDataFrame([(86_400_000 * d + k,) for k in range(n)], "ts bigint").select(
+        *[F.col("ts") if f.name == "ts" else F.lit({"page": "NextSong", "userId": "7", "level": "free", "file_path": f"log/{d}.json",
+                                                    "sessionId": 1, "itemInSession": d}.get(f.name)).cast(f.dataType).alias(f.name)
+          for f in schemas.ACTIVITY_LOG])
+    songs = spark.createDataFrame([], schemas.SONG_RECORDS)
+    ns, location = f"near_{uuid.uuid4().hex[:8]}", fresh_path(spark, "test-withdrawal")
+    log = day(1, 2).unionByName(day(2, 3)).unionByName(day(2, 1).withColumn("file_path", F.lit("log/again.json")))
+    jobs.run_upsert(spark, songs, log.unionByName(day(3, 4)), ns, location)
+    for removed in (3, 0):  # the first play of day 2 came twice, so one of the two stays
+        report = erasure.withdraw_files(spark, log, F.col("file_path") == "log/2.json", ns, location).collect()
+        assert [r.rows_removed for r in report if r.table_name == "songplays"] == [removed]
+    assert spark.table(f"{ns}.songplays").count() == 2 + 1 + 4
+
+
 def test_month_by_month_ends_as_all_at_once(spark, small):
     records, log = tables.song_records(spark, small), tables.activity_log(spark, small)
     got = {(r.load_month, r.table_name): r.row_count for r in jobs.monthly_star_backfill(spark, small).collect()}
