@@ -9,6 +9,8 @@ partitions, and a small reduced catalog is broadcast by the runtime size check
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,12 +52,16 @@ def exact_song_keys(records: DataFrame) -> DataFrame:
             .agg(F.min("song_id").alias("song_id"), F.min_by("artist_id", "song_id").alias("artist_id")))
 
 
-def exact_keys_from_dims(songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Exact match keys from loaded songs and artists dimensions (one row per id each)."""
-    return (songs.select("song_id", "title", "artist_id", "duration")
+def exact_keys_from_dims(songs: DataFrame, artists: DataFrame, first: Sequence[str] = ()) -> DataFrame:
+    """Exact match keys from loaded songs and artists dimensions (one row per id each).
+
+    Of several songs with one key, the smallest by the columns ``first``, then by song_id, is taken.
+    """
+    order = F.struct(*first, "song_id")
+    return (songs.select("song_id", "title", "artist_id", "duration", *first)
             .join(artists.select("artist_id", "name"), "artist_id")
             .groupBy("title", "name", "duration")
-            .agg(F.min("song_id").alias("song_id"), F.min_by("artist_id", "song_id").alias("artist_id")))
+            .agg(F.min_by("song_id", order).alias("song_id"), F.min_by("artist_id", order).alias("artist_id")))
 
 
 def match_first(plays: DataFrame, keys: DataFrame, song="song", artist="artist", length="length") -> DataFrame:

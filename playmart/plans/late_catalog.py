@@ -1,8 +1,9 @@
 """Plays that wait for the catalog: stored at once, matched when their song is delivered.
 
 ``songplays`` keeps plays without a song apart from the others, in a partition of their
-own together with what they are matched by. A delivery therefore reads and writes waiting
-plays only, and plays once matched are never touched again.
+own together with what they are matched by. Deliveries therefore read and write waiting
+plays only, and plays once matched are never touched again. Deliveries that are there
+together are added together, so their number doesn't multiply that work.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.matching import ARRIVAL, exact_keys_from_dims, match_first
@@ -27,7 +28,7 @@ WAITING = "waiting"
 REPORT = "delivery string, songs_added bigint, plays_waiting bigint, plays_matched bigint, plays_left bigint"
 
 
-def delivery_of(file_path: str) -> F.Column:
+def delivery_of(file_path: str) -> Column:
     """The delivery that a catalog file belongs to: its path up to the second slash."""
     return F.coalesce(F.regexp_extract(file_path, "^[^/]*/[^/]*/", 0), F.lit(""))
 
@@ -51,48 +52,65 @@ def _point_part(spark: SparkSession, table: str, part: str, path: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def add_delivery(spark: SparkSession, records: DataFrame, namespace: str, location: str) -> tuple[int, int, int]:
-    """Store a delivery's unseen songs and artists and give waiting plays their ids.
+def add_deliveries(spark: SparkSession, records: DataFrame, namespace: str, location: str,
+                   delivery: Column | None = None) -> list[tuple[str, int, int, int, int]]:
+    """Store the unseen songs and artists of all given deliveries and give waiting plays their ids.
+
+    The deliveries count as arriving one after the other, in order of their names: a song is
+    new in the first that holds it, and a play takes its ids from the first that brings a
+    match. Since a play's match never changes, all of them together need only one pass over
+    the waiting plays. Returns a row for each: its name, the songs added, the plays that
+    waited, those matched and those left.
 
-    Returns the songs added, the plays that waited and those matched. A waiting play has
-    no match among the songs stored before, so only the new ones are looked at. They are
-    stored last: a delivery that stopped halfway can be added again, and one that is
-    complete changes nothing.
+    A waiting play has no match among the songs stored before, so only the new ones are
+    looked at. They are stored last: deliveries that stopped halfway can be added again, and
+    those that are complete change nothing.
     """
     songs, artists, songplays = (f"{namespace}.{t}" for t in ("songs", "artists", "songplays"))
-    new_songs = insert_ignore(spark.table(songs), records, ["song_id"], ARRIVAL).checkpoint()
+    records = records.withColumn("delivery", delivery_of("file_path") if delivery is None else delivery)
+    order = ["delivery", *ARRIVAL]
+    new_songs = insert_ignore(spark.table(songs).withColumn("delivery", F.lit("")), records, ["song_id"], order).checkpoint()
     named = records.select("artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
-                           F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"), *ARRIVAL)
-    new_artists = insert_ignore(spark.table(artists), named, ["artist_id"], ARRIVAL).checkpoint()
-    added, stored = new_songs.count(), spark.table(songs).count()
+                           F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"), *order)
+    new_artists = insert_ignore(spark.table(artists), named, ["artist_id"], order).checkpoint()
+    # One row for each top folder of the catalog.
+    names = [r["delivery"] for r in records.select("delivery").distinct().collect()]
+    added = {r["delivery"]: r["count"] for r in new_songs.groupBy("delivery").count().collect()}
     waiting = spark.table(songplays).where(F.col("part") == WAITING)
-    waited, matched = waiting.count(), 0
-    if added:
-        keys = exact_keys_from_dims(new_songs, spark.table(artists).unionByName(new_artists))
+    waited, matched = waiting.count(), {}
+    if added and waited:
+        stored = spark.table(songs).count()
+        keys = exact_keys_from_dims(new_songs, spark.table(artists).unionByName(new_artists), first=["delivery"])
         path = new_location(location, "songplays")
         found = match_first(waiting.drop("song_id", "artist_id", "part"), keys)
         found.withColumn("matched", F.col("song_id").isNotNull()).write.partitionBy("matched").parquet(path)
-        matched = spark.read.parquet(path).where("matched = 'true'").count() if waited else 0
+        by_song = spark.read.parquet(path).where("matched = 'true'").groupBy("song_id").count()
+        by_delivery = by_song.join(new_songs.select("song_id", "delivery"), "song_id").groupBy("delivery")
+        matched = {r["delivery"]: r["plays"] for r in by_delivery.agg(F.sum("count").alias("plays")).collect()}
         if matched:
-            # The count of stored songs names the part: it is the same if this delivery has to be added again.
+            # The count of stored songs names the part: it is the same if these deliveries have to be added again.
             _point_part(spark, songplays, f"after-{stored}-songs", os.path.join(path, "matched=true"))
             _point_part(spark, songplays, WAITING, os.path.join(path, "matched=false"))
     append_table(new_artists, artists)
     append_table(new_songs, songs)
+    rows = []
+    for name in sorted(names):
+        rows.append((name, added.get(name, 0), waited, matched.get(name, 0), waited - matched.get(name, 0)))
+        waited = rows[-1][-1]
+    return rows
+
+
+def add_delivery(spark: SparkSession, records: DataFrame, namespace: str, location: str) -> tuple[int, int, int]:
+    """Add records as one delivery, whatever their files; returns the songs added, the plays that waited and those matched."""
+    [(_, added, waited, matched, _)] = add_deliveries(spark, records, namespace, location, F.lit(""))
     return added, waited, matched
 
 
 def rematch_late_catalog(spark: SparkSession, records: DataFrame, log: DataFrame, namespace: str,
                          location: str) -> DataFrame:
-    """Store all plays, then add the catalog delivery by delivery; one row per delivery tells what it matched."""
+    """Store all plays, then add the deliveries of the catalog; one row per delivery tells what it matched."""
     store_plays(spark, log, namespace, location)
-    rows = []
-    # One name for each top folder of the catalog.
-    for name, in records.select(delivery_of("file_path").alias("d")).distinct().orderBy("d").collect():
-        batch = records.where(delivery_of("file_path") == name)
-        added, waited, matched = add_delivery(spark, batch, namespace, location)
-        rows.append((name, added, waited, matched, waited - matched))
-    return spark.createDataFrame(rows, REPORT)
+    return spark.createDataFrame(add_deliveries(spark, records, namespace, location), REPORT)
 
 
 def late_catalog_rematch(spark: SparkSession, root: str) -> DataFrame:

@@ -51,6 +51,26 @@ def test_each_delivery_matches_waiting_plays(spark):
     assert all(os.path.exists(f.removeprefix("file:")) for f in matched)
 
 
+def test_waiting_plays_are_written_once_for_all_deliveries(spark):
+    """Many deliveries at once write as little as one, and match as they do one after the other."""
+    records = _songs(spark, [(f"song/{d}/x.json", f"S{9 - i}{n}", f"T{n}", "A", "Ann", 1.0)
+                             for i, d in enumerate("ABCDEF") for n in range(i, i + 3)])
+    log = _plays(spark, [(t, f"T{t % 10}", "Ann", 1.0) for t in range(40)])
+    at_once, in_turn = (fresh_path(spark, f"test-late-{n}") for n in ("at-once", "in-turn"))
+    report = [tuple(r) for r in late_catalog.rematch_late_catalog(spark, records, log, "test_late_at_once", at_once).collect()]
+    late_catalog.store_plays(spark, log, "test_late_in_turn", in_turn)
+    for name, added, waited, matched, left in report:
+        one = records.where(f"file_path like '{name}%'")
+        assert late_catalog.add_delivery(spark, one, "test_late_in_turn", in_turn) == (added, waited, matched)
+        assert left == waited - matched
+    assert len(report) == 6 and report[-1][-1] == 8
+    stored = [spark.table(f"test_late_{n}.songplays").select("songplay_id", "song_id", "artist_id").orderBy("songplay_id")
+              .collect() for n in ("at_once", "in_turn")]
+    assert stored[0] == stored[1]
+    # The empty table, all plays without ids, and the plays after the deliveries.
+    assert len(os.listdir(os.path.join(at_once, "songplays").removeprefix("file:"))) <= 3
+
+
 def test_no_plays_and_no_catalog(spark):
     location = fresh_path(spark, "test-late-catalog")
     songs, plays = _songs(spark, [("song/A/x.json", "S1", "One", "A1", "Ann", 10.0)]), _plays(spark, [(1, "One", "Ann", 10.0)])
