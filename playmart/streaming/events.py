@@ -111,26 +111,36 @@ class EventTable:
         found = self._scan(spark, empty.columns, dates)
         return empty if found is None else found
 
-    def new_events(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
-        parsed = json_lines.parse_events(batch).dropDuplicates(["file_path", "line_no"])
-        parsed = parsed.withColumn(EVENT_DATE, utc_date("ts")).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    def parse(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """The events among a batch's lines, each line once."""
+        parsed = json_lines.parse_events(lines).dropDuplicates(["file_path", "line_no"])
+        return parsed.withColumn(EVENT_DATE, utc_date("ts")).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+
+    def new_events(self, parsed: DataFrame, batch_id: int) -> DataFrame:
+        """Those of a batch's events that no earlier batch has stored."""
         dates = [r[0] for r in parsed.select(EVENT_DATE).distinct().collect()]
-        seen = self.read(spark, dates).where(F.col(BATCH) < batch_id).select("file_path", "line_no")
+        seen = self.read(parsed.sparkSession, dates).where(F.col(BATCH) < batch_id).select("file_path", "line_no")
         return parsed.join(seen, ["file_path", "line_no"], "left_anti")
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's new events (and quarantine its unparsable lines); returns the new events."""
+        """Add a batch's new events (and quarantine its unparsable lines); returns the new events.
+
+        A batch may be a few files, each read by one task. Its lines are dealt out to all
+        tasks first, since parsing takes far longer than reading, and are parsed once.
+        """
         spark = batch.sparkSession
-        batch = batch.persist()
-        new = self.new_events(batch, batch_id)
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        lines = batch.repartition(tasks, "file_path", "line_no").persist()
+        parsed = self.parse(lines, batch_id).persist()
+        new = self.new_events(parsed, batch_id)
         path = os.path.join(self.root, "_staged", f"batch={batch_id}")
-        new.write.mode("overwrite").parquet(path)
+        new.hint("rebalance").write.mode("overwrite").parquet(path)  # a small batch leaves few files
+        parsed.unpersist()
         staged = spark.read.schema(new.schema).parquet(path)
         _write_batch(staged, self.events_path, [BATCH, EVENT_DATE])
-        bad = json_lines.quarantine_lines(batch).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        bad = json_lines.quarantine_lines(lines).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         _write_batch(bad.select("file_path", "line_no", "line", "reason", BATCH), self.quarantine_path, [BATCH])
-        batch.unpersist()
+        lines.unpersist()
         return staged
 
     def _folders(self, spark: SparkSession) -> list:

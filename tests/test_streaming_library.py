@@ -48,3 +48,20 @@ def test_stream_applies_each_line_once_across_redelivery_and_restart(spark):
     assert active == 2  # three paid events within one five-minute slot fall in two windows
     bad = spark.read.parquet(os.path.join(state, "quarantine")).collect()
     assert [(r.file_path, r.line_no) for r in bad] == [("log/2019-01-01-events.json", 5)]
+
+
+def test_lines_of_one_file_are_parsed_by_all_tasks(spark, monkeypatch):
+    parse, tasks = live.json_lines.parse_events, []
+
+    def count_tasks(lines):
+        tasks.append(lines.rdd.getNumPartitions())
+        return parse(lines)
+
+    monkeypatch.setattr(live.json_lines, "parse_events", count_tasks)
+    # Made-up log lines, one of them repeated and one of them broken.
+    rows = [("a.json", n, f'{{"ts": {n}, "page": "Home"}}') for n in [*range(20), 3]] + [("a.json", 20, "{broken")]
+    table = live.EventTable(fresh_path(spark, "test-one-file"))
+    new = table.apply(spark.createDataFrame(rows, schemas.RAW_LINES).coalesce(1), 0)
+    assert sorted((r["line_no"], r["ts"]) for r in new.collect()) == [(n, n) for n in range(20)]
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))] and tasks[0] > 1
+    assert spark.read.parquet(table.quarantine_path).count() == 1
