@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from typing import Sequence
-
+import os
+import re
+import shutil
+import uuid
+from itertools import groupby
+from typing import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.session import mounted_path
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """An unpartitioned Parquet dataset; by default fails if the path exists."""
@@ -30,6 +41,72 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
        .write.mode(mode).partitionBy(*by).parquet(path))
 
 
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+NOT_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+def write_many_folders(df: DataFrame, path: str, by: Sequence[str], spread: Sequence[str] = ()) -> int:
+    """A Parquet dataset partitioned by ``by``, for nearly as many folders as rows; returns the rows written.
+
+    The layout is that of ``write_partitioned``. On a local or mounted disk, Hadoop starts
+    processes for each new file and folder, which takes far longer than the rows do, so tasks
+    write their folders with Arrow there. All folders appear at once, when the last task is
+    done. Other stores get Spark's writer. Fails if the path exists.
+    """
+    spark = df.sparkSession
+    target = mounted_path(spark, path)
+    if target is None:
+        write_partitioned(df, path, by, spread=spread)
+        return spark.read.schema(df.schema).parquet(path).count()
+    if os.path.exists(target):
+        raise AnalysisException(f"[PATH_ALREADY_EXISTS] Path {path} already exists.")
+    unfinished = os.path.join(os.path.dirname(target), f"_{os.path.basename(target)}-{uuid.uuid4().hex[:12]}")
+    stored = [c for c in df.columns if c not in by]
+
+    def folder_of(values: Sequence[str]) -> str:  # named as Spark names the folders of partition values
+        names = [[NOT_IN_FOLDER_NAMES.sub(lambda m: f"%{ord(m[0]):02X}", text) for text in pair] for pair in zip(by, values)]
+        return os.path.join(unfinished, *map("=".join, names))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        # A task that runs again replaces its files; what an attempt has not finished stays hidden from readers.
+        done, part = f"part-{task.partitionId():05d}.snappy.parquet", f".part-{task.taskAttemptId()}"
+        rows, current, folder, writer = 0, None, "", None
+
+        def finish() -> None:
+            if writer:
+                writer.close()
+                os.replace(os.path.join(folder, part), os.path.join(folder, done))
+
+        for batch in batches:
+            data, start = batch.select(stored), 0
+            for values, run in groupby(zip(*(batch.column(c).to_pylist() for c in by))):
+                if values != current:
+                    finish()
+                    current, folder = values, folder_of(values)
+                    os.makedirs(folder, exist_ok=True)
+                    writer = pq.ParquetWriter(os.path.join(folder, part), data.schema, store_schema=False)
+                n = sum(1 for _ in run)
+                writer.write_batch(data.slice(start, n))
+                start += n
+            rows += start
+        finish()
+        yield pa.record_batch({"rows": pa.array([rows], pa.int64())})
+
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    named = df.withColumns({c: F.coalesce(F.nullif(F.col(c).cast("string"), F.lit("")), F.lit(NO_VALUE)) for c in by})
+    os.makedirs(unfinished)
+    try:
+        rows = (named.repartitionByRange(n, *by, *spread).sortWithinPartitions(*by, *spread)
+                .mapInArrow(write, "rows bigint").agg(F.sum("rows")).first()[0])
+        open(os.path.join(unfinished, "_SUCCESS"), "w").close()
+        os.rename(unfinished, target)
+    except BaseException:
+        shutil.rmtree(unfinished, ignore_errors=True)
+        raise
+    return rows or 0
+
+
 CSV_QUOTED = {"header": "true", "quoteAll": "true", "quote": '"', "escape": '"',
               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
               "encoding": "UTF-8"}

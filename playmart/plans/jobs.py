@@ -20,8 +20,8 @@ from playmart.operators.matching import exact_keys_from_dims
 from playmart.operators.merge import insert_ignore, upsert_columns, upsert_rows
 from playmart.operators.quality import Check, enforce, quality_report
 from playmart.operators.relational import first_record_per_file
-from playmart.operators.sinks import (CSV_QUOTED, read_csv_quoted, write_csv_quoted, write_keyed_table, write_parquet,
-                                      write_partitioned)
+from playmart.operators.sinks import (CSV_QUOTED, read_csv_quoted, write_csv_quoted, write_keyed_table, write_many_folders,
+                                      write_parquet, write_partitioned)
 from playmart.operators.tables import (append_table, create_table, describe_tables, load_dimension, new_location,
                                        replace_table, reset_namespace, table_counts, table_location)
 from playmart.plans import lookups, star
@@ -340,20 +340,18 @@ def run_lake(spark: SparkSession, records: DataFrame, log: DataFrame, output_roo
         "time": star.time_millis(log, None),
         "songplays": star.plays_lake(log, records),
     }
-    for name, df in outputs.items():
+    # Songs have nearly a folder each, so their rows are counted as they are written.
+    songs = write_many_folders(outputs["songs"], os.path.join(output_root, "songs"), LAKE_LAYOUT["songs"], ["song_id"])
+    out = spark.range(1).select(F.lit("songs").alias("table_name"), F.lit(songs).cast("bigint").alias("row_count"))
+    for name, df in list(outputs.items())[1:]:
         path = os.path.join(output_root, name)
         by = LAKE_LAYOUT[name]
         if by:
-            spread = ["start_time"] if "start_time" in df.columns else ["song_id"]
-            write_partitioned(df, path, by, mode="errorifexists", spread=spread)
+            write_partitioned(df, path, by, mode="errorifexists", spread=["start_time"])
         else:
             write_parquet(df, path, mode="errorifexists")
-    declared = {n: df.schema for n, df in outputs.items()}
-    parts = [read_lake_table(spark, output_root, n, declared[n]).agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(n).alias("table_name"), "row_count") for n in outputs]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(read_lake_table(spark, output_root, name, df.schema)
+                              .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     return out
 
 

@@ -104,6 +104,22 @@ def test_lake_load_round_trips_and_refuses_overwrite(spark, small):
         jobs.run_lake(spark, rec, log, out)
 
 
+def test_lake_load_starts_no_processes_for_song_folders(spark, small):
+    # Made-up catalog: each song has an artist of its own, and so a folder.
+    rec = tables.song_records(spark, small).limit(1).crossJoin(spark.range(1000)).withColumns(
+        {c: F.concat(F.lit(c), F.col("id").cast("string")) for c in ("song_id", "artist_id", "file_path")}).drop("id")
+    log, out = tables.activity_log(spark, small).limit(0), fresh_path(spark, "test-folders")
+
+    def pages_of_ended_processes():  # memory pages that processes started by Spark have touched
+        with open(f"/proc/{spark._jvm.java.lang.ProcessHandle.current().pid()}/stat") as f:
+            return int(f.read().rsplit(")", 1)[1].split()[8])
+
+    before = pages_of_ended_processes()
+    counts = {r.table_name: r.row_count for r in jobs.run_lake(spark, rec, log, out).collect()}
+    assert counts["songs"] == counts["artists"] == 1000
+    assert pages_of_ended_processes() - before < 1000 * 50
+
+
 def test_keyed_load_rerun_keeps_counts_and_extract_round_trips(spark, small):
     lines = tables.csv_event_lines(spark, small)
     ns, loc = f"t_{uuid.uuid4().hex[:8]}", fresh_path(spark, "test-keyed")

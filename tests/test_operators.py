@@ -3,7 +3,10 @@
 Rows are made up for the test.
 """
 
+import os
+
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from playmart.functions.keys import unique_id
@@ -102,6 +105,21 @@ def test_catalog_helpers_insert_and_describe(spark):
     assert {(r.column_name, r.is_key) for r in d} == {("user_id", True), ("level", False), ("note", False)}
 
 
+def test_many_folders_are_laid_out_as_spark_does(spark):
+    names = ["plain", "two words", "Bjö?rk/[x]^{y}", "50%=1:2", "tab\t\\'\"#*", "", None, "plain"]  # made up for the test
+    rows = spark.createDataFrame([(f"s{i}", y, n, float(i)) for i, n in enumerate(names) for y in (0, 1999, None)],
+                                 "id string, year int, name string, length double")
+    ours, theirs = fresh_path(spark, "folders"), fresh_path(spark, "folders")
+    assert sinks.write_many_folders(rows, ours, ["year", "name"], ["id"]) == rows.count()
+    sinks.write_partitioned(rows, theirs, ["year", "name"], spread=["id"])
+    assert {os.path.relpath(d, ours) for d, _, _ in os.walk(ours)} == {os.path.relpath(d, theirs) for d, _, _ in os.walk(theirs)}
+    back = [sorted(map(repr, spark.read.schema(rows.schema).parquet(p).select(rows.columns).collect())) for p in (ours, theirs)]
+    assert back[0] == back[1] and len(back[0]) == rows.count()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        sinks.write_many_folders(rows, ours, ["year", "name"])
+    assert sinks.write_many_folders(rows.limit(0), fresh_path(spark, "folders"), ["year", "name"]) == 0
+
+
 def test_relational_helpers(spark):
     df = spark.createDataFrame([(1, "a", ""), (2, "b", "x")], "id int, s string, t string")
     p = relational.project(df, {"ident": 0, "name": "s", "upper": F.upper("s"), "again": F.col("upper")})
